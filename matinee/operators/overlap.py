@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.partitioning import block_of, every_block, task_count
+from matinee.operators.partitioning import block_of, deal_out, every_block, task_count
 from matinee.operators.ranking import top_k
 from matinee.storage.scratch import materialize
 
@@ -83,7 +83,7 @@ def top_overlaps(
         n_rows // (n_blocks * SHARD_ROWS) + 1, min(n_tasks // n_blocks**2, n_rows // MIN_SHARD_ROWS)
     )
 
-    counts = _count_tiles(memberships, n_blocks, n_shards, n_tasks)
+    counts = _count_tiles(memberships, n_blocks, n_shards)
     cells = n_items * (n_items // n_blocks) * min(n_shards, FAN_IN)
     n_strips = max(n_tasks // n_blocks, math.ceil(cells / CELLS_PER_TASK), 1)
     while n_shards > FAN_IN:
@@ -96,21 +96,15 @@ def top_overlaps(
     strips = F.when(F.col("item").isNull(), F.sequence(F.lit(0), F.lit(n_strips - 1)))
     strips = strips.otherwise(F.array(block_of("item", n_strips, "strip")))
     counts = counts.withColumn("strip", F.explode(strips))
-    group = F.col("block").cast("bigint") * n_strips + F.col("strip")
-    found = _dealt_out(counts, group, n_tasks).applyInArrow(
+    turn = F.col("block").cast("bigint") * n_strips + F.col("strip")
+    found = deal_out(counts, turn, "block", "strip").applyInArrow(
         pick, "item bigint, partner bigint, n_shared bigint, score double"
     )
     score = F.col("score") if measure.decimals is None else F.round("score", measure.decimals)
     return top_k(found, ["item"], [score.desc(), "partner"], k)
 
 
-def _dealt_out(rows: DataFrame, group, n_tasks: int):
-    """Group by a running number and deal the groups out in turn; hashing so few would collide."""
-    rows = rows.withColumns({"group": group, "task": F.pmod(group, F.lit(n_tasks)).cast("int")})
-    return rows.repartitionById(n_tasks, "task").groupBy("task", "group")
-
-
-def _count_tiles(memberships: DataFrame, n_blocks: int, n_shards: int, n_tasks: int) -> DataFrame:
+def _count_tiles(memberships: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
     placed = memberships.select(
         "owner",
         "item",
@@ -120,7 +114,8 @@ def _count_tiles(memberships: DataFrame, n_blocks: int, n_shards: int, n_tasks:
     )
     low, high = F.least("block", "other_block"), F.greatest("block", "other_block").cast("bigint")
     tile = (F.shiftright(high * (high + 1), 1) + low) * n_shards + F.col("shard")
-    return _dealt_out(placed, tile, n_tasks).applyInArrow(_count_tile, _COUNTS_DDL)
+    tiles = deal_out(placed.withColumn("tile", tile), F.col("tile"), "tile")
+    return tiles.applyInArrow(_count_tile, _COUNTS_DDL)
 
 
 def _merge_shards(counts: DataFrame, n_strips: int, n_shards: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """How finely work is divided."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 MAX_COPIES_PER_ROW = 10_000
@@ -21,6 +21,17 @@ def every_block(n_blocks: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), (F.lit(n_blocks) - 1).cast("int")))
 
 
+def deal_out(rows: DataFrame, turn: Column, *key: str) -> GroupedData:
+    """Group by `key` for a Python step, giving the groups to tasks in the order of `turn`.
+
+    These groups are few and each is slow. Hashing would put several in one task and none in
+    another, and adaptive execution would merge tasks because their input is small.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    dealt = rows.withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", *key)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Turn each row into as many copies as its positive count says, sharing out large counts."""
     columns = [name for name in rows.columns if name != times]

@@ -7,28 +7,28 @@ either may be the large one.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import to_matrix
 from matinee.operators.joins import skew_join
-from matinee.operators.partitioning import block_of, every_block, task_count
+from matinee.operators.partitioning import block_of, deal_out, every_block, task_count
 from matinee.operators.ranking import top_k
 from matinee.storage.scratch import materialize, materialize_counted
 
 QUERY_BLOCK = 16_000
 ITEM_BLOCK = 100_000
+MIN_SCORES_PER_TASK = 4_000_000
 
 MIN_CELL_SIZE = 400
 MAX_CELLS = 100_000
 PROBED_CELLS = 12
 
-_TILE = ["pool", "query_block", "item_block"]
 _QUERY_STEP = 1_024
 _ITEM_STEP = 512
 
@@ -53,9 +53,10 @@ def best_matches(
     own_query_block = block_of("query_id", F.col("query_blocks"))
     own_item_block = block_of("item_id", F.col("item_blocks"))
 
-    def placed(rows: DataFrame, query_block, item_block) -> DataFrame:
-        rows = with_grid(rows).withColumn("query_block", query_block)
-        return rows.withColumn("item_block", item_block).drop("query_blocks", "item_blocks")
+    def placed(rows: DataFrame, query_block: Column, item_block: Column) -> DataFrame:
+        cells = with_grid(rows).withColumn("row", query_block).withColumn("column", item_block)
+        tile = F.col("row").cast("bigint") * F.col("item_blocks") + F.col("column")
+        return cells.withColumn("tile", tile).drop("row", "column", "query_blocks", "item_blocks")
 
     tiles = placed(queries, own_query_block, every_block(F.col("item_blocks"))).unionByName(
         placed(items, every_block(F.col("query_blocks")), own_item_block), allowMissingColumns=True
@@ -64,16 +65,14 @@ def best_matches(
         for side, key in ((items, [*pool, "item_id"]), (queries, [*pool, "query_id"])):
             excluded = skew_join(excluded, side.select(*key), key, "left_semi")
         pairs = placed(excluded.distinct(), own_query_block, own_item_block)
-        tiles = tiles.unionByName(pairs, allowMissingColumns=True)
+        # Spark writes long runs of null lists to Arrow in quadratic time, but not empty lists.
+        tiles = tiles.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, cosine, decimals)
 
-    # A stated partition count keeps Spark from merging tiles that are small but slow to score.
-    found = (
-        tiles.repartition(task_count(queries.sparkSession), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(search, "query_id bigint, item_id bigint, score double")
+    found = deal_out(tiles, F.hash("pool") + F.col("tile"), "pool", "tile").applyInArrow(
+        search, "query_id bigint, item_id bigint, score double"
     )
     score = F.col("score") if decimals is None else F.round("score", decimals)
     return top_k(found, ["query_id"], [score.desc(), "item_id"], k)
@@ -99,16 +98,20 @@ def approximate_neighbours(queries: DataFrame, items: DataFrame, k: int) -> Data
     return top_k(others, ["query_id"], [F.desc("score"), "item_id"], k)
 
 
-def _single_grid(queries: DataFrame, items: DataFrame):
+def _single_grid(queries: DataFrame, items: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Query blocks are made smaller than they need be while there are tasks without a tile."""
+    n_queries, n_items = queries.count(), items.count()
+    item_blocks = n_items // ITEM_BLOCK + 1
+    n_tiles = min(task_count(queries.sparkSession), n_queries * n_items // MIN_SCORES_PER_TASK)
     grid = {
         "pool": F.lit(0),
-        "query_blocks": F.lit(queries.count() // QUERY_BLOCK + 1),
-        "item_blocks": F.lit(items.count() // ITEM_BLOCK + 1),
+        "query_blocks": F.lit(max(n_queries // QUERY_BLOCK + 1, n_tiles // item_blocks)),
+        "item_blocks": F.lit(item_blocks),
     }
     return lambda rows: rows.withColumns(grid)
 
 
-def _pool_grids(queries: DataFrame, items: DataFrame):
+def _pool_grids(queries: DataFrame, items: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A crowded pool gets more blocks; one that lacks either side gets none."""
     sides = queries.select("pool", F.lit(True).alias("is_query")).union(
         items.select("pool", F.lit(False))
@@ -148,7 +151,7 @@ def _search_tile(tile: pa.Table, k: int, cosine: bool, decimals: int | None) ->
     """A tile holds query rows (no item id), item rows (no query id) and excluded pairs."""
     queries = tile.filter(pc.is_null(tile["item_id"]))
     items = tile.filter(pc.is_null(tile["query_id"])).sort_by("item_id")
-    excluded = tile.filter(pc.is_null(tile["features"]))
+    excluded = tile.select(["query_id", "item_id"]).drop_null()
     if not queries.num_rows or not items.num_rows:
         none = np.empty(0, np.int64)
         return pa.table({"query_id": none, "item_id": none, "score": np.empty(0)})

@@ -2,27 +2,63 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.analysis.catalogue import in_catalogue
 from matinee.analysis.users import likes
 from matinee.functions.stars import PAIR
+from matinee.operators.frequent_sets import frequent_sets
 from matinee.operators.joins import skew_join
-from matinee.operators.partitioning import task_count
 from matinee.sources.dataset import Dataset
-from matinee.storage.scratch import materialize, materialize_counted
+from matinee.storage.scratch import materialize
+
+MIN_USERS = 8
+ONE_USER_IN = 500
 
 
 def frequent_liked_sets(
-    spark: SparkSession, data_dir: str, min_users: int = 8, one_in: int = 500
+    spark: SparkSession, data_dir: str, min_users: int = MIN_USERS, one_in: int = ONE_USER_IN
 ) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    liked = materialize(likes(in_catalogue(data.ratings.select(*PAIR, "rating"), data.movies)))
-    n_users = liked.select("user_id").distinct().count()
-    needed = max(min_users, math.ceil(n_users / one_in))
-    popular = materialize(liked.groupBy("movie_id").count().where(F.col("count") >= needed))
-    baskets, n = materialize_counted(skew_join(liked, popular, "movie_id", "left_semi").groupBy("user_id").agg(F.collect_list("movie_id").alias("items")).where(F.size("items")>1))
-    m = FPGrowth(minSupport=(needed-.5)/n, numPartitions=task_count(spark)).fit(baskets)
-    return m.freqItemsets.where(F.size("items")>1).select(F.sort_array("items").alias("movie_ids"),F.size("items").alias("n_movies"),F.col("freq").alias("n_users"),(F.col("freq")/n_users).alias("support"))
+    """Find every set of two or more movies that many users like together.
+
+    Many means at least `min_users`, and at least one in `one_in` of the users who like any
+    catalogue movie. `support` is the set's share of those users.
+    """
+    sets, n_users = _liked_sets(Dataset(spark, data_dir), min_users, one_in)
+    return sets.where(F.size("movie_ids") > 1).select(
+        "movie_ids",
+        F.size("movie_ids").alias("n_movies"),
+        "n_users",
+        (F.col("n_users") / n_users).alias("support"),
+    )
+
+
+def watch_next_rules(spark: SparkSession, data_dir: str, min_confidence: float = 0.3) -> DataFrame:
+    """Turn the frequent sets into rules: users who liked `liked_ids` also like `movie_id`.
+
+    `confidence` is the share of them who do, and `lift` is that over the share of all users who do.
+    """
+    sets, n_users = _liked_sets(Dataset(spark, data_dir), MIN_USERS, ONE_USER_IN)
+    sets = materialize(sets)
+    rules = sets.where(F.size("movie_ids") > 1).withColumn("movie_id", F.explode("movie_ids"))
+    rules = rules.withColumn("liked_ids", F.array_except("movie_ids", F.array("movie_id")))
+    rules = skew_join(rules, sets.toDF("liked_ids", "n_reached"), "liked_ids")
+    fans = sets.where(F.size("movie_ids") == 1).select(F.col("movie_ids")[0], "n_users")
+    rules = skew_join(rules, fans.toDF("movie_id", "n_fans"), "movie_id")
+    confidence = F.col("n_users") / F.col("n_reached")
+    return rules.where(confidence >= min_confidence).select(
+        "liked_ids",
+        "movie_id",
+        "n_users",
+        confidence.alias("confidence"),
+        (confidence * n_users / F.col("n_fans")).alias("lift"),
+    )
+
+
+def _liked_sets(data: Dataset, min_users: int, one_in: int) -> tuple[DataFrame, int]:
+    liked = likes(in_catalogue(data.ratings.select(*PAIR, "rating"), data.movies))
+    liked = materialize(liked.toDF("owner", "item"))
+    n_users = liked.select("owner").distinct().count()
+    sets = frequent_sets(liked, n_users, max(min_users, math.ceil(n_users / one_in)))
+    return sets.toDF("movie_ids", "n_users"), n_users
