@@ -70,16 +70,17 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge delivered movie lines into the stored catalogue, adding and correcting movies.
 
     A movie's last valid line replaces both its title and its genres. The table `catalogue` starts
-    from the input's movies, and `outcome` tells how each movie now differs from those. Invalid
-    lines go to `movie_lines_quarantine`.
+    from the input's movies and remembers the line behind each row, so an old delivery that is sent
+    again undoes nothing. `outcome` tells how each movie now differs from the input's. Invalid lines
+    go to `movie_lines_quarantine`.
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     table = output.table("catalogue")
     stored = table.read() if table.exists() else data.movies
-    valid = _parse(data, output, "movie_lines").where("is_valid")
-    latest = first_per_group(valid, ["movie_id"], [F.desc("delivery"), F.desc("line_id")])
-    untouched = stored.join(latest, "movie_id", "left_anti")
-    merged = table.replace(untouched.union(latest.select(stored.columns)))
+    valid = _parse(data, output, "movie_lines").where("is_valid").drop("line", "is_valid")
+    versions = stored.unionByName(valid, allowMissingColumns=True)
+    latest = first_per_group(versions, ["movie_id"], [F.desc("delivery"), F.desc("line_id")])
+    merged = table.replace(latest).select(data.movies.columns)
 
     values = F.struct("title", "genres")
     original = data.movies.select("movie_id", values.alias("original"))

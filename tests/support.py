@@ -8,9 +8,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.dataset import SCHEMAS
+from matinee.storage.files import SharedPath
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -26,25 +27,40 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return spark.createDataFrame(_arrow_table(ddl, rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Add one file of rows to each named table, and create the other tables empty."""
     for name, ddl in SCHEMAS.items():
-        fields = [field.split() for field in ddl.split(", ")]
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
         table = Path(folder, f"{name}.parquet")
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
             part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows, schema), part)
+            pq.write_table(_arrow_table(ddl, tables.get(name, [])), part)
     return str(folder)
 
 
+def stop_after_writes(monkeypatch, n_writes):
+    """Fail right after the n-th table version is complete, as if the job had been killed."""
+    touch, done = SharedPath.touch, []
+
+    def touch_and_fail(self):
+        touch(self)
+        done.append(self)
+        if len(done) == n_writes:
+            raise OSError("made-up stop")
+
+    monkeypatch.setattr(SharedPath, "touch", touch_and_fail)
+
+
 def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder and any extra ones."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in SCHEMAS.keys() - extra.keys():
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
@@ -53,6 +69,12 @@ def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_row(data_dir: str, statement: str, **extra: pa.Table) -> tuple:
+    """The one row that a statement returns."""
+    (row,) = rows_of(run_sql(data_dir, statement, **extra))
+    return row
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Plain tuples in an order that ignores the last digits of floating-point values."""
     if isinstance(result, DataFrame):
@@ -85,6 +107,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
+def _arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = [field.split() for field in ddl.split(", ")]
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _type_name(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
