@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel, both_sides, rmse
-from matinee.models.least_squares import normal_equations, rating_sums, solve
+from matinee.models.least_squares import RATING_SUMS, LeastSquares, rating_sums
 from matinee.operators.joins import skew_join
 from matinee.operators.totals import totals_by
 from matinee.storage.scratch import materialize
@@ -19,7 +19,6 @@ from matinee.storage.tables import Output
 
 SWEEPS = 2
 
-_SUMS = ["n_ratings", "total", "squares"]
 _VECTOR = "version int, n_ratings bigint, features array<float>"
 
 
@@ -34,11 +33,10 @@ class OnlineModel:
         regularisation: float = REGULARISATION,
     ):
         folder = Output(spark, path)
-        self._n_factors = n_factors
-        self._regularisation = regularisation
+        self._problem = LeastSquares(n_factors, regularisation)
         self._pairs = folder.keyed_table(
             "rated_pairs",
-            "user_id bigint, movie_id bigint, n_ratings bigint, total double, squares double",
+            "user_id bigint, movie_id bigint, n_ratings bigint, squares double, total double",
             PAIR,
         )
         self._errors = folder.table("errors", "version int, n_scored bigint, rmse_before double")
@@ -57,7 +55,9 @@ class OnlineModel:
         """The newest complete version, for scoring."""
         users, movies = self._published()
         return FactorModel(
-            users.select("user_id", "features"), movies.select("movie_id", "features"), self._n_factors
+            users.select("user_id", "features"),
+            movies.select("movie_id", "features"),
+            self._problem.n_factors,
         )
 
     def vectors(self) -> DataFrame:
@@ -67,57 +67,47 @@ class OnlineModel:
 
     def errors(self) -> DataFrame:
         """For each version, the error on its new ratings before it had learned from them."""
-        return self._errors.read(self._movies.versions.next_number())
+        return self._errors.read(before=self._movies.versions.next_number())
 
     def learn(self, ratings: DataFrame, version: int) -> None:
         """Publish a version that has also learned from `ratings`, unless it exists already."""
         if self._movies.has(version):
             return
         ratings = ratings.where(is_usable()).select(*PAIR, "rating")
-        old_users, old_movies = self._published()
+        tested = self.current().score(ratings).agg(F.lit(version), F.count("*"), rmse())
+        self._errors.replace(self._errors.read(before=version).union(tested), version)
+
         raters = ratings.select("user_id").distinct()
-        earlier = materialize(skew_join(self._pairs.read(version), raters, "user_id", "left_semi"))
+        earlier = skew_join(self._pairs.read(before=version), raters, "user_id", "left_semi")
+        earlier = materialize(earlier)
         arrived = ratings.groupBy(*PAIR).agg(*rating_sums())
-        history = materialize(totals_by(earlier.unionByName(arrived), *PAIR))
+        history = self._pairs.upsert(totals_by(earlier.unionByName(arrived), *PAIR), version)
 
-        withdrawn = earlier.withColumns({name: -F.col(name) for name in _SUMS})
-        touched = history.select("movie_id").distinct().join(old_movies, "movie_id", "left")
-        touched = touched.withColumn("features", F.coalesce("features", self._first_guess()))
-        movies = others = materialize(self._plus(touched, withdrawn, old_users))
+        movies = others = materialize(self._movies_without(earlier, history))
         for _ in range(SWEEPS):
-            users = self._solved(self._equations("user_id", history, "movie_id", movies))
-            movies = self._solved(self._plus(others.drop("features"), history, users))
-
-        tested = self.current().score(ratings).agg(F.lit(version), F.count("*"), rmse())
-        self._errors.replace(self._errors.read(version).union(tested), version)
-        self._pairs.upsert(history, version)
+            users = materialize(self._problem.fit_users(history, movies))
+            movies = materialize(self._problem.solve(self._plus(others, history, users)))
         self._users.upsert(users.withColumn("version", F.lit(version)), version)
         self._movies.upsert(movies.withColumn("version", F.lit(version)), version)
 
     def _published(self) -> tuple[DataFrame, DataFrame]:
         unfinished = self._movies.versions.next_number()
-        return self._users.read(unfinished), self._movies.read(unfinished)
+        return self._users.read(before=unfinished), self._movies.read(before=unfinished)
 
-    def _first_guess(self):
-        """A new movie starts from a positive vector that its id decides."""
-        lots = (F.pmod(F.xxhash64("movie_id", F.lit(i)), F.lit(1000)) for i in range(self._n_factors))
-        return F.array(*(((lot + 1) / 1000).cast("float") for lot in lots))
-
-    def _equations(self, key: str, pairs: DataFrame, other: str, fixed: DataFrame) -> DataFrame:
-        joined = skew_join(pairs, fixed.select(other, "features"), other)
-        return normal_equations(joined, key, self._n_factors)
+    def _movies_without(self, earlier: DataFrame, history: DataFrame) -> DataFrame:
+        """The movies in `history` with a vector, and their equations less the `earlier` pairs."""
+        users, movies = self._published()
+        touched = history.select("movie_id").distinct().join(movies, "movie_id", "left")
+        start = F.coalesce("features", self._problem.first_guess("movie_id"))
+        withdrawn = earlier.withColumns({name: -F.col(name) for name in RATING_SUMS})
+        return self._plus(touched.withColumn("features", start), withdrawn, users)
 
     def _plus(self, movies: DataFrame, pairs: DataFrame, users: DataFrame) -> DataFrame:
         """The movies with the pairs' share added to their normal equations."""
-        share = self._equations("movie_id", pairs, "user_id", users).toDF("movie_id", "n", "added")
+        share = self._problem.movie_equations(pairs, users).toDF("movie_id", "n", "added")
         both = F.zip_with("terms", "added", lambda term, added: term + added)
         summed = {
             "n_ratings": F.zeroifnull("n_ratings") + F.zeroifnull("n"),
             "terms": F.coalesce(both, "terms", "added"),
         }
         return movies.join(share, "movie_id", "left").withColumns(summed).drop("n", "added")
-
-    def _solved(self, equations: DataFrame) -> DataFrame:
-        """Only the movies' equations are needed again."""
-        fitted = solve(equations, self._n_factors, self._regularisation)
-        return materialize(fitted if "movie_id" in fitted.columns else fitted.drop("terms"))

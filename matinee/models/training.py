@@ -1,10 +1,12 @@
-"""Fitting the factor model with MLlib's alternating least squares.
+"""Fitting the factor model by alternating least squares.
 
-Two things stand between the ratings and MLlib. It takes only 32-bit ids, so every user and movie
-is given a slot number. And it solves each id in one task, which cannot hold a blockbuster's
-ratings, so an id with more than `RATINGS_PER_SLOT` ratings gets several slots that share them at
-random. Regularisation scales with the number of ratings, so each of those slots estimates the same
-vector from a very large share, and the id gets their mean. No rating is left out.
+MLlib does the fitting, but two things stand between it and the ratings. It takes only 32-bit ids,
+so every user and movie is given a slot number. And it solves each id in one task, which cannot hold
+a blockbuster's ratings, so an id with more than `RATINGS_PER_SLOT` ratings gets several slots that
+share them at random. Regularisation scales with the number of ratings, so each of those slots
+estimates the same vector from a very large share, and the id gets their mean. No rating is left out.
+
+With more ids than 32 bits can number, the same model is fitted by DataFrame steps instead.
 """
 
 import math
@@ -16,26 +18,27 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel
+from matinee.models.least_squares import LeastSquares, gram_matrix, rating_sums
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import block_of, every_block, task_count
+from matinee.session import side_by_side
 from matinee.sources.dataset import SCHEMAS
-from matinee.storage.scratch import materialize, materialize_counted
+from matinee.storage.scratch import materialize
 from matinee.storage.tables import empty_frame
 
+MAX_SLOTS = 2**31
 RATINGS_PER_SLOT = 100_000
 RATINGS_PER_BLOCK = 5_000_000
 MIN_RATINGS_PER_BLOCK = 20_000
 CHECKPOINT_INTERVAL = 6
 
-_SLOT_RANGE = 2**31
-
 
 @dataclass(frozen=True)
 class Settings:
     """The size of the model and how it is fitted.
 
-    With a `confidence`, rows are read as viewings instead of stars: each counts as a 1 with that
-    much extra weight, and every pair without a row as a 0.
+    With a `confidence`, rows are read as viewings instead of stars. Every user and movie then
+    counts as a 0 of weight 1, and a viewing makes that a 1 of weight `1 + confidence`.
     """
 
     n_factors: int = N_FACTORS
@@ -46,22 +49,18 @@ class Settings:
 
 
 class TrainingSet:
-    """The usable ratings, numbered and stored once for any number of fits."""
+    """The usable ratings, prepared and stored once for any number of fits."""
 
     def __init__(self, ratings: DataFrame):
+        self._spark = ratings.sparkSession
         rows = ratings.where(is_usable()).select(*PAIR, "rating")
-        self._slots = {key: materialize(_assign_slots(rows, key)) for key in PAIR}
-        for key, slots in self._slots.items():
-            place = F.struct("first_slot", "n_slots").alias(f"{key}_slots")
-            rows = skew_join(rows, slots.select(key, place), key)
-        # Lots are drawn after the last shuffle, so a retried task cannot lose or double a row.
-        rows = rows.withColumn("lot", F.monotonically_increasing_id())
-        user, item = (
-            F.col(f"{key}_slots.first_slot") + block_of("lot", F.col(f"{key}_slots.n_slots"), key)
-            for key in PAIR
-        )
-        self._rows, self.n_ratings = materialize_counted(
-            rows.select(user.alias("user"), item.alias("item"), F.col("rating").cast("float"))
+        users, movies = side_by_side(self._spark, materialize, [_slots(rows, key) for key in PAIR])
+        self._slots = {"user_id": users, "movie_id": movies}
+        sizes = users.union(movies).agg(F.sum("n_ratings"), F.count_if(F.isnull("first_slot")))
+        n_twice, self._n_without_slot = sizes.first()
+        self.n_ratings = (n_twice or 0) // 2
+        self._rows = materialize(
+            rows.groupBy(*PAIR).agg(*rating_sums()) if self._n_without_slot else self._by_slot(rows)
         )
 
     def rating_counts(self, key: str) -> DataFrame:
@@ -70,13 +69,19 @@ class TrainingSet:
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Fit non-negative vectors, and return them under the original ids."""
-        spark = self._rows.sparkSession
         if not self.n_ratings:
-            none = (empty_frame(spark, SCHEMAS[name]) for name in ("user_factors", "movie_factors"))
-            return FactorModel(*none, settings.n_factors)
+            sides = [empty_frame(self._spark, SCHEMAS[f"{s}_factors"]) for s in ("user", "movie")]
+        elif self._n_without_slot:
+            sides = self._fit_in_steps(settings)
+        else:
+            sides = self._fit_with_mllib(settings)
+        return FactorModel(*sides, settings.n_factors)
+
+    def _fit_with_mllib(self, settings: Settings) -> list[DataFrame]:
+        n_cores = self._spark.sparkContext.defaultParallelism
         n_blocks = max(
             math.ceil(self.n_ratings / RATINGS_PER_BLOCK),
-            min(spark.sparkContext.defaultParallelism, self.n_ratings // MIN_RATINGS_PER_BLOCK),
+            min(n_cores, self.n_ratings // MIN_RATINGS_PER_BLOCK),
         )
         fitted = ALS(
             rank=settings.n_factors,
@@ -90,17 +95,35 @@ class TrainingSet:
             numItemBlocks=n_blocks,
             checkpointInterval=CHECKPOINT_INTERVAL,
         ).fit(self._rows)
-        return FactorModel(
-            self._by_id("user_id", fitted.userFactors, settings.n_factors),
-            self._by_id("movie_id", fitted.itemFactors, settings.n_factors),
-            settings.n_factors,
+        users = self._by_id("user_id", fitted.userFactors, settings.n_factors)
+        movies = self._by_id("movie_id", fitted.itemFactors, settings.n_factors)
+        return side_by_side(self._spark, materialize, [users, movies])
+
+    def _fit_in_steps(self, settings: Settings) -> list[DataFrame]:
+        start = LeastSquares(settings.n_factors, settings.regularisation).first_guess("movie_id")
+        movies = self._slots["movie_id"].select("movie_id", start.alias("features"))
+        for _ in range(settings.iterations):
+            users = refit(self._rows, movies, settings)
+            movies = refit(self._rows, users, settings)
+        return [users, movies]
+
+    def _by_slot(self, rows: DataFrame) -> DataFrame:
+        for key, slots in self._slots.items():
+            run = F.struct("first_slot", "n_slots").alias(f"{key}_run")
+            rows = skew_join(rows, slots.select(key, run), key)
+        # Lots are drawn after the last shuffle, so a retried task cannot lose or double a row.
+        rows = rows.withColumn("lot", F.monotonically_increasing_id())
+        user, item = (
+            F.col(f"{key}_run.first_slot") + block_of("lot", F.col(f"{key}_run.n_slots"), key)
+            for key in PAIR
         )
+        return rows.select(user.alias("user"), item.alias("item"), F.col("rating").cast("float"))
 
     def _by_id(self, key: str, factors: DataFrame, n_factors: int) -> DataFrame:
         slots = self._slots[key].withColumn("offset", every_block(F.col("n_slots")))
         owners = slots.select(key, (F.col("first_slot") + F.col("offset")).alias("id"))
         mean = F.array(*(F.avg(F.col("features")[i]).cast("float") for i in range(n_factors)))
-        return materialize(owners.join(factors, "id").groupBy(key).agg(mean.alias("features")))
+        return owners.join(factors, "id").groupBy(key).agg(mean.alias("features"))
 
 
 def fit_ratings(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
@@ -108,19 +131,33 @@ def fit_ratings(ratings: DataFrame, settings: Settings = Settings()) -> FactorMo
     return TrainingSet(ratings).fit(settings)
 
 
-def _assign_slots(rows: DataFrame, key: str) -> DataFrame:
-    """Give each id a run of slots. Hash blocks own separate ranges, so no global sort is needed."""
+def refit(pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
+    """Store the best user vectors for `fixed` movie vectors, or the other way about.
+
+    `pairs` has one row per user and movie, and for star ratings the columns of `rating_sums`.
+    """
+    problem = LeastSquares(settings.n_factors, settings.regularisation)
+    if extra := settings.confidence:
+        every_pair = gram_matrix(fixed, settings.n_factors)
+        problem = LeastSquares(settings.n_factors, settings.regularisation / extra, every_pair)
+        weight = F.lit(1 + extra)
+        pairs = pairs.withColumns({"n_ratings": F.lit(extra), "squares": weight, "total": weight})
+    if "movie_id" in fixed.columns:
+        return materialize(problem.fit_users(pairs, fixed).select("user_id", "features"))
+    return materialize(problem.fit_movies(pairs, fixed).select("movie_id", "features"))
+
+
+def _slots(rows: DataFrame, key: str) -> DataFrame:
+    """Give each id a run of slots, or null when they run out.
+
+    Hash blocks own separate ranges of numbers, so no global sort is needed.
+    """
     n_blocks = task_count(rows.sparkSession)
-    room = _SLOT_RANGE // n_blocks
-    ids = rows.groupBy(key).agg(F.count("*").alias("n_ratings"))
-    ids = ids.withColumns(
-        {
-            "n_slots": F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT).cast("int"),
-            "block": block_of(key, n_blocks),
-        }
-    )
+    room = MAX_SLOTS // n_blocks
+    n_slots = F.ceil(F.count("*") / RATINGS_PER_SLOT).cast("int")
+    ids = rows.groupBy(key).agg(F.count("*").alias("n_ratings"), n_slots.alias("n_slots"))
+    ids = ids.withColumn("block", block_of(key, n_blocks)).repartitionById(n_blocks, "block")
     in_block = Window.partitionBy("block").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    ids = ids.repartitionById(n_blocks, "block").withColumn("end", F.sum("n_slots").over(in_block))
+    ids = ids.withColumn("end", F.sum("n_slots").over(in_block))
     first = F.when(F.col("end") <= room, F.col("block") * room + F.col("end") - F.col("n_slots"))
-    first = first.otherwise(F.raise_error(f"Too many distinct values of {key} for 32-bit slots."))
     return ids.select(key, "n_ratings", "n_slots", first.cast("int").alias("first_slot"))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.models.factors import FactorModel
-from matinee.models.least_squares import gram_matrix, normal_equations, solve
-from matinee.models.training import Settings, fit_ratings
+from matinee.models.training import Settings, fit_ratings, refit
 from matinee.operators.joins import skew_join
 from matinee.storage.scratch import materialize
 
-VIEWING_SETTINGS = Settings(regularisation=1.0, iterations=6, confidence=5.0)
+VIEWING_SETTINGS = Settings(regularisation=1.0, iterations=5, confidence=5.0)
 
 
 def fit_viewings(viewings: DataFrame, settings: Settings = VIEWING_SETTINGS) -> FactorModel:
@@ -24,20 +23,8 @@ def fit_viewings(viewings: DataFrame, settings: Settings = VIEWING_SETTINGS) ->
     informative = skew_join(viewings, materialize(returning.drop("count")), "user_id", "left_semi")
     users = fit_ratings(informative.withColumn("rating", F.lit(1.0)), settings).users
 
-    learned = _refit(viewings, "movie_id", users, settings)
+    learned = refit(viewings, users, settings)
     unlearned = F.array_repeat(F.lit(0).cast("float"), settings.n_factors)
     movies = viewings.select("movie_id").distinct().join(learned, "movie_id", "left")
     movies = materialize(movies.withColumn("features", F.coalesce("features", unlearned)))
-    users = materialize(_refit(viewings, "user_id", movies, settings))
-    return FactorModel(users, movies, settings.n_factors)
-
-
-def _refit(viewings: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:
-    """Every pair weighs 1 with target 0, and a viewing raises that to `1 + confidence` and 1."""
-    extra = settings.confidence
-    sums = {"n_ratings": F.lit(extra), "total": F.lit(1 + extra), "squares": F.lit(1 + extra)}
-    pairs = skew_join(viewings, fixed, fixed.columns[0]).withColumns(sums)
-    equations = normal_equations(pairs, key, settings.n_factors)
-    every_pair = gram_matrix(fixed, settings.n_factors)
-    fitted = solve(equations, settings.n_factors, settings.regularisation / extra, every_pair)
-    return fitted.select(key, "features")
+    return FactorModel(refit(viewings, movies, settings), movies, settings.n_factors)

@@ -33,7 +33,12 @@ def skew_join(
         return rows.join(lookup, keys, how)
     if rows.isStreaming:
         return _salted_join(rows, lookup, keys, how, F.lit(STREAM_PIECES))
-    hot = {} if _has_small_input(rows) else _hot_keys(rows, keys)
+    if _has_small_input(rows):
+        return rows.join(lookup, keys, how)
+    if _has_small_input(lookup):
+        # Spark guesses a join's size as the product of its sides; a stored copy shows the true one.
+        lookup = materialize(lookup)
+    hot = {} if _is_broadcastable(lookup) else _hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     n_pieces = 8 * min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), task_count(rows.sparkSession))

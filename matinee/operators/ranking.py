@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
+    rows: DataFrame,
+    by: Sequence[Column | str],
+    order: Sequence[Column | str],
+    k: int,
+    rank: str = "rank",
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 

@@ -19,6 +19,7 @@ from matinee.functions.vectors import to_matrix
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import block_of, deal_out, every_block, task_count
 from matinee.operators.ranking import top_k
+from matinee.session import side_by_side
 from matinee.storage.scratch import materialize, materialize_counted
 
 QUERY_BLOCK = 16_000
@@ -86,13 +87,16 @@ def approximate_neighbours(queries: DataFrame, items: DataFrame, k: int) -> Data
     The centres are items picked by hash, so dense regions get more of them. Scores are exact.
     """
     # Equal vectors tie, so only the k + 1 lowest ids among them can be anyone's neighbours.
-    items, n_items = materialize_counted(top_k(items, ["features"], ["item_id"], k + 1))
+    # Sorting by a hash first spares Spark nearly all comparisons of whole arrays.
+    items = top_k(items, [F.xxhash64("features"), "features"], ["item_id"], k + 1)
+    items, n_items = materialize_counted(items)
     n_cells = min(n_items // MIN_CELL_SIZE, math.isqrt(n_items), MAX_CELLS)
     if n_cells > PROBED_CELLS:
         picked = items.where(F.col("rank") == 1).orderBy(F.xxhash64("item_id")).limit(n_cells)
         centres = _unit(to_matrix(picked.select("features").toArrow()["features"]))
-        queries = materialize(_in_nearest_cells(queries, "query_id", centres, PROBED_CELLS))
-        items = materialize(_in_nearest_cells(items, "item_id", centres, 1))
+        probes = _in_nearest_cells(queries, "query_id", centres, PROBED_CELLS)
+        filed = _in_nearest_cells(items, "item_id", centres, 1)
+        queries, items = side_by_side(items.sparkSession, materialize, [probes, filed])
     found = best_matches(queries, items.drop("rank"), k + 1, cosine=True)
     others = found.where(F.col("query_id") != F.col("item_id"))
     return top_k(others, ["query_id"], [F.desc("score"), "item_id"], k)

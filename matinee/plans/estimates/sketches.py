@@ -8,6 +8,7 @@ from matinee.functions.dates import utc_month
 from matinee.functions.stars import PAIR, is_positive, is_usable, is_usable_and_dated
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import every_block
+from matinee.session import session_defaults
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
 
@@ -17,6 +18,9 @@ PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
 TRACKED_TAGS = 20_000
 
+# By default a task with over 128 sketches sorts all its rows. This many take at most 64 MB.
+MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users rate each genre per UTC month, and ever (month null).
@@ -34,10 +38,12 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("users"),
         )
     )
-    return months.groupingSets([["genre", "month"], ["genre"]], "genre", "month").agg(
+    audiences = months.groupingSets([["genre", "month"], ["genre"]], "genre", "month").agg(
         F.sum("n_ratings").alias("n_ratings"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
     )
+    with session_defaults(spark, MANY_SKETCHES_PER_TASK):
+        return materialize(audiences)
 
 
 def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

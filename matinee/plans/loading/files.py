@@ -18,7 +18,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
     sources = {name: data.text_table(name) for name in ("movies", "ratings", "movie_tags")}
-    movies, ratings, tags = (output.table(name).replace(rows) for name, rows in sources.items())
+    movies, ratings, tags = output.replace_tables(**sources)
 
     rating_totals = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n_ratings"), sum_if(has_rating(), "rating").alias("rating_sum")
@@ -48,6 +48,7 @@ def load_review_dumps(
         pages = read_page_files(spark, pages_dir)
     else:
         pages = Dataset(spark, data_dir).table("review_dumps")
-    output = Output(spark, output_dir)
-    output.table("review_pages_quarantine").replace(unreadable_pages(pages))
-    return output.table("review_entries").replace(page_entries(pages))
+    entries, _ = Output(spark, output_dir).replace_tables(
+        review_entries=page_entries(pages), review_pages_quarantine=unreadable_pages(pages)
+    )
+    return entries

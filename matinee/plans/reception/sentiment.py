@@ -102,14 +102,12 @@ class ReviewLedger:
             return
         arrived = pair_activity(ratings, tags)
         if not self._counts.exists():
-            self._pairs.upsert(arrived, update)
-            self._counts.replace(count_reviews(self._pairs.read()), update)
+            self._counts.replace(count_reviews(self._pairs.upsert(arrived, update)), update)
             return
         with scratch_scope(arrived.sparkSession):
             arrived = materialize(arrived)
             earlier = self._pairs.read(before=update).join(arrived, PAIR, "left_semi")
-            totals = materialize(totals_by(earlier.unionByName(arrived), *PAIR))
-            self._pairs.upsert(totals, update)
+            totals = self._pairs.upsert(totals_by(earlier.unionByName(arrived), *PAIR), update)
             counts = self._counts.read().union(added_reviews(beside_totals(arrived, totals)))
             self._counts.replace(totals_by(counts, "movie_id"), update)
 

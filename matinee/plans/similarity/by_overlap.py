@@ -9,6 +9,7 @@ from matinee.analysis.users import likes, of_users
 from matinee.functions.stars import PAIR
 from matinee.operators.joins import skew_join
 from matinee.operators.overlap import COSINE, JACCARD, SHARED, top_overlaps
+from matinee.operators.partitioning import task_count
 from matinee.operators.ranking import top_k
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
@@ -47,8 +48,10 @@ def neighbour_recommendations(
     )
     history = of_users(data.ratings.select(*PAIR, "rating"), requesting_users(data.requests))
     strongest = F.min(F.struct(-F.col("n_shared"), "item"))["item"]
+    # A user has at most one favourite per movie, and grouping them now moves a twentieth as much.
+    favourites = likes(in_catalogue(history, data.movies)).repartition(task_count(spark), "user_id")
     offers = (
-        skew_join(likes(history).toDF("user_id", "item"), neighbours, "item")
+        skew_join(favourites.toDF("user_id", "item"), neighbours, "item")
         .groupBy("user_id", F.col("partner").alias("movie_id"))
         .agg(F.sum("n_shared").alias("score"), strongest.alias("because_movie_id"))
     )

@@ -1,11 +1,9 @@
 """Training, testing and tuning the non-negative factor model of star ratings."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from functools import reduce
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +21,10 @@ from matinee.models.factors import (
     mae,
     rmse,
 )
-from matinee.models.least_squares import normal_equations, rating_sums, solve
+from matinee.models.least_squares import LeastSquares, rating_sums
 from matinee.models.training import Settings, TrainingSet, fit_ratings
 from matinee.operators.joins import skew_join
+from matinee.session import side_by_side
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
 from matinee.storage.tables import Output
@@ -104,13 +103,11 @@ def tune_rating_model(
     training = TrainingSet(ratings.where(~F.col("is_test")))
     grid = [Settings(*choice) for choice in product(FACTOR_CHOICES, REGULARISATION_CHOICES)]
 
-    @inheritable_thread_target(spark)
     def attempt(settings: Settings) -> tuple[FactorModel, DataFrame]:
         model = training.fit(settings)
         return model, materialize(_split_errors(model.score(ratings), settings))
 
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        models, errors = zip(*pool.map(attempt, grid), strict=True)
+    models, errors = zip(*side_by_side(spark, attempt, grid, parallel_fits), strict=True)
     trials = reduce(DataFrame.union, errors)
     winner = trials.orderBy(F.asc_nulls_last("test_rmse"), "n_factors", "regularisation").first()
     best = Settings(winner.n_factors, winner.regularisation)
@@ -138,9 +135,9 @@ def fold_in_new_users(
     model = FactorModel.stored_in(data)
     ratings = data.ratings.where(is_usable()).select(*PAIR, "rating")
     unknown = skew_join(ratings, model.users.select("user_id"), "user_id", "left_anti")
-    pairs = skew_join(unknown.groupBy(*PAIR).agg(*rating_sums()), model.movies, "movie_id")
-    equations = normal_equations(pairs, "user_id", model.n_factors)
-    fitted = materialize(solve(equations, model.n_factors, regularisation).drop("terms"))
+    pairs = unknown.groupBy(*PAIR).agg(*rating_sums())
+    problem = LeastSquares(model.n_factors, regularisation)
+    fitted = materialize(problem.fit_users(pairs, model.movies))
     everyone = model.users.unionByName(fitted.select("user_id", "features"))
     Output(spark, output_dir).table("user_factors").replace(everyone)
     return fitted

@@ -33,9 +33,11 @@ def labelled_review_counts(
     The sets are `negative_reviews` and `positive_reviews` in the output folder. Missing and
     unexpected labels are counted too, with a null sentiment.
     """
-    reviews, output = Dataset(spark, data_dir).reviews, Output(spark, output_dir)
-    output.table("negative_reviews").replace(reviews.where(has_label(NEGATIVE)))
-    output.table("positive_reviews").replace(reviews.where(has_label(POSITIVE)))
+    reviews = Dataset(spark, data_dir).reviews
+    Output(spark, output_dir).replace_tables(
+        negative_reviews=reviews.where(has_label(NEGATIVE)),
+        positive_reviews=reviews.where(has_label(POSITIVE)),
+    )
     sentiment = F.when(has_label(NEGATIVE), "negative").when(has_label(POSITIVE), "positive")
     return reviews.groupBy("label").agg(sentiment.alias("sentiment"), F.count("*").alias("n"))
 

@@ -1,7 +1,11 @@
-"""A Spark session for the command line. Library callers bring their own."""
+"""Starting a Spark session, and small helpers for working in one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -17,3 +21,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to `spark-submit`."""
     chosen = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("matinee").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, fill in those of the settings that the session leaves open."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 3
+) -> list[Result]:
+    """Run independent Spark actions together, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+        return [future.result() for future in started]

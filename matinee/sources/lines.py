@@ -5,10 +5,11 @@ lines, keeps the input's columns, and adds the typed fields and `is_valid`. They
 rather than `from_csv`, which repairs an unclosed quote instead of reporting it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.stars import is_finite
 from matinee.sources.delimited import TEXT_LAYOUTS
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -28,56 +29,36 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     A field that does not fit is null while the others stay. Rating lines use no quotes.
     """
     pieces = F.split("line", ",")
-    fields = F.col("_fields")
-    rating = _number(fields[2], _DECIMAL, "double")
-    parsed = (
-        _records(lines, "ratings")
-        .withColumn("_fields", F.when(F.size(pieces) == 4, pieces))
-        .withColumns(
-            {
-                "user_id": _number(fields[0], _INTEGER),
-                "movie_id": _number(fields[1], _INTEGER),
-                "rating": F.when(is_finite(rating), rating),
-                "rated_at": F.timestamp_seconds(_number(fields[3], _EPOCH_SECONDS)),
-            }
-        )
-    )
-    return _flag(parsed, RATING_COLUMNS)
+    rating = _number(_field(2), _DECIMAL, "double")
+    typed = {
+        "user_id": _number(_field(0), _INTEGER),
+        "movie_id": _number(_field(1), _INTEGER),
+        "rating": F.when(F.abs(rating) < math.inf, rating),
+        "rated_at": F.timestamp_seconds(_number(_field(3), _EPOCH_SECONDS)),
+    }
+    return _parse(lines, "ratings", F.when(F.size(pieces) == 4, pieces), typed, RATING_COLUMNS)
 
 
 def parse_tag_lines(lines: DataFrame) -> DataFrame:
     """Add `user_id`, `movie_id`, `tag` and `tagged_at`; only the tag may be missing."""
-    fields = F.col("_fields")
-    parsed = (
-        _records(lines, "movie_tags")
-        .withColumn("_fields", _quoted_fields(4))
-        .withColumns(
-            {
-                "user_id": _number(fields[0], _INTEGER),
-                "movie_id": _number(fields[1], _INTEGER),
-                "tag": F.nullif(fields[2], F.lit("")),
-                "tagged_at": F.timestamp_seconds(_number(fields[3], _EPOCH_SECONDS)),
-            }
-        )
-    )
-    return _flag(parsed, ["user_id", "movie_id", "tagged_at"])
+    typed = {
+        "user_id": _number(_field(0), _INTEGER),
+        "movie_id": _number(_field(1), _INTEGER),
+        "tag": F.nullif(_field(2), F.lit("")),
+        "tagged_at": F.timestamp_seconds(_number(_field(3), _EPOCH_SECONDS)),
+    }
+    required = ["user_id", "movie_id", "tagged_at"]
+    return _parse(lines, "movie_tags", _quoted_fields(4), typed, required)
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Add `movie_id`, `title` and `genres`; a valid line needs only the id."""
-    fields = F.col("_fields")
-    parsed = (
-        _records(lines, "movies")
-        .withColumn("_fields", _quoted_fields(3))
-        .withColumns(
-            {
-                "movie_id": _number(fields[0], _INTEGER),
-                "title": F.nullif(fields[1], F.lit("")),
-                "genres": F.nullif(fields[2], F.lit("")),
-            }
-        )
-    )
-    return _flag(parsed, ["movie_id"])
+    typed = {
+        "movie_id": _number(_field(0), _INTEGER),
+        "title": F.nullif(_field(1), F.lit("")),
+        "genres": F.nullif(_field(2), F.lit("")),
+    }
+    return _parse(lines, "movies", _quoted_fields(3), typed, ["movie_id"])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -85,16 +66,29 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select("line_id", "delivery", "line")
 
 
-def _records(lines: DataFrame, table: str) -> DataFrame:
+def _parse(
+    lines: DataFrame, table: str, fields: Column, typed: dict[str, Column], required: list[str]
+) -> DataFrame:
     header = ",".join(TEXT_LAYOUTS[table].fields)
-    return lines.where(~F.col("line").isin("", header))
+    record = F.struct(*(value.alias(name) for name, value in typed.items()))
+    # Exploding one-element arrays keeps the optimiser from copying the patterns into every filter.
+    return (
+        lines.where(~F.col("line").isin("", header))
+        .withColumn("_fields", F.explode(F.array(fields)))
+        .select(*lines.columns, F.inline(F.array(record)))
+        .withColumn("is_valid", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required)))
+    )
+
+
+def _field(index: int) -> Column:
+    return F.col("_fields")[index]
 
 
 def _quoted_fields(count: int) -> Column:
-    """The line's fields without their quoting. All are empty unless it has exactly `count`."""
-    record = r"\A" + ",".join([_FIELD] * count) + r"\z"
-    raw = F.array(*(F.regexp_extract("line", record, group) for group in range(1, count + 1)))
-    return F.transform(raw, _unquoted)
+    """The line's fields without their quoting, or null unless it has exactly `count`."""
+    line = F.concat("line", F.lit(","))
+    fields = F.transform(F.regexp_extract_all(line, F.lit(f"{_FIELD},")), _unquoted)
+    return F.when(line.rlike(rf"\A(?:{_FIELD},){{{count}}}\z"), fields)
 
 
 def _unquoted(field: Column) -> Column:
@@ -104,8 +98,3 @@ def _unquoted(field: Column) -> Column:
 
 def _number(field: Column, pattern: str, data_type: str = "bigint") -> Column:
     return F.when(field.rlike(rf"\A *{pattern} *\z"), field.try_cast(data_type))
-
-
-def _flag(parsed: DataFrame, required: list[str]) -> DataFrame:
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
-    return parsed.drop("_fields").withColumn("is_valid", complete)

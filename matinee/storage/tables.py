@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.operators.ranking import first_per_group
+from matinee.session import side_by_side
 from matinee.storage.files import OwnFolder, SharedPath
-from matinee.storage.scratch import scratch_folder
+from matinee.storage.scratch import materialize, scratch_folder
 
 MARKER = "_COMPLETE"
 FULL, CHANGES, MERGED = "full", "changes", "merged"
@@ -127,13 +128,14 @@ class Table:
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the table's content, unless it has that version, and read it back."""
         self.schema = self.schema or rows.schema
-        if version is None or not self.has(version):
-            self._write(rows, version, FULL)
-        return self.read()
+        if version is not None and self.has(version):
+            return self.read()
+        return self._load(self._write(rows, version, FULL))
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> str:
         with self.versions.publish(version, kind) as folder:
             rows.write.save(folder, self.file_format, "append", ignoreNullFields=False)
+        return folder
 
     def _load(self, folder: str) -> DataFrame:
         return self.spark.read.load(folder, self.file_format, self.schema)
@@ -161,24 +163,39 @@ class KeyedTable(Table):
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
-    ) -> None:
-        """Insert or replace `rows` and drop the keys in `removed`, unless it has that version."""
-        if version is not None and self.has(version):
-            return
+    ) -> DataFrame:
+        """Insert or replace `rows` and drop the keys in `removed`, unless it has that version.
+
+        Returns the rows from storage, so that further steps need not compute them again.
+        """
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        changes = rows.withColumn(REMOVED, F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self.key, F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+        if version is not None and self.has(version):
+            return materialize(rows)
         layers = self._layers()
         if not layers:
-            self._write(rows, version, FULL)
-        elif len(layers) < MAX_LAYERS:
-            self._write(changes, version, CHANGES)
-        elif self._size(layers[1:]) < REWRITE_SHARE * self._size(layers[:1]):
+            return self._load(self._write(rows, version, FULL))
+        if len(layers) < MAX_LAYERS:
+            written = self._write(self._as_changes(rows, removed), version, CHANGES)
+            return self._load_changes(written).where(~F.col(REMOVED)).drop(REMOVED)
+
+        rows = materialize(rows)
+        changes = self._as_changes(rows, removed)
+        if self._size(layers[1:]) < REWRITE_SHARE * self._size(layers[:1]):
             self._write(self._latest_changes(layers[1:], changes), version, MERGED)
         else:
             self._write(self._overlay(layers, changes), version, FULL)
+        return rows
+
+    def _as_changes(self, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
+        changes = rows.withColumn(REMOVED, F.lit(False))
+        if removed is None:
+            return changes
+        gone = removed.select(*self.key, F.lit(True).alias(REMOVED))
+        return changes.unionByName(gone, allowMissingColumns=True)
+
+    def _load_changes(self, folder: str) -> DataFrame:
+        schema = StructType(list(self.schema)).add(REMOVED, "boolean")
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _layers(self, before: int | None = None) -> list[Version]:
         return _still_read(self.versions.complete(before))
@@ -198,8 +215,7 @@ class KeyedTable(Table):
         return changes.where(~F.col(REMOVED)).drop(REMOVED).unionByName(base)
 
     def _latest_changes(self, layers: list[Version], *unwritten: DataFrame) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(REMOVED, "boolean"))
-        frames = [*(reader.parquet(layer.path) for layer in layers), *unwritten]
+        frames = [*(self._load_changes(layer.path) for layer in layers), *unwritten]
         changes = reduce(
             DataFrame.unionByName,
             (frame.withColumn("_layer", F.lit(i)) for i, frame in enumerate(frames)),
@@ -226,3 +242,7 @@ class Output:
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key)
+
+    def replace_tables(self, **tables: DataFrame) -> list[DataFrame]:
+        """Replace several Parquet tables at the same time, and read them back."""
+        return side_by_side(self.spark, lambda name: self.table(name).replace(tables[name]), tables)

@@ -28,10 +28,10 @@ def stream_model_error(
     )
 
     def add(batch: DataFrame, number: int) -> None:
-        arrived = batch.groupBy("day").agg(F.count("*").alias("n_ratings"), F.lit(0).alias("n_scored"))
+        arrived = batch.groupBy("day").agg(F.count("*").alias("n_ratings"))
         errors = model.score(batch).groupBy("day").agg(*error_sums())
-        added = arrived.unionByName(errors, allowMissingColumns=True)
-        days = totals_by(table.read(number).drop("rmse", "mae").unionByName(added), "day")
+        added = arrived.unionByName(errors, allowMissingColumns=True).fillna(0)
+        days = totals_by(table.read(before=number).drop("rmse", "mae").unionByName(added), "day")
         table.replace(days.select("*", *errors_from_sums()), number)
 
     ratings = job.source("ratings").where(is_usable_and_dated())

@@ -42,7 +42,8 @@ def stream_movie_sentiment(
 
     def add(batch: DataFrame, number: int) -> None:
         added = materialize(added_reviews(batch))
-        counts = totals_by(table.read(number).select("movie_id", *COUNTS).union(added), "movie_id")
+        stored = table.read(before=number).select("movie_id", *COUNTS)
+        counts = totals_by(stored.union(added), "movie_id")
         table.replace(titles.join(counts, "movie_id").select("*", positive_percentage()), number)
 
     job.each_batch(beside_totals(arrived, totals_by(arrived, *PAIR)), add, "update")
@@ -58,7 +59,7 @@ def stream_current_movie_scores(
     each by its difference from the one it replaced.
     """
     job = StreamJob("current_movie_scores", spark, data_dir, output_dir, pace)
-    current = job.output.keyed_table("live_ratings", SCHEMAS["ratings"], PAIR)
+    current = job.output.keyed_table("live_ratings", SCHEMAS["ratings"] + ", replaced double", PAIR)
     scores = job.output.table(
         "live_movie_scores",
         "movie_id bigint, n_users bigint, n_positive bigint, stars double, mean_rating double",
@@ -66,14 +67,14 @@ def stream_current_movie_scores(
     replaced = F.col("replaced")
 
     def merge(batch: DataFrame, number: int) -> None:
-        winners = materialize(superseding(current_ratings(batch), current.read(number)))
-        current.upsert(winners, number)
+        winners = superseding(current_ratings(batch), current.read(before=number))
+        winners = current.upsert(winners, number)
         moved = winners.groupBy("movie_id").agg(
             F.count_if(replaced.isNull()),
             F.count_if(is_positive()) - F.count_if(replaced >= POSITIVE_FROM),
             F.sum(F.col("rating") - F.zeroifnull(replaced)),
         )
-        totals = totals_by(scores.read(number).drop("mean_rating").union(moved), "movie_id")
+        totals = totals_by(scores.read(before=number).drop("mean_rating").union(moved), "movie_id")
         scores.replace(totals.withColumn("mean_rating", totals.stars / totals.n_users), number)
 
     job.each_batch(job.source("ratings"), merge)
@@ -111,7 +112,7 @@ def stream_trending_movies(
 
     def publish(changed: DataFrame, number: int) -> None:
         risers = materialize(best_of(skew_join(changed, titles, "movie_id")))
-        old = charts.read(number)
+        old = charts.read(before=number)
         entries = old.unionByName(risers).groupBy("window_start", "movie_id", "title")
         new = best_of(entries.agg(F.max("n_positive").alias("n_positive")))
         charts.replace(new.select(old.columns), number)

@@ -50,20 +50,24 @@ def stream_request_followups(
     counted = "user_id bigint, at timestamp, n_ratings bigint, n_positive bigint"
     times = job.output.keyed_table("rating_times", counted, key=[])
     followups = job.output.keyed_table(
-        "request_followups", f"request_id bigint, {counted}, first_rated_at timestamp", ["request_id"]
+        "request_followups",
+        f"request_id bigint, {counted}, first_rated_at timestamp",
+        ["request_id"],
     )
     requests = requests_on(job.source("requests"), RECOMMENDATION_ROUTE).select(
         "request_id", "user_id", F.col("requested_at").alias("at")
     )
-    ratings = job.source("ratings").where(is_usable())
-    ratings = ratings.select("user_id", F.col("rated_at").alias("at"), "rating")
+    ratings = (
+        job.source("ratings")
+        .where(is_usable())
+        .select("user_id", "rated_at", F.lit(1), is_positive().cast("int"))
+        .toDF("user_id", "at", *sums)
+    )
 
     def update(batch: DataFrame, number: int) -> None:
-        rated = batch.where(F.isnull("request_id"))
-        counts = [F.count("*").alias("n_ratings"), F.count_if(is_positive()).alias("n_positive")]
-        times.upsert(rated.groupBy("user_id", "at").agg(*counts), number)
-
-        reopened = _near(followups.read(number).select(requests.columns), rated, weeks=(-1, 0))
+        rated = times.upsert(batch.where(F.isnull("request_id")), number)
+        answered = followups.read(before=number).select(requests.columns)
+        reopened = _near(answered, rated, weeks=(-1, 0))
         arrived = batch.where(F.isnotnull("request_id")).select(requests.columns)
         due = materialize(arrived.union(reopened).distinct())
         relevant = _near(times.read(), due, weeks=(0, 1))

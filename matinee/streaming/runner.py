@@ -1,12 +1,12 @@
 """Starting, pacing and resuming the streaming queries of one job."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matinee.session import session_defaults
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import scratch_scope
 from matinee.storage.tables import Output
@@ -50,12 +50,13 @@ class StreamJob:
         return self.data.stream(table, self._pace.files_per_batch)
 
     def each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> None:
         """Hand every batch to `apply`, which must use the batch number as its tables' version.
 
         After a stop Spark replays the last batch under the same number. Tables that already have it
-        skip the write, and `read(before=number)` shows every table as the first attempt saw it.
+        skip the write, and `read(before=number)` shows every table as the first attempt saw it. A
+        batch with state must be computed once even then, by `materialize` or `upsert`.
         """
 
         def scoped(batch: DataFrame, number: int) -> None:
@@ -78,7 +79,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
-            with _session_defaults(self._spark, STATE_DEFAULTS):
+            with session_defaults(self._spark, STATE_DEFAULTS):
                 for name, writer in writers.items():
                     checkpoint = self.output.path(f"checkpoints/{self._name}/{name}")
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -87,16 +88,3 @@ class StreamJob:
         finally:
             for query in running:
                 query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query keeps those it started with."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

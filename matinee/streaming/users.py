@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.analysis.users import of_users
 from matinee.functions.dates import period_number
 from matinee.functions.stars import has_rating, is_usable_and_dated, tendency
 from matinee.operators.timelines import number_runs
-from matinee.storage.scratch import materialize
 from matinee.streaming.runner import Pace, StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -36,11 +36,7 @@ def stream_user_tendency(
             F.max("rated_at").alias("last_rated_at"),
         )
     )
-
-    def store(changed: DataFrame, number: int) -> None:
-        table.upsert(materialize(changed), number)
-
-    job.each_batch(users, store, "update")
+    job.each_batch(users, table.upsert, "update")
     return table.read()
 
 
@@ -69,10 +65,10 @@ def stream_rating_sessions(
             .agg(F.min("rated_at"), F.max("rated_at"), F.count("*"), F.avg("rating"), F.lit(True))
             .drop("slot")
         )
-        stored = table.read(number).join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        stored = of_users(table.read(before=number), batch.select("user_id").distinct())
         spans = stored.withColumn("is_new", F.lit(False)).union(pieces)
         stars = F.sum(F.col("mean_rating") * F.col("n_ratings"))
-        sessions = materialize(
+        sessions = (
             number_runs(spans, "user_id", "started_at", "ended_at", SESSION_GAP)
             .groupBy("user_id", "run")
             .agg(

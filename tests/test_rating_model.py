@@ -20,6 +20,7 @@ from matinee.plans.training.rating_model import (
     tune_rating_model,
     user_recommendations,
 )
+from matinee.session import session_defaults
 from matinee.sources.dataset import Dataset
 from matinee.storage.tables import Output
 from matinee.streaming.model import stream_model_updates
@@ -83,10 +84,11 @@ def test_the_model_fits_as_well_when_large_ids_are_split(spark, medium_data, mon
     assert split.n == n and split.train_rmse == pytest.approx(whole.train_rmse, abs=0.02)
 
 
-def test_too_many_ids_fail_instead_of_sharing_slots(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(training, "_SLOT_RANGE", 16)
-    with pytest.raises(Exception, match="Too many distinct values"):
-        training.TrainingSet(Dataset(spark, awkward_data).ratings)
+def test_with_more_ids_than_slots_every_rating_is_still_fitted(spark, small_data, monkeypatch):
+    monkeypatch.setattr(training, "MAX_SLOTS", 16)
+    n, spread = sql_row(small_data, f"SELECT count(*), stddev_pop(rating) FROM {USABLE}")
+    quality = model_quality(spark, small_data).first()
+    assert quality.n == n and 0 < quality.train_rmse <= 0.5 * spread
 
 
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, medium_data):
@@ -142,7 +144,8 @@ def test_the_solver_finds_the_best_of_all_choices_of_zeros(monkeypatch, block_pi
 
 
 def test_folded_in_vectors_have_the_least_loss(spark, awkward_data, tmp_path, tiny_limits):
-    fitted = fold_in_new_users(spark, awkward_data, str(tmp_path))
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        fitted = fold_in_new_users(spark, awkward_data, str(tmp_path))
     statement = f"""
         SELECT user_id, list(features), list(rating)
         FROM {USABLE} ANTI JOIN user_factors USING (user_id) JOIN movie_factors USING (movie_id)
