@@ -73,7 +73,7 @@ def recommendations(
 def top_unseen_movies(
     model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """`(user_id, rank, movie_id, prediction)` over the whole catalogue, for all the model's users."""
+    """`(user_id, rank, movie_id, prediction)` over the whole catalogue, for every known user."""
     offered = in_catalogue(model.movies, movies)
     return _search(model.users, offered, _rated_pairs(ratings), k, _MOVIES_FOR_USERS)
 

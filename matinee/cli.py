@@ -66,7 +66,8 @@ def _run(options: argparse.Namespace) -> None:
 def _job_parameters(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict:
     """A text parameter takes its value as it stands, and any other reads it as JSON."""
     known = dict(list(inspect.signature(job).parameters.items())[2:])
-    offered = {"output_dir": options.output, "pace": Pace(options.interval, options.files_per_batch)}
+    pace = Pace(options.interval, options.files_per_batch)
+    offered = {"output_dir": options.output, "pace": pace}
     chosen = {name: value for name, value in offered.items() if name in known}
     settable = sorted(known.keys() - offered.keys())
     for setting in options.set:

@@ -1,17 +1,14 @@
 """Fixed-length vectors, as array columns in Spark and as matrices inside a task."""
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
-    """The dot product in double precision, written out so that it is code-generated."""
-    return reduce(add, (left[i].cast("double") * right[i] for i in range(size)))
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two columns as a double, written out so that it is code-generated."""
+    return F.expr(" + ".join(f"CAST({left}[{i}] AS DOUBLE) * {right}[{i}]" for i in range(size)))
 
 
 def has_direction(vector: Column | str = "features") -> Column:

@@ -1,8 +1,7 @@
 """A factor model as two tables of vectors, and how well it predicts."""
 
-import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +9,12 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot
 from matinee.operators.joins import skew_join
-from matinee.sources.dataset import SCHEMAS, Dataset
-from matinee.storage.tables import Versions
+from matinee.sources.dataset import Dataset
+from matinee.storage.versions import Versions
 
 N_FACTORS = 10
 REGULARISATION = 0.1
 
-_SETTINGS = "settings.json"
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -35,21 +32,17 @@ class FactorModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that was last saved under `path`."""
-        folder = _latest_folder(spark, path)
-        users, movies = (
-            spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-            for name in ("user_factors", "movie_factors")
-        )
-        return cls(users, movies, _read_settings(spark, folder)["n_factors"])
+        versions = Versions(spark, path)
+        latest = versions.latest()
+        vectors = cls.stored_in(Dataset(spark, latest.path))
+        return replace(vectors, n_factors=versions.description(latest)["n_factors"])
 
     def save(self, path: str, settings: Mapping[str, object] | None = None) -> None:
         """Publish both tables and the settings as one new version under `path`."""
-        spark = self.users.sparkSession
-        described = json.dumps({**(settings or {}), "n_factors": self.n_factors})
-        with Versions(spark, path).publish() as folder:
+        description = {**(settings or {}), "n_factors": self.n_factors}
+        with Versions(self.users.sparkSession, path).publish(description) as folder:
             self.users.write.parquet(f"{folder}/user_factors.parquet")
             self.movies.write.parquet(f"{folder}/movie_factors.parquet")
-            spark.range(0, 1, 1, 1).select(F.lit(described)).write.text(f"{folder}/{_SETTINGS}")
 
     def score(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped `prediction`. Pairs without both vectors are dropped, or get null."""
@@ -57,13 +50,14 @@ class FactorModel:
         users = self.users.withColumnRenamed("features", "user_features")
         movies = self.movies.withColumnRenamed("features", "movie_features")
         joined = skew_join(skew_join(pairs, users, "user_id", how), movies, "movie_id", how)
-        prediction = dot(F.col("user_features"), F.col("movie_features"), self.n_factors)
+        prediction = dot("user_features", "movie_features", self.n_factors)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
 def saved_settings(spark: SparkSession, path: str) -> dict:
     """The settings that were saved with the last model under `path`."""
-    return _read_settings(spark, _latest_folder(spark, path))
+    versions = Versions(spark, path)
+    return versions.description(versions.latest())
 
 
 def error() -> Column:
@@ -106,14 +100,3 @@ def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
         return rows.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), *others)
 
     return labelled(users, "user").unionByName(labelled(movies, "movie"))
-
-
-def _latest_folder(spark: SparkSession, path: str) -> str:
-    latest = Versions(spark, path).latest()
-    if latest is None:
-        raise FileNotFoundError(f"No complete model in {path}")
-    return latest.path
-
-
-def _read_settings(spark: SparkSession, folder: str) -> dict:
-    return json.loads(spark.read.text(f"{folder}/{_SETTINGS}").first().value)

@@ -47,6 +47,8 @@ class OnlineModel:
 
     def start_from(self, model: FactorModel) -> None:
         """Publish a model as version 0, unless there is a version already."""
+        if self._movies.exists():
+            return
         unlearned = {"version": F.lit(0), "n_ratings": F.lit(0), "terms": F.lit(None)}
         self._users.upsert(model.users.withColumns(unlearned), 0)
         self._movies.upsert(model.movies.withColumns(unlearned), 0)
@@ -71,7 +73,7 @@ class OnlineModel:
 
     def learn(self, ratings: DataFrame, version: int) -> None:
         """Publish a version that has also learned from `ratings`, unless it exists already."""
-        if self._movies.has(version):
+        if self._movies.is_replay(version):
             return
         ratings = ratings.where(is_usable()).select(*PAIR, "rating")
         tested = self.current().score(ratings).agg(F.lit(version), F.count("*"), rmse())

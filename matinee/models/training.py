@@ -4,7 +4,7 @@ MLlib does the fitting, but two things stand between it and the ratings. It take
 so every user and movie is given a slot number. And it solves each id in one task, which cannot hold
 a blockbuster's ratings, so an id with more than `RATINGS_PER_SLOT` ratings gets several slots that
 share them at random. Regularisation scales with the number of ratings, so each of those slots
-estimates the same vector from a very large share, and the id gets their mean. No rating is left out.
+estimates the same vector from a very large share, and the id gets their mean. Every rating counts.
 
 With more ids than 32 bits can number, the same model is fitted by DataFrame steps instead.
 """

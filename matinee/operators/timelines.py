@@ -51,7 +51,8 @@ def totals_after(
         )
     )
 
-    later = Window.partitionBy(key).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("slot"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     later_slots = timeline.groupBy(key, "slot").agg(
         F.min(F.min("next")).over(later).alias("later_next"),
         *(F.sum(F.sum(name)).over(later).alias(f"later_{name}") for name in sums),
@@ -73,4 +74,5 @@ def totals_after(
         ),
     )
     first = F.when(F.col("next") < F.col("opened") + micros(length), F.timestamp_micros("next"))
-    return spans.select(key, F.timestamp_micros("opened").alias("at"), *sums, first.alias("first_at"))
+    at = F.timestamp_micros("opened")
+    return spans.select(key, at.alias("at"), *sums, first.alias("first_at"))

@@ -11,7 +11,9 @@ from matinee.operators.joins import skew_join
 from matinee.sources.dataset import Dataset
 
 
-def user_tendency(spark: SparkSession, data_dir: str, threshold: float = POSITIVE_FROM) -> DataFrame:
+def user_tendency(
+    spark: SparkSession, data_dir: str, threshold: float = POSITIVE_FROM
+) -> DataFrame:
     """Tell whether each user who asked for recommendations tends to rate high or low."""
     data = Dataset(spark, data_dir)
     return tendencies(data.ratings, requesting_users(data.requests), threshold)

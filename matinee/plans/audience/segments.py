@@ -55,7 +55,7 @@ def _all_genre_names(movies: DataFrame) -> list[str]:
 
 def _profiles(ratings: DataFrame, movies: DataFrame, names: list[str]) -> DataFrame:
     watched = ratings.where(has_ids()).select(*PAIR).distinct()
-    carries = F.transform(F.lit(names), lambda name: F.array_contains("names", name).cast("tinyint"))
+    carries = F.transform(F.lit(names), lambda name: F.array_contains("names", name).cast("byte"))
     flags = movies.withColumn("names", genre_names()).select("movie_id", carries.alias("carries"))
     shares = F.array(*(F.sum(F.col("carries")[i]) / F.count("*") for i in range(len(names))))
     return (

@@ -59,7 +59,8 @@ def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("genre")
         .agg(F.theta_sketch_agg("user_id", FAN_SKETCH_BITS).alias("fans"))
     )
-    places = genres.select("genre", (F.row_number().over(Window.orderBy("genre")) - 1).alias("place"))
+    place = F.row_number().over(Window.orderBy("genre")) - 1
+    places = genres.select("genre", place.alias("place"))
     placed = genres.join(places, "genre")
     later = placed.where(F.col("place") > 0).withColumn("place", every_block(F.col("place")))
     pairs = placed.toDF("genre_a", "a", "place").join(later.toDF("genre_b", "b", "place"), "place")
@@ -94,7 +95,9 @@ def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("measure", "percentile", "n_users", value.alias("value"))
 
 
-def approx_frequent_tags(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
+def approx_frequent_tags(
+    spark: SparkSession, data_dir: str, min_share: float = 0.0015
+) -> DataFrame:
     """Find the tags on at least about `min_share` of all tag rows, without counting every tag.
 
     A frequent-items sketch tracks a fixed number of tags, and a count is off by less than 0.02% of

@@ -66,7 +66,9 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read()
 
 
-def upsert_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_catalogue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge delivered movie lines into the stored catalogue, adding and correcting movies.
 
     A movie's last valid line replaces both its title and its genres. The table `catalogue` starts
@@ -83,8 +85,8 @@ def upsert_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None
     merged = table.replace(latest).select(data.movies.columns)
 
     values = F.struct("title", "genres")
-    original = data.movies.select("movie_id", values.alias("original"))
-    outcome = F.when(F.isnull("original"), "inserted").when(F.col("original") == values, "unchanged")
+    original = data.movies.select("movie_id", values.alias("before"))
+    outcome = F.when(F.isnull("before"), "inserted").when(F.col("before") == values, "unchanged")
     return merged.join(original, "movie_id", "left").select(
         *merged.columns, outcome.otherwise("updated").alias("outcome")
     )

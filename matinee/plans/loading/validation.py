@@ -11,7 +11,9 @@ from matinee.storage.scratch import cached
 from matinee.storage.tables import Output
 
 
-def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean ratings, and quarantine and return the others with their first fault.
 
     The reasons are 'missing_id', 'missing_rating', 'off_scale', 'unknown_movie' and, for every copy
@@ -29,9 +31,10 @@ def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     checked = skew_join(data.ratings, known, "movie_id", "left")
     checked = checked.select(*columns, reason.alias("reason"))
-    sound = checked.where(F.isnull("reason")).groupBy(columns).agg((F.count("*") - 1).alias("extra"))
+    n_repeats = (F.count("*") - 1).alias("extra")
+    sound = checked.where(F.isnull("reason")).groupBy(columns).agg(n_repeats)
     with cached(sound):
         output.table("accepted_ratings").replace(sound.drop("extra"))
-        repeats = repeat_rows(sound.where("extra > 0"), "extra").withColumn("reason", F.lit("repeat"))
+        repeats = repeat_rows(sound.where("extra > 0"), "extra").select("*", F.lit("repeat"))
         faulty = checked.where(F.isnotnull("reason"))
         return output.table("ratings_quarantine").replace(faulty.union(repeats))

@@ -63,7 +63,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagging_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far counting only tagged ratings, once per tag, moves a movie's positive share."""
+    """Measure how far counting only tagged ratings, once per tag, moves each positive share."""
     data = Dataset(spark, data_dir)
     pairs = pair_activity(data.ratings, data.tags).withColumn(
         "n_rated", F.col("n_positive") + F.col("n_negative")

@@ -48,8 +48,10 @@ def movie_sentiment(
     return Output(spark, output_dir).table("movie_sentiment").replace(sentiment)
 
 
-def tagged_reviews(spark: SparkSession, data_dir: str, threshold: float = POSITIVE_FROM) -> DataFrame:
-    """List every review: a rating with its movie, one of the rater's tags on it and its polarity."""
+def tagged_reviews(
+    spark: SparkSession, data_dir: str, threshold: float = POSITIVE_FROM
+) -> DataFrame:
+    """List every review: a rating with its movie, one of the rater's tags and its polarity."""
     data = Dataset(spark, data_dir)
     return review_rows(data.movies, data.ratings, data.tags, threshold)
 

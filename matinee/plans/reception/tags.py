@@ -14,7 +14,10 @@ def movie_tag_samples(spark: SparkSession, data_dir: str, n: int = TAGS_SHOWN) -
     """Pick up to three tags to show with every catalogue movie, and say whether it has any."""
     data = Dataset(spark, data_dir)
     return with_tags(data.movies.select("movie_id"), data.tags, n).select(
-        "movie_id", F.size("tags").alias("n_sampled"), (F.size("tags") > 0).alias("has_tags"), "tags"
+        "movie_id",
+        F.size("tags").alias("n_sampled"),
+        (F.size("tags") > 0).alias("has_tags"),
+        "tags",
     )
 
 
@@ -27,7 +30,8 @@ def movie_top_tags(spark: SparkSession, data_dir: str, k: int = TAGS_SHOWN) -> D
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
     best = top_k(usage, ["movie_id"], [F.desc("n_users"), "tag"], k)
-    return best.join(data.movies, "movie_id", "left_semi").select("movie_id", "rank", "tag", "n_users")
+    known = best.join(data.movies, "movie_id", "left_semi")
+    return known.select("movie_id", "rank", "tag", "n_users")
 
 
 def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find movies that users tagged but never rated: no review counts them, and they look unseen."""
+    """Find movies that users tagged but never rated, which make no review and look unseen."""
     data = Dataset(spark, data_dir)
     tagged = (
         data.tags.where(has_ids())

@@ -43,7 +43,7 @@ def movie_target_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 
 
 def cold_user_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Give requesting users whom the model does not know the best-received movies they haven't seen.
+    """Give requesting users whom the model does not know their five best-received unseen movies.
 
     Popularity is a model with one factor: every user is 1, and a movie is its count of positive
     reviews. The usual search then skips seen movies, however many a user has.

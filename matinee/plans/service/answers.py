@@ -97,4 +97,4 @@ def _as_answers(results: DataFrame, route: str) -> DataFrame:
         F.count("*").cast("int").alias("n_results"),
         json_text(ranked_list(record)).alias("response"),
     )
-    return answers.withColumns({"argument": F.col("argument").cast("string"), "route": F.lit(route)})
+    return answers.withColumns({"argument": answers.argument.cast("string"), "route": F.lit(route)})

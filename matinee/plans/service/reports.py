@@ -8,7 +8,7 @@ from matinee.analysis.requests import requested_genres, requested_titles
 from matinee.analysis.reviews import catalogue_sentiment
 from matinee.functions.stars import LENIENT_FROM, share_text
 from matinee.sources.dataset import Dataset
-from matinee.storage.tables import Table
+from matinee.storage.tables import open_table
 
 
 def title_profile(
@@ -58,5 +58,5 @@ def genre_top_movies_lenient(spark: SparkSession, data_dir: str, k: int = LIST_L
 
 def _sentiment(data: Dataset, stored: str | None) -> DataFrame:
     if stored:
-        return Table(data.spark, stored).read()
+        return open_table(data.spark, stored).read()
     return catalogue_sentiment(data.movies, data.ratings, data.tags)

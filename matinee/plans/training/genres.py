@@ -1,6 +1,13 @@
-"""Learning genres from tags."""
+"""Learning genres from tags.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A genre starts at its share of the training movies. Each of a movie's tags moves it by how much
+commoner the genre is under that tag, and a tag seen on few movies is damped towards no effect. The
+model is a table that is joined, so the vocabulary may have any size.
+
+Every training movie also counts under a null genre, whose rows thus hold the totals.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.analysis.catalogue import clean_tags
@@ -16,37 +23,44 @@ from matinee.storage.scratch import materialize
 def infer_missing_genres(spark: SparkSession, data_dir: str, damping: float = 3.0) -> DataFrame:
     """Learn genres from users' tags, and propose one for every tagged movie.
 
-    A genre starts at its share of the training movies. Each of a movie's tags moves it by how much
-    commoner the genre is under that tag, and a tag seen on few movies is damped towards no effect.
-    The best of the genres that occur under any of the tags wins, or else the commonest one. Movies
-    without genres are 'unlabelled', and those with an id divisible by 5 are the test. The model is
-    a table that is joined, so the vocabulary may have any size.
+    The proposal is the best of the genres that occur under any of the movie's tags, or else the
+    commonest genre. Movies without genres are 'unlabelled', and of the others those with an id
+    divisible by 5 are kept out of training as the test.
     """
     data = Dataset(spark, data_dir)
-    movies = data.movies.select(
-        "movie_id", genre_names().alias("names"), subset_of("movie_id", F.size(genre_names()) > 0)
-    )
     tags = materialize(clean_tags(data.tags.select("movie_id", "tag")).distinct())
-    movies = materialize(movies.join(tags.select("movie_id").distinct(), "movie_id", "left_semi"))
-
-    # Every training movie also counts under a null genre, whose rows then hold the totals.
+    subset = subset_of("movie_id", F.size(genre_names()) > 0)
+    tagged = data.movies.join(tags.select("movie_id").distinct(), "movie_id", "left_semi")
+    movies = materialize(tagged.select("movie_id", subset, genre_names().alias("names")))
     labels = movies.where(F.col("subset") == "train").select(
         "movie_id", F.explode(F.array_append("names", None)).alias("genre")
     )
-    is_total = F.isnull("genre")
-    genres = materialize(labels.groupBy("genre").agg(F.count("*").alias("n_movies")))
+
+    genres = labels.groupBy("genre").agg(F.count("*").alias("n_movies"))
     leading = genres.orderBy(F.desc("n_movies"), F.asc_nulls_first("genre")).take(2)
     n_training, commonest = (leading[0].n_movies, leading[1].genre) if leading else (1, None)
 
-    counts = skew_join(tags, labels, "movie_id").groupBy("tag", "genre").agg(F.count("*").alias("n"))
-    n_tagged = sum_if(is_total, "n").over(Window.partitionBy("tag"))
-    model = materialize(counts.select("tag", "genre", (counts.n / (n_tagged + damping)).alias("vote")))
-
-    votes = skew_join(tags, model, "tag").groupBy("movie_id", "genre").agg(F.sum("vote").alias("votes"))
-    evidence = sum_if(is_total, "votes").over(Window.partitionBy("movie_id"))
+    model = materialize(_tag_votes(tags, labels, damping))
+    votes = (
+        skew_join(tags, model, "tag")
+        .groupBy("movie_id", "genre")
+        .agg(F.sum("vote").alias("votes"))
+        .withColumn("evidence", _total("votes", "movie_id"))
+    )
     score = F.col("votes") + F.col("n_movies") / n_training * (1 - F.col("evidence"))
-    scored = skew_join(votes.withColumn("evidence", evidence), genres, "genre")
+    scored = skew_join(votes, genres, "genre")
     best = first_per_group(scored, ["movie_id"], [F.round(score, 9).desc(), "genre"])
     return movies.join(best, "movie_id", "left").select(
         "movie_id", "subset", F.coalesce("genre", F.lit(commonest)).alias("predicted_genre")
     )
+
+
+def _tag_votes(tags: DataFrame, labels: DataFrame, damping: float) -> DataFrame:
+    """`(tag, genre, vote)`: the damped share of the tag's training movies that have the genre."""
+    counts = skew_join(tags, labels, "movie_id").groupBy("tag", "genre").count()
+    vote = F.col("count") / (_total("count", "tag") + damping)
+    return counts.select("tag", "genre", vote.alias("vote"))
+
+
+def _total(value: str, key: str) -> Column:
+    return sum_if(F.isnull("genre"), value).over(Window.partitionBy(key))

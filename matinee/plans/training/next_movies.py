@@ -14,7 +14,7 @@ from matinee.storage.scratch import materialize
 def implicit_recommendations(
     spark: SparkSession, data_dir: str, future_from: str = "2024-01-01", k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Learn what users chose to watch, regardless of stars, and predict each one's next five movies.
+    """Learn what users chose to watch, regardless of stars, and predict their next five movies.
 
     Only the catalogue movies rated before `future_from`, or at no known time, are learned from.
     """

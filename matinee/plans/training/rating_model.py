@@ -126,7 +126,7 @@ def fold_in_new_users(
     output_dir: str | None = None,
     regularisation: float = REGULARISATION,
 ) -> DataFrame:
-    """Fit vectors for the users that the stored model lacks, leaving all stored vectors as they are.
+    """Fit vectors for the users that the stored model lacks, leaving stored vectors as they are.
 
     Writes the stored and the new vectors together as `user_factors` in the output folder, and
     returns the new ones with their loss.

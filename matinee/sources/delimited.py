@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from matinee.storage.files import SharedPath
+
+SPLIT_FROM_BYTES = 128 * 2**20
+
 
 class Field(NamedTuple):
     """The table column that a file column becomes. Timestamps are given as epoch seconds."""
@@ -74,28 +78,21 @@ _DIALECT = {
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def read_delimited(
-    spark: SparkSession, path: str, layout: Layout, line_breaks: bool | None = None
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a file or folder into typed columns; empty and malformed values become null.
 
     Columns are found by header name, so their order and any further columns do not matter. A
     missing column raises `ValueError`, and a file whose header differs from the others fails the
     read instead of shifting values.
-
-    A file whose quoted text may hold line breaks cannot be split between tasks. By default only
-    layouts with a text field allow them, so the largest table, ratings, always splits. Pass
-    `line_breaks=False` for one huge text file that is known to have none.
     """
-    if line_breaks is None:
-        line_breaks = any(field.type == "string" for field in layout.fields.values())
     options = {**_DIALECT, "sep": layout.separator}
     header = spark.read.csv(path, **options).columns
     missing = [name for name in layout.fields if name not in header]
     if missing:
         raise ValueError(f"The header of {path} lacks {missing}; it has {header}.")
     declared = StructType([StructField(name, StringType()) for name in header])
-    raw = spark.read.csv(path, declared, multiLine=line_breaks, enforceSchema=False, **options)
+    whole_files = _may_span_lines(spark, path, layout)
+    raw = spark.read.csv(path, declared, multiLine=whole_files, enforceSchema=False, **options)
     return raw.select(*(_typed(raw[name], field) for name, field in layout.fields.items()))
 
 
@@ -108,6 +105,19 @@ def write_delimited(rows: DataFrame, path: str, layout: Layout) -> None:
     rows.select(*columns).write.csv(path, "append", sep=layout.separator, **_DIALECT)
 
 
+def _may_span_lines(spark: SparkSession, path: str, layout: Layout) -> bool:
+    """Files whose records may span lines cannot be split between tasks, so large ones are checked.
+
+    A record spans lines only where a line leaves a quote open, which a parallel scan can tell.
+    """
+    if all(field.type != "string" for field in layout.fields.values()):
+        return False
+    if SharedPath(spark, path).size() < SPLIT_FROM_BYTES:
+        return True
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(leaves_quote_open).isEmpty()
+
+
 def _typed(text: Column, field: Field) -> Column:
     if field.type != "timestamp":
         return text.try_cast(field.type).alias(field.name)

@@ -1,6 +1,7 @@
 """A path on whichever Hadoop file system it names: local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,10 @@ class SharedPath:
         wanted = self._to_path(f"{escape_glob(self._path.toString())}/{pattern}")
         return [status.getPath().toString() for status in self._files.globStatus(wanted) or []]
 
-    def touch(self) -> None:
-        """Create an empty file, and fail if it is there already."""
-        self._files.create(self._path, False).close()
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
 
 class OwnFolder(SharedPath):
@@ -48,6 +50,14 @@ class OwnFolder(SharedPath):
         self._files.mkdirs(self._path)
         self.path = path
 
+    def add_file(self, name: str, text: str) -> None:
+        """Write a small file so that it appears whole or not at all."""
+        draft = self._to_path(self._path, f"{name}.draft")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._to_path(self._path, name)):
+            raise OSError(f"Could not write {name} in {self.path}")
+
     def delete(self) -> None:
         self._files.delete(self._path, True)
 

@@ -1,16 +1,7 @@
-"""Result tables that a stopped or repeated job cannot damage.
+"""Result tables that a stopped or repeated job cannot damage, kept as `Versions` of plain files."""
 
-Each write goes to a new numbered folder and becomes visible when an empty marker file is put
-beside its data. Readers therefore see the last complete write, a job may read the table that it
-is about to replace, and nothing an earlier run wrote is ever changed or deleted. A table takes
-one writer at a time.
-"""
-
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +9,15 @@ from pyspark.sql.types import StructType
 
 from matinee.operators.ranking import first_per_group
 from matinee.session import side_by_side
-from matinee.storage.files import OwnFolder, SharedPath
+from matinee.storage.files import SharedPath
 from matinee.storage.scratch import materialize, scratch_folder
+from matinee.storage.versions import CHANGES, FULL, MERGED, Version, Versions, layers_of
 
-MARKER = "_COMPLETE"
-FULL, CHANGES, MERGED = "full", "changes", "merged"
 REMOVED = "_removed"
-READABLE_VERSIONS = 3
 MAX_LAYERS = 12
 REWRITE_SHARE = 0.2
 
 
-class Version(NamedTuple):
-    """One complete write: all rows, one update's changes, or all changes since the last full one."""
-
-    number: int
-    kind: str
-    path: str
-
-
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimiser recognises and prunes."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -44,60 +25,6 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def _still_read(versions: list[Version]) -> list[Version]:
-    """The versions that make up the table once all of the given ones are written."""
-    layers: list[Version] = []
-    for version in versions:
-        kept = {FULL: [], MERGED: layers[:1], CHANGES: layers}[version.kind]
-        layers = [*kept, version]
-    return layers
-
-
-class Versions:
-    """The numbered folders of one table or model."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._written: dict[int, OwnFolder] = {}
-
-    def complete(self, before: int | None = None) -> list[Version]:
-        """The complete versions, oldest first, optionally only those below a number."""
-        found = []
-        for marker in SharedPath(self.spark, self.path).glob(f"v*-*-*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            number, kind, _ = folder.rpartition("/v")[2].split("-")
-            found.append(Version(int(number), kind, folder))
-        return sorted(version for version in found if before is None or version.number < before)
-
-    def latest(self, before: int | None = None) -> Version | None:
-        """The newest complete version, if there is one."""
-        return max(self.complete(before), default=None)
-
-    def next_number(self) -> int:
-        """The lowest number that a new version can have."""
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
-
-    @contextmanager
-    def publish(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
-        """Yield a new folder to fill, and make it visible if the block ends without an error."""
-        number = self.next_number() if number is None else number
-        folder = OwnFolder(self.spark, f"{self.path}/v{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-        yield folder.path
-        SharedPath(self.spark, f"{folder.path}/{MARKER}").touch()
-        self._written[number] = folder
-        if len(self._written) > READABLE_VERSIONS:
-            self._drop_own_outdated()
-
-    def _drop_own_outdated(self) -> None:
-        """Free what this run wrote and no recent version needs, so a stream's table stays small."""
-        versions = self.complete()
-        needed = _still_read(versions[: 1 - READABLE_VERSIONS]) + versions[-READABLE_VERSIONS:]
-        for number in self._written.keys() - {version.number for version in needed}:
-            self._written.pop(number).delete()
-
-
 class Table:
     """A table that is replaced as a whole."""
 
@@ -109,31 +36,46 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
-        return self.versions.latest() is not None
+        return self.has(0)
 
     def has(self, version: int) -> bool:
-        """The table has reached this version, so a replay of it has nothing to do."""
+        """The table has reached this version."""
         return version < self.versions.next_number()
 
+    def is_replay(self, version: int | None) -> bool:
+        """The version is the one last written. An older one means that its writer lost count."""
+        if version is None:
+            return False
+        last = self.versions.next_number() - 1
+        if version < last:
+            raise ValueError(
+                f"{self.versions.path} is at version {last} and cannot go back to {version}. "
+                "A stream's tables must be kept or removed together with its checkpoint."
+            )
+        return version == last
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        latest = self.versions.latest(before)
-        return self._load(latest.path) if latest else self._nothing()
+        versions = self.versions.complete(before)
+        return self._load(versions[-1].path) if versions else self._nothing()
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make `rows` the table's content, unless it has that version, and read it back."""
+        """Make `rows` the table's content, unless this is a replay, and read it back."""
         self.schema = self.schema or rows.schema
-        if version is not None and self.has(version):
+        if self.is_replay(version):
             return self.read()
         return self._load(self._write(rows, version, FULL))
 
+    def _description(self) -> dict:
+        return {"schema": self.schema.toNullable().toDDL(), "file_format": self.file_format}
+
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> str:
-        with self.versions.publish(version, kind) as folder:
+        with self.versions.publish(self._description(), version, kind) as folder:
             rows.write.save(folder, self.file_format, "append", ignoreNullFields=False)
         return folder
 
@@ -142,7 +84,7 @@ class Table:
 
     def _nothing(self) -> DataFrame:
         if self.schema is None:
-            raise FileNotFoundError(f"No complete table in {self.versions.path}")
+            raise FileNotFoundError(f"Nothing complete has been written to {self.versions.path}")
         return empty_frame(self.spark, self.schema)
 
 
@@ -155,7 +97,7 @@ class KeyedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, StructType.fromDDL(schema))
+        super().__init__(spark, path, schema)
         self.key = list(key)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -164,12 +106,12 @@ class KeyedTable(Table):
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
     ) -> DataFrame:
-        """Insert or replace `rows` and drop the keys in `removed`, unless it has that version.
+        """Insert or replace `rows` and drop the keys in `removed`, unless this is a replay.
 
         Returns the rows from storage, so that further steps need not compute them again.
         """
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if version is not None and self.has(version):
+        if self.is_replay(version):
             return materialize(rows)
         layers = self._layers()
         if not layers:
@@ -186,6 +128,9 @@ class KeyedTable(Table):
             self._write(self._overlay(layers, changes), version, FULL)
         return rows
 
+    def _description(self) -> dict:
+        return {"schema": self.schema.toDDL(), "key": self.key}
+
     def _as_changes(self, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
         changes = rows.withColumn(REMOVED, F.lit(False))
         if removed is None:
@@ -198,7 +143,7 @@ class KeyedTable(Table):
         return self.spark.read.schema(schema).parquet(folder)
 
     def _layers(self, before: int | None = None) -> list[Version]:
-        return _still_read(self.versions.complete(before))
+        return layers_of(self.versions.complete(before))
 
     def _size(self, layers: list[Version]) -> int:
         return sum(SharedPath(self.spark, layer.path).size() for layer in layers)
@@ -225,6 +170,13 @@ class KeyedTable(Table):
         return changes.drop("_layer")
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that some job stored under a path, with the schema, format and key it gave it."""
+    versions = Versions(spark, path)
+    description = versions.description(versions.latest())
+    return (KeyedTable if "key" in description else Table)(spark, path, **description)
+
+
 class Output:
     """The folder a job writes to. Without a path it is scratch space that ends with the session."""
 

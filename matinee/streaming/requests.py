@@ -29,7 +29,7 @@ def stream_title_answers(
     job = StreamJob("title_answers", spark, data_dir, output_dir, pace)
     sentiment = catalogue_sentiment(job.data.movies, job.data.ratings, job.data.tags)
     prepared = materialize(find_titles(sentiment).select("title", "movie_id", *COUNTS))
-    asked = job.source("requests").where(F.col("route") == TITLE_ROUTE).select("request_id", "title")
+    asked = job.source("requests").where(F.col("route") == TITLE_ROUTE)
     answers = skew_join(asked.dropDuplicates(["request_id"]), prepared, "title", "left")
     answers = answers.select("request_id", *prepared.columns)
     job.append({"title_answers": answers})

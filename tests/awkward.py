@@ -22,12 +22,12 @@ TITLES += ["Back\\slash", "", None, "Two\nLines (1987)", "(1960) Revisited (2025
 GENRES = ["Drama"] * 6 + ["Drama|Comedy", "Comedy|Drama", "Music", "Musical|Drama|Drama|"] * 2
 GENRES += ["(none)", "", None]
 TAGS = ["funny", " Funny ", "slow", "dark", "null", "", "  ", None, "a,b", 'say "hi"', "end\\"]
-TAGS += ["café", "café", "🎬", "￮", "tab\t", "x\r\ny"]
+TAGS += ["caf\u00e9", "cafe\u0301", "🎬", "\uffee", "tab\t", "x\r\ny"]
 ASKED_GENRES = ["Drama", "drama", "Music", "Musical", "Musicals", "", "%", ".*", "a|C", "r", None]
 WORDS = ["Great", "great", "dull", "좋아요", "10/10", "plot", "a\tb", '"so"', "x\ny", "é", "\\"]
 
 # Boundaries of the hold-out, the refresh, a chart window, a leap day and the epoch.
-MOMENTS = [utc(day) for day in ("2024-01-01", "2024-07-01", "2024-01-04", "2024-02-29", "1970-01-01")]
+MOMENTS = list(map(utc, ["2024-01-01", "2024-07-01", "2024-01-04", "2024-02-29", "1970-01-01"]))
 OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 60, -30, 7 * 1440, -28 * 1440)]
 
 RATING_LINES = [
@@ -83,7 +83,7 @@ MOVIE_LINES = [
     "5,Too,Many,Fields",
     ",No Id,Drama",
 ]
-BROKEN_PAGES = [None, "", '[{"id": 1, "movie_id": 3}, {"id": 2', '{"id": 1}', '[{"id": 1}] trailing']
+BROKEN_PAGES = [None, "", '[{"id": 1, "movie_id": 3}, {"id": 2', '{"id": 1}', '[{"id": 1}] more']
 BROKEN_PAGES += ["[{'id': 1}]", '[{"id": 1}]]', '[{"id": 1}], [{"id": 2}]', "null"]
 
 
@@ -141,7 +141,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     texts = [None, "", " outer ", *(" ".join(dice.choices(WORDS, k=5)) for _ in range(30))]
     reviews = [(i, pick(texts), pick([0, 0, 0, 1, 1, 1, None, -1, 2])) for i in range(10, 90)]
     return {
-        "movies": [(i, pick([*TITLES, *[f"Film {i} (2003)"] * 5]), pick(GENRES)) for i in CATALOGUE],
+        "movies": [
+            (i, pick([*TITLES, *[f"Film {i} (2003)"] * 5]), pick(GENRES)) for i in CATALOGUE
+        ],
         "ratings": events(STARS + ODD_STARS, 800),
         "movie_tags": events(TAGS, 400),
         "requests": with_repeats(requests),

@@ -11,7 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.dataset import SCHEMAS
-from matinee.storage.files import SharedPath
+from matinee.storage.files import OwnFolder
+
+USABLE = "(FROM ratings WHERE user_id NOTNULL AND movie_id NOTNULL AND isfinite(rating))"
+GENRE_NAMES = """(
+    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+    WHERE genre NOT IN ('', '(none)'))"""
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +32,17 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def edit_distance(a: str, b: str) -> int:
+    """The fewest insertions, deletions and replacements of code points."""
+    above = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row = [i]
+        for j, y in enumerate(b):
+            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+        above = row
+    return above[-1]
+
+
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given rows."""
     return spark.createDataFrame(_arrow_table(ddl, rows))
@@ -45,15 +61,15 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def stop_after_writes(monkeypatch, n_writes):
     """Fail right after the n-th table version is complete, as if the job had been killed."""
-    touch, done = SharedPath.touch, []
+    add_file, done = OwnFolder.add_file, []
 
-    def touch_and_fail(self):
-        touch(self)
-        done.append(self)
+    def add_and_fail(folder, name, text):
+        add_file(folder, name, text)
+        done.append(folder)
         if len(done) == n_writes:
             raise OSError("made-up stop")
 
-    monkeypatch.setattr(SharedPath, "touch", touch_and_fail)
+    monkeypatch.setattr(OwnFolder, "add_file", add_and_fail)
 
 
 def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
@@ -103,7 +119,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     """The result has the statement's column names, types and rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert_same_rows(actual, expected)
 
 
@@ -113,8 +129,9 @@ def _arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _type_names(table: pa.Table) -> list[str]:
+    kinds = table.schema.types
+    return [f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind) for kind in kinds]
 
 
 def _same(a, b, tolerance: float) -> bool:

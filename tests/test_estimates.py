@@ -11,14 +11,9 @@ from matinee.plans.estimates.sketches import (
     approx_user_quantiles,
 )
 from matinee.plans.similarity.by_factors import approx_similar_users
-from tests.support import rows_of, run_sql, write_tables
+from tests.support import GENRE_NAMES, USABLE, rows_of, run_sql, write_tables
 
-USABLE = "(FROM ratings WHERE user_id NOTNULL AND movie_id NOTNULL AND isfinite(rating))"
-BY_GENRE = f"""(
-    FROM {USABLE}
-    JOIN (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
-        USING (movie_id)
-    WHERE genre NOT IN ('', '(none)'))"""
+BY_GENRE = f"(FROM {USABLE} JOIN {GENRE_NAMES} USING (movie_id))"
 
 
 @pytest.fixture(scope="module", params=["awkward", "crowded"])
@@ -44,9 +39,11 @@ def by_key(result, width):
 
 def test_genre_audiences(spark, data):
     statement = f"""
-        SELECT genre, date_trunc('month', rated_at)::DATE AS month, count(*), count(DISTINCT user_id)
+        SELECT genre, date_trunc('month', rated_at)::DATE AS month,
+            count(*), count(DISTINCT user_id)
         FROM {BY_GENRE} WHERE rated_at NOTNULL GROUP BY genre, ROLLUP (month)"""
-    found, exact = by_key(approx_genre_audience(spark, data), 2), by_key(run_sql(data, statement), 2)
+    found = by_key(approx_genre_audience(spark, data), 2)
+    exact = by_key(run_sql(data, statement), 2)
     assert found.keys() == exact.keys()
     for key, (n_ratings, n_users) in exact.items():
         assert found[key] == (n_ratings, pytest.approx(n_users, rel=0.05, abs=2))
@@ -63,7 +60,8 @@ def test_genre_overlaps(spark, data):
 
 
 def test_user_quantiles(spark, data):
-    statement = f"SELECT count(*) AS n_ratings, avg(rating) AS mean_rating FROM {USABLE} GROUP BY user_id"
+    statement = f"""
+        SELECT count(*) AS n_ratings, avg(rating) AS mean_rating FROM {USABLE} GROUP BY user_id"""
     users = run_sql(data, statement)
     found = by_key(approx_user_quantiles(spark, data), 2)
     assert found.keys() == {(name, p) for name in users.column_names for p in PERCENTILES}
@@ -76,7 +74,8 @@ def test_user_quantiles(spark, data):
 
 
 def test_frequent_tags(spark, data):
-    statement = "SELECT lower(trim(tag, ' ')) AS t, count(*) FROM movie_tags WHERE t <> '' GROUP BY t"
+    statement = """
+        SELECT lower(trim(tag, ' ')) AS t, count(*) FROM movie_tags WHERE t <> '' GROUP BY t"""
     exact = dict(rows_of(run_sql(data, statement)))
     total = sum(exact.values())
     found = {tag: rest for tag, *rest in rows_of(approx_frequent_tags(spark, data))}

@@ -1,4 +1,4 @@
-"""The classifiers, the segments and the campaign detector, by held-out accuracy and by their laws."""
+"""The classifiers, the segments and the campaign detector, by their accuracy and their laws."""
 
 import random
 from datetime import date, timedelta
@@ -10,11 +10,15 @@ from matinee.plans.audience.campaigns import campaign_impact, coordinated_rater_
 from matinee.plans.audience.segments import user_taste_segments
 from matinee.plans.training.genres import infer_missing_genres
 from matinee.plans.written.wording import classify_review_sentiment
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, sql_row, utc, write_tables
-
-NAMES = """(
-    SELECT DISTINCT * FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
-    WHERE genre NOT IN ('', '(none)'))"""
+from tests.support import (
+    GENRE_NAMES,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    sql_row,
+    utc,
+    write_tables,
+)
 
 
 def test_most_held_out_reviews_are_classified_rightly(spark, medium_data):
@@ -37,18 +41,18 @@ def test_every_review_gets_a_probability_that_only_its_text_decides(spark, awkwa
     assert sql_row(awkward_data, statement, result=result.toArrow()) == (1, True, True)
 
 
-@pytest.mark.parametrize(("label", "probability"), [(0, 0.0), (1, 1.0), (None, 0.5)])
-def test_without_both_labels_there_is_nothing_to_learn(spark, tmp_path, label, probability):
+@pytest.mark.parametrize(("label", "chance"), [(0, 0.0), (1, 1.0), (None, 0.5)])
+def test_without_both_labels_there_is_nothing_to_learn(spark, tmp_path, label, chance):
     data = write_tables(tmp_path, reviews=[(1, "made up", label), (5, "made up", 1)])
-    assert {row.probability for row in classify_review_sentiment(spark, data).collect()} == {probability}
+    assert_same_rows(classify_review_sentiment(spark, data).select("probability"), [(chance,)] * 2)
 
 
 def test_genres_from_tags_beat_the_commonest_genre(spark, medium_data):
     statement = f"""
         SELECT count(DISTINCT movie_id) AS n,
             count(*) FILTER (genre = predicted_genre) / n, count(*) FILTER (genre = commonest) / n
-        FROM result JOIN {NAMES} USING (movie_id), (
-            SELECT mode(genre) AS commonest FROM result JOIN {NAMES} USING (movie_id)
+        FROM result JOIN {GENRE_NAMES} USING (movie_id), (
+            SELECT mode(genre) AS commonest FROM result JOIN {GENRE_NAMES} USING (movie_id)
             WHERE subset = 'train')
         WHERE subset = 'test'"""
     result = infer_missing_genres(spark, medium_data).toArrow()
@@ -77,7 +81,8 @@ def segments_with_profiles(spark, data_dir):
         WITH watched AS (
             SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM (
                 SELECT DISTINCT user_id, movie_id FROM ratings SEMI JOIN movies USING (movie_id)))
-        SELECT user_id, genre, count(*) / n AS share FROM watched JOIN {NAMES} USING (movie_id)
+        SELECT user_id, genre, count(*) / n AS share
+        FROM watched JOIN {GENRE_NAMES} USING (movie_id)
         WHERE n >= 10 AND user_id NOTNULL GROUP BY user_id, genre, n"""
     shares = run_sql(data_dir, statement).to_pandas()
     profiles = shares.pivot(index="user_id", columns="genre", values="share").fillna(0)

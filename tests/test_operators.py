@@ -15,7 +15,7 @@ from matinee.operators.partitioning import repeat_rows
 from matinee.operators.ranking import top_k
 from matinee.operators.text_joins import containing, within_two_edits
 from matinee.operators.timelines import totals_after
-from tests.support import assert_same_rows, frame, utc
+from tests.support import assert_same_rows, edit_distance, frame, utc
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -29,10 +29,12 @@ def test_salted_join_equals_plain_join(spark, tiny_limits, how):
 def test_a_key_with_half_the_rows_is_shared_out(spark, no_broadcast, monkeypatch, hot):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20_000)
     key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id"))
-    rows = spark.range(800_000).select(key.alias("key"), F.sha1(F.col("id").cast("string")).alias("pad"))
+    padding = F.sha1(F.col("id").cast("string"))
+    rows = spark.range(800_000).select(key.alias("key"), padding.alias("pad"))
     lookup = spark.range(1_000).groupBy(F.col("id").alias("key")).count()
     joined = skew_join(rows, lookup, "key", "left")
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("pad")).collect()
+    by_task = joined.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("n"), F.max("pad")).collect()
     assert max(task.n for task in tasks) < 0.3 * 800_000
 
 
@@ -63,17 +65,7 @@ def test_containing_finds_every_substring(spark):
         frame(spark, "text string", [(text,) for text in [*texts, None]]),
         "text",
     )
-    assert_same_rows(found, [(needle, text) for needle in needles for text in texts if needle in text])
-
-
-def edit_distance(a: str, b: str) -> int:
-    above = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        row = [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-        above = row
-    return above[-1]
+    assert_same_rows(found, [(part, text) for part in needles for text in texts if part in text])
 
 
 def test_within_two_edits_misses_nothing(spark):
@@ -102,7 +94,8 @@ def vector_frame(spark, key, vectors):
 
 @pytest.mark.parametrize("k", [1, 6])
 def test_best_matches_with_many_ties_and_exclusions(spark, monkeypatch, k):
-    for name, value in {"QUERY_BLOCK": 25, "ITEM_BLOCK": 90, "_QUERY_STEP": 7, "_ITEM_STEP": 4}.items():
+    limits = {"QUERY_BLOCK": 25, "ITEM_BLOCK": 90, "_QUERY_STEP": 7, "_ITEM_STEP": 4}
+    for name, value in limits.items():
         monkeypatch.setattr(vector_search, name, value)
     dice = np.random.default_rng(3)
     queries, items = dice.integers(-1, 3, (60, 3)) * 1.0, dice.integers(0, 4, (200, 3)) * 1.0
@@ -112,12 +105,13 @@ def test_best_matches_with_many_ties_and_exclusions(spark, monkeypatch, k):
         vector_frame(spark, "query_id", queries),
         vector_frame(spark, "item_id", items),
         k,
-        frame(spark, "query_id bigint, item_id bigint", [*np.argwhere(barred).tolist(), (0, 999)] * 2),
+        frame(spark, "query_id bigint, item_id bigint", excluded),
     )
     expected = []
     for query, scores in enumerate((queries @ items.T).tolist()):
         allowed = [(-score, item) for item, score in enumerate(scores) if not barred[query, item]]
-        expected += [(query, item, -s, rank) for rank, (s, item) in enumerate(sorted(allowed)[:k], 1)]
+        best = enumerate(sorted(allowed)[:k], 1)
+        expected += [(query, item, -score, rank) for rank, (score, item) in best]
     assert_same_rows(found, expected)
 
 
@@ -139,9 +133,10 @@ def test_approximate_neighbours_are_nearly_all_right_on_data_without_clusters(sp
 
 def test_overlaps_with_an_owner_of_everything(spark, tiny_limits):
     dice = random.Random(5)
-    owners = {item: {"all"} | set(dice.sample("abcdefghij", dice.randrange(6))) for item in range(30)}
+    owners = {item: {"all", *dice.sample("abcdefghij", dice.randrange(6))} for item in range(30)}
     rows = [(owner, item) for item, names in owners.items() for owner in names]
-    found = overlap.top_overlaps(frame(spark, "owner string, item bigint", rows), 4, overlap.JACCARD)
+    memberships = frame(spark, "owner string, item bigint", rows)
+    found = overlap.top_overlaps(memberships, 4, overlap.JACCARD)
     expected = []
     for item, own in owners.items():
         scores = [(-len(own & its) / len(own | its), other) for other, its in owners.items()]

@@ -26,6 +26,7 @@ from matinee.storage.tables import Output
 from matinee.streaming.model import stream_model_updates
 from tests.awkward import awkward_tables
 from tests.support import (
+    USABLE,
     assert_matches_sql,
     assert_same_rows,
     rows_of,
@@ -36,7 +37,6 @@ from tests.support import (
     write_tables,
 )
 
-USABLE = "(FROM ratings WHERE user_id NOTNULL AND movie_id NOTNULL AND isfinite(rating))"
 EARLY = f"(FROM {USABLE} WHERE rated_at ISNULL OR rated_at < '2024-01-01')"
 HELD_OUT = f"""(
     FROM {USABLE} SEMI JOIN {EARLY} USING (user_id) SEMI JOIN {EARLY} USING (movie_id)
@@ -44,7 +44,8 @@ HELD_OUT = f"""(
 COUNTS = f"""
     SELECT 'user' AS side, user_id AS id, count(*) AS n_ratings FROM {USABLE} GROUP BY ALL
     UNION ALL SELECT 'movie', movie_id, count(*) FROM {USABLE} GROUP BY ALL"""
-ERROR_OF_THE_MEAN = f"SELECT sqrt(avg((rating - (SELECT avg(rating) FROM {EARLY})) ** 2)) FROM {HELD_OUT}"
+ERROR_OF_THE_MEAN = f"""
+    SELECT sqrt(avg((rating - (SELECT avg(rating) FROM {EARLY})) ** 2)) FROM {HELD_OUT}"""
 
 
 def assert_optimal(vector, fixed, stars, regularisation=0.1):
@@ -218,6 +219,7 @@ def test_viewing_lists_foresee_more_than_popularity(spark, medium_data):
         statement = f"{VIEWINGS} SELECT count(*) FROM lists JOIN viewings USING (user_id, movie_id)"
         return sql_row(medium_data, statement, lists=lists)
 
-    statement = f"{VIEWINGS} SELECT user_id, unnest(arg_max(movie_id, n, 5)) AS movie_id FROM unseen"
-    popular = run_sql(medium_data, f"{statement} GROUP BY user_id")
+    statement = f"""{VIEWINGS}
+        SELECT user_id, unnest(arg_max(movie_id, n, 5)) AS movie_id FROM unseen GROUP BY user_id"""
+    popular = run_sql(medium_data, statement)
     assert hits(implicit_recommendations(spark, medium_data).toArrow()) > hits(popular)

@@ -1,6 +1,7 @@
 """The three questions on a catalogue small enough to work out by hand, read from CSV files."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from matinee.plans.audience.profiles import user_candidates, user_tendency
 from matinee.plans.graph.structure import rating_graph_components
 from matinee.plans.reception.sentiment import movie_sentiment
 from matinee.plans.service.answers import answer_requests
+from matinee.plans.service.titles import missed_title_suggestions
 from matinee.sources.dataset import SCHEMAS
 from matinee.sources.delimited import TEXT_LAYOUTS, write_delimited
 from matinee.storage.tables import Output
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, edit_distance, frame, rows_of, run_sql, write_tables
 
 MOVIES = [
     (1, "Alpha (1995)", "Action|Comedy"),
@@ -123,6 +125,28 @@ def test_each_request_gets_one_response(spark, data, tmp_path):
     assert body[5][0]["prediction"] >= body[5][1]["prediction"]
 
 
+@pytest.mark.parametrize("folder", ["awkward_data", "small_data"])
+def test_title_suggestions_equal_those_of_a_full_comparison(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    spellings = [
+        (spelling, movie, title)
+        for movie, title, _ in rows_of(run_sql(folder, "FROM movies WHERE title NOTNULL"))
+        for whole in [title.lower().strip(" ")]
+        for spelling in {whole, re.sub(r" \([0-9]{4}\)\Z", "", whole)}
+    ]
+    missed = """
+        SELECT title, count(DISTINCT request_id) FROM requests ANTI JOIN movies USING (title)
+        WHERE route = '/movie' AND title NOTNULL GROUP BY title"""
+    expected = []
+    for title, n_requests in rows_of(run_sql(folder, missed)):
+        typed = title.lower().strip(" ")
+        alike = (entry for entry in spellings if abs(len(entry[0]) - len(typed)) <= 2)
+        measured = ((edit_distance(typed, spelling), *movie) for spelling, *movie in alike)
+        distance, *movie = min((near for near in measured if near[0] <= 2), default=[None] * 3)
+        expected.append((title, n_requests, *movie, distance))
+    assert_same_rows(missed_title_suggestions(spark, folder), expected)
+
+
 def test_a_user_and_a_movie_with_one_number_are_different_nodes(spark, tmp_path):
     links = [(1, 5, 4.0), (1, 7, 4.0), (2, 7, 1.0), (2, 7, 1.0), (5, 1, 3.0), (5, 7, None)]
     data = write_tables(tmp_path, ratings=[(*link, None) for link in [*links, (None, 9, 3.0)]])
@@ -137,7 +161,8 @@ def test_the_command_line_lists_every_job(command):
 
 def test_the_command_line_runs_a_job_with_parameters(spark, data, tmp_path, command):
     folders = ["--input", data, "--output", str(tmp_path)]
-    assert command("run", "movie_sentiment", *folders, "--set", "threshold=3.5")[0].startswith("7 rows")
+    (report,) = command("run", "movie_sentiment", *folders, "--set", "threshold=3.5")
+    assert report.startswith("7 rows")
     result = Output(spark, str(tmp_path)).table("results/movie_sentiment").read()
     assert result.where("movie_id = 1").first().positive_count == 4
     with pytest.raises(SystemExit, match="no parameter 'treshold'"):

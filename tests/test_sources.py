@@ -1,8 +1,10 @@
 """Text files and JSON pages. All their content, the corrupted parts too, is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.plans.loading.files import load_csv_files, load_review_dumps, load_review_files
+from matinee.session import session_defaults
 from matinee.sources.dataset import SCHEMAS
 from matinee.sources.delimited import TEXT_LAYOUTS, read_delimited, write_delimited
 from matinee.sources.lines import parse_rating_lines, parse_tag_lines
@@ -46,7 +48,7 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, tmp_path):
 
 
 def test_columns_are_found_by_name_in_a_windows_file(spark, tmp_path):
-    path = write_files(tmp_path, a_csv="﻿genres,year,title,movieId\r\nDrama,1999,Alpha,5\r\n")
+    path = write_files(tmp_path, a_csv="\ufeffgenres,year,title,movieId\r\nDrama,1999,Alpha,5\r\n")
     assert_same_rows(read_delimited(spark, path, TEXT_LAYOUTS["movies"]), [(5, "Alpha", "Drama")])
 
 
@@ -56,8 +58,22 @@ def test_files_with_different_headers_fail_instead_of_shifting_values(spark, tmp
         read_delimited(spark, path, TEXT_LAYOUTS["movies"]).collect()
 
 
+@pytest.mark.parametrize(("tag", "is_split"), [("a,b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, monkeypatch, tag, is_split
+):
+    monkeypatch.setattr("matinee.sources.delimited.SPLIT_FROM_BYTES", 0)
+    path = write_files(tmp_path, a_csv="userId,movieId,tag,timestamp\n" + f'1,2,"{tag}",3\n' * 200)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        tags = read_delimited(spark, path, TEXT_LAYOUTS["movie_tags"])
+        rows = tags.select("tag", F.spark_partition_id().alias("task")).collect()
+    assert [row.tag for row in rows] == [tag] * 200
+    assert (len({row.task for row in rows}) > 1) == is_split
+
+
 def test_any_review_text_survives_a_tab_separated_file(spark, tmp_path):
-    texts = ["a\tb", "a\r\nb", "a\rb", "\n", '"', '""', ' "a" ', '\\"', "\\", " ", "null", "#", "\0"]
+    texts = ["a\tb", "a\r\nb", "a\rb", "\n", '"', '""', ' "a" ', '\\"', "\\", " "]
+    texts += ["null", "#", "\0"]
     texts += ["id\tdocument\tlabel", "좋아요 🎬", "long " * 20_000, None, ""]
     reviews = [(i, text, [0, 1, None][i % 3]) for i, text in enumerate(texts)] * 2
     rows = frame(spark, SCHEMAS["reviews"], reviews)

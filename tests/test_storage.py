@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matinee.storage import tables
 from matinee.storage.files import OwnFolder
 from matinee.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
-from matinee.storage.tables import KeyedTable, Table
+from matinee.storage.tables import KeyedTable, Table, open_table
+from matinee.storage.versions import FULL, MERGED
 from tests.support import assert_same_rows, frame
 
 
@@ -19,7 +20,7 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(spark.range(3))
     table = Table(spark, str(tmp_path))
     table.replace(table.read().where("id > 0"))
-    assert_same_rows(Table(spark, str(tmp_path)).read(), [(1,), (2,)])
+    assert_same_rows(open_table(spark, str(tmp_path)).read(), [(1,), (2,)])
     assert table.read(before=1).count() == 3
 
 
@@ -37,6 +38,8 @@ def test_a_version_is_written_only_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(2), version=4)
     assert table.replace(spark.range(9), version=4).count() == 2
+    with pytest.raises(ValueError, match="cannot go back to 0"):
+        table.replace(spark.range(9), version=0)
 
 
 def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
@@ -60,7 +63,7 @@ def test_an_existing_folder_cannot_be_claimed_for_deletion(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("share", "kind"), [(0.0, tables.FULL), (1e9, tables.MERGED)])
+@pytest.mark.parametrize(("share", "kind"), [(0.0, FULL), (1e9, MERGED)])
 def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch, share, kind):
     monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     monkeypatch.setattr(tables, "REWRITE_SHARE", share)
@@ -73,7 +76,7 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch, share,
         expected |= dict.fromkeys(keys, version)
         rows = frame(spark, schema, [(key, version) for key in keys])
         table.upsert(rows, version, removed=frame(spark, "key bigint", [(gone,)]))
-        assert_same_rows(table.read(), expected.items())
+        assert_same_rows(open_table(spark, str(tmp_path)).read(), expected.items())
     assert_same_rows(table.read(before=version), previous.items())
     assert kind in {version.kind for version in table.versions.complete()[1:]}
 

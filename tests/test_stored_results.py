@@ -50,7 +50,8 @@ def test_reports_read_the_counts_that_the_last_run_stored(spark, awkward_data, o
 def test_exported_profiles_keep_every_key_and_value(spark, awkward_data, output):
     export_profiles_json(spark, awkward_data, output.root)
     exported = export_profiles_json(spark, awkward_data, output.root)
-    assert_matches_sql(exported.drop("n_tags", "record"), awkward_data, STATEMENTS["movie_sentiment"])
+    counts = exported.drop("n_tags", "record")
+    assert_matches_sql(counts, awkward_data, STATEMENTS["movie_sentiment"])
     samples = run_sql(awkward_data, STATEMENTS["movie_tag_samples"]).to_pylist()
     tags = {sample["movie_id"]: sample["tags"] for sample in samples}
     for row in exported.collect():
@@ -80,7 +81,7 @@ def test_labelled_reviews_are_delivered_unchanged(spark, awkward_data, output):
         (load_tag_lines, "tag_lines", "delivered_tags"),
     ],
 )
-def test_every_record_is_either_typed_or_quarantined(spark, awkward_data, output, load, lines, typed):
+def test_every_record_is_typed_or_quarantined(spark, awkward_data, output, load, lines, typed):
     load(spark, awkward_data, output.root)
     statement = f"""
         SELECT * FROM {lines} ANTI JOIN typed USING (line_id)

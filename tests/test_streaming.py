@@ -61,7 +61,8 @@ def test_late_rating_joins_two_sessions(spark, tmp_path):
     first = [rated("10:00", 1.0), rated("11:00", 2.0), rated("11:30:00.000001", 5.0)]
     assert stream_rating_sessions(spark, write_tables(data, ratings=first), output).count() == 3
 
-    joined = stream_rating_sessions(spark, write_tables(data, ratings=[rated("10:30", 3.0)]), output)
+    late = [rated("10:30", 3.0)]
+    joined = stream_rating_sessions(spark, write_tables(data, ratings=late), output)
     assert_same_rows(joined.select("n_ratings", "mean_rating"), [(3, 2.0), (1, 5.0)])
 
 
@@ -78,7 +79,8 @@ def test_only_a_newer_rating_replaces_the_current_one(spark, tmp_path):
 def test_ingest_quarantines_each_broken_line_once(spark, tmp_path):
     # The lines are made up for the test, and the last is corrupted on purpose.
     lines = ["userId,movieId,rating,timestamp", "", None, "1,2,4,100", "1,2,four,100"]
-    data = write_tables(tmp_path / "in", rating_lines=[(i, 1, line) for i, line in enumerate(lines)])
+    delivered = [(i, 1, line) for i, line in enumerate(lines)]
+    data = write_tables(tmp_path / "in", rating_lines=delivered)
     for _ in range(2):
         stream_ingest_ratings(spark, data, str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "ingest_quarantine"))
