@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from matinee.analysis.requests import ROUTE_ARGUMENTS
+from matinee.analysis.requests import ROUTE_ARGUMENTS, requesting_users
+from matinee.analysis.users import tendencies
 from matinee.jobs import all_jobs
 from matinee.models.factors import FactorModel
 from matinee.plans.service.answers import respond
@@ -96,6 +97,11 @@ def _ask(options: argparse.Namespace) -> None:
     requests = spark.createDataFrame(numbered, SCHEMAS["requests"])
     model = FactorModel.load(spark, options.model) if options.model else None
     responses = respond(requests, data.movies, data.ratings, data.tags, model)
+    verdicts = {}
+    if options.user_id:
+        asking = tendencies(data.ratings, requesting_users(requests))
+        verdicts = {row.user_id: row.asDict() for row in asking.collect()}
     for question, row in zip(questions, sorted(responses.collect()), strict=True):
-        answer = {**question, "status": row.status, "results": json.loads(row.response)}
+        verdict = verdicts.get(question.get("user_id"), {})
+        answer = {**question, **verdict, "status": row.status, "results": json.loads(row.response)}
         print(json.dumps(answer, ensure_ascii=False))

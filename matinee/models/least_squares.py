@@ -1,16 +1,13 @@
 """Fitting one side's non-negative vectors while the other side's stay fixed.
 
-The input has one row per user and movie, with the columns of `rating_sums`. A vector's loss is its
-squared error plus `regularisation * n_ratings` times its squared length, and depends on the ratings
-only through a few sums, the normal equations.
+The input has one row per user and movie, with the columns of `rating_sums`. The best vector depends
+on the ratings only through a few sums, the normal equations.
 
 The two sides need different plans. A movie can have any number of raters, so Spark adds up its
 sums by partial aggregation. Users are many and each has at most one row per movie, so it is
 cheaper to shuffle their rows than their sums, and a task adds them up as they stream past.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -19,14 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import to_lists, to_matrix
+from matinee.models.solver import RATING_SUMS, Solver, symmetric
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import task_count
 
-RATING_SUMS = ["n_ratings", "squares", "total"]
-
-_TOLERANCE = 1e-10
-_BLOCK_PIVOTS = 12
-
 
 def rating_sums() -> list[Column]:
     """Aggregate ratings into `RATING_SUMS`, which is all that a fit needs to know of a pair."""
@@ -34,117 +27,51 @@ def rating_sums() -> list[Column]:
     return [value.alias(name) for name, value in zip(RATING_SUMS, sums, strict=True)]
 
 
-@dataclass(frozen=True)
-class LeastSquares:
-    """The fitting problem. A `background` matrix B adds `x'Bx` to the loss of every vector."""
-
-    n_factors: int
-    regularisation: float
-    background: np.ndarray | float = 0.0
-
-    def __post_init__(self):
-        if self.regularisation <= 0:
-            raise ValueError("Without positive regularisation the best vector need not be unique.")
-
-    def first_guess(self, key: str) -> Column:
-        """A positive vector that the id decides, to start from."""
-        lots = (F.pmod(F.xxhash64(key, F.lit(i)), F.lit(1000)) for i in range(self.n_factors))
-        return F.array(*(((lot + 1) / 1000).cast("float") for lot in lots))
-
-    def fit_users(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
-        """`(user_id, n_ratings, features, loss)` from the pairs whose movie has a vector."""
-        rows = (
-            skew_join(pairs, movies.select("movie_id", "features"), "movie_id")
-            .select("user_id", *RATING_SUMS, "features")
-            .repartition(task_count(pairs.sparkSession), "user_id")
-            .sortWithinPartitions("user_id")
-        )
-        return rows.mapInArrow(
-            self._fit_runs, "user_id bigint, n_ratings bigint, features array<float>, loss double"
-        )
-
-    def fit_movies(self, pairs: DataFrame, users: DataFrame) -> DataFrame:
-        """`(movie_id, n_ratings, features)` from the pairs whose user has a vector."""
-        return self.solve(self.movie_equations(pairs, users)).drop("terms")
-
-    def movie_equations(self, pairs: DataFrame, users: DataFrame) -> DataFrame:
-        """`(movie_id, n_ratings, terms)`. Those of different pairs can be added term by term."""
-        x = _components(self.n_factors)
-        terms = _sum_each(
-            ["squares"]
-            + [f"total * {value}" for value in x]
-            + [f"n_ratings * {a} * {b}" for a, b in combinations_with_replacement(x, 2)]
-        )
-        rows = skew_join(pairs, users.select("user_id", "features"), "user_id")
-        return rows.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), terms)
-
-    def solve(self, equations: DataFrame) -> DataFrame:
-        """Add the best `features` to rows of normal equations."""
-
-        @F.arrow_udf("array<float>")
-        def best_vector(n_ratings: pa.Array, terms: pa.Array) -> pa.Array:
-            return to_lists(self._minimise(n_ratings.to_numpy(), to_matrix(terms))[0])
-
-        return equations.withColumn("features", best_vector("n_ratings", "terms"))
-
-    def _fit_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The last user of a batch may go on in the next, so their sums are carried over."""
-        row, column = np.triu_indices(self.n_factors)
-        ids, sums = np.empty(0, np.int64), np.empty((2 + self.n_factors + len(row), 0))
-        for batch in batches:
-            n, squares, total = (batch[name].to_numpy() for name in RATING_SUMS)
-            x = np.ascontiguousarray(to_matrix(batch["features"]).T)
-            terms = np.vstack([n, squares, total * x, (n * x)[row] * x[column]])
-            ids, starts = np.unique(np.append(ids[-1:], batch["user_id"]), return_index=True)
-            sums = np.add.reduceat(np.hstack([sums[:, -1:], terms]), starts, axis=1)
-            yield self._fitted(ids[:-1], sums[:, :-1])
-        yield self._fitted(ids[-1:], sums[:, -1:])
-
-    def _fitted(self, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        vectors, losses = self._minimise(sums[0], sums[1:].T)
-        return pa.record_batch(
-            [ids, sums[0].astype(np.int64), to_lists(vectors), losses],
-            names=["user_id", "n_ratings", "features", "loss"],
-        )
-
-    def _minimise(self, n_ratings: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        squares, target, triangle = np.split(terms, [1, 1 + self.n_factors], axis=1)
-        penalty = self.regularisation * n_ratings[:, None, None] * np.eye(self.n_factors)
-        gram = _symmetric(triangle, self.n_factors) + self.background + penalty
-        x = non_negative_minimum(gram, target).astype(np.float32)
-        loss = squares[:, 0] + ((np.einsum("nij,nj->ni", gram, x) - 2 * target) * x).sum(axis=1)
-        return x, loss.clip(min=0)
+def first_guess(key: str, n_factors: int) -> Column:
+    """A positive vector that the id decides, to start from."""
+    lots = (F.pmod(F.xxhash64(key, F.lit(i)), F.lit(1000)) for i in range(n_factors))
+    return F.array(*(((lot + 1) / 1000).cast("float") for lot in lots))
+
+
+def fit_users(pairs: DataFrame, movies: DataFrame, solver: Solver) -> DataFrame:
+    """`(user_id, n_ratings, features, loss)` from the pairs whose movie has a vector."""
+    fitted = "user_id bigint, n_ratings bigint, features array<float>, loss double"
+    return (
+        skew_join(pairs, movies.select("movie_id", "features"), "movie_id")
+        .select("user_id", *RATING_SUMS, "features")
+        .repartition(task_count(pairs.sparkSession), "user_id")
+        .sortWithinPartitions("user_id")
+        .mapInArrow(solver.fit_sorted_users, fitted)
+    )
+
+
+def movie_equations(pairs: DataFrame, users: DataFrame, n_factors: int) -> DataFrame:
+    """`(movie_id, n_ratings, terms)`. Those of different pairs can be added term by term."""
+    x = _components(n_factors)
+    terms = _sum_each(
+        ["squares"]
+        + [f"total * {value}" for value in x]
+        + [f"n_ratings * {a} * {b}" for a, b in combinations_with_replacement(x, 2)]
+    )
+    rows = skew_join(pairs, users.select("user_id", "features"), "user_id")
+    return rows.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), terms)
+
+
+def solve(equations: DataFrame, solver: Solver) -> DataFrame:
+    """Add the best `features` to rows of normal equations."""
+
+    @F.arrow_udf("array<float>")
+    def best_vector(n_ratings: pa.Array, terms: pa.Array) -> pa.Array:
+        return to_lists(solver.minimise(n_ratings.to_numpy(), to_matrix(terms))[0])
+
+    return equations.withColumn("features", best_vector("n_ratings", "terms"))
 
 
 def gram_matrix(vectors: DataFrame, n_factors: int) -> np.ndarray:
     """The sum of `features * features'` over all rows, which is `n_factors` squared numbers."""
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(_components(n_factors), 2)]
     triangle = [value or 0.0 for value in vectors.agg(_sum_each(products)).first().terms]
-    return _symmetric(np.array([triangle]), n_factors)[0]
-
-
-def non_negative_minimum(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Minimise `x'Gx - 2t'x` over `x >= 0` for a stack of positive definite systems.
-
-    Principal pivoting: solve with some coordinates held at zero, then swap those on the wrong side
-    of the optimality conditions. Swapping all at once usually ends in a few steps; after
-    `_BLOCK_PIVOTS` only the first is swapped, which is sure to end (Murty, 1974).
-    """
-    x = np.zeros(target.shape)
-    free = target > 0
-    identity = np.eye(target.shape[1], dtype=bool)
-    pending, step = np.arange(len(target)), 0
-    while len(pending):
-        g, t, f = gram[pending], target[pending], free[pending]
-        reduced = np.where(f[:, :, None] & f[:, None, :], g, identity)
-        trial = np.linalg.solve(reduced, (t * f)[:, :, None])[:, :, 0]
-        slope = np.einsum("nij,nj->ni", g, trial) - t
-        wrong = np.where(f, trial < 0, slope < -_TOLERANCE * np.abs(t).max(axis=1, keepdims=True))
-        if step >= _BLOCK_PIVOTS:
-            wrong &= identity[wrong.argmax(axis=1)]
-        x[pending], free[pending] = trial, f ^ wrong
-        pending, step = pending[wrong.any(axis=1)], step + 1
-    return x
+    return symmetric(np.array([triangle]), n_factors)[0]
 
 
 def _components(n_factors: int) -> list[str]:
@@ -153,10 +80,3 @@ def _components(n_factors: int) -> list[str]:
 
 def _sum_each(values: list[str]) -> Column:
     return F.expr("array(" + ", ".join(f"sum({value})" for value in values) + ") AS terms")
-
-
-def _symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
-    row, column = np.triu_indices(size)
-    place = np.empty((size, size), int)
-    place[row, column] = place[column, row] = np.arange(len(row))
-    return triangles.take(place, axis=1)

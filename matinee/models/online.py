@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel, both_sides, rmse
-from matinee.models.least_squares import RATING_SUMS, LeastSquares, rating_sums
+from matinee.models.least_squares import first_guess, fit_users, movie_equations, rating_sums, solve
+from matinee.models.solver import RATING_SUMS, Solver
 from matinee.operators.joins import skew_join
 from matinee.operators.totals import totals_by
 from matinee.storage.scratch import materialize
@@ -33,7 +34,7 @@ class OnlineModel:
         regularisation: float = REGULARISATION,
     ):
         folder = Output(spark, path)
-        self._problem = LeastSquares(n_factors, regularisation)
+        self._solver = Solver(n_factors, regularisation)
         self._pairs = folder.keyed_table(
             "rated_pairs",
             "user_id bigint, movie_id bigint, n_ratings bigint, squares double, total double",
@@ -59,7 +60,7 @@ class OnlineModel:
         return FactorModel(
             users.select("user_id", "features"),
             movies.select("movie_id", "features"),
-            self._problem.n_factors,
+            self._solver.n_factors,
         )
 
     def vectors(self) -> DataFrame:
@@ -87,8 +88,8 @@ class OnlineModel:
 
         movies = others = materialize(self._movies_without(earlier, history))
         for _ in range(SWEEPS):
-            users = materialize(self._problem.fit_users(history, movies))
-            movies = materialize(self._problem.solve(self._plus(others, history, users)))
+            users = materialize(fit_users(history, movies, self._solver))
+            movies = materialize(solve(self._plus(others, history, users), self._solver))
         self._users.upsert(users.withColumn("version", F.lit(version)), version)
         self._movies.upsert(movies.withColumn("version", F.lit(version)), version)
 
@@ -100,13 +101,13 @@ class OnlineModel:
         """The movies in `history` with a vector, and their equations less the `earlier` pairs."""
         users, movies = self._published()
         touched = history.select("movie_id").distinct().join(movies, "movie_id", "left")
-        start = F.coalesce("features", self._problem.first_guess("movie_id"))
+        start = F.coalesce("features", first_guess("movie_id", self._solver.n_factors))
         withdrawn = earlier.withColumns({name: -F.col(name) for name in RATING_SUMS})
         return self._plus(touched.withColumn("features", start), withdrawn, users)
 
     def _plus(self, movies: DataFrame, pairs: DataFrame, users: DataFrame) -> DataFrame:
         """The movies with the pairs' share added to their normal equations."""
-        share = self._problem.movie_equations(pairs, users).toDF("movie_id", "n", "added")
+        share = movie_equations(pairs, users, self._solver.n_factors).toDF("movie_id", "n", "added")
         both = F.zip_with("terms", "added", lambda term, added: term + added)
         summed = {
             "n_ratings": F.zeroifnull("n_ratings") + F.zeroifnull("n"),

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel
-from matinee.models.least_squares import LeastSquares, gram_matrix, rating_sums
+from matinee.models.least_squares import (
+    first_guess,
+    fit_users,
+    gram_matrix,
+    movie_equations,
+    rating_sums,
+    solve,
+)
+from matinee.models.solver import Solver
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import block_of, every_block, task_count
 from matinee.session import side_by_side
@@ -100,7 +108,7 @@ class TrainingSet:
         return side_by_side(self._spark, materialize, [users, movies])
 
     def _fit_in_steps(self, settings: Settings) -> list[DataFrame]:
-        start = LeastSquares(settings.n_factors, settings.regularisation).first_guess("movie_id")
+        start = first_guess("movie_id", settings.n_factors)
         movies = self._slots["movie_id"].select("movie_id", start.alias("features"))
         for _ in range(settings.iterations):
             users = refit(self._rows, movies, settings)
@@ -136,15 +144,16 @@ def refit(pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
 
     `pairs` has one row per user and movie, and for star ratings the columns of `rating_sums`.
     """
-    problem = LeastSquares(settings.n_factors, settings.regularisation)
+    solver = Solver(settings.n_factors, settings.regularisation)
     if extra := settings.confidence:
         every_pair = gram_matrix(fixed, settings.n_factors)
-        problem = LeastSquares(settings.n_factors, settings.regularisation / extra, every_pair)
+        solver = Solver(settings.n_factors, settings.regularisation / extra, every_pair)
         weight = F.lit(1 + extra)
         pairs = pairs.withColumns({"n_ratings": F.lit(extra), "squares": weight, "total": weight})
     if "movie_id" in fixed.columns:
-        return materialize(problem.fit_users(pairs, fixed).select("user_id", "features"))
-    return materialize(problem.fit_movies(pairs, fixed).select("movie_id", "features"))
+        return materialize(fit_users(pairs, fixed, solver).select("user_id", "features"))
+    equations = movie_equations(pairs, fixed, settings.n_factors)
+    return materialize(solve(equations, solver).select("movie_id", "features"))
 
 
 def _slots(rows: DataFrame, key: str) -> DataFrame:

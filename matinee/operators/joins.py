@@ -1,15 +1,18 @@
 """An equi-join that does not send all rows of a hot key to one task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.partitioning import every_block, task_count
+from matinee.storage.scratch import materialize
 
-HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 1_000
+HOT_KEY_ROWS = 20_000
+HOT_KEYS_PER_TASK = 4
+PIECES_PER_TASK = 16
 PROBE_FRACTION = 0.002
 STREAM_PIECES = 16
 
@@ -38,12 +41,10 @@ def skew_join(
     if _has_small_input(lookup):
         # Spark guesses a join's size as the product of its sides; a stored copy shows the true one.
         lookup = materialize(lookup)
-    hot = {} if _is_broadcastable(lookup) else _hot_keys(rows, keys)
-    if not hot:
+    n_pieces = None if _is_broadcastable(lookup) else _pieces_of_hot_keys(rows, keys)
+    if n_pieces is None:
         return rows.join(lookup, keys, how)
-    n_pieces = 8 * min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), task_count(rows.sparkSession))
-    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
-    return _salted_join(rows, lookup, keys, how, F.when(is_hot, n_pieces).otherwise(1))
+    return _salted_join(rows, lookup, keys, how, n_pieces)
 
 
 def _salted_join(
@@ -55,16 +56,28 @@ def _salted_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, float]:
-    """Hashes of the largest keys with their estimated row counts.
+def _pieces_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
+    """Into how many pieces to cut a row's key, or None if no key is hot.
 
-    The estimate only steers the partitioning. A key beyond the first `MAX_HOT_KEYS` holds under a
-    thousandth of the rows and is joined unsalted.
+    A hot key fills at least a quarter of an average task, so there are at most four per task. Sizes
+    are estimated from a probe, which steers the partitioning and has no effect on the result.
     """
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    sizes = probe.groupBy("key").agg((F.count("*") / PROBE_FRACTION).alias("n_rows"))
+    n_tasks = task_count(rows.sparkSession)
+    typed_keys = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    hashed = f"xxhash64({', '.join(typed_keys)})"
+    probe = rows.selectExpr(f"{hashed} AS key").sample(PROBE_FRACTION, seed=0)
+    sizes = probe.rollup("key").agg((F.count("*") / PROBE_FRACTION).alias("n_rows"))
     largest = sizes.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"))
-    return dict(largest.limit(MAX_HOT_KEYS).collect())
+    n_rows = dict(largest.take(HOT_KEYS_PER_TASK * n_tasks + 1))
+    rows_per_task = n_rows.pop(None, 0) / n_tasks
+
+    tiers = defaultdict(list)
+    for key, size in n_rows.items():
+        if size * HOT_KEYS_PER_TASK >= rows_per_task:
+            n_pieces = 2 ** math.ceil(math.log2(PIECES_PER_TASK * size / rows_per_task))
+            tiers[n_pieces].append(f"{key}L")
+    cases = " ".join(f"WHEN {hashed} IN ({', '.join(hot)}) THEN {n}" for n, hot in tiers.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if tiers else None
 
 
 def _is_broadcastable(rows: DataFrame) -> bool:

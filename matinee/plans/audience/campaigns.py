@@ -8,7 +8,7 @@ search starts from the movies instead:
 2. Surges in one direction that follow each other closely form a *push*.
 3. An account in a push is *suspect* if it exists for little else, or keeps turning up in pushes.
    A regular who happens to rate the movie that week is neither.
-4. Pushes that share a suspect account belong to one *group*.
+4. Pushes belong to one *group* if they share more suspect accounts than chance would bring.
 """
 
 from datetime import timedelta
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.dates import period_number
 from matinee.functions.stars import PAIR, has_ids, is_positive, is_usable, is_usable_and_dated
-from matinee.operators.components import linked_groups
+from matinee.operators.components import connected_components
 from matinee.operators.joins import skew_join
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
@@ -30,6 +30,7 @@ MAX_PAUSE_DAYS = 1
 SINGLE_PURPOSE_FOCUS = 0.5
 REPEATED_PUSHES = 3
 REPEATED_FOCUS = 0.1
+LINKING_SHARE = 0.05
 
 _TARGET = ["movie_id", "direction"]
 
@@ -44,7 +45,7 @@ def coordinated_rater_groups(
     """Detect groups of accounts that rate in concert, so counts and training can leave them out.
 
     One row for each suspect account and push it took part in, stored as `coordinated_raters` in
-    the output folder. `group_id` is the group's lowest user id and `n_accounts` its size. `focus`
+    the output folder. `group_id` names the group's first push and `n_accounts` is its size. `focus`
     is the share of all the movies the account rated or tagged that it pushed. A surge of honest
     newcomers looks the same, so this is evidence to review rather than proof.
     """
@@ -90,23 +91,26 @@ def find_groups(
     )
     days = materialize(_push_days(votes, min_accounts, surge))
     took_part = materialize(skew_join(votes, days, [*_TARGET, "day"]).drop("day").distinct())
-    suspects = materialize(skew_join(took_part, _suspects(took_part, ratings, tags), "user_id"))
+    suspects = materialize(
+        skew_join(took_part, _suspects(took_part, ratings, tags), "user_id").select(
+            "user_id",
+            "focus",
+            *_TARGET,
+            F.date_from_unix_date("first_day").alias("started_on"),
+            F.date_from_unix_date("last_day").alias("ended_on"),
+            F.xxhash64(*_TARGET, "first_day").alias("push"),
+        )
+    )
 
-    links = suspects.withColumn("push", F.xxhash64(*_TARGET, "first_day"))
-    members, _ = linked_groups(links, "user_id", "push")
+    components = connected_components(_links(suspects)).toDF("push", "component")
+    members = skew_join(suspects, components, "push")
     groups = members.groupBy("component").agg(
-        F.min("user_id").alias("group_id"), F.count("*").alias("n_accounts")
+        F.min(F.concat_ws("/", "started_on", *_TARGET)).alias("group_id"),
+        F.count_distinct("user_id").alias("n_accounts"),
     )
     groups = materialize(groups.where(F.col("n_accounts") >= min_accounts))
-    return suspects.join(skew_join(members, groups, "component"), "user_id").select(
-        "group_id",
-        "n_accounts",
-        "user_id",
-        "focus",
-        *_TARGET,
-        F.date_from_unix_date("first_day").alias("started_on"),
-        F.date_from_unix_date("last_day").alias("ended_on"),
-    )
+    grouped = skew_join(members, groups, "component")
+    return grouped.select("group_id", "n_accounts", *suspects.columns).drop("push")
 
 
 def _push_days(votes: DataFrame, min_accounts: int, surge: float) -> DataFrame:
@@ -151,3 +155,21 @@ def _suspects(took_part: DataFrame, ratings: DataFrame, tags: DataFrame) -> Data
     repeats = (F.col("n_pushed") >= REPEATED_PUSHES) & (focus >= REPEATED_FOCUS)
     accounts = pushed.join(footprints, "user_id").where((focus >= SINGLE_PURPOSE_FOCUS) | repeats)
     return accounts.select("user_id", focus.alias("focus"))
+
+
+def _links(suspects: DataFrame) -> DataFrame:
+    """Edges `(a, b)` from each push to itself, and to those it shares enough accounts with.
+
+    An account links one of its pushes to each of the others, which connects them all.
+    """
+    sizes = suspects.groupBy("push").agg(F.count("*").alias("size"))
+    anchors = suspects.groupBy("user_id").agg(F.min("push").alias("a"))
+    shared = (
+        skew_join(suspects, anchors, "user_id")
+        .groupBy("a", F.col("push").alias("b"))
+        .agg(F.count("*").alias("n_shared"))
+        .join(sizes.toDF("a", "size_a"), "a")
+        .join(sizes.toDF("b", "size_b"), "b")
+        .where(F.col("n_shared") > 1 + LINKING_SHARE * F.least("size_a", "size_b"))
+    )
+    return shared.select("a", "b").union(sizes.select("push", "push"))

@@ -11,6 +11,7 @@ from matinee.functions.text import genre_names
 from matinee.operators.joins import skew_join
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize, materialize_counted
+from matinee.storage.tables import empty_frame
 
 MAX_GENRE_NAMES = 1_000
 
@@ -28,12 +29,11 @@ def user_taste_segments(
     profiles, n_users = materialize_counted(
         _profiles(data.ratings, data.movies, names).where(F.col("n_movies") >= min_movies)
     )
+    if not n_users:
+        return empty_frame(spark, "user_id bigint, n_movies bigint, segment int, distance double")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    if n_users:
-        clustering = KMeans(k=n_segments, seed=seed, maxIter=30, tol=3e-3, predictionCol="segment")
-        members = materialize(clustering.fit(points).transform(points).drop("features"))
-    else:
-        members = profiles.withColumn("segment", F.lit(0))
+    clustering = KMeans(k=n_segments, seed=seed, maxIter=30, tol=3e-3, predictionCol="segment")
+    members = materialize(clustering.fit(points).transform(points).drop("features"))
 
     mean = F.array(*(F.avg(F.col("profile")[i]) for i in range(len(names))))
     centres = members.groupBy("segment").agg(mean.alias("centre"))

@@ -21,7 +21,8 @@ from matinee.models.factors import (
     mae,
     rmse,
 )
-from matinee.models.least_squares import LeastSquares, rating_sums
+from matinee.models.least_squares import fit_users, rating_sums
+from matinee.models.solver import Solver
 from matinee.models.training import Settings, TrainingSet, fit_ratings
 from matinee.operators.joins import skew_join
 from matinee.session import side_by_side
@@ -136,8 +137,7 @@ def fold_in_new_users(
     ratings = data.ratings.where(is_usable()).select(*PAIR, "rating")
     unknown = skew_join(ratings, model.users.select("user_id"), "user_id", "left_anti")
     pairs = unknown.groupBy(*PAIR).agg(*rating_sums())
-    problem = LeastSquares(model.n_factors, regularisation)
-    fitted = materialize(problem.fit_users(pairs, model.movies))
+    fitted = materialize(fit_users(pairs, model.movies, Solver(model.n_factors, regularisation)))
     everyone = model.users.unionByName(fitted.select("user_id", "features"))
     Output(spark, output_dir).table("user_factors").replace(everyone)
     return fitted

@@ -13,6 +13,7 @@ from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
 
 WORD_BUCKETS = 2**18
+SMOOTHING = 3.0
 
 
 def review_words_by_label(spark: SparkSession, data_dir: str, min_reviews: int = 5) -> DataFrame:
@@ -51,7 +52,8 @@ def classify_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     (positive_share,) = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()
     if 0 < positive_share < 1 and not training.isEmpty():
-        scored = NaiveBayes(probabilityCol="chances").fit(training).transform(examples)
+        model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="chances").fit(training)
+        scored = model.transform(examples)
         scored = scored.withColumn("probability", vector_to_array("chances")[POSITIVE])
     else:
         scored = worded.withColumn("probability", F.lit(positive_share))

@@ -108,7 +108,10 @@ def test_segment_distances_on_awkward_rows(spark, awkward_data, tiny_limits):
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    """Made-up ratings: 300 regulars, a ring that pushes two movies, and a crowd that bombs one."""
+    """Made-up ratings: 300 regulars, a ring that pushes two movies, and a crowd that bombs one.
+
+    One member of the ring is in the crowd as well, which is too little to make them one group.
+    """
     dice, start = random.Random(1), utc("2024-01-01")
 
     def on(day):
@@ -121,7 +124,7 @@ def planted(tmp_path_factory):
     ]
     ratings += [(user, 1, 5.0, on(40 + user % 2)) for user in range(1000, 1040)]
     ratings += [(user, 2, 0.5, on(70)) for user in range(1030, 1060)]
-    ratings += [(user, 3, 1.0, on(90)) for user in range(2000, 2025)]
+    ratings += [(user, 3, 1.0, on(90)) for user in [1000, *range(2000, 2025)]]
     bystanders = [(0, 1, 5.0, on(40)), (2999, 3, 1.0, on(90))]
     premiere = [(user, 50, 5.0, on(10)) for user in range(100)]
     steady_newcomers = [(user, 60, 5.0, on(user % 120)) for user in range(3000, 5400)]
@@ -139,9 +142,9 @@ def test_planted_campaigns_are_found_and_bystanders_are_not(spark, planted):
     assert_same_rows(
         groups.drop("user_id", "focus").distinct(),
         [
-            (1000, 60, 1, "up", date(2024, 2, 10), date(2024, 2, 11)),
-            (1000, 60, 2, "down", date(2024, 3, 11), date(2024, 3, 11)),
-            (2000, 25, 3, "down", date(2024, 3, 31), date(2024, 3, 31)),
+            ("2024-02-10/1/up", 60, 1, "up", date(2024, 2, 10), date(2024, 2, 11)),
+            ("2024-02-10/1/up", 60, 2, "down", date(2024, 3, 11), date(2024, 3, 11)),
+            ("2024-03-31/3/down", 26, 3, "down", date(2024, 3, 31), date(2024, 3, 31)),
         ],
     )
 
@@ -149,4 +152,4 @@ def test_planted_campaigns_are_found_and_bystanders_are_not(spark, planted):
 def test_screening_undoes_what_the_campaigns_did(spark, planted):
     impact = campaign_impact(spark, planted)
     moved = impact.selectExpr("movie_id", "n_ratings - n_screened", "shift > 0")
-    assert_same_rows(moved, [(1, 40, True), (2, 30, False), (3, 25, False)])
+    assert_same_rows(moved, [(1, 40, True), (2, 30, False), (3, 26, False)])

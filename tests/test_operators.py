@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import components, frequent_sets, joins, overlap, vector_search
+from matinee.operators import components, frequent_sets, overlap, vector_search
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import repeat_rows
 from matinee.operators.ranking import top_k
@@ -26,8 +26,7 @@ def test_salted_join_equals_plain_join(spark, tiny_limits, how):
 
 
 @pytest.mark.parametrize("hot", [7, None])
-def test_a_key_with_half_the_rows_is_shared_out(spark, no_broadcast, monkeypatch, hot):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20_000)
+def test_a_key_with_half_the_rows_is_shared_out(spark, no_broadcast, hot):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id"))
     padding = F.sha1(F.col("id").cast("string"))
     rows = spark.range(800_000).select(key.alias("key"), padding.alias("pad"))
@@ -38,6 +37,14 @@ def test_a_key_with_half_the_rows_is_shared_out(spark, no_broadcast, monkeypatch
     assert max(task.n for task in tasks) < 0.3 * 800_000
 
 
+def test_a_small_lookup_made_by_a_join_is_measured_and_then_broadcast(spark, capsys):
+    lookup = spark.range(5_000).join(spark.range(0, 10_000, 2), "id")
+    joined = skew_join(spark.range(5_000_000), lookup, "id")
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert joined.count() == 2_500
+
+
 def test_a_join_that_salting_would_change_is_refused(spark):
     with pytest.raises(ValueError):
         skew_join(spark.range(1), spark.range(1), "id", "full")
@@ -101,6 +108,7 @@ def test_best_matches_with_many_ties_and_exclusions(spark, monkeypatch, k):
     queries, items = dice.integers(-1, 3, (60, 3)) * 1.0, dice.integers(0, 4, (200, 3)) * 1.0
     queries[0] = 0
     barred = dice.random((60, 200)) < np.linspace(0, 1, 60)[:, None]
+    excluded = [*np.argwhere(barred).tolist(), (0, 999)] * 2
     found = vector_search.best_matches(
         vector_frame(spark, "query_id", queries),
         vector_frame(spark, "item_id", items),

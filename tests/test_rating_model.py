@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.jobs import sql_statements
-from matinee.models import least_squares, training
+from matinee.models import solver, training
 from matinee.models.factors import FactorModel, rmse, saved_settings
 from matinee.models.online import OnlineModel
 from matinee.plans.training.next_movies import implicit_recommendations
@@ -129,12 +129,12 @@ def test_tuning_saves_the_model_with_the_least_later_error(spark, medium_data, t
 
 @pytest.mark.parametrize("block_pivots", [0, 12])
 def test_the_solver_finds_the_best_of_all_choices_of_zeros(monkeypatch, block_pivots):
-    monkeypatch.setattr(least_squares, "_BLOCK_PIVOTS", block_pivots)
+    monkeypatch.setattr(solver, "_BLOCK_PIVOTS", block_pivots)
     dice = np.random.default_rng(1)
     roots, targets = dice.normal(size=(100, 3, 5)), dice.normal(size=(100, 5))
     targets[0] = 0
     grams = roots.transpose(0, 2, 1) @ roots + 0.01 * np.eye(5)
-    solved = least_squares.non_negative_minimum(grams, targets)
+    solved = solver.non_negative_minimum(grams, targets)
     for gram, target, x in zip(grams, targets, solved, strict=True):
         trials = np.zeros((32, 5))
         for trial, free in zip(trials, itertools.product([False, True], repeat=5), strict=True):

@@ -170,7 +170,8 @@ def test_the_command_line_runs_a_job_with_parameters(spark, data, tmp_path, comm
 
 
 def test_the_command_line_answers_single_questions(data, command):
-    lines = command("ask", "--input", data, "--title", "Nothing", "--genre", "Drama")
-    missed, drama = map(json.loads, lines)
+    questions = ["--title", "Nothing", "--genre", "Drama", "--user-id", "5"]
+    missed, drama, user = map(json.loads, command("ask", "--input", data, *questions))
+    assert (user["tendency"], len(user["results"])) == ("high", 2)
     assert missed == {"route": "/movie", "title": "Nothing", "status": "empty", "results": []}
     assert [(movie["movie_id"], movie["tags"]) for movie in drama["results"]] == [(5, [None])]
