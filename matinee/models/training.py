@@ -6,7 +6,8 @@ a blockbuster's ratings, so an id with more than `RATINGS_PER_SLOT` ratings gets
 share them at random. Regularisation scales with the number of ratings, so each of those slots
 estimates the same vector from a very large share, and the id gets their mean. Every rating counts.
 
-With more ids than 32 bits can number, the same model is fitted by DataFrame steps instead.
+With more ids than 32 bits can number, or more ratings than MLlib's square grid of blocks can take,
+the same model is fitted by DataFrame steps instead.
 """
 
 import math
@@ -38,6 +39,7 @@ MAX_SLOTS = 2**31
 RATINGS_PER_SLOT = 100_000
 RATINGS_PER_BLOCK = 5_000_000
 MIN_RATINGS_PER_BLOCK = 20_000
+MAX_BLOCKS = 500
 CHECKPOINT_INTERVAL = 6
 
 
@@ -65,10 +67,11 @@ class TrainingSet:
         users, movies = side_by_side(self._spark, materialize, [_slots(rows, key) for key in PAIR])
         self._slots = {"user_id": users, "movie_id": movies}
         sizes = users.union(movies).agg(F.sum("n_ratings"), F.count_if(F.isnull("first_slot")))
-        n_twice, self._n_without_slot = sizes.first()
+        n_twice, n_without_slot = sizes.first()
         self.n_ratings = (n_twice or 0) // 2
+        self._suits_mllib = not n_without_slot and self.n_ratings <= MAX_BLOCKS * RATINGS_PER_BLOCK
         self._rows = materialize(
-            rows.groupBy(*PAIR).agg(*rating_sums()) if self._n_without_slot else self._by_slot(rows)
+            self._by_slot(rows) if self._suits_mllib else rows.groupBy(*PAIR).agg(*rating_sums())
         )
 
     def rating_counts(self, key: str) -> DataFrame:
@@ -79,10 +82,10 @@ class TrainingSet:
         """Fit non-negative vectors, and return them under the original ids."""
         if not self.n_ratings:
             sides = [empty_frame(self._spark, SCHEMAS[f"{s}_factors"]) for s in ("user", "movie")]
-        elif self._n_without_slot:
-            sides = self._fit_in_steps(settings)
-        else:
+        elif self._suits_mllib:
             sides = self._fit_with_mllib(settings)
+        else:
+            sides = self._fit_in_steps(settings)
         return FactorModel(*sides, settings.n_factors)
 
     def _fit_with_mllib(self, settings: Settings) -> list[DataFrame]:

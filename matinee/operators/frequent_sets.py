@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import skew_join
-from matinee.operators.partitioning import block_of, deal_out, every_block, task_count
+from matinee.operators.partitioning import (
+    block_of,
+    deal_out,
+    every_block,
+    ready_to_copy,
+    task_count,
+)
 from matinee.storage.scratch import materialize
 
 OWNERS_PER_SHARD = 200_000
@@ -47,7 +53,8 @@ def frequent_sets(memberships: DataFrame, n_owners: int, min_owners: int) -> Dat
     common = skew_join(memberships, singles.select("item"), "item", "left_semi")
     found = by_shard(common, block_of("owner", n_shards)).applyInArrow(mine, _COUNTED_DDL)
     if n_shards > 1:
-        candidates = by_shard(materialize(found.select("items").distinct()), every_block(n_shards))
+        proposed = ready_to_copy(materialize(found.select("items").distinct()), n_shards)
+        candidates = by_shard(proposed, every_block(n_shards))
         shards = by_shard(common, block_of("owner", n_shards))
         counts = shards.cogroup(candidates).applyInArrow(_recount, _COUNTED_DDL)
         found = counts.groupBy("items").agg(F.sum("n_owners").alias("n_owners"))

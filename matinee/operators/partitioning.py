@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+MAX_COPIES_IN_PLACE = 32
 MAX_COPIES_PER_ROW = 10_000
 
 
@@ -21,6 +22,13 @@ def every_block(n_blocks: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), (F.lit(n_blocks) - 1).cast("int")))
 
 
+def ready_to_copy(rows: DataFrame, n_copies: int) -> DataFrame:
+    """Spread rows that are about to be copied many times, since few rows lie in few tasks."""
+    if n_copies <= MAX_COPIES_IN_PLACE:
+        return rows
+    return rows.repartition(task_count(rows.sparkSession))
+
+
 def deal_out(rows: DataFrame, turn: Column, *key: str) -> GroupedData:
     """Group by `key` for a Python step, giving the groups to tasks in the order of `turn`.
 

@@ -7,33 +7,58 @@ either may be the large one.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.vectors import to_matrix
+from matinee.functions.vectors import to_matrix, unit_rows
 from matinee.operators.joins import skew_join
-from matinee.operators.partitioning import block_of, deal_out, every_block, task_count
+from matinee.operators.partitioning import (
+    block_of,
+    deal_out,
+    every_block,
+    ready_to_copy,
+    task_count,
+)
 from matinee.operators.ranking import top_k
-from matinee.session import side_by_side
-from matinee.storage.scratch import materialize, materialize_counted
+from matinee.storage.scratch import materialize
 
 QUERY_BLOCK = 16_000
 ITEM_BLOCK = 100_000
 MIN_SCORES_PER_TASK = 4_000_000
 
-MIN_CELL_SIZE = 400
-MAX_CELLS = 100_000
-PROBED_CELLS = 12
-
 _QUERY_STEP = 1_024
 _ITEM_STEP = 512
 
 
+class _Grid(NamedTuple):
+    """The most blocks on either side and, where there are pools, each pool's own numbers."""
+
+    query_blocks: int
+    item_blocks: int
+    by_pool: DataFrame | None = None
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add `pool` and `tile`. A row goes to every block of the side whose id it lacks."""
+        if self.by_pool is None:
+            sizes = {"pool": 0, "query_blocks": self.query_blocks, "item_blocks": self.item_blocks}
+            rows = rows.withColumns({name: F.lit(size) for name, size in sizes.items()})
+        else:
+            rows = skew_join(rows, self.by_pool, "pool")
+        for side, most in (("query", self.query_blocks), ("item", self.item_blocks)):
+            n_blocks = F.col(f"{side}_blocks")
+            if f"{side}_id" in rows.columns:
+                rows = rows.withColumn(side, block_of(f"{side}_id", n_blocks))
+            else:
+                rows = ready_to_copy(rows, most).withColumn(side, every_block(n_blocks))
+        tile = F.col("query").cast("bigint") * F.col("item_blocks") + F.col("item")
+        return rows.withColumn("tile", tile).drop("query", "item", "query_blocks", "item_blocks")
+
+
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
@@ -50,22 +75,12 @@ def best_matches(
     that agree to that many places tie. The inputs are read several times.
     """
     pool = ["pool"] if "pool" in queries.columns else []
-    with_grid = _pool_grids(queries, items) if pool else _single_grid(queries, items)
-    own_query_block = block_of("query_id", F.col("query_blocks"))
-    own_item_block = block_of("item_id", F.col("item_blocks"))
-
-    def placed(rows: DataFrame, query_block: Column, item_block: Column) -> DataFrame:
-        cells = with_grid(rows).withColumn("row", query_block).withColumn("column", item_block)
-        tile = F.col("row").cast("bigint") * F.col("item_blocks") + F.col("column")
-        return cells.withColumn("tile", tile).drop("row", "column", "query_blocks", "item_blocks")
-
-    tiles = placed(queries, own_query_block, every_block(F.col("item_blocks"))).unionByName(
-        placed(items, every_block(F.col("query_blocks")), own_item_block), allowMissingColumns=True
-    )
+    grid = _pool_grids(queries, items) if pool else _single_grid(queries, items)
+    tiles = grid.place(queries).unionByName(grid.place(items), allowMissingColumns=True)
     if excluded is not None:
         for side, key in ((items, [*pool, "item_id"]), (queries, [*pool, "query_id"])):
             excluded = skew_join(excluded, side.select(*key), key, "left_semi")
-        pairs = placed(excluded.distinct(), own_query_block, own_item_block)
+        pairs = grid.place(excluded.distinct())
         # Spark writes long runs of null lists to Arrow in quadratic time, but not empty lists.
         tiles = tiles.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
 
@@ -79,43 +94,15 @@ def best_matches(
     return top_k(found, ["query_id"], [score.desc(), "item_id"], k)
 
 
-def approximate_neighbours(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """About the `k` nearest other items by cosine, for queries that are themselves items.
-
-    Columns are those of `best_matches`, and no vector may be all zero. Items are filed under the
-    nearest of about sqrt(n) centres, and a query searches the `PROBED_CELLS` nearest cells exactly.
-    The centres are items picked by hash, so dense regions get more of them. Scores are exact.
-    """
-    # Equal vectors tie, so only the k + 1 lowest ids among them can be anyone's neighbours.
-    # Sorting by a hash first spares Spark nearly all comparisons of whole arrays.
-    items = top_k(items, [F.xxhash64("features"), "features"], ["item_id"], k + 1)
-    items, n_items = materialize_counted(items)
-    n_cells = min(n_items // MIN_CELL_SIZE, math.isqrt(n_items), MAX_CELLS)
-    if n_cells > PROBED_CELLS:
-        picked = items.where(F.col("rank") == 1).orderBy(F.xxhash64("item_id")).limit(n_cells)
-        centres = _unit(to_matrix(picked.select("features").toArrow()["features"]))
-        probes = _in_nearest_cells(queries, "query_id", centres, PROBED_CELLS)
-        filed = _in_nearest_cells(items, "item_id", centres, 1)
-        queries, items = side_by_side(items.sparkSession, materialize, [probes, filed])
-    found = best_matches(queries, items.drop("rank"), k + 1, cosine=True)
-    others = found.where(F.col("query_id") != F.col("item_id"))
-    return top_k(others, ["query_id"], [F.desc("score"), "item_id"], k)
-
-
-def _single_grid(queries: DataFrame, items: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _single_grid(queries: DataFrame, items: DataFrame) -> _Grid:
     """Query blocks are made smaller than they need be while there are tasks without a tile."""
     n_queries, n_items = queries.count(), items.count()
     item_blocks = n_items // ITEM_BLOCK + 1
     n_tiles = min(task_count(queries.sparkSession), n_queries * n_items // MIN_SCORES_PER_TASK)
-    grid = {
-        "pool": F.lit(0),
-        "query_blocks": F.lit(max(n_queries // QUERY_BLOCK + 1, n_tiles // item_blocks)),
-        "item_blocks": F.lit(item_blocks),
-    }
-    return lambda rows: rows.withColumns(grid)
+    return _Grid(max(n_queries // QUERY_BLOCK + 1, n_tiles // item_blocks), item_blocks)
 
 
-def _pool_grids(queries: DataFrame, items: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _pool_grids(queries: DataFrame, items: DataFrame) -> _Grid:
     """A crowded pool gets more blocks; one that lacks either side gets none."""
     sides = queries.select("pool", F.lit(True).alias("is_query")).union(
         items.select("pool", F.lit(False))
@@ -125,30 +112,8 @@ def _pool_grids(queries: DataFrame, items: DataFrame) -> Callable[[DataFrame], D
         F.ceil(F.count_if(~F.col("is_query")) / ITEM_BLOCK).alias("item_blocks"),
     )
     grids = materialize(grids.where("query_blocks > 0 AND item_blocks > 0"))
-    return lambda rows: skew_join(rows, grids, "pool")
-
-
-def _in_nearest_cells(rows: DataFrame, key: str, centres: np.ndarray, n: int) -> DataFrame:
-    """Each row once for each of its `n` nearest centres, whose number becomes its `pool`."""
-    n = min(n, len(centres))
-    step = max(1, _QUERY_STEP * _ITEM_STEP // len(centres))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["features"])
-            cells = [
-                np.argpartition(vectors[start : start + step] @ centres.T, -n)[:, -n:].ravel()
-                for start in range(0, len(vectors), step)
-            ]
-            repeated = batch.take(np.repeat(np.arange(len(vectors)), n))
-            yield repeated.append_column("pool", pa.array(np.concatenate(cells), pa.int32()))
-
-    rows = rows.select(key, "features")
-    return rows.mapInArrow(assign, rows.withColumn("pool", F.lit(0)).schema)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    query_blocks, item_blocks = grids.agg(F.max("query_blocks"), F.max("item_blocks")).first()
+    return _Grid(query_blocks or 0, item_blocks or 0, grids)
 
 
 def _search_tile(tile: pa.Table, k: int, cosine: bool, decimals: int | None) -> pa.Table:
@@ -162,7 +127,7 @@ def _search_tile(tile: pa.Table, k: int, cosine: bool, decimals: int | None) ->
 
     left, right = to_matrix(queries["features"]), to_matrix(items["features"])
     if cosine:
-        left, right = _unit(left), _unit(right)
+        left, right = unit_rows(left), unit_rows(right)
     barred_row = pc.index_in(excluded["query_id"], queries["query_id"]).to_numpy()
     barred_item = pc.index_in(excluded["item_id"], items["item_id"]).to_numpy()
 

@@ -7,7 +7,8 @@ from matinee.analysis.catalogue import in_catalogue
 from matinee.analysis.requests import requesting_users
 from matinee.functions.vectors import has_direction
 from matinee.models.factors import FactorModel
-from matinee.operators.vector_search import approximate_neighbours, best_matches
+from matinee.operators.nearest_cells import approximate_neighbours
+from matinee.operators.vector_search import best_matches
 from matinee.sources.dataset import Dataset
 
 

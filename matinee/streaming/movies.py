@@ -14,7 +14,6 @@ from matinee.analysis.reviews import (
     positive_percentage,
 )
 from matinee.functions.stars import PAIR, POSITIVE_FROM, is_positive, is_usable_and_dated
-from matinee.operators.joins import skew_join
 from matinee.operators.ranking import top_k
 from matinee.operators.totals import totals_by
 from matinee.sources.dataset import SCHEMAS
@@ -111,7 +110,7 @@ def stream_trending_movies(
         return top_k(entries, ["window_start"], [F.desc("n_positive"), "movie_id"], k)
 
     def publish(changed: DataFrame, number: int) -> None:
-        risers = materialize(best_of(skew_join(changed, titles, "movie_id")))
+        risers = materialize(best_of(changed.join(titles, "movie_id")))
         old = charts.read(before=number)
         entries = old.unionByName(risers).groupBy("window_start", "movie_id", "title")
         new = best_of(entries.agg(F.max("n_positive").alias("n_positive")))

@@ -60,6 +60,7 @@ def tiny_limits(monkeypatch, no_broadcast):
     limits = {
         "operators.joins.HOT_KEY_ROWS": 10,
         "operators.joins.PROBE_FRACTION": 1.0,
+        "operators.partitioning.MAX_COPIES_IN_PLACE": 2,
         "operators.partitioning.MAX_COPIES_PER_ROW": 3,
         "operators.vector_search.QUERY_BLOCK": 7,
         "operators.vector_search.ITEM_BLOCK": 6,

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import components, frequent_sets, overlap, vector_search
+from matinee.operators import components, frequent_sets, nearest_cells, overlap, vector_search
 from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import repeat_rows
 from matinee.operators.ranking import top_k
@@ -123,10 +123,14 @@ def test_best_matches_with_many_ties_and_exclusions(spark, monkeypatch, k):
     assert_same_rows(found, expected)
 
 
-def test_approximate_neighbours_are_nearly_all_right_on_data_without_clusters(spark):
+@pytest.mark.parametrize(("top_cells", "cell_size"), [(4_000, 400), (13, 300)])
+def test_approximate_neighbours_are_nearly_all_right(spark, monkeypatch, top_cells, cell_size):
+    """The data has no clusters to help, and a third of it is copies of one vector."""
+    monkeypatch.setattr(nearest_cells, "MAX_TOP_CELLS", top_cells)
+    monkeypatch.setattr(nearest_cells, "CELL_SIZE", cell_size)
     vectors = np.abs(np.random.default_rng(4).normal(size=(60_000, 10))).astype(np.float32)
     vectors[::3] = vectors[0]
-    found = vector_search.approximate_neighbours(
+    found = nearest_cells.approximate_neighbours(
         vector_frame(spark, "query_id", vectors[:300]), vector_frame(spark, "item_id", vectors), 10
     ).toPandas()
 
