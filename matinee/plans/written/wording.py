@@ -50,12 +50,12 @@ def classify_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = hashing.transform(worded)
     training = examples.where(F.col("subset") == "train")
 
-    (positive_share,) = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()
-    if 0 < positive_share < 1 and not training.isEmpty():
+    n_examples, positive_share = training.agg(F.count("*"), F.avg("label")).first()
+    if n_examples and 0 < positive_share < 1:
         model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="chances").fit(training)
         scored = model.transform(examples)
         scored = scored.withColumn("probability", vector_to_array("chances")[POSITIVE])
     else:
-        scored = worded.withColumn("probability", F.lit(positive_share))
+        scored = worded.withColumn("probability", F.lit(positive_share if n_examples else 0.5))
     predicted = (F.col("probability") > 0.5).cast("int")
     return scored.select("id", "subset", "label", "probability", predicted.alias("predicted_label"))

@@ -9,6 +9,7 @@ from matinee.analysis.users import of_users
 from matinee.functions.dates import period_number
 from matinee.functions.stars import has_rating, is_usable_and_dated, tendency
 from matinee.operators.timelines import number_runs
+from matinee.storage.scratch import materialize
 from matinee.streaming.runner import Pace, StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -62,11 +63,18 @@ def stream_rating_sessions(
     def merge(batch: DataFrame, number: int) -> None:
         pieces = (
             batch.groupBy("user_id", period_number("rated_at", SESSION_GAP).alias("slot"))
-            .agg(F.min("rated_at"), F.max("rated_at"), F.count("*"), F.avg("rating"), F.lit(True))
+            .agg(
+                F.min("rated_at").alias("started_at"),
+                F.max("rated_at").alias("ended_at"),
+                F.count("*").alias("n_ratings"),
+                F.avg("rating").alias("mean_rating"),
+                F.lit(True).alias("is_new"),
+            )
             .drop("slot")
         )
-        stored = of_users(table.read(before=number), batch.select("user_id").distinct())
-        spans = stored.withColumn("is_new", F.lit(False)).union(pieces)
+        raters = batch.select("user_id").distinct()
+        stored = materialize(of_users(table.read(before=number), raters))
+        spans = stored.withColumn("is_new", F.lit(False)).unionByName(pieces)
         stars = F.sum(F.col("mean_rating") * F.col("n_ratings"))
         sessions = (
             number_runs(spans, "user_id", "started_at", "ended_at", SESSION_GAP)

@@ -23,6 +23,7 @@ def empty_data(tmp_path_factory):
     return write_tables(folder)
 
 
+@pytest.mark.sweep
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_runs_on_empty_tables(spark, empty_data, name):
     assert len(JOBS[name](spark, empty_data).collect()) == FIXED_SIZES.get(name, 0)

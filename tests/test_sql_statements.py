@@ -10,6 +10,14 @@ JOBS, STATEMENTS = all_jobs(), sql_statements()
 each_job = pytest.mark.parametrize("name", sorted(STATEMENTS))
 
 
+@pytest.mark.parametrize(
+    "name", ["title_profile", "genre_top_movies", "user_tendency", "stored_model_recommendations"]
+)
+def test_the_main_questions_on_the_larger_sample(spark, medium_data, name):
+    assert_matches_sql(JOBS[name](spark, medium_data), medium_data, STATEMENTS[name])
+
+
+@pytest.mark.sweep
 @each_job
 def test_on_sample_data(spark, small_data, name):
     assert_matches_sql(JOBS[name](spark, small_data), small_data, STATEMENTS[name])
