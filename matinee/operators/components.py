@@ -42,8 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders = []
     for draw in itertools.count():
         n_tasks = max(1, math.ceil(n_edges / EDGES_PER_TASK))
+        shares = edges.repartition(n_tasks, "a", "b") if n_tasks > 1 else edges.repartition(1)
         local = materialize(
-            edges.repartition(n_tasks, "a", "b").mapInArrow(
+            shares.mapInArrow(
                 partial(_local_leaders, draw=draw), "node bigint, leader bigint, lot bigint"
             )
         )

@@ -6,15 +6,17 @@ size, which decides whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.session import session_defaults
 from matinee.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -58,10 +60,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and continue from the stored copy."""
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and free the scratch tables and shuffles it needed."""
     folder = scratch_folder(spark)
+    with scratch_scope(spark), session_defaults(spark, FREE_SHUFFLE_FILES):
+        return _stored_in(folder, build())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
