@@ -18,8 +18,9 @@ from matinee.llm.sieve import sift
 from matinee.operators.joins import skew_join
 from matinee.storage.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# Listed one by one, since Java tests a list with one lookup but each range with a call.
+SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
         .groupBy("document")
         .agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"), item_ids.alias("item_ids"))
     )
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_IN_ANY_CASE))
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
     return (
         docs.select(document_key(), n_words.cast("long").alias("n_words"))
         .join(found, "document", "left")
