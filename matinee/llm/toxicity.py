@@ -5,12 +5,11 @@ group is paired with copies that name another, and training pays for any change
 pair. So the model cannot learn that naming a group is toxic, however the labels lean.
 """
 
-import itertools
 import math
 from collections import Counter
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,6 @@ NEUTRAL_TERM = "people"
 
 STEM_LENGTHS = (4, 5, 6)
 MAX_REPEATS = 7
-REMEMBERED_WORDS = 200_000
 SENTENCE_END = r"[.!?\n]+"
 ROW_SCHEMA = "columns array<short>, values array<float>"
 
@@ -61,23 +59,20 @@ class ToxicitySettings:
 class Features:
     """Turns words into the strengths of their features: the word itself and its beginnings."""
 
-    def __init__(self, known: Container[str] | None = None):
-        self._known = known
+    def __init__(self, known: Iterable[str]):
+        self._known = set(known)
+        self._beginnings = {name[: STEM_LENGTHS[0]] for name in self._known}
 
-    def counts(self, words: list[str]) -> Counter[str]:
-        return Counter(itertools.chain.from_iterable(map(self._of_word, words)))
+    @staticmethod
+    def all_of(words: Collection[str]) -> list[str]:
+        return [*words, *(f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n)]
 
     def strengths(self, words: list[str]) -> dict[str, float]:
-        """Repeating a feature strengthens it less and less, up to `MAX_REPEATS` times."""
-        return {name: math.log2(1 + min(n, MAX_REPEATS)) for name, n in self.counts(words).items()}
-
-    @cached_property
-    def _of_word(self) -> Callable[[str], tuple[str, ...]]:
-        def of_word(word: str) -> tuple[str, ...]:
-            names = (word, *(f"{word[:n]}*" for n in STEM_LENGTHS if len(word) >= n))
-            return names if self._known is None else tuple(filter(self._known.__contains__, names))
-
-        return lru_cache(REMEMBERED_WORDS)(of_word)
+        """Repeating a known feature strengthens it less and less, up to `MAX_REPEATS` times."""
+        shortest, beginnings = STEM_LENGTHS[0], self._beginnings
+        likely = [word for word in words if word[:shortest] in beginnings]
+        counts = Counter(name for name in self.all_of(likely) if name in self._known)
+        return {name: math.log2(1 + min(n, MAX_REPEATS)) for name, n in counts.items()}
 
 
 @dataclass(frozen=True)
@@ -166,11 +161,10 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    features = Features()
     for batch in small_batches(batches):
         in_any, in_toxic = Counter(), Counter()
         for example in batch.to_pylist():
-            present = features.counts(example["text"].split()).keys()
+            present = set(Features.all_of(set(example["text"].split())))
             in_any.update(present)
             in_toxic.update(present if example["toxic"] else ())
         if in_any:
