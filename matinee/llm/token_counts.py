@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from matinee.llm.tasks import share, small_batches
 from matinee.llm.tokenizer import ByteBpe
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import materialize_tidily
 
-COMMON_PRE_TOKENS = 250_000
+COMMON_PRE_TOKENS = 650_000
 COMMON_BYTES = 64
 
 
@@ -30,25 +30,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     repeats and null ids included, add up to one row. Other columns are ignored, and no rows give
     no rows.
     """
-    tokenizer = share(docs.sparkSession, ByteBpe(tokenizer_path))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = materialize(_vocabulary(texts, tokenizer))
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    tokenizer = share(spark, ByteBpe(tokenizer_path))
+    vocabulary = materialize_tidily(spark, partial(_vocabulary, texts, tokenizer))
     frequencies = texts.mapInArrow(
-        partial(_document_frequencies, tokenizer), "doc_id long, pre_token string, n long"
+        partial(_document_frequencies, tokenizer, share(spark, _commonest(vocabulary))),
+        "doc_id long, rare string, n long",
     )
 
-    n_tokens = F.col("n") * F.col("n_pieces")
-    unresolved = F.when(F.col("n_pieces").isNull(), F.col("pre_token"))
-    subtotals = materialize(
-        frequencies.join(F.broadcast(_commonest(vocabulary)), "pre_token", "left")
-        .groupBy("doc_id", unresolved.alias("pre_token"))
-        .agg(F.sum("n").alias("n"), F.sum(n_tokens).alias("n_tokens"))
-    )
-    common = subtotals.where(F.col("pre_token").isNull()).select("doc_id", "n_tokens")
-    rare = subtotals.join(vocabulary, "pre_token").select("doc_id", n_tokens.alias("n_tokens"))
+    # The rows that sum up common pre-tokens need no partner; their ids spread them over the tasks.
+    key = F.coalesce("rare", F.col("doc_id").cast("string"))
+    n_tokens = F.col("n") * F.when(F.col("rare").isNull(), 1).otherwise(F.col("n_pieces"))
+    joined = frequencies.join(vocabulary, key == F.col("pre_token"), "left")
+    counts = joined.select("doc_id", n_tokens.alias("n_tokens"))
 
     sizes = texts.select("doc_id", F.octet_length("text").alias("n_bytes"))
-    parts = sizes.unionByName(common.union(rare), allowMissingColumns=True)
+    parts = sizes.unionByName(counts, allowMissingColumns=True)
     totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_bytes", "n_tokens"))
     return parts.groupBy("doc_id").agg(*totals)
 
@@ -67,13 +64,14 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     )
 
 
-def _commonest(vocabulary: DataFrame) -> DataFrame:
-    """Cut by a threshold from the counts of counts, which needs no sort of the vocabulary."""
+def _commonest(vocabulary: DataFrame) -> dict[str, int]:
+    """Their pieces. A threshold from the counts of counts saves sorting the vocabulary."""
     short = vocabulary.where(F.octet_length("pre_token") <= COMMON_BYTES)
     levels = short.groupBy("n_uses").count().orderBy(F.desc("n_uses")).take(COMMON_PRE_TOKENS + 1)
     totals = zip(levels, itertools.accumulate(level["count"] for level in levels), strict=True)
     too_rare = next((level.n_uses for level, total in totals if total > COMMON_PRE_TOKENS), 0)
-    return short.where(F.col("n_uses") > too_rare).select("pre_token", "n_pieces")
+    common = short.where(F.col("n_uses") > too_rare).select("pre_token", "n_pieces").toArrow()
+    return dict(zip(*(column.to_numpy().tolist() for column in common.columns), strict=True))
 
 
 def _batch_frequencies(
@@ -85,17 +83,21 @@ def _batch_frequencies(
 
 
 def _document_frequencies(
-    tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A document's uses of each rare pre-token, and under null the pieces of its common ones."""
     for batch in small_batches(batches):
         pre_tokens = tokenizer.value.pre_tokens(batch["text"])
         coded = pre_tokens.values.dictionary_encode()
-        rows = pc.list_parent_indices(pre_tokens).to_numpy()
-        pairs, n = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)
+        uses = pc.list_parent_indices(pre_tokens).to_numpy() << 32 | coded.indices.to_numpy()
+        pairs, n = np.unique(uses, return_counts=True)
+        rows, codes = pairs >> 32, pairs & 0xFFFFFFFF
+
+        looked_up = map(common.value.get, coded.dictionary.to_numpy(False), itertools.repeat(0))
+        n_pieces = np.fromiter(looked_up, np.int64)[codes]
+        sums = np.bincount(rows, n * n_pieces, len(batch)).astype(np.int64)
+        ids, names, rare = batch["doc_id"], ["doc_id", "rare", "n"], n_pieces == 0
+        yield pa.record_batch([ids, pa.nulls(len(batch), pa.string()), sums], names)
         yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(pairs >> 32),
-                "pre_token": coded.dictionary.take(pairs & 0xFFFFFFFF),
-                "n": n,
-            }
+            [ids.take(rows[rare]), coded.dictionary.take(codes[rare]), n[rare]], names
         )
