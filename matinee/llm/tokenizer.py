@@ -1,23 +1,32 @@
 """A byte-level BPE tokenizer that sends each distinct pre-token through the library only once."""
 
+import codecs
 import json
 import os
 import re
+import struct
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_PRE_TOKENS = 400_000
+REMEMBERED_PRE_TOKENS = 650_000
 REMEMBERED_LENGTH = 32
 
 UNSEEN, LETTER, DIGIT, SYMBOL, BLANK = range(5)
 
+# The character for each byte in the vocabulary: itself if it is visible, else one from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_CHARACTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 
 class ByteBpe:
     """A `tokenizers` JSON file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`.
@@ -34,13 +43,14 @@ class ByteBpe:
             raise ValueError(f"{path} is not a byte-level BPE with the usual pre-tokenizer.")
         added = (token["content"] for token in settings["added_tokens"])
         self.special_strings = sorted(added, key=len, reverse=True)
-        self._remembered: dict[str, bytes] = {}
+        self._special_bytes = set(map(str.encode, self.special_strings))
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null is empty."""
         pre_tokens = self.pre_tokens(texts)
         coded = pre_tokens.values.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_pylist()).take(coded.indices)
+        packed = self._packed_ids(coded.dictionary).take(coded.indices)
         starts = np.append(0, np.cumsum(pc.binary_length(packed).to_numpy())) // ID_TYPE.itemsize
         ids = np.frombuffer(packed.buffers()[2] or b"", ID_TYPE, count=starts[-1])
         return pa.ListArray.from_arrays(starts[pre_tokens.offsets.to_numpy()], ids)
@@ -102,19 +112,26 @@ class ByteBpe:
                 return kind
         return BLANK
 
-    def _packed_ids(self, pre_tokens: list[str]) -> pa.BinaryArray:
-        if len(self._remembered) > REMEMBERED_PRE_TOKENS:
-            self._remembered.clear()
-        recall = self._remembered.get
-        return pa.array([recall(text) or self._encode_new(text) for text in pre_tokens], "binary")
-
-    def _encode_new(self, pre_token: str) -> bytes:
-        ids = self._library.encode(pre_token, add_special_tokens=False).ids
-        packed = np.array(ids, ID_TYPE).tobytes()
-        if len(pre_token) <= REMEMBERED_LENGTH:
+    def _packed_ids(self, pre_tokens: pa.Array) -> pa.BinaryArray:
+        recall, keys = self._remembered.get, pre_tokens.cast("binary").to_numpy(False)
+        return pa.array([recall(key) or self._encode_new(key) for key in keys], "binary")
+
+    def _encode_new(self, pre_token: bytes) -> bytes:
+        """The first pre-tokens met are remembered, and the frequent ones are among the first."""
+        if ord("'") in pre_token or pre_token in self._special_bytes:
+            ids = self._library.encode(pre_token.decode(), add_special_tokens=False).ids
+        else:
+            spelled, _ = codecs.charmap_decode(pre_token, "strict", _BYTE_CHARACTERS)
+            ids = [piece.id for piece in self._merge(spelled)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._remembered) < REMEMBERED_PRE_TOKENS and len(pre_token) <= REMEMBERED_LENGTH:
             self._remembered[pre_token] = packed
         return packed
 
+    @cached_property
+    def _merge(self) -> Callable[[str], list[Token]]:
+        return self._library.model.tokenize
+
     @cached_property
     def _library(self) -> Tokenizer:
         library = Tokenizer.from_str(self._definition)
