@@ -1,6 +1,8 @@
 """The input folder that every job reads."""
 
+from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +42,19 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One table with its declared schema."""
-        path = f"{self.folder}/{name}.parquet"
-        if name in TEXT_LAYOUTS and not SharedPath(self.spark, path).exists():
+        if self._is_text(name):
             return self.text_table(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def files(self, name: str) -> list[str]:
+        """The files that hold a table."""
+        return sorted(map(unquote, self.table(name).inputFiles()))
+
+    def part(self, name: str, files: Sequence[str]) -> DataFrame:
+        """The rows of a table that lie in some of its `files`."""
+        if files and self._is_text(name):
+            return read_delimited(self.spark, list(map(escape_glob, files)), TEXT_LAYOUTS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*map(escape_glob, files))
 
     def text_table(self, name: str) -> DataFrame:
         """One table from its delimited text file or folder."""
@@ -61,6 +72,10 @@ class Dataset:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)
 
+    def _is_text(self, name: str) -> bool:
+        parquet = f"{self.folder}/{name}.parquet"
+        return name in TEXT_LAYOUTS and not SharedPath(self.spark, parquet).exists()
+
     @cached_property
     def movies(self) -> DataFrame:
         return self.table("movies")

@@ -1,15 +1,13 @@
 """Comma- and tab-separated files with a header line."""
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from matinee.storage.files import SharedPath
-
-SPLIT_FROM_BYTES = 128 * 2**20
+from matinee.sources.records import read_records
 
 
 class Field(NamedTuple):
@@ -66,34 +64,36 @@ TEXT_LAYOUTS = {
 
 # Quotes are doubled rather than escaped, a backslash is ordinary, and outer spaces are data.
 _DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Epoch seconds of the years 1 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a file or folder into typed columns; empty and malformed values become null.
+def read_delimited(spark: SparkSession, path: str | Sequence[str], layout: Layout) -> DataFrame:
+    """Read UTF-8 files or folders into typed columns; empty and malformed values become null.
 
     Columns are found by header name, so their order and any further columns do not matter. A
-    missing column raises `ValueError`, and a file whose header differs from the others fails the
-    read instead of shifting values.
+    missing column raises `ValueError`, and so do files whose headers differ. Empty lines and
+    repeats of the header are not rows. Files of any size are parsed alike, and in parallel.
     """
-    options = {**_DIALECT, "sep": layout.separator}
-    header = spark.read.csv(path, **options).columns
-    missing = [name for name in layout.fields if name not in header]
+    headers, records = read_records(spark, path, layout.separator)
+    if len(headers) > 1:
+        raise ValueError(f"In {path}, one header does not conform to another: {headers}.")
+    names = next(csv.reader(headers, delimiter=layout.separator), [])
+    missing = [name for name in layout.fields if name not in names]
     if missing:
-        raise ValueError(f"The header of {path} lacks {missing}; it has {header}.")
-    declared = StructType([StructField(name, StringType()) for name in header])
-    whole_files = _may_span_lines(spark, path, layout)
-    raw = spark.read.csv(path, declared, multiLine=whole_files, enforceSchema=False, **options)
-    return raw.select(*(_typed(raw[name], field) for name, field in layout.fields.items()))
+        raise ValueError(f"The header of {path} lacks {missing}; it has {names}.")
+
+    schema = ", ".join(f"_{place} string" for place in range(len(names)))
+    values = F.from_csv("record", schema, {**_DIALECT, "sep": layout.separator})
+    raw = records.where(F.col("record") != headers[0]).select(F.inline(F.array(values)))
+    columns = (_typed(raw[f"_{names.index(name)}"], field) for name, field in layout.fields.items())
+    return raw.select(*columns)
 
 
 def write_delimited(rows: DataFrame, path: str, layout: Layout) -> None:
@@ -102,20 +102,7 @@ def write_delimited(rows: DataFrame, path: str, layout: Layout) -> None:
         (F.unix_seconds(field.name) if field.type == "timestamp" else F.col(field.name)).alias(name)
         for name, field in layout.fields.items()
     ]
-    rows.select(*columns).write.csv(path, "append", sep=layout.separator, **_DIALECT)
-
-
-def _may_span_lines(spark: SparkSession, path: str, layout: Layout) -> bool:
-    """Files whose records may span lines cannot be split between tasks, so large ones are checked.
-
-    A record spans lines only where a line leaves a quote open, which a parallel scan can tell.
-    """
-    if all(field.type != "string" for field in layout.fields.values()):
-        return False
-    if SharedPath(spark, path).size() < SPLIT_FROM_BYTES:
-        return True
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    rows.select(*columns).write.csv(path, "append", sep=layout.separator, header=True, **_DIALECT)
 
 
 def _typed(text: Column, field: Field) -> Column:

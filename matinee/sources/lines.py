@@ -61,6 +61,13 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines, "movies", _quoted_fields(3), typed, ["movie_id"])
 
 
+PARSERS = {
+    "rating_lines": parse_rating_lines,
+    "tag_lines": parse_tag_lines,
+    "movie_lines": parse_movie_lines,
+}
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The invalid lines with their raw text, for quarantine."""
     return parsed.where(~F.col("is_valid")).select("line_id", "delivery", "line")

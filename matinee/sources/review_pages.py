@@ -1,19 +1,28 @@
 """Fetched review pages: each body is a JSON array of reviews that spans many lines."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from matinee.storage.files import SharedPath
 
-_ENTRIES = "array<struct<id variant, movie_id variant, author string, date string, text string>>"
+_IDS, _TEXTS = ("id", "movie_id"), ("author", "date", "text")
+_RAW = "array<struct<id variant, movie_id variant, author string, date string, text string>>"
+_TYPED = pa.list_(pa.struct(dict.fromkeys(_IDS, pa.int64()) | dict.fromkeys(_TEXTS, pa.string())))
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of `*.json` files as `(dump_id, body)`, one page per file.
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, or a folder's `*.json` files, as `(dump_id, body)` with one page per file.
 
     A file called `<number>.json` has that number as its id; any other has a hash of its name.
     """
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"\A(0|[1-9][0-9]*)\.json\z", 1).try_cast("bigint")
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    pattern = "*" if SharedPath(spark, path).is_file() else "*.json"
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern)
     return files.select(
         F.coalesce(number, F.xxhash64(name)).alias("dump_id"), F.col("value").alias("body")
     )
@@ -21,13 +30,13 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_entries(pages: DataFrame) -> DataFrame:
     """One typed row for each object directly inside a readable page, with its place from 1."""
-    elements = pages.select("dump_id", F.posexplode_outer(_entries()).alias("index", "entry"))
+    elements = _parsed(pages).select("dump_id", F.posexplode_outer("entries").alias("at", "entry"))
     date = F.regexp_extract("entry.date", r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
     return elements.where(F.col("entry").isNotNull()).select(
         "dump_id",
-        (F.col("index") + 1).alias("position"),
-        _integer("entry.id").alias("id"),
-        _integer("entry.movie_id").alias("movie_id"),
+        (F.col("at") + 1).alias("position"),
+        "entry.id",
+        "entry.movie_id",
         "entry.author",
         date.try_cast("date").alias("review_date"),
         "entry.text",
@@ -36,23 +45,63 @@ def page_entries(pages: DataFrame) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is missing, cut off or anything else but one complete JSON array."""
-    return pages.where(_entries().isNull()).select("dump_id", "body")
+    return _parsed(pages).where(F.col("entries").isNull()).select("dump_id", "body")
 
 
-def _entries() -> Column:
-    """The body's elements, with null for each that is no object; null if the body is unreadable.
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Add `entries`, with null for each element that is no object; null if the body is unreadable.
 
-    Spark's JSON parser stops after the first value and ignores what follows. The body is
-    therefore parsed as `[body, checksum]`: the checksum comes second only if nothing followed.
+    Spark refuses some valid JSON, such as a repeated key or a huge text. The bodies that it refuses,
+    and only those, get a second reading in Python.
     """
+
+    @F.arrow_udf(from_arrow_type(_TYPED))
+    def reread(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_read_in_python, bodies.to_pylist()), _TYPED)
+
+    pages = pages.withColumn("entries", F.explode(F.array(_read_in_spark())))
+    refused = F.when(F.col("entries").isNull(), F.col("body"))
+    return pages.withColumn("entries", F.coalesce("entries", reread(refused)))
+
+
+def _read_in_spark() -> Column:
+    """Spark's JSON parser stops after the first value and ignores what follows.
+
+    The body is therefore parsed as `[body, checksum]`: the checksum comes second only if nothing
+    followed. Ids must be JSON integers; text, fractions and booleans are not converted.
+    """
+
+    def typed(entry: Column) -> Column:
+        ids = (F.to_json(entry[name]).try_cast("bigint").alias(name) for name in _IDS)
+        texts = (entry[name].alias(name) for name in _TEXTS)
+        return F.when(entry.isNotNull(), F.struct(*ids, *texts))
+
     checksum = F.xxhash64("body")
     parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]")))
     intact = F.filter(
         F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == checksum
     )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", _ENTRIES)
+    return F.transform(F.try_variant_get(F.get(intact, 0), "$[0]", _RAW), typed)
+
+
+def _read_in_python(body: str | None) -> list[dict | None] | None:
+    def as_id(value: object) -> int | None:
+        return value if type(value) is int and -(2**63) <= value < 2**63 else None
+
+    def as_text(value: object) -> bytes | None:
+        if not isinstance(value, str | None):
+            value = json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+        return value and value.encode(errors="replace")
 
+    def typed(entry: dict) -> dict:
+        ids = {name: as_id(entry.get(name)) for name in _IDS}
+        return ids | {name: as_text(entry.get(name)) for name in _TEXTS}
 
-def _integer(value: str) -> Column:
-    """A JSON integer; text, fractions and booleans are not converted into one."""
-    return F.to_json(value).try_cast("bigint")
+    try:
+        # NaN and Infinity are not JSON, and `int` refuses them.
+        page = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(page, list):
+        return None
+    return [typed(entry) if isinstance(entry, dict) else None for entry in page]

@@ -34,6 +34,18 @@ class SharedPath:
         wanted = self._to_path(f"{escape_glob(self._path.toString())}/{pattern}")
         return [status.getPath().toString() for status in self._files.globStatus(wanted) or []]
 
+    def stamp(self) -> str:
+        """A file's size and time of last change, which tell whether it is still the same."""
+        status = self._files.getFileStatus(self._path)
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a path that is still free."""
+        target = self._to_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self._path.toString()} to {path}")
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._path)) as stream:

@@ -1,5 +1,6 @@
 """Result tables that a stopped or repeated job cannot damage, kept as `Versions` of plain files."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from matinee.operators.ranking import first_per_group
 from matinee.session import side_by_side
-from matinee.storage.files import SharedPath
-from matinee.storage.scratch import materialize, scratch_folder
-from matinee.storage.versions import CHANGES, FULL, MERGED, Version, Versions, layers_of
+from matinee.storage.files import OwnFolder, SharedPath
+from matinee.storage.scratch import materialize, scratch_folder, scratch_scope
+from matinee.storage.versions import CHANGES, FULL, MARKER, MERGED, Version, Versions, layers_of
 
 REMOVED = "_removed"
 MAX_LAYERS = 12
 REWRITE_SHARE = 0.2
+MAX_LOOKUPS = 10_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -94,15 +96,35 @@ class KeyedTable(Table):
     An update stores just the changed rows, and readers lay those over the last full version. Every
     `MAX_LAYERS` updates the writer merges the changes into one layer, or into a new full version
     once they have grown to `REWRITE_SHARE` of it. With an empty key, rows are only ever added.
+    Full versions are written in order of `sorted_by`, so that `near` can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        sorted_by: str | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.sorted_by = sorted_by
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._overlay(self._layers(before))
 
+    def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the stored rows that share their integer `sorted_by` with one of `rows`.
+
+        Up to `MAX_LOOKUPS` values are pushed down to Parquet, which then reads only their pages.
+        """
+        wanted = rows.select(self.sorted_by).dropna().distinct().take(MAX_LOOKUPS + 1)
+        if len(wanted) > MAX_LOOKUPS:
+            return self.read(before)
+        values = ", ".join(f"{value}L" for (value,) in wanted) or "NULL"
+        return self.read(before).where(f"{self.sorted_by} IN ({values})")
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
     ) -> DataFrame:
@@ -129,7 +151,15 @@ class KeyedTable(Table):
         return rows
 
     def _description(self) -> dict:
-        return {"schema": self.schema.toDDL(), "key": self.key}
+        return {"schema": self.schema.toDDL(), "key": self.key, "sorted_by": self.sorted_by}
+
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> str:
+        if kind != FULL or not self.sorted_by:
+            return super()._write(rows, version, kind)
+        with scratch_scope(self.spark):
+            # A sort reads its input twice. The hash lets a hot value spread over several files.
+            ordered = materialize(rows).orderBy(self.sorted_by, F.xxhash64(*rows.columns))
+            return super()._write(ordered, version, kind)
 
     def _as_changes(self, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
         changes = rows.withColumn(REMOVED, F.lit(False))
@@ -192,8 +222,28 @@ class Output:
     ) -> Table:
         return Table(self.spark, self.path(name), schema, file_format)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
+    def keyed_table(
+        self, name: str, schema: str, key: Sequence[str], sorted_by: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, sorted_by)
+
+    def export_json(self, name: str, rows: DataFrame) -> str:
+        """Publish JSON Lines as a plain folder that any tool can read, and return its path.
+
+        The folder appears by a rename once it is complete. An earlier export moves to `_retired`;
+        anything else at that path is left alone and is an error.
+        """
+        path, unique = self.path(name), f"{name}-{uuid.uuid4().hex[:12]}"
+        earlier = SharedPath(self.spark, path)
+        if earlier.exists() and not earlier.glob(MARKER):
+            raise FileExistsError(f"{path} exists and is not an earlier export.")
+        draft = OwnFolder(self.spark, self.path(f"_drafts/{unique}"))
+        rows.write.json(draft.path, "append", ignoreNullFields=False)
+        draft.add_file(MARKER, "")
+        if earlier.exists():
+            earlier.move_to(self.path(f"_retired/{unique}"))
+        draft.move_to(path)
+        return path
 
     def replace_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several Parquet tables at the same time, and read them back."""

@@ -1,13 +1,19 @@
 """Text files and JSON pages. All their content, the corrupted parts too, is made up."""
 
+import json
+import random
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.plans.loading.files import load_csv_files, load_review_dumps, load_review_files
+from matinee.plans.written.merging import merge_review_sources
 from matinee.session import session_defaults
 from matinee.sources.dataset import SCHEMAS
 from matinee.sources.delimited import TEXT_LAYOUTS, read_delimited, write_delimited
 from matinee.sources.lines import parse_rating_lines, parse_tag_lines
+from matinee.sources.review_pages import page_entries
 from matinee.storage.tables import Output
 from tests.support import assert_same_rows, frame, utc
 
@@ -58,17 +64,74 @@ def test_files_with_different_headers_fail_instead_of_shifting_values(spark, tmp
         read_delimited(spark, path, TEXT_LAYOUTS["movies"]).collect()
 
 
-@pytest.mark.parametrize(("tag", "is_split"), [("a,b", True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, monkeypatch, tag, is_split
-):
-    monkeypatch.setattr("matinee.sources.delimited.SPLIT_FROM_BYTES", 0)
-    path = write_files(tmp_path, a_csv="userId,movieId,tag,timestamp\n" + f'1,2,"{tag}",3\n' * 200)
-    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        tags = read_delimited(spark, path, TEXT_LAYOUTS["movie_tags"])
-        rows = tags.select("tag", F.spark_partition_id().alias("task")).collect()
-    assert [row.tag for row in rows] == [tag] * 200
-    assert (len({row.task for row in rows}) > 1) == is_split
+def test_line_ends_may_be_mixed_and_quoted_ones_stay_as_they_are(spark, tmp_path):
+    path = write_files(
+        tmp_path / "movies",
+        a_csv="movieId,title,genres\r\n1,A,Drama\n2,B,Comedy\n",
+        b_csv='movieId,title,genres\n3,a 5" disk,Drama\r\n\r\n4,D,Comedy',
+        c_csv='movieId,title,genres\r\n5,"A\r\nB",Drama\r\n',
+    )
+    titles = ["A", "B", 'a 5" disk', "D", "A\r\nB"]
+    expected = [(i, title, ["Comedy", "Drama"][i % 2]) for i, title in enumerate(titles, 1)]
+    assert_same_rows(read_delimited(spark, path, TEXT_LAYOUTS["movies"]), expected)
+    path = write_files(tmp_path / "in", reviews_tsv="id\tdocument\tlabel\r\n1\tA\t0\n2\tB\t1\n")
+    assert_same_rows(load_review_files(spark, path), [(1, "A", 0), (2, "B", 1)])
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    dice, pieces = random.Random(0), ["a", ",", '"', "\n", "\r\n", '",', ',"', "\n\n"]
+    tags = ["".join(dice.choices(pieces, k=dice.randint(1, 9))) for _ in range(300)]
+    tags += ["line\n" * 200, *["plain"] * 100, "x" * 900 + "\n" + "y" * 900]
+    quoted = (tag.replace('"', '""') for tag in tags)
+    lines = "".join(f'{i},2,"{tag}",3\n' for i, tag in enumerate(quoted))
+    path = write_files(tmp_path, a_csv="userId,movieId,tag,timestamp\n" + lines)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "200",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_defaults(spark, small_tasks):
+        read = read_delimited(spark, path, TEXT_LAYOUTS["movie_tags"])
+        rows = sorted(read.select("user_id", "tag", F.spark_partition_id().alias("task")).collect())
+    assert [row.tag for row in rows] == tags
+    assert len({row.task for row in rows if "\n" in row.tag}) > 4
+
+
+def test_valid_pages_that_spark_refuses_still_give_their_entries(spark):
+    bodies = [
+        '[{"id": 1, "movie_id": 2, "reply": {"x": 1, "x": 2}}, 7, {"id": true}]',
+        f'[{{"id": 3, "text": "{"a" * 21_000_000}"}}, {{"id": 4}}]',
+        '[{"id": 5, "x": 1, "x": NaN}]',
+    ]
+    entries = page_entries(frame(spark, SCHEMAS["review_dumps"], enumerate(bodies)))
+    assert_same_rows(
+        entries.select("position", "id", "movie_id", F.length("text")),
+        [(1, 1, 2, None), (3, None, None, None), (1, 3, None, 21_000_000), (2, 4, None, None)],
+    )
+
+
+def test_reviews_and_pages_are_merged_from_their_own_paths(spark, tmp_path):
+    page = [
+        {"id": 2, "movie_id": 8, "author": "ab", "date": "2020-02-03", "text": "from the page"},
+        {"id": 2, "movie_id": 9, "text": "later"},
+        {"id": 3, "text": ""},
+        {"id": "4"},
+    ]
+    folder = write_files(
+        tmp_path / "in",
+        labelled_txt="id\tdocument\tlabel\n1\t fine \t1\n1\t fine \t1\n2\t\t0\n",
+        page_txt=json.dumps(page, indent=1),
+    )
+    output = str(tmp_path / "out")
+    merged = merge_review_sources(spark, "", output, f"{folder}/labelled.txt", f"{folder}/page.txt")
+    assert_same_rows(
+        merged,
+        [
+            (1, "reviews", 1, 0, None, None, None, " fine "),
+            (2, "both", 0, 2, 8, "ab", date(2020, 2, 3), "from the page"),
+            (3, "pages", None, 1, None, None, None, None),
+        ],
+    )
+    assert Output(spark, output).table("review_entries_quarantine").read().count() == 1
 
 
 def test_any_review_text_survives_a_tab_separated_file(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matinee.storage import tables
 from matinee.storage.files import OwnFolder
 from matinee.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
-from matinee.storage.tables import KeyedTable, Table, open_table
+from matinee.storage.tables import KeyedTable, Output, Table, open_table
 from matinee.storage.versions import FULL, MERGED
 from tests.support import assert_same_rows, frame
 
@@ -81,6 +81,24 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch, share,
     assert kind in {version.kind for version in table.versions.complete()[1:]}
 
 
+def test_looking_up_one_user_reads_a_small_part_of_a_sorted_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "user_id bigint, id bigint", ["id"], "user_id")
+    table.upsert(spark.range(1_000_000).withColumn("user_id", F.col("id") % 100_000))
+    found = table.near(frame(spark, "user_id bigint", [(54_321,), (None,)]))
+    assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_an_export_is_replaced_in_place_but_never_over_other_files(spark, tmp_path):
+    for size in (5, 3):
+        Output(spark, str(tmp_path)).export_json("numbers", spark.range(size))
+    assert_same_rows(spark.read.json(str(tmp_path / "numbers")), [(0,), (1,), (2,)])
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).export_json("theirs", spark.range(1))
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     with scratch_scope(spark):
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
