@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two columns as a double, written out so that it is code-generated."""
-    return F.expr(" + ".join(f"CAST({left}[{i}] AS DOUBLE) * {right}[{i}]" for i in range(size)))
+    """The dot product of two columns as a double, written out so that it is code-generated.
+
+    A vector of another size is an error.
+    """
+    total = " + ".join(f"CAST({left}[{i}] AS DOUBLE) * {right}[{i}]" for i in range(size))
+    misfits = (F.array_size(left) != size) | (F.array_size(right) != size)
+    failure = F.raise_error(f"Every vector must have {size} factors.")
+    return F.when(misfits, failure).otherwise(F.expr(total))
 
 
 def has_direction(vector: Column | str = "features") -> Column:

@@ -1,7 +1,7 @@
 """A factor model as two tables of vectors, and how well it predicts."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +25,18 @@ class FactorModel:
     n_factors: int = N_FACTORS
 
     @classmethod
-    def stored_in(cls, data: Dataset) -> Self:
-        """The model whose two factor tables lie in an input folder."""
-        return cls(data.table("user_factors"), data.table("movie_factors"))
+    def stored_in(cls, data: Dataset, model_dir: str | None = None) -> Self:
+        """The model saved under `model_dir`, or else the two factor tables of the input folder."""
+        if model_dir:
+            return cls.load(data.spark, model_dir)
+        movies = data.table("movie_factors")
+        (n_factors,) = movies.select(F.size("features")).first() or [N_FACTORS]
+        return cls(data.table("user_factors"), movies, n_factors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that was last saved under `path`."""
-        versions = Versions(spark, path)
-        latest = versions.latest()
-        vectors = cls.stored_in(Dataset(spark, latest.path))
-        return replace(vectors, n_factors=versions.description(latest)["n_factors"])
+        return cls.stored_in(Dataset(spark, Versions(spark, path).latest().path))
 
     def save(self, path: str, settings: Mapping[str, object] | None = None) -> None:
         """Publish both tables and the settings as one new version under `path`."""

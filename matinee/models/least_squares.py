@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.stars import PAIR
 from matinee.functions.vectors import to_lists, to_matrix
 from matinee.models.solver import RATING_SUMS, Solver, symmetric
 from matinee.operators.joins import skew_join
@@ -27,9 +28,9 @@ def rating_sums() -> list[Column]:
     return [value.alias(name) for name, value in zip(RATING_SUMS, sums, strict=True)]
 
 
-def first_guess(key: str, n_factors: int) -> Column:
-    """A positive vector that the id decides, to start from."""
-    lots = (F.pmod(F.xxhash64(key, F.lit(i)), F.lit(1000)) for i in range(n_factors))
+def first_guess(key: str, n_factors: int, seed: int = 0) -> Column:
+    """A positive vector that the id and the seed decide, to start from."""
+    lots = (F.pmod(F.xxhash64(key, F.lit(seed), F.lit(i)), F.lit(1000)) for i in range(n_factors))
     return F.array(*(((lot + 1) / 1000).cast("float") for lot in lots))
 
 
@@ -45,16 +46,20 @@ def fit_users(pairs: DataFrame, movies: DataFrame, solver: Solver) -> DataFrame:
     )
 
 
-def movie_equations(pairs: DataFrame, users: DataFrame, n_factors: int) -> DataFrame:
-    """`(movie_id, n_ratings, terms)`. Those of different pairs can be added term by term."""
+def normal_equations(pairs: DataFrame, fixed: DataFrame, n_factors: int) -> DataFrame:
+    """`(movie_id, n_ratings, terms)` for `fixed` user vectors, or the other way about.
+
+    The equations of different pairs can be added term by term.
+    """
+    other, key = PAIR if "user_id" in fixed.columns else PAIR[::-1]
     x = _components(n_factors)
-    terms = _sum_each(
+    terms = sum_each(
         ["squares"]
         + [f"total * {value}" for value in x]
         + [f"n_ratings * {a} * {b}" for a, b in combinations_with_replacement(x, 2)]
     )
-    rows = skew_join(pairs, users.select("user_id", "features"), "user_id")
-    return rows.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), terms)
+    rows = skew_join(pairs, fixed.select(other, "features"), other)
+    return rows.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"), terms)
 
 
 def solve(equations: DataFrame, solver: Solver) -> DataFrame:
@@ -70,7 +75,7 @@ def solve(equations: DataFrame, solver: Solver) -> DataFrame:
 def gram_matrix(vectors: DataFrame, n_factors: int) -> np.ndarray:
     """The sum of `features * features'` over all rows, which is `n_factors` squared numbers."""
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(_components(n_factors), 2)]
-    triangle = [value or 0.0 for value in vectors.agg(_sum_each(products)).first().terms]
+    triangle = [value or 0.0 for value in vectors.agg(sum_each(products)).first().terms]
     return symmetric(np.array([triangle]), n_factors)[0]
 
 
@@ -78,5 +83,6 @@ def _components(n_factors: int) -> list[str]:
     return [f"CAST(features[{i}] AS DOUBLE)" for i in range(n_factors)]
 
 
-def _sum_each(values: list[str]) -> Column:
+def sum_each(values: list[str]) -> Column:
+    """Aggregate SQL expressions into the array `terms` of their sums."""
     return F.expr("array(" + ", ".join(f"sum({value})" for value in values) + ") AS terms")

@@ -4,21 +4,30 @@ An update refits the users who rated, each from their whole history, and the mov
 histories. A movie's history is too long to read again, so its normal equations are stored: the
 refitted users' old share is subtracted and their new share is added. Each refit is thus exact for
 all ratings so far, while its joins and sums cover only the users in the update.
+
+What the first model had learned is kept in one of two ways. Its ratings can be given as history.
+Without them each of its vectors becomes an anchor, and moving away from that costs `ANCHOR_WEIGHT`
+times the squared distance, which is about what six ratings in that direction would.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel, both_sides, rmse
-from matinee.models.least_squares import first_guess, fit_users, movie_equations, rating_sums, solve
+from matinee.models.least_squares import first_guess, normal_equations, solve
 from matinee.models.solver import RATING_SUMS, Solver
+from matinee.models.training import rated_pairs
 from matinee.operators.joins import skew_join
 from matinee.operators.totals import totals_by
 from matinee.storage.scratch import materialize
 from matinee.storage.tables import Output
 
 SWEEPS = 2
+ANCHOR_WEIGHT = 20.0
 
 _VECTOR = "version int, n_ratings bigint, features array<float>"
 
@@ -39,20 +48,33 @@ class OnlineModel:
             "rated_pairs",
             "user_id bigint, movie_id bigint, n_ratings bigint, squares double, total double",
             PAIR,
+            "user_id",
         )
         self._errors = folder.table("errors", "version int, n_scored bigint, rmse_before double")
-        self._users = folder.keyed_table("users", f"user_id bigint, {_VECTOR}", ["user_id"])
+        self._users = folder.keyed_table(
+            "users", f"user_id bigint, {_VECTOR}, anchor array<float>", ["user_id"], "user_id"
+        )
         self._movies = folder.keyed_table(
             "movies", f"movie_id bigint, {_VECTOR}, terms array<double>", ["movie_id"]
         )
 
-    def start_from(self, model: FactorModel) -> None:
-        """Publish a model as version 0, unless there is a version already."""
+    def start_from(self, model: FactorModel, history: DataFrame | None = None) -> None:
+        """Publish a model, and the ratings it was trained on, as version 0, unless there is one."""
         if self._movies.exists():
             return
-        unlearned = {"version": F.lit(0), "n_ratings": F.lit(0), "terms": F.lit(None)}
-        self._users.upsert(model.users.withColumns(unlearned), 0)
-        self._movies.upsert(model.movies.withColumns(unlearned), 0)
+        unlearned = {"version": F.lit(0), "n_ratings": F.lit(0), "anchor": F.col("features")}
+        users, movies = (side.withColumns(unlearned) for side in (model.users, model.movies))
+        if history is None:
+            movies = movies.withColumn("terms", self._anchor_terms())
+        else:
+            pairs = self._pairs.upsert(rated_pairs(model.score(history)), 0)
+            counts = totals_by(pairs.select("user_id", "n_ratings"), "user_id")
+            equations = normal_equations(pairs, model.users, model.n_factors)
+            users = users.drop("n_ratings").join(counts, "user_id", "left")
+            users = users.withColumn("anchor", F.lit(None))
+            movies = movies.drop("n_ratings").join(equations, "movie_id", "left")
+        self._users.upsert(users.fillna(0, "n_ratings"), 0)
+        self._movies.upsert(movies.fillna(0, "n_ratings"), 0)
 
     def current(self) -> FactorModel:
         """The newest complete version, for scoring."""
@@ -66,7 +88,7 @@ class OnlineModel:
     def vectors(self) -> DataFrame:
         """`(side, id, version, n_ratings, features)` of the newest complete version."""
         users, movies = self._published()
-        return both_sides(users, movies.drop("terms"))
+        return both_sides(users.drop("anchor"), movies.drop("terms"))
 
     def errors(self) -> DataFrame:
         """For each version, the error on its new ratings before it had learned from them."""
@@ -77,18 +99,25 @@ class OnlineModel:
         if self._movies.is_replay(version):
             return
         ratings = ratings.where(is_usable()).select(*PAIR, "rating")
-        tested = self.current().score(ratings).agg(F.lit(version), F.count("*"), rmse())
+        raters = materialize(ratings.select("user_id").distinct())
+        known, earlier = (
+            materialize(skew_join(table.near(raters, version), raters, "user_id", "left_semi"))
+            for table in (self._users, self._pairs)
+        )
+        before = replace(self.current(), users=known.select("user_id", "features"))
+        tested = before.score(ratings).agg(F.lit(version), F.count("*"), rmse())
         self._errors.replace(self._errors.read(before=version).union(tested), version)
 
-        raters = ratings.select("user_id").distinct()
-        earlier = skew_join(self._pairs.read(before=version), raters, "user_id", "left_semi")
-        earlier = materialize(earlier)
-        arrived = ratings.groupBy(*PAIR).agg(*rating_sums())
-        history = self._pairs.upsert(totals_by(earlier.unionByName(arrived), *PAIR), version)
+        history = totals_by(earlier.unionByName(rated_pairs(ratings)), *PAIR)
+        history = self._pairs.upsert(history, version)
+        anchored = raters.join(known.select("user_id", "anchor"), "user_id", "left").withColumns(
+            {"n_ratings": F.lit(0), "terms": self._anchor_terms()}
+        )
 
-        movies = others = materialize(self._movies_without(earlier, history))
+        movies = others = materialize(self._movies_without(earlier, known, history))
         for _ in range(SWEEPS):
-            users = materialize(fit_users(history, movies, self._solver))
+            users = solve(self._plus(anchored, history, movies), self._solver)
+            users = materialize(users.drop("terms"))
             movies = materialize(solve(self._plus(others, history, users), self._solver))
         self._users.upsert(users.withColumn("version", F.lit(version)), version)
         self._movies.upsert(movies.withColumn("version", F.lit(version)), version)
@@ -97,20 +126,30 @@ class OnlineModel:
         unfinished = self._movies.versions.next_number()
         return self._users.read(before=unfinished), self._movies.read(before=unfinished)
 
-    def _movies_without(self, earlier: DataFrame, history: DataFrame) -> DataFrame:
-        """The movies in `history` with a vector, and their equations less the `earlier` pairs."""
-        users, movies = self._published()
-        touched = history.select("movie_id").distinct().join(movies, "movie_id", "left")
+    def _anchor_terms(self) -> Column:
+        """The normal equations that hold a vector near its `anchor`, or null without one."""
+        factors = range(self._solver.n_factors)
+        pulls = (ANCHOR_WEIGHT * F.col("anchor")[i] for i in factors)
+        cells = combinations_with_replacement(factors, 2)
+        matrix = (F.lit(ANCHOR_WEIGHT * (row == column)) for row, column in cells)
+        return F.when(F.isnotnull("anchor"), F.array(F.lit(0.0), *pulls, *matrix))
+
+    def _movies_without(self, earlier: DataFrame, users: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The movies in `pairs` with a vector, and their equations less the `earlier` pairs."""
+        _, movies = self._published()
+        touched = pairs.select("movie_id").distinct().join(movies, "movie_id", "left")
         start = F.coalesce("features", first_guess("movie_id", self._solver.n_factors))
         withdrawn = earlier.withColumns({name: -F.col(name) for name in RATING_SUMS})
         return self._plus(touched.withColumn("features", start), withdrawn, users)
 
-    def _plus(self, movies: DataFrame, pairs: DataFrame, users: DataFrame) -> DataFrame:
-        """The movies with the pairs' share added to their normal equations."""
-        share = movie_equations(pairs, users, self._solver.n_factors).toDF("movie_id", "n", "added")
+    def _plus(self, side: DataFrame, pairs: DataFrame, fixed: DataFrame) -> DataFrame:
+        """The users or movies with the pairs' share added to their normal equations."""
+        share = normal_equations(pairs, fixed, self._solver.n_factors)
+        key = share.columns[0]
         both = F.zip_with("terms", "added", lambda term, added: term + added)
         summed = {
             "n_ratings": F.zeroifnull("n_ratings") + F.zeroifnull("n"),
             "terms": F.coalesce(both, "terms", "added"),
         }
-        return movies.join(share, "movie_id", "left").withColumns(summed).drop("n", "added")
+        joined = side.join(share.toDF(key, "n", "added"), key, "left")
+        return joined.withColumns(summed).drop("n", "added")

@@ -33,6 +33,34 @@ class Solver:
         if self.regularisation <= 0:
             raise ValueError("Without positive regularisation the best vector need not be unique.")
 
+    @property
+    def n_terms(self) -> int:
+        return (self.n_factors + 1) * (self.n_factors + 2) // 2
+
+    def products(self, vectors: np.ndarray) -> np.ndarray:
+        """A column for each vector: what one rating of 1 star adds to a count and its terms.
+
+        The squared ratings are left at 0, since they change the loss but not the best vector.
+        """
+        x, (row, column) = vectors.T.astype(np.float64, "C"), np.triu_indices(self.n_factors)
+        return np.vstack([np.ones(len(vectors)), np.zeros(len(vectors)), x, x[row] * x[column]])
+
+    def sums_by(
+        self,
+        ids: np.ndarray,
+        others: np.ndarray,
+        n: np.ndarray,
+        total: np.ndarray,
+        products: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each of the sorted ids with its count and terms, from the other side's `products`."""
+        shares, matrix_from = products.take(others, axis=1), 2 + self.n_factors
+        shares[0] = n
+        shares[2:matrix_from] *= total
+        shares[matrix_from:] *= shares[0]
+        distinct, starts = np.unique(ids, return_index=True)
+        return distinct, np.add.reduceat(shares, starts, axis=1).T
+
     def minimise(self, n_ratings: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best vector and its loss for each row of terms."""
         squares, target, triangle = np.split(terms, [1, 1 + self.n_factors], axis=1)

@@ -1,175 +1,184 @@
-"""Fitting the factor model by alternating least squares.
+"""Fitting the factor model by non-negative alternating least squares.
 
-MLlib does the fitting, but two things stand between it and the ratings. It takes only 32-bit ids,
-so every user and movie is given a slot number. And it solves each id in one task, which cannot hold
-a blockbuster's ratings, so an id with more than `RATINGS_PER_SLOT` ratings gets several slots that
-share them at random. Regularisation scales with the number of ratings, so each of those slots
-estimates the same vector from a very large share, and the id gets their mean. Every rating counts.
+A round gives every user their exact least-squares vector, and then every movie. Sums are added up
+by partial aggregation and each id is solved once, so the model does not depend on how the ratings
+are partitioned or on how many of them one id has.
 
-With more ids than 32 bits can number, or more ratings than MLlib's square grid of blocks can take,
-the same model is fitted by DataFrame steps instead.
+A catalogue that passes a size check is broadcast, and a round is then one pass over the users'
+histories that shuffles only sums per movie. A larger one takes the same steps by joins.
 """
 
 import math
-from dataclasses import dataclass
-
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
+from matinee.functions.vectors import to_lists, to_matrix
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel
 from matinee.models.least_squares import (
     first_guess,
     fit_users,
     gram_matrix,
-    movie_equations,
+    normal_equations,
     rating_sums,
     solve,
+    sum_each,
 )
-from matinee.models.solver import Solver
-from matinee.operators.joins import skew_join
-from matinee.operators.partitioning import block_of, every_block, task_count
-from matinee.session import side_by_side
+from matinee.models.solver import Solver, symmetric
+from matinee.operators.partitioning import task_count
 from matinee.sources.dataset import SCHEMAS
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import materialize, materialize_tidily
 from matinee.storage.tables import empty_frame
 
-MAX_SLOTS = 2**31
-RATINGS_PER_SLOT = 100_000
-RATINGS_PER_BLOCK = 5_000_000
-MIN_RATINGS_PER_BLOCK = 20_000
-MAX_BLOCKS = 500
-CHECKPOINT_INTERVAL = 6
+MAX_BROADCAST_MOVIES = 200_000
+MIN_PAIRS_PER_TASK = 10_000
+PAIRS_PER_STEP = 10_000
+
+# The row of sums that covers every user, whether they rated a movie or not.
+_EVERYONE = -1
 
 
 @dataclass(frozen=True)
 class Settings:
     """The size of the model and how it is fitted.
 
-    With a `confidence`, rows are read as viewings instead of stars. Every user and movie then
-    counts as a 0 of weight 1, and a viewing makes that a 1 of weight `1 + confidence`.
+    With `implicit`, every user and movie also counts as a rating of 0, as viewings need.
     """
 
     n_factors: int = N_FACTORS
     regularisation: float = REGULARISATION
     iterations: int = 10
     seed: int = 42
-    confidence: float = 0.0
+    implicit: bool = False
 
 
 class TrainingSet:
-    """The usable ratings, prepared and stored once for any number of fits."""
-
-    def __init__(self, ratings: DataFrame):
-        self._spark = ratings.sparkSession
-        rows = ratings.where(is_usable()).select(*PAIR, "rating")
-        users, movies = side_by_side(self._spark, materialize, [_slots(rows, key) for key in PAIR])
-        self._slots = {"user_id": users, "movie_id": movies}
-        sizes = users.union(movies).agg(F.sum("n_ratings"), F.count_if(F.isnull("first_slot")))
-        n_twice, n_without_slot = sizes.first()
-        self.n_ratings = (n_twice or 0) // 2
-        self._suits_mllib = not n_without_slot and self.n_ratings <= MAX_BLOCKS * RATINGS_PER_BLOCK
-        self._rows = materialize(
-            self._by_slot(rows) if self._suits_mllib else rows.groupBy(*PAIR).agg(*rating_sums())
-        )
+    """The `rating_sums` of each user and movie, stored once for any number of fits."""
+
+    def __init__(self, pairs: DataFrame):
+        self._spark = pairs.sparkSession
+        self._pairs = materialize(pairs)
+        movies = self._pairs.groupBy("movie_id").count().limit(MAX_BROADCAST_MOVIES + 1).toArrow()
+        self._is_empty, self._histories = not len(movies), None
+        if 0 < len(movies) <= MAX_BROADCAST_MOVIES:
+            self._movie_ids = movies.select(["movie_id"])
+            n_tasks = math.ceil(movies["count"].to_numpy().sum() / MIN_PAIRS_PER_TASK)
+            rated = F.collect_list(F.struct("movie_id", "n_ratings", "total")).alias("rated")
+            by_user = self._pairs.repartition(min(n_tasks, task_count(self._spark)), "user_id")
+            self._histories = materialize(by_user.groupBy("user_id").agg(rated))
 
     def rating_counts(self, key: str) -> DataFrame:
         """`n_ratings` for each `user_id` or each `movie_id`."""
-        return self._slots[key].select(key, "n_ratings")
+        return self._pairs.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"))
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
-        """Fit non-negative vectors, and return them under the original ids."""
-        if not self.n_ratings:
+        """Fit a non-negative vector to every user and movie."""
+        if self._is_empty:
             sides = [empty_frame(self._spark, SCHEMAS[f"{s}_factors"]) for s in ("user", "movie")]
-        elif self._suits_mllib:
-            sides = self._fit_with_mllib(settings)
+        elif self._histories is None:
+            sides = self._fit_by_joins(settings)
         else:
-            sides = self._fit_in_steps(settings)
+            sides = self._fit_by_broadcast(settings)
         return FactorModel(*sides, settings.n_factors)
 
-    def _fit_with_mllib(self, settings: Settings) -> list[DataFrame]:
-        n_cores = self._spark.sparkContext.defaultParallelism
-        n_blocks = max(
-            math.ceil(self.n_ratings / RATINGS_PER_BLOCK),
-            min(n_cores, self.n_ratings // MIN_RATINGS_PER_BLOCK),
-        )
-        fitted = ALS(
-            rank=settings.n_factors,
-            regParam=settings.regularisation,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            nonnegative=True,
-            implicitPrefs=settings.confidence > 0,
-            alpha=settings.confidence,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            checkpointInterval=CHECKPOINT_INTERVAL,
-        ).fit(self._rows)
-        users = self._by_id("user_id", fitted.userFactors, settings.n_factors)
-        movies = self._by_id("movie_id", fitted.itemFactors, settings.n_factors)
-        return side_by_side(self._spark, materialize, [users, movies])
-
-    def _fit_in_steps(self, settings: Settings) -> list[DataFrame]:
-        start = first_guess("movie_id", settings.n_factors)
-        movies = self._slots["movie_id"].select("movie_id", start.alias("features"))
+    def _fit_by_broadcast(self, settings: Settings) -> list[DataFrame]:
+        size, solver = settings.n_factors, Solver(settings.n_factors, settings.regularisation)
+        start = _start(self._spark.createDataFrame(self._movie_ids), settings).toArrow()
+        start = start.sort_by("movie_id")
+        ids, vectors = start["movie_id"].to_numpy(), to_matrix(start["features"])
+        added_up = sum_each([f"sums[{i}]" for i in range(1 + solver.n_terms)])
+
         for _ in range(settings.iterations):
-            users = refit(self._rows, movies, settings)
-            movies = refit(self._rows, users, settings)
-        return [users, movies]
-
-    def _by_slot(self, rows: DataFrame) -> DataFrame:
-        for key, slots in self._slots.items():
-            run = F.struct("first_slot", "n_slots").alias(f"{key}_run")
-            rows = skew_join(rows, slots.select(key, run), key)
-        # Lots are drawn after the last shuffle, so a retried task cannot lose or double a row.
-        rows = rows.withColumn("lot", F.monotonically_increasing_id())
-        user, item = (
-            F.col(f"{key}_run.first_slot") + block_of("lot", F.col(f"{key}_run.n_slots"), key)
-            for key in PAIR
-        )
-        return rows.select(user.alias("user"), item.alias("item"), F.col("rating").cast("float"))
-
-    def _by_id(self, key: str, factors: DataFrame, n_factors: int) -> DataFrame:
-        slots = self._slots[key].withColumn("offset", every_block(F.col("n_slots")))
-        owners = slots.select(key, (F.col("first_slot") + F.col("offset")).alias("id"))
-        mean = F.array(*(F.avg(F.col("features")[i]).cast("float") for i in range(n_factors)))
-        return owners.join(factors, "id").groupBy(key).agg(mean.alias("features"))
+            movies = self._spark.sparkContext.broadcast((ids, vectors))
+            for_users = replace(solver, background=settings.implicit * vectors.T @ vectors)
+            shares = self._histories.mapInArrow(
+                partial(_movie_sums, movies, for_users), "place long, sums array<double>"
+            )
+            totals = shares.groupBy("place").agg(added_up).toArrow().sort_by("place")
+            everyone, sums = np.split(to_matrix(totals["terms"]), [1])
+            user_gram = symmetric(everyone[:, 2 + size :], size)[0]
+            for_movies = replace(solver, background=settings.implicit * user_gram)
+            vectors = for_movies.minimise(sums[:, 0], sums[:, 1:])[0].astype(np.float64)
+
+        fit = partial(_user_vectors, movies, for_users)
+        users = materialize(self._histories.mapInArrow(fit, SCHEMAS["user_factors"]))
+        fitted = pa.table({"movie_id": ids, "features": to_lists(vectors.astype(np.float32))})
+        return [users, materialize(self._spark.createDataFrame(fitted).coalesce(1))]
+
+    def _fit_by_joins(self, settings: Settings) -> list[DataFrame]:
+        def against(fixed: DataFrame) -> Solver:
+            background = gram_matrix(fixed, settings.n_factors) if settings.implicit else 0.0
+            return Solver(settings.n_factors, settings.regularisation, background)
+
+        def users_for(movies: DataFrame) -> DataFrame:
+            fitted = fit_users(self._pairs, movies, against(movies))
+            return materialize(fitted.select("user_id", "features"))
+
+        def next_movies(movies: DataFrame) -> DataFrame:
+            users = users_for(movies)
+            equations = normal_equations(self._pairs, users, settings.n_factors)
+            return solve(equations, against(users)).select("movie_id", "features")
+
+        movies = _start(self._pairs.select("movie_id").distinct(), settings)
+        for _ in range(settings.iterations):
+            before, movies = movies, materialize_tidily(self._spark, partial(next_movies, movies))
+        return [users_for(before), movies]
 
 
-def fit_ratings(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit one model to all usable ratings."""
-    return TrainingSet(ratings).fit(settings)
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """The `rating_sums` of each user and movie with a usable rating."""
+    return ratings.where(is_usable()).groupBy(*PAIR).agg(*rating_sums())
 
 
-def refit(pairs: DataFrame, fixed: DataFrame, settings: Settings) -> DataFrame:
-    """Store the best user vectors for `fixed` movie vectors, or the other way about.
-
-    `pairs` has one row per user and movie, and for star ratings the columns of `rating_sums`.
-    """
-    solver = Solver(settings.n_factors, settings.regularisation)
-    if extra := settings.confidence:
-        every_pair = gram_matrix(fixed, settings.n_factors)
-        solver = Solver(settings.n_factors, settings.regularisation / extra, every_pair)
-        weight = F.lit(1 + extra)
-        pairs = pairs.withColumns({"n_ratings": F.lit(extra), "squares": weight, "total": weight})
-    if "movie_id" in fixed.columns:
-        return materialize(fit_users(pairs, fixed, solver).select("user_id", "features"))
-    equations = movie_equations(pairs, fixed, settings.n_factors)
-    return materialize(solve(equations, solver).select("movie_id", "features"))
-
-
-def _slots(rows: DataFrame, key: str) -> DataFrame:
-    """Give each id a run of slots, or null when they run out.
-
-    Hash blocks own separate ranges of numbers, so no global sort is needed.
-    """
-    n_blocks = task_count(rows.sparkSession)
-    room = MAX_SLOTS // n_blocks
-    n_slots = F.ceil(F.count("*") / RATINGS_PER_SLOT).cast("int")
-    ids = rows.groupBy(key).agg(F.count("*").alias("n_ratings"), n_slots.alias("n_slots"))
-    ids = ids.withColumn("block", block_of(key, n_blocks)).repartitionById(n_blocks, "block")
-    in_block = Window.partitionBy("block").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    ids = ids.withColumn("end", F.sum("n_slots").over(in_block))
-    first = F.when(F.col("end") <= room, F.col("block") * room + F.col("end") - F.col("n_slots"))
-    return ids.select(key, "n_ratings", "n_slots", first.cast("int").alias("first_slot"))
+def fit_ratings(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
+    """Fit one model to all usable ratings."""
+    return TrainingSet(rated_pairs(ratings)).fit(settings)
+
+
+def _start(movies: DataFrame, settings: Settings) -> DataFrame:
+    return movies.withColumn("features", first_guess("movie_id", settings.n_factors, settings.seed))
+
+
+def _fitted_histories(
+    movies: Broadcast, solver: Solver, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[np.ndarray]]]:
+    """Runs of whole histories with their users' vectors and their pairs' columns."""
+    ids, vectors = movies.value
+    products = solver.products(vectors)
+    for batch in batches:
+        steps = batch["rated"].offsets.to_numpy()[:-1] // PAIRS_PER_STEP
+        for step in np.unique(steps):
+            users = batch[slice(*np.searchsorted(steps, [step, step + 1]))]
+            movie, n, total = (field.to_numpy() for field in users["rated"].flatten().flatten())
+            user = np.repeat(np.arange(len(users)), users["rated"].value_lengths().to_numpy())
+            movie = np.searchsorted(ids, movie)
+            _, sums = solver.sums_by(user, movie, n, total, products)
+            yield users, solver.minimise(sums[:, 0], sums[:, 1:])[0], [movie, user, n, total]
+
+
+def _user_vectors(
+    movies: Broadcast, solver: Solver, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for users, vectors, _ in _fitted_histories(movies, solver, batches):
+        yield pa.record_batch({"user_id": users["user_id"], "features": to_lists(vectors)})
+
+
+def _movie_sums(
+    movies: Broadcast, solver: Solver, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    n_movies = len(movies.value[0])
+    totals = np.zeros((n_movies + 1, 1 + solver.n_terms))
+    for _, vectors, pairs in _fitted_histories(movies, solver, batches):
+        products, by_movie = solver.products(vectors), np.argsort(pairs[0])
+        places, sums = solver.sums_by(*(column[by_movie] for column in pairs), products)
+        totals[places] += sums
+        totals[_EVERYONE] += products.sum(axis=1)
+    places = np.append(np.flatnonzero(totals[:n_movies, 0]), _EVERYONE)
+    yield pa.record_batch({"place": places, "sums": to_lists(totals[places])})

@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.models.factors import FactorModel
-from matinee.models.training import Settings, fit_ratings, refit
+from matinee.models.training import Settings, TrainingSet
 from matinee.operators.joins import skew_join
 from matinee.storage.scratch import materialize
 
-VIEWING_SETTINGS = Settings(regularisation=1.0, iterations=5, confidence=5.0)
+VIEWING_SETTINGS = Settings(regularisation=0.2, implicit=True)
 
 
-def fit_viewings(viewings: DataFrame, settings: Settings = VIEWING_SETTINGS) -> FactorModel:
-    """Fit a vector for every user and movie of the distinct `(user_id, movie_id)` rows.
+def fit_viewings(
+    viewings: DataFrame,
+    settings: Settings = VIEWING_SETTINGS,
+    confidence: float = 5.0,
+    one_time_confidence: float = 0.5,
+) -> FactorModel:
+    """Fit a vector for every user and movie to all the distinct `(user_id, movie_id)` rows.
 
-    A user with one viewing says nothing about which movies go together, and a rush of such users
-    would take over a factor. So the movies are learned from the returning users, and then every
-    user is fitted to the movies. These last two steps sum over all of an id's rows at once, which
-    also reunites the ids that were split for training.
+    Every user and movie counts as a 0 of weight 1, and a viewing makes that a 1 of weight
+    `1 + confidence`. A user's only viewing gets less, since it says nothing about which movies go
+    together and a rush of such users would take over a factor.
     """
-    returning = viewings.groupBy("user_id").count().where(F.col("count") > 1)
-    informative = skew_join(viewings, materialize(returning.drop("count")), "user_id", "left_semi")
-    users = fit_ratings(informative.withColumn("rating", F.lit(1.0)), settings).users
-
-    learned = refit(viewings, users, settings)
-    unlearned = F.array_repeat(F.lit(0).cast("float"), settings.n_factors)
-    movies = viewings.select("movie_id").distinct().join(learned, "movie_id", "left")
-    movies = materialize(movies.withColumn("features", F.coalesce("features", unlearned)))
-    return FactorModel(refit(viewings, movies, settings), movies, settings.n_factors)
+    counts = materialize(viewings.groupBy("user_id").count())
+    extra = F.when(F.col("count") > 1, confidence).otherwise(one_time_confidence)
+    sums = {"n_ratings": extra, "squares": 1 + extra, "total": 1 + extra}
+    pairs = skew_join(viewings, counts, "user_id").withColumns(sums).drop("count")
+    return TrainingSet(pairs).fit(settings)

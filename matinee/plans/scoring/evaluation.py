@@ -18,17 +18,22 @@ from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
 
 
-def score_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_rated_pairs(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Predict a rating for every rated user and movie, dropping pairs the model does not know."""
     data = Dataset(spark, data_dir)
-    return FactorModel.stored_in(data).score(data.ratings.where(has_ids()).select(*PAIR).distinct())
+    pairs = data.ratings.where(has_ids()).select(*PAIR).distinct()
+    return FactorModel.stored_in(data, model_dir).score(pairs)
 
 
-def stored_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_error(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Measure the stored model's error on all ratings per genre, and overall under a null genre."""
     data = Dataset(spark, data_dir)
     ratings = data.ratings.where(is_usable()).select(*PAIR, "rating")
-    scored = FactorModel.stored_in(data).score(ratings)
+    scored = FactorModel.stored_in(data, model_dir).score(ratings)
     by_movie = materialize(scored.groupBy("movie_id").agg(*error_sums()))
     by_genre = by_movie.join(movie_genres(data.movies), "movie_id").drop("movie_id")
     totals = totals_by(by_genre, "genre").unionByName(
@@ -37,10 +42,12 @@ def stored_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("genre", F.zeroifnull("n_scored").alias("n"), *errors_from_sums())
 
 
-def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_report(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Report how many ratings, users and movies the stored model cannot score, and why."""
     data = Dataset(spark, data_dir)
-    model = FactorModel.stored_in(data)
+    model = FactorModel.stored_in(data, model_dir)
     pairs = data.ratings.where(is_usable()).select(*PAIR)
     for key, vectors in (("user_id", model.users), ("movie_id", model.movies)):
         pairs = skew_join(pairs, vectors.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
@@ -57,10 +64,12 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Show how often each movie could be, would be and would first be recommended to all users."""
     data = Dataset(spark, data_dir)
-    search = SeededSearch(FactorModel.stored_in(data), data.ratings, data.movies)
+    search = SeededSearch(FactorModel.stored_in(data, model_dir), data.ratings, data.movies)
     listed = (
         search.top_movies(k)
         .groupBy("movie_id")
@@ -71,7 +80,11 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = LIST_LE
 
 
 def recommendation_hit_rate(
-    spark: SparkSession, data_dir: str, future_from: str = "2024-01-01", k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    future_from: str = "2024-01-01",
+    k: int = LIST_LENGTH,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Backtest the stored model's lists against the movies that users went on to like.
 
@@ -79,7 +92,7 @@ def recommendation_hit_rate(
     rated it by then and liked it afterwards. One row for each known user with a relevant movie.
     """
     data = Dataset(spark, data_dir)
-    model = FactorModel.stored_in(data)
+    model = FactorModel.stored_in(data, model_dir)
     is_future = is_since("rated_at", future_from)
     relevant = materialize(
         of_users(data.ratings.where(has_ids()), model.users)

@@ -15,41 +15,49 @@ from matinee.storage.tables import Output
 
 
 def stored_model_recommendations(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model_dir: str | None = None
 ) -> DataFrame:
     """Recommend five unseen movies of their usual genres to each requesting user, untrained."""
     data = Dataset(spark, data_dir)
     movies = materialize(with_tags(data.movies, data.tags))
     users = requesting_users(data.requests)
-    return recommendations(FactorModel.stored_in(data), data.ratings, movies, users, k)
+    return recommendations(FactorModel.stored_in(data, model_dir), data.ratings, movies, users, k)
 
 
 def recommend_all_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Store the five best unseen movies of the whole catalogue for every user the model knows.
 
     The table is `recommendations` in the output folder, and a rerun replaces it.
     """
     data = Dataset(spark, data_dir)
-    lists = top_unseen_movies(FactorModel.stored_in(data), data.ratings, data.movies, k)
+    lists = top_unseen_movies(FactorModel.stored_in(data, model_dir), data.ratings, data.movies, k)
     return Output(spark, output_dir).table("recommendations").replace(lists)
 
 
-def movie_target_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def movie_target_users(
+    spark: SparkSession, data_dir: str, k: int = 20, model_dir: str | None = None
+) -> DataFrame:
     """Find, for every movie, the twenty users who have not rated it and should like it most."""
     data = Dataset(spark, data_dir)
-    return top_new_viewers(FactorModel.stored_in(data), data.ratings, data.movies, k)
+    return top_new_viewers(FactorModel.stored_in(data, model_dir), data.ratings, data.movies, k)
 
 
-def cold_user_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def cold_user_fallback(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Give requesting users whom the model does not know their five best-received unseen movies.
 
     Popularity is a model with one factor: every user is 1, and a movie is its count of positive
     reviews. The usual search then skips seen movies, however many a user has.
     """
     data = Dataset(spark, data_dir)
-    known = FactorModel.stored_in(data).users
+    known = FactorModel.stored_in(data, model_dir).users
     users = materialize(requesting_users(data.requests).join(known, "user_id", "left_anti"))
     praised = materialize(
         data.movies.join(review_counts(data.ratings, data.tags), "movie_id")

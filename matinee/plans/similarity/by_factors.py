@@ -12,22 +12,27 @@ from matinee.operators.vector_search import best_matches
 from matinee.sources.dataset import Dataset
 
 
-def similar_movies_by_factors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def similar_movies_by_factors(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """List each movie's ten nearest movies in the stored model, exactly."""
     data = Dataset(spark, data_dir)
-    movies = in_catalogue(FactorModel.stored_in(data).movies.where(has_direction()), data.movies)
+    model = FactorModel.stored_in(data, model_dir)
+    movies = in_catalogue(model.movies.where(has_direction()), data.movies)
     queries, items = movies.toDF("query_id", "features"), movies.toDF("item_id", "features")
     itself = queries.select("query_id", F.col("query_id").alias("item_id"))
     return _named(best_matches(queries, items, k, itself, cosine=True, decimals=9), "movie_id")
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def approx_similar_users(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """Find ten users of similar taste for each requesting user, among all the model's users.
 
     Similarities are exact, but the search may miss a few of the true ten.
     """
     data = Dataset(spark, data_dir)
-    users = FactorModel.stored_in(data).users.where(has_direction())
+    users = FactorModel.stored_in(data, model_dir).users.where(has_direction())
     asking = users.join(requesting_users(data.requests), "user_id", "left_semi")
     queries, items = asking.toDF("query_id", "features"), users.toDF("item_id", "features")
     return _named(approximate_neighbours(queries, items, k), "user_id")

@@ -21,9 +21,9 @@ from matinee.models.factors import (
     mae,
     rmse,
 )
-from matinee.models.least_squares import fit_users, rating_sums
+from matinee.models.least_squares import fit_users
 from matinee.models.solver import Solver
-from matinee.models.training import Settings, TrainingSet, fit_ratings
+from matinee.models.training import Settings, TrainingSet, fit_ratings, rated_pairs
 from matinee.operators.joins import skew_join
 from matinee.session import side_by_side
 from matinee.sources.dataset import Dataset
@@ -48,7 +48,7 @@ def train_rating_model(
     user's and movie's vector as loaded back, with its number of ratings.
     """
     settings = Settings(n_factors, regularisation)
-    training = TrainingSet(Dataset(spark, data_dir).ratings)
+    training = TrainingSet(rated_pairs(Dataset(spark, data_dir).ratings))
     path = Output(spark, output_dir).path("rating_model")
     training.fit(settings).save(path, asdict(settings))
     model = FactorModel.load(spark, path)
@@ -71,10 +71,14 @@ def user_recommendations(
     return recommendations(model, data.ratings, movies, requesting_users(data.requests), k)
 
 
-def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the model and report its error on the very ratings it was trained on."""
+def model_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the model and report its error on the very ratings it was trained on.
+
+    With `model_dir`, the model saved there is measured instead, on the ratings that it can score.
+    """
     ratings = Dataset(spark, data_dir).ratings.where(is_usable()).select(*PAIR, "rating")
-    scored = fit_ratings(ratings).score(ratings)
+    model = FactorModel.load(spark, model_dir) if model_dir else fit_ratings(ratings)
+    scored = model.score(ratings)
     return scored.agg(F.count("*").alias("n"), rmse().alias("train_rmse"), mae().alias("train_mae"))
 
 
@@ -101,7 +105,7 @@ def tune_rating_model(
     """
     ratings = Dataset(spark, data_dir).ratings.where(is_usable())
     ratings = ratings.select(*PAIR, "rating", is_since("rated_at", held_out_from).alias("is_test"))
-    training = TrainingSet(ratings.where(~F.col("is_test")))
+    training = TrainingSet(rated_pairs(ratings.where(~F.col("is_test"))))
     grid = [Settings(*choice) for choice in product(FACTOR_CHOICES, REGULARISATION_CHOICES)]
 
     def attempt(settings: Settings) -> tuple[FactorModel, DataFrame]:
@@ -126,6 +130,7 @@ def fold_in_new_users(
     data_dir: str,
     output_dir: str | None = None,
     regularisation: float = REGULARISATION,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Fit vectors for the users that the stored model lacks, leaving stored vectors as they are.
 
@@ -133,10 +138,10 @@ def fold_in_new_users(
     returns the new ones with their loss.
     """
     data = Dataset(spark, data_dir)
-    model = FactorModel.stored_in(data)
+    model = FactorModel.stored_in(data, model_dir)
     ratings = data.ratings.where(is_usable()).select(*PAIR, "rating")
     unknown = skew_join(ratings, model.users.select("user_id"), "user_id", "left_anti")
-    pairs = unknown.groupBy(*PAIR).agg(*rating_sums())
+    pairs = rated_pairs(unknown)
     fitted = materialize(fit_users(pairs, model.movies, Solver(model.n_factors, regularisation)))
     everyone = model.users.unionByName(fitted.select("user_id", "features"))
     Output(spark, output_dir).table("user_factors").replace(everyone)

@@ -12,7 +12,11 @@ from matinee.streaming.runner import Pace, StreamJob
 
 
 def stream_model_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Monitor the stored model's coverage and error by UTC day, to see when it needs retraining.
 
@@ -20,7 +24,7 @@ def stream_model_error(
     because only there can the joins be planned for the batch's own size and hot keys.
     """
     job = StreamJob("model_error", spark, data_dir, output_dir, pace)
-    model = FactorModel.stored_in(job.data)
+    model = FactorModel.stored_in(job.data, model_dir)
     table = job.output.table(
         "daily_model_error",
         "day date, n_ratings bigint, n_scored bigint, squared double, absolute double, "
@@ -40,16 +44,25 @@ def stream_model_error(
 
 
 def stream_model_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    model_dir: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Keep the factor model learning from arriving ratings, publishing a version for each batch.
 
     Version 0 is the stored model. The versions lie in `online_model` in the output folder, where
     `OnlineModel` reads them and their error history. Returns the newest one: every user's and
     movie's vector, the ratings it has learned from, and the version that last changed it.
+
+    `history_dir` is an input folder with the ratings that the stored model was trained on. Without
+    it, vectors are held near their stored values instead.
     """
     job = StreamJob("model_updates", spark, data_dir, output_dir, pace)
-    model = OnlineModel(spark, job.output.path("online_model"))
-    model.start_from(FactorModel.stored_in(job.data))
+    stored = FactorModel.stored_in(job.data, model_dir)
+    model = OnlineModel(spark, job.output.path("online_model"), stored.n_factors)
+    model.start_from(stored, Dataset(spark, history_dir).ratings if history_dir else None)
     job.each_batch(job.source("ratings"), lambda batch, number: model.learn(batch, number + 1))
     return model.vectors()

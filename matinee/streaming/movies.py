@@ -58,7 +58,9 @@ def stream_current_movie_scores(
     each by its difference from the one it replaced.
     """
     job = StreamJob("current_movie_scores", spark, data_dir, output_dir, pace)
-    current = job.output.keyed_table("live_ratings", SCHEMAS["ratings"] + ", replaced double", PAIR)
+    current = job.output.keyed_table(
+        "live_ratings", SCHEMAS["ratings"] + ", replaced double", PAIR, sorted_by="user_id"
+    )
     scores = job.output.table(
         "live_movie_scores",
         "movie_id bigint, n_users bigint, n_positive bigint, stars double, mean_rating double",
@@ -66,7 +68,7 @@ def stream_current_movie_scores(
     replaced = F.col("replaced")
 
     def merge(batch: DataFrame, number: int) -> None:
-        winners = superseding(current_ratings(batch), current.read(before=number))
+        winners = superseding(current_ratings(batch), current.near(batch, before=number))
         winners = current.upsert(winners, number)
         moved = winners.groupBy("movie_id").agg(
             F.count_if(replaced.isNull()),

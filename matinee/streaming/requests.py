@@ -48,11 +48,12 @@ def stream_request_followups(
     job = StreamJob("request_followups", spark, data_dir, output_dir, pace)
     sums = ["n_ratings", "n_positive"]
     counted = "user_id bigint, at timestamp, n_ratings bigint, n_positive bigint"
-    times = job.output.keyed_table("rating_times", counted, key=[])
+    times = job.output.keyed_table("rating_times", counted, key=[], sorted_by="user_id")
     followups = job.output.keyed_table(
         "request_followups",
         f"request_id bigint, {counted}, first_rated_at timestamp",
         ["request_id"],
+        sorted_by="user_id",
     )
     requests = requests_on(job.source("requests"), RECOMMENDATION_ROUTE).select(
         "request_id", "user_id", F.col("requested_at").alias("at")
@@ -66,11 +67,11 @@ def stream_request_followups(
 
     def update(batch: DataFrame, number: int) -> None:
         rated = times.upsert(batch.where(F.isnull("request_id")), number)
-        answered = followups.read(before=number).select(requests.columns)
+        answered = followups.near(rated, before=number).select(requests.columns)
         reopened = _near(answered, rated, weeks=(-1, 0))
         arrived = batch.where(F.isnotnull("request_id")).select(requests.columns)
         due = materialize(arrived.union(reopened).distinct())
-        relevant = _near(times.read(), due, weeks=(0, 1))
+        relevant = _near(times.near(due), due, weeks=(0, 1))
         totals = totals_after(due, relevant, "user_id", sums, FOLLOW_UP_SPAN)
         totals = totals.withColumnRenamed("first_at", "first_rated_at")
         followups.upsert(skew_join(due, totals, ["user_id", "at"]), number)

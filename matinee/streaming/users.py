@@ -58,6 +58,7 @@ def stream_rating_sessions(
         "user_id bigint, started_at timestamp, ended_at timestamp, n_ratings bigint, "
         "mean_rating double",
         key,
+        sorted_by="user_id",
     )
 
     def merge(batch: DataFrame, number: int) -> None:
@@ -73,7 +74,7 @@ def stream_rating_sessions(
             .drop("slot")
         )
         raters = batch.select("user_id").distinct()
-        stored = materialize(of_users(table.read(before=number), raters))
+        stored = materialize(of_users(table.near(raters, before=number), raters))
         spans = stored.withColumn("is_new", F.lit(False)).unionByName(pieces)
         stars = F.sum(F.col("mean_rating") * F.col("n_ratings"))
         sessions = (

@@ -5,12 +5,14 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
+from matinee.functions.stars import is_usable
 from matinee.jobs import sql_statements
 from matinee.models import solver, training
 from matinee.models.factors import FactorModel, rmse, saved_settings
-from matinee.models.online import OnlineModel
+from matinee.models.online import ANCHOR_WEIGHT, OnlineModel
+from matinee.plans.scoring.lists import stored_model_recommendations
 from matinee.plans.training.next_movies import implicit_recommendations
 from matinee.plans.training.rating_model import (
     fold_in_new_users,
@@ -20,6 +22,7 @@ from matinee.plans.training.rating_model import (
     tune_rating_model,
     user_recommendations,
 )
+from matinee.plans.training.release import release_rating_model
 from matinee.session import session_defaults
 from matinee.sources.dataset import Dataset
 from matinee.storage.tables import Output
@@ -29,6 +32,7 @@ from tests.support import (
     USABLE,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     rows_of,
     run_sql,
     sql_row,
@@ -48,10 +52,12 @@ ERROR_OF_THE_MEAN = f"""
     SELECT sqrt(avg((rating - (SELECT avg(rating) FROM {EARLY})) ** 2)) FROM {HELD_OUT}"""
 
 
-def assert_optimal(vector, fixed, stars, regularisation=0.1):
+def assert_optimal(vector, fixed, stars, regularisation=0.1, anchor=None):
     """The loss has no slope where the vector is positive, and rises where it is zero."""
     vector, fixed = np.array(vector), np.array(fixed)
     slope = fixed.T @ (fixed @ vector - stars) / len(stars) + regularisation * vector
+    if anchor is not None:
+        slope += ANCHOR_WEIGHT * (vector - anchor) / len(stars)
     assert vector.min() >= 0 and slope.min() > -1e-4
     assert np.abs(slope * vector).max() < 1e-4
 
@@ -75,21 +81,86 @@ def test_every_id_gets_a_vector_and_the_saved_model_recommends(spark, awkward_da
     assert_same_rows(user_recommendations(spark, awkward_data), expected, tolerance=1e-4)
 
 
-def test_the_model_fits_as_well_when_large_ids_are_split(spark, medium_data, monkeypatch):
+def test_the_model_fits_every_rating_well(spark, medium_data):
     n, spread = sql_row(medium_data, f"SELECT count(*), stddev_pop(rating) FROM {USABLE}")
-    whole = model_quality(spark, medium_data).first()
-    assert whole.n == n and 0 < whole.train_mae <= whole.train_rmse <= 0.75 * spread
-
-    monkeypatch.setattr(training, "RATINGS_PER_SLOT", 500)
-    split = model_quality(spark, medium_data).first()
-    assert split.n == n and split.train_rmse == pytest.approx(whole.train_rmse, abs=0.02)
-
-
-def test_with_more_ids_than_slots_every_rating_is_still_fitted(spark, small_data, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SLOTS", 16)
-    n, spread = sql_row(small_data, f"SELECT count(*), stddev_pop(rating) FROM {USABLE}")
-    quality = model_quality(spark, small_data).first()
-    assert quality.n == n and 0 < quality.train_rmse <= 0.5 * spread
+    quality = model_quality(spark, medium_data).first()
+    assert quality.n == n and 0 < quality.train_mae <= quality.train_rmse <= 0.5 * spread
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_one_exact_model_whatever_the_plan_and_the_partitions(spark, monkeypatch, implicit):
+    dice = np.random.default_rng(0)
+    rows = [
+        (dice.integers(400), dice.integers(1, 30) if i % 3 else 0, dice.integers(1, 11) / 2)
+        for i in range(1800)
+    ]
+    ratings = frame(spark, "user_id bigint, movie_id bigint, rating double", rows)
+
+    def fitted(seed=1):
+        settings = training.Settings(4, iterations=2, seed=seed, implicit=implicit)
+        model = training.fit_ratings(ratings, settings)
+        return dict(model.users.collect()), dict(model.movies.collect())
+
+    users, movies = fitted()
+    if not implicit:
+        hot = [(users[user], stars) for user, movie, stars in rows if movie == 0]
+        assert_optimal(movies[0], *zip(*hot, strict=True))
+        assert fitted(seed=2)[1] != movies
+    monkeypatch.setattr(training, "PAIRS_PER_STEP", 7)
+    for limit in ("MIN_PAIRS_PER_TASK", "MAX_BROADCAST_MOVIES"):
+        monkeypatch.setattr(training, limit, 5)
+        for side, expected in zip(fitted(), (users, movies), strict=True):
+            assert side == {key: pytest.approx(x, abs=1e-4) for key, x in expected.items()}
+
+
+@pytest.mark.parametrize("size", [5, 20])
+def test_stored_vectors_are_scored_at_their_own_width(spark, tmp_path, size):
+    users, movies = [(1, [1.0] * size), (2, [1.0] * 10)], [(7, [1.0] * size)]
+    data = Dataset(spark, write_tables(tmp_path, user_factors=users, movie_factors=movies))
+    model, pair = FactorModel.stored_in(data), "user_id bigint, movie_id bigint"
+    assert model.score(frame(spark, pair, [(1, 7)])).first().prediction == size
+    with pytest.raises(PySparkException, match=f"must have {size} factors"):
+        model.score(frame(spark, pair, [(2, 7)])).collect()
+
+
+def test_a_release_is_delivered_from_its_saved_model(spark, awkward_data, tmp_path):
+    released = release_rating_model(spark, awkward_data, str(tmp_path)).toArrow()
+    saved = str(tmp_path / "rating_model")
+    assert_same_rows(release_rating_model(spark, awkward_data, model_dir=saved), released)
+    errors = f"""
+        SELECT CASE WHEN user_id NOTNULL THEN 'user' WHEN movie_id NOTNULL THEN 'movie'
+               ELSE 'model' END, coalesce(user_id, movie_id), count(*), sqrt(avg(e * e)), avg(abs(e))
+        FROM (
+            SELECT user_id, movie_id, list_dot_product(u.features, m.features) - rating AS e
+            FROM {USABLE}
+            JOIN released u ON u.side = 'user' AND u.id = user_id
+            JOIN released m ON m.side = 'movie' AND m.id = movie_id
+        ) GROUP BY GROUPING SETS (user_id, movie_id, ())"""
+    expected = run_sql(awkward_data, errors, released=released)
+    assert_same_rows(released.drop(["features", "recommended"]), expected, tolerance=1e-5)
+
+    lists = {row["id"]: row["recommended"] for row in released.to_pylist() if row["side"] == "user"}
+    asked = stored_model_recommendations(spark, awkward_data, model_dir=saved).collect()
+    assert asked and all(lists[row.user_id][row.rank - 1] == row.movie_id for row in asked)
+
+
+def test_the_online_model_keeps_what_it_had_learned(spark, medium_data, tmp_path):
+    ratings = Dataset(spark, medium_data).ratings.where(is_usable())
+    is_new = "pmod(xxhash64(user_id, movie_id), 50) = 0"
+    earlier, new = ratings.where(f"NOT {is_new}"), ratings.where(is_new)
+    trained = training.fit_ratings(earlier)
+    scorable = trained.score(new).drop("prediction")
+
+    def errors(model):
+        return [model.score(rows).agg(rmse()).first()[0] for rows in (earlier, scorable)]
+
+    earlier_before, new_before = errors(trained)
+    for name, history in (("anchored", None), ("with_history", earlier)):
+        online = OnlineModel(spark, str(tmp_path / name))
+        online.start_from(trained, history)
+        online.learn(new, 1)
+        earlier_after, new_after = errors(online.current())
+        assert earlier_after < 1.1 * earlier_before and new_after < new_before
 
 
 def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, medium_data):
@@ -182,13 +253,13 @@ def test_the_online_model_learns_and_survives_a_stop(spark, tmp_path, monkeypatc
     assert {row.version for row in vectors.collect()} == {0, 1, 2}
     assert_matches_sql(vectors.where("n_ratings > 0").drop("version", "features"), data, COUNTS)
     statement = f"""
-        SELECT any_value(m.features), list(u.features), list(rating)
-        FROM {USABLE}
+        SELECT any_value(m.features), list(u.features), list(rating), any_value(stored.features)
+        FROM {USABLE} LEFT JOIN movie_factors stored USING (movie_id)
         JOIN vectors u ON u.side = 'user' AND u.id = user_id
         JOIN vectors m ON m.side = 'movie' AND m.id = movie_id
         GROUP BY movie_id"""
-    for movie, users, stars in rows_of(run_sql(data, statement, vectors=vectors.toArrow())):
-        assert_optimal(movie, users, stars)
+    for *fit, anchor in rows_of(run_sql(data, statement, vectors=vectors.toArrow())):
+        assert_optimal(*fit, anchor=anchor)
     before, after = sorted(model.errors().collect())
     assert after.rmse_before < before.rmse_before
 
