@@ -21,7 +21,9 @@ from matinee.functions.stars import (
     sum_if,
 )
 from matinee.operators.joins import skew_join
+from matinee.operators.partitioning import repeat_rows
 from matinee.operators.totals import totals_by
+from matinee.storage.scratch import materialize
 
 ACTIVITY = ["n_positive", "n_negative", "n_tags"]
 COUNTS = ["positive_count", "negative_count"]
@@ -118,9 +120,16 @@ def catalogue_sentiment(
 def review_rows(
     movies: DataFrame, ratings: DataFrame, tags: DataFrame, threshold: float = POSITIVE_FROM
 ) -> DataFrame:
-    """Each review of a catalogue movie as a row, with a null polarity if the rating is unusable."""
-    tagged = skew_join(tags.where(has_ids()).select(*PAIR, "tag"), movies, "movie_id")
-    reviews = skew_join(ratings.where(has_ids()).select(*PAIR, "rating"), tagged, PAIR)
+    """Each review of a catalogue movie as a row, with a null polarity if the rating is unusable.
+
+    A pair has few different star values however often it was rated, so equal rows are counted before
+    the join. The copies, which a hot pair has millions of, are made afterwards by many tasks.
+    """
+    stars = ratings.where(has_ids()).groupBy(*PAIR, "rating").agg(F.count("*").alias("n_ratings"))
+    tagged = materialize(tags.where(has_ids()).groupBy(*PAIR, "tag").count())
+    counted = skew_join(skew_join(tagged, movies, "movie_id"), stars, PAIR)
+    counted = counted.withColumn("count", F.col("count") * F.col("n_ratings")).drop("n_ratings")
+    reviews = repeat_rows(counted, "count")
     return reviews.select(
         *PAIR, "title", "genres", "rating", "tag", polarity(threshold).alias("polarity")
     )

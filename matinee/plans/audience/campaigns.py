@@ -160,14 +160,18 @@ def _suspects(took_part: DataFrame, ratings: DataFrame, tags: DataFrame) -> Data
 def _links(suspects: DataFrame) -> DataFrame:
     """Edges `(a, b)` from each push to itself, and to those it shares enough accounts with.
 
-    An account links one of its pushes to each of the others, which connects them all.
+    Accounts that joined the same pushes are counted together before their pushes are paired.
     """
     sizes = suspects.groupBy("push").agg(F.count("*").alias("size"))
-    anchors = suspects.groupBy("user_id").agg(F.min("push").alias("a"))
+    joined = suspects.groupBy("user_id").agg(F.sort_array(F.collect_set("push")).alias("pushes"))
     shared = (
-        skew_join(suspects, anchors, "user_id")
-        .groupBy("a", F.col("push").alias("b"))
-        .agg(F.count("*").alias("n_shared"))
+        joined.groupBy("pushes")
+        .count()
+        .withColumn("a", F.explode("pushes"))
+        .withColumn("b", F.explode("pushes"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("n_shared"))
         .join(sizes.toDF("a", "size_a"), "a")
         .join(sizes.toDF("b", "size_b"), "b")
         .where(F.col("n_shared") > 1 + LINKING_SHARE * F.least("size_a", "size_b"))

@@ -1,20 +1,18 @@
 """Clustering active users by the mix of genres they watch."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from matinee.analysis.catalogue import movie_genres
+from matinee.analysis.catalogue import in_catalogue, movie_genres
 from matinee.functions.stars import PAIR, has_ids
-from matinee.functions.text import genre_names
 from matinee.operators.joins import skew_join
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize, materialize_counted
 from matinee.storage.tables import empty_frame
 
-MAX_GENRE_NAMES = 1_000
-
 
 def user_taste_segments(
     spark: SparkSession, data_dir: str, n_segments: int = 8, min_movies: int = 10, seed: int = 42
@@ -25,41 +23,60 @@ def user_taste_segments(
     `distance` is how far the profile lies from the mean profile of its segment.
     """
     data = Dataset(spark, data_dir)
-    names = _all_genre_names(data.movies)
-    profiles, n_users = materialize_counted(
-        _profiles(data.ratings, data.movies, names).where(F.col("n_movies") >= min_movies)
-    )
+    genres = movie_genres(data.movies)
+    number = F.row_number().over(Window.orderBy("genre")) - 1
+    names, n_names = materialize_counted(genres.select("genre").distinct().withColumn("at", number))
+    watched = in_catalogue(data.ratings.where(has_ids()).select(*PAIR), data.movies).distinct()
+    profiles = _profiles(materialize(watched), genres.join(names, "genre"), min_movies)
+    profiles, n_users = materialize_counted(profiles)
     if not n_users:
         return empty_frame(spark, "user_id bigint, n_movies bigint, segment int, distance double")
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    points = profiles.withColumn("features", _sparse_vector("profile", max(1, n_names)))
     clustering = KMeans(k=n_segments, seed=seed, maxIter=30, tol=3e-3, predictionCol="segment")
-    members = materialize(clustering.fit(points).transform(points).drop("features"))
+    return _with_distance(materialize(clustering.fit(points).transform(points).drop("features")))
 
-    mean = F.array(*(F.avg(F.col("profile")[i]) for i in range(len(names))))
-    centres = members.groupBy("segment").agg(mean.alias("centre"))
-    gaps = F.zip_with("profile", "centre", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
-    # There are `n_segments` centres, whatever the number of users.
-    return members.join(F.broadcast(centres), "segment").select(
-        "user_id", "n_movies", "segment", distance.alias("distance")
-    )
 
+def _profiles(watched: DataFrame, genres: DataFrame, min_movies: int) -> DataFrame:
+    """`(user_id, n_movies, profile)`; a profile lists `(at, share)` for the user's own genres."""
+    users = watched.groupBy("user_id").agg(F.count("*").alias("n_movies"))
+    carried = skew_join(watched, genres.select("movie_id", "at"), "movie_id")
+    counts = F.sort_array(F.collect_list(F.struct("at", "count"))).alias("counts")
+    by_user = carried.groupBy("user_id", "at").count().groupBy("user_id").agg(counts)
+
+    def share(genre: Column) -> Column:
+        return F.struct(genre.at.alias("at"), (genre["count"] / F.col("n_movies")).alias("share"))
+
+    profile = F.coalesce(F.transform("counts", share), F.array()).alias("profile")
+    active = users.where(F.col("n_movies") >= min_movies)
+    return active.join(by_user, "user_id", "left").select("user_id", "n_movies", profile)
+
+
+def _sparse_vector(profile: str, size: int) -> Column:
+    """Spark has no function that makes one, but it reads the vector's JSON form."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col(profile)["at"].alias("indices"),
+        F.col(profile)["share"].alias("values"),
+    )
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.create_map(F.lit("vector"), vector)), schema)["vector"]
 
-def _all_genre_names(movies: DataFrame) -> list[str]:
-    """The profile's dimensions. A catalogue without any names gets one that nobody scores on."""
-    rows = movie_genres(movies).select("genre").distinct().limit(MAX_GENRE_NAMES + 1).collect()
-    if len(rows) > MAX_GENRE_NAMES:
-        raise ValueError(f"Over {MAX_GENRE_NAMES} genre names: the genres column holds free text.")
-    return sorted(row.genre for row in rows) or [""]
 
+def _with_distance(members: DataFrame) -> DataFrame:
+    """The square of a distance is that of the centre's length, corrected at the user's genres."""
+    shares = members.select("user_id", "n_movies", "segment", F.inline_outer("profile"))
+    totals = shares.groupBy("segment", "at").agg(F.sum("share").alias("total"))
+    usual = F.col("total") / F.col("count")
+    centres = totals.join(members.groupBy("segment").count(), "segment")
+    centres = materialize(centres.select("segment", "at", usual.alias("usual")))
+    lengths = centres.groupBy("segment").agg(F.sum(F.col("usual") ** 2).alias("squared"))
 
-def _profiles(ratings: DataFrame, movies: DataFrame, names: list[str]) -> DataFrame:
-    watched = ratings.where(has_ids()).select(*PAIR).distinct()
-    carries = F.transform(F.lit(names), lambda name: F.array_contains("names", name).cast("byte"))
-    flags = movies.withColumn("names", genre_names()).select("movie_id", carries.alias("carries"))
-    shares = F.array(*(F.sum(F.col("carries")[i]) / F.count("*") for i in range(len(names))))
-    return (
-        skew_join(watched, flags, "movie_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_movies"), shares.alias("profile"))
+    correction = F.sum(F.col("share") * (F.col("share") - 2 * F.col("usual"))).alias("correction")
+    beside = skew_join(shares, centres, ["segment", "at"], "left")
+    users = beside.groupBy("user_id", "n_movies", "segment").agg(correction)
+    squared = F.greatest(F.col("squared") + F.zeroifnull("correction"), F.lit(0.0))
+    # There is one length for each segment, whatever the number of users.
+    return users.join(F.broadcast(lengths), "segment").select(
+        "user_id", "n_movies", "segment", F.sqrt(F.round(squared, 14)).alias("distance")
     )

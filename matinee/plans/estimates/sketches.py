@@ -16,7 +16,8 @@ AUDIENCE_SKETCH_BITS = 13
 FAN_SKETCH_BITS = 14
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
-TRACKED_TAGS = 20_000
+MIN_TRACKED_TAGS, MAX_TRACKED_TAGS = 20_000, 1_000_000
+TRACKED_PER_FREQUENT_TAG = 30
 
 # By default a task with over 128 sketches sorts all its rows. This many take at most 64 MB.
 MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
@@ -100,13 +101,18 @@ def approx_frequent_tags(
 ) -> DataFrame:
     """Find the tags on at least about `min_share` of all tag rows, without counting every tag.
 
-    A frequent-items sketch tracks a fixed number of tags, and a count is off by less than 0.02% of
-    all rows. Case and outer spaces are ignored.
+    A frequent-items sketch is sized from `min_share`, so that a count is off by less than an eighth
+    of that share of all rows. A share too small for Spark's largest sketch is counted exactly. Case
+    and outer spaces are ignored.
     """
-    most = min(int(2 / min_share), TRACKED_TAGS)
-    frequent = F.call_function("approx_top_k", F.col("tag"), F.lit(most), F.lit(TRACKED_TAGS))
-    summary = clean_tags(Dataset(spark, data_dir).tags).agg(
-        frequent.alias("frequent"), F.count("*").alias("n_total")
-    )
-    tags = summary.select(F.inline("frequent").alias("tag", "approx_count"), "n_total")
-    return tags.where(F.col("approx_count") >= min_share * F.col("n_total"))
+    tags = clean_tags(Dataset(spark, data_dir).tags)
+    n_tracked = max(MIN_TRACKED_TAGS, int(TRACKED_PER_FREQUENT_TAG / min_share))
+    if n_tracked > MAX_TRACKED_TAGS:
+        counted = tags.groupBy("tag").agg(F.count("*").alias("approx_count"))
+        counted = counted.withColumn("n_total", F.lit(tags.count()).cast("bigint"))
+    else:
+        sizes = F.lit(int(2 / min_share)), F.lit(n_tracked)
+        frequent = F.call_function("approx_top_k", F.col("tag"), *sizes)
+        summary = tags.agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
+        counted = summary.select(F.inline("frequent").alias("tag", "approx_count"), "n_total")
+    return counted.where(F.col("approx_count") >= min_share * F.col("n_total"))

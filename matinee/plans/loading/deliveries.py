@@ -7,23 +7,10 @@ from matinee.analysis.current import current_ratings, superseding
 from matinee.functions.stars import PAIR
 from matinee.operators.ranking import first_per_group
 from matinee.sources.dataset import SCHEMAS, Dataset
-from matinee.sources.lines import (
-    RATING_COLUMNS,
-    TAG_COLUMNS,
-    parse_movie_lines,
-    parse_rating_lines,
-    parse_tag_lines,
-    rejected_lines,
-)
+from matinee.sources.lines import PARSERS, RATING_COLUMNS, TAG_COLUMNS, rejected_lines
 from matinee.storage.scratch import materialize
 from matinee.storage.tables import Output
 
-_PARSERS = {
-    "rating_lines": parse_rating_lines,
-    "tag_lines": parse_tag_lines,
-    "movie_lines": parse_movie_lines,
-}
-
 
 def load_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -58,11 +45,11 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     no harm. Invalid lines go to `rating_lines_quarantine`.
     """
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    table = output.keyed_table("current_ratings", SCHEMAS["ratings"], PAIR)
+    table = output.keyed_table("current_ratings", SCHEMAS["ratings"], PAIR, sorted_by="user_id")
     if not table.exists():
         table.upsert(current_ratings(data.ratings))
     delivered = materialize(current_ratings(_parse(data, output, "rating_lines").where("is_valid")))
-    table.upsert(superseding(delivered, table.read()))
+    table.upsert(superseding(delivered, table.near(delivered)))
     return table.read()
 
 
@@ -94,7 +81,7 @@ def upsert_catalogue(
 
 def _parse(data: Dataset, output: Output, name: str) -> DataFrame:
     """Parse a table of lines once, and quarantine the invalid ones."""
-    parsed = _PARSERS[name](data.table(name))
+    parsed = PARSERS[name](data.table(name))
     parsed = materialize(parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line"))))
     output.table(f"{name}_quarantine").replace(rejected_lines(parsed))
     return parsed

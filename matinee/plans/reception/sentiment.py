@@ -17,6 +17,7 @@ from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, POSITIVE_FROM
 from matinee.operators.totals import totals_by
 from matinee.sources.dataset import Dataset
+from matinee.storage.files import SharedPath
 from matinee.storage.scratch import materialize, scratch_scope
 from matinee.storage.tables import Output
 
@@ -61,16 +62,13 @@ def export_profiles_json(
 ) -> DataFrame:
     """Export every movie's profile as JSON Lines, and return the lines as read back.
 
-    Null values keep their keys. The export is `profiles` in the output folder, and a rerun
-    replaces it.
+    Null values keep their keys. The export is the plain folder `profiles` in the output folder, and
+    a rerun replaces it.
     """
     data = Dataset(spark, data_dir)
     sentiment = catalogue_sentiment(data.movies, data.ratings, data.tags)
     profiles = with_tags(sentiment, data.tags).select(*PROFILE_KEYS)
-    export = Output(spark, output_dir).table("profiles", file_format="json")
-    export.replace(profiles)
-
-    lines = spark.read.text(export.versions.latest().path)
+    lines = spark.read.text(Output(spark, output_dir).export_json("profiles", profiles))
     records = lines.select(F.inline(F.array(F.from_json("value", profiles.schema))), "value")
     return records.select(
         *sentiment.columns, F.size("tags").alias("n_tags"), F.col("value").alias("record")
@@ -89,26 +87,30 @@ class ReviewLedger:
             "pair_activity",
             "user_id bigint, movie_id bigint, n_positive bigint, n_negative bigint, n_tags bigint",
             PAIR,
+            sorted_by="user_id",
         )
         self._counts = output.table(
             "review_counts", "movie_id bigint, positive_count bigint, negative_count bigint"
         )
 
+    def next_update(self) -> int:
+        return self._counts.versions.next_number()
+
     def counts(self, after: int | None = None) -> DataFrame:
         """The current counts, or those right after an update."""
         return self._counts.read(None if after is None else after + 1)
 
-    def apply(self, update: int, ratings: DataFrame, tags: DataFrame) -> None:
-        """Merge one update. Numbers must rise; one that was merged before changes nothing."""
+    def apply(self, update: int, ratings: DataFrame, tags: DataFrame, anew: bool = False) -> None:
+        """Merge one update, or start `anew` from it. One that was merged before changes nothing."""
         if self._counts.has(update):
             return
         arrived = pair_activity(ratings, tags)
-        if not self._counts.exists():
-            self._counts.replace(count_reviews(self._pairs.upsert(arrived, update)), update)
+        if anew or not self._counts.exists():
+            self._counts.replace(count_reviews(self._pairs.replace(arrived, update)), update)
             return
         with scratch_scope(arrived.sparkSession):
             arrived = materialize(arrived)
-            earlier = self._pairs.read(before=update).join(arrived, PAIR, "left_semi")
+            earlier = self._pairs.near(arrived, before=update).join(arrived, PAIR, "left_semi")
             totals = self._pairs.upsert(totals_by(earlier.unionByName(arrived), *PAIR), update)
             counts = self._counts.read().union(added_reviews(beside_totals(arrived, totals)))
             self._counts.replace(totals_by(counts, "movie_id"), update)
@@ -117,20 +119,43 @@ class ReviewLedger:
 def refresh_movie_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: str = "2024-07-01"
 ) -> DataFrame:
-    """Bring stored review counts up to date with the ratings and tags since `new_from`.
+    """Bring stored review counts up to date with the ratings and tags that have arrived.
 
-    The counts of the older rows are stored first, and the newer rows are merged into them as one
-    update. A rerun into the same folder changes nothing. Returns each reviewed catalogue movie's
-    counts before and after; `ReviewLedger` takes any further updates.
+    The first run stores the counts of the rows before `new_from` and merges the others into them.
+    A later run merges the input files that are new since, however old their rows; without any it
+    changes nothing, and if a merged file was changed or removed it counts everything again. Returns
+    each reviewed catalogue movie's counts before and after the latest update.
     """
-    data = Dataset(spark, data_dir)
-    new_rating, new_tag = is_since("rated_at", new_from), is_since("tagged_at", new_from)
-    ledger = ReviewLedger(Output(spark, output_dir))
-    ledger.apply(0, data.ratings.where(~new_rating), data.tags.where(~new_tag))
-    ledger.apply(1, data.ratings.where(new_rating), data.tags.where(new_tag))
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    ledger, sources = ReviewLedger(output), ("ratings", "movie_tags")
+    covered = output.table("merged_files", "source string, path string, stamp string")
+    present = {
+        (source, path, SharedPath(spark, path).stamp())
+        for source in sources
+        for path in data.files(source)
+    }
+
+    # An update notes its files first, so that after a stop it is finished with the same ones.
+    while True:
+        update = max(1, ledger.next_update())
+        merged = set(covered.read(before=update).collect())
+        if update > 1 and merged == present:
+            break
+        noted = covered.replace(spark.createDataFrame(sorted(present), covered.schema), update)
+        files = set(noted.collect())
+        anew = not merged <= files
+        due = (files if anew else files - merged) & present
+        ratings, tags = (
+            data.part(name, [path for source, path, _ in due if source == name]) for name in sources
+        )
+        if update == 1:
+            new_rating, new_tag = is_since("rated_at", new_from), is_since("tagged_at", new_from)
+            ledger.apply(0, ratings.where(~new_rating), tags.where(~new_tag))
+            ratings, tags = ratings.where(new_rating), tags.where(new_tag)
+        ledger.apply(update, ratings, tags, anew)
 
     earlier = ["positive_before", "negative_before"]
-    before = ledger.counts(after=0).toDF("movie_id", *earlier)
-    after = in_catalogue(ledger.counts(after=1), data.movies)
+    before = ledger.counts(after=update - 2).toDF("movie_id", *earlier)
+    after = in_catalogue(ledger.counts(), data.movies)
     compared = after.join(before, "movie_id", "left").fillna(0, earlier)
     return compared.select("movie_id", *earlier, *COUNTS)

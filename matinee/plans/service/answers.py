@@ -39,7 +39,8 @@ def answer_requests(
     data = Dataset(spark, data_dir)
     model = FactorModel.load(spark, model_dir) if model_dir else None
     responses = respond(data.requests, data.movies, data.ratings, data.tags, model)
-    return Output(spark, output_dir).table("responses", file_format="json").replace(responses)
+    folder = Output(spark, output_dir).export_json("responses", responses)
+    return spark.read.json(folder, responses.schema)
 
 
 def respond(

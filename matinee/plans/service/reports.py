@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.analysis.catalogue import LIST_LENGTH, find_titles, genre_leaders, with_tags
+from matinee.analysis.catalogue import (
+    LIST_LENGTH,
+    find_titles,
+    genre_leaders,
+    in_catalogue,
+    with_tags,
+)
 from matinee.analysis.requests import requested_genres, requested_titles
 from matinee.analysis.reviews import catalogue_sentiment
 from matinee.functions.stars import LENIENT_FROM, share_text
 from matinee.sources.dataset import Dataset
+from matinee.storage.scratch import materialize
 from matinee.storage.tables import open_table
 
 
@@ -20,8 +27,9 @@ def title_profile(
     counts come from the table that `movie_sentiment` stored there.
     """
     data = Dataset(spark, data_dir)
-    found = find_titles(_sentiment(data, sentiment_table), requested_titles(data.requests))
-    return with_tags(found, data.tags)
+    movies = open_table(spark, sentiment_table).read() if sentiment_table else data.movies
+    found, ratings, tags = _requested_only(data, movies)
+    return with_tags(found if sentiment_table else catalogue_sentiment(found, ratings, tags), tags)
 
 
 def genre_top_movies(
@@ -40,12 +48,11 @@ def genre_top_movies(
 def title_report_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on each requested title with reviews positive from 3.5 stars and shares as text."""
     data = Dataset(spark, data_dir)
-    sentiment = catalogue_sentiment(data.movies, data.ratings, data.tags, LENIENT_FROM)
+    found = catalogue_sentiment(*_requested_only(data, data.movies), LENIENT_FROM)
     texts = {
         f"{side}_text": share_text(F.col(f"{side}_count"), F.col(f"{side}_percentage"))
         for side in ("positive", "negative")
     }
-    found = find_titles(sentiment, requested_titles(data.requests))
     return found.withColumns(texts).drop("positive_percentage", "negative_percentage")
 
 
@@ -56,6 +63,12 @@ def genre_top_movies_lenient(spark: SparkSession, data_dir: str, k: int = LIST_L
     return genre_leaders(sentiment, requested_genres(data.requests), k)
 
 
+def _requested_only(data: Dataset, movies: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The movies behind the requested titles, with only their ratings and tags."""
+    found = materialize(find_titles(movies, requested_titles(data.requests)))
+    return found, in_catalogue(data.ratings, found), in_catalogue(data.tags, found)
+
+
 def _sentiment(data: Dataset, stored: str | None) -> DataFrame:
     if stored:
         return open_table(data.spark, stored).read()
