@@ -33,8 +33,8 @@ def test_windows_of_long_and_odd_conversations(spark, monkeypatch):
     monkeypatch.setattr("matinee.llm.chat.SEGMENT_TURNS", 16)
 
     def talk(conv_id, numbers):
-        roles = ("assistant", "user")
-        return [(conv_id, n, roles[i % 2], made_up_text(i % 5, i)) for i, n in enumerate(numbers, 1)]
+        roles, turns = ("assistant", "user"), enumerate(numbers, 1)
+        return [(conv_id, n, roles[i % 2], made_up_text(i % 5, i)) for i, n in turns]
 
     # All turns are made up for the test.
     rows = [

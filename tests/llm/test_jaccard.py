@@ -60,7 +60,8 @@ def test_groups_match_brute_force(spark, small_data, no_broadcast, monkeypatch):
         *(" ".join(made_up_words(n, 4)) for n in (23, 20)),
         *(" ".join(made_up_words(n, 5)) for n in (22, 19)),
         *(edited(long, 200, seed, new_words=999) for seed in range(2)),
-        *[*ODD_TEXTS, "Two\tWORDS ", "two words", "É a", "é a", "a a a a", "a a a a a", "a a a"] * 2,
+        *[*ODD_TEXTS, "Two\tWORDS ", "two words", "É a", "é a"] * 2,
+        *["a a a", "a a a a", "a a a a a"] * 2,
     ]
     random.Random(0).shuffle(texts)
     rows = [(7 * i - 50, text) for i, text in enumerate(texts)]

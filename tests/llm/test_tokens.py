@@ -70,7 +70,8 @@ def test_packed_pieces_give_every_document_back(spark):
     varied = [made_up_text(n, n) for n in range(1, 120)]
     equal = [made_up_text(11, 0)] * 100
     rows = [*enumerate([*ODD_TEXTS, *varied, *equal, made_up_text(50_000, 3)]), (None, "no id")]
-    pieces = pack_documents(documents(spark, [*rows, rows[9]]), capacity=64, max_padding=1).collect()
+    rows.append(rows[9])
+    pieces = pack_documents(documents(spark, rows), capacity=64, max_padding=1).collect()
 
     found, sequences = Counter(), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -78,7 +79,7 @@ def test_packed_pieces_give_every_document_back(spark):
         assert (len(ids), piece.offset) == (piece.length, sequences[piece.sequence_id])
         sequences[piece.sequence_id] += piece.length
         found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
-    encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in [*rows, rows[9]]]
+    encoded = [(doc_id, [*library_ids(text), 0]) for doc_id, text in rows]
     assert found == Counter((key, len(ids), *at) for key, ids in encoded for at in enumerate(ids))
     assert max(sequences.values()) == 64 and sorted(sequences.values())[1] >= 63
 
