@@ -122,8 +122,8 @@ def review_rows(
 ) -> DataFrame:
     """Each review of a catalogue movie as a row, with a null polarity if the rating is unusable.
 
-    A pair has few different star values however often it was rated, so equal rows are counted before
-    the join. The copies, which a hot pair has millions of, are made afterwards by many tasks.
+    A pair has few different star values however often it was rated, so equal rows are counted
+    before the join. The copies, of which a hot pair has millions, are then made by many tasks.
     """
     stars = ratings.where(has_ids()).groupBy(*PAIR, "rating").agg(F.count("*").alias("n_ratings"))
     tagged = materialize(tags.where(has_ids()).groupBy(*PAIR, "tag").count())

@@ -51,8 +51,8 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 def _parsed(pages: DataFrame) -> DataFrame:
     """Add `entries`, with null for each element that is no object; null if the body is unreadable.
 
-    Spark refuses some valid JSON, such as a repeated key or a huge text. The bodies that it refuses,
-    and only those, get a second reading in Python.
+    Spark refuses some valid JSON, such as a repeated key or a huge text. The bodies that it
+    refuses, and only those, get a second reading in Python.
     """
 
     @F.arrow_udf(from_arrow_type(_TYPED))

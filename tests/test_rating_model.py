@@ -129,7 +129,8 @@ def test_a_release_is_delivered_from_its_saved_model(spark, awkward_data, tmp_pa
     assert_same_rows(release_rating_model(spark, awkward_data, model_dir=saved), released)
     errors = f"""
         SELECT CASE WHEN user_id NOTNULL THEN 'user' WHEN movie_id NOTNULL THEN 'movie'
-               ELSE 'model' END, coalesce(user_id, movie_id), count(*), sqrt(avg(e * e)), avg(abs(e))
+               ELSE 'model' END, coalesce(user_id, movie_id),
+               count(*), sqrt(avg(e * e)), avg(abs(e))
         FROM (
             SELECT user_id, movie_id, list_dot_product(u.features, m.features) - rating AS e
             FROM {USABLE}
