@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matinee.llm.tasks import share, small_batches
+from matinee.llm.tasks import limit_arrow_batches, share, small_batches
 from matinee.llm.tokenizer import ByteBpe
 from matinee.operators.ranking import first_per_group, top_k
 from matinee.storage.scratch import materialize_counted
@@ -124,6 +124,7 @@ def chat_windows(
     columns are ignored, and no rows give no rows.
     """
     budget = budget or WindowBudget()
+    limit_arrow_batches(turns.sparkSession)
     tokenizer = share(turns.sparkSession, ByteBpe(tokenizer_path))
     turns = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),

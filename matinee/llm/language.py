@@ -8,6 +8,7 @@ normalising for how much labelled text it has.
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import letters_only
-from matinee.llm.tasks import share, slices_of
+from matinee.llm.tasks import limit_arrow_batches, share, slices_of
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 256
@@ -68,9 +69,14 @@ class PhraseParser:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A parser for each language, in alphabetical order."""
+    """The labelled text of each language, in alphabetical order."""
 
-    parsers: dict[str, PhraseParser]
+    texts: dict[str, str]
+
+    @cached_property
+    def parsers(self) -> list[PhraseParser]:
+        """Built where they are used, since they are two hundred times the size of their texts."""
+        return [PhraseParser(text.encode()) for text in self.texts.values()]
 
     def guess(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct `(lang, score)` for each whole text, of any length.
@@ -79,6 +85,7 @@ class LanguageModel:
         so it is near 0 for a script that no language knows. Ties go to the first language. A text
         that is null or has no letter, and any text if nothing was learned, gives `und` and 0.
         """
+        limit_arrow_batches(spark)
         model = share(spark, self)
 
         @F.arrow_udf("lang string, score double")
@@ -97,11 +104,11 @@ class LanguageModel:
         owners = np.repeat(np.arange(len(encoded)), -(-n_bytes // BLOCK_BYTES))
 
         bits = np.full((1 + len(self.parsers), len(encoded)), np.inf)
-        for row, parser in enumerate(self.parsers.values(), 1):
+        for row, parser in enumerate(self.parsers, 1):
             bits[row] = np.bincount(owners, parser.bits(blocks), len(encoded))
         bits[:, n_bytes == 0] = np.inf
         evidence = np.logaddexp2.reduce([*-bits, -BITS_PER_BYTE * n_bytes])
-        langs = pa.array([UNDETERMINED, *self.parsers]).take(bits.argmin(axis=0))
+        langs = pa.array([UNDETERMINED, *self.texts]).take(bits.argmin(axis=0))
         scores = np.exp2(-bits.min(axis=0) - evidence)
         return pa.StructArray.from_arrays([langs, pa.array(scores)], ["lang", "score"])
 
@@ -111,7 +118,7 @@ def fit_languages(labelled: DataFrame, passages_per_language: int = 256) -> Lang
 
     All texts are cut into passages of `PASSAGE_CHARS`, and a language keeps at most
     `passages_per_language` of them, drawn by a hash of their content. So neither repeated rows nor
-    their order nor any other column changes the model, which takes about 15 MB per language.
+    their order nor any other column changes the model. A task needs about 15 MB per language.
     """
     passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     lot = F.xxhash64("passage")
@@ -125,7 +132,7 @@ def fit_languages(labelled: DataFrame, passages_per_language: int = 256) -> Lang
     texts = defaultdict(str)
     for lang, spelling in sorted(drawn.select("lang", _spelling("passage")).collect()):
         texts[lang] += spelling
-    return LanguageModel({lang: PhraseParser(text.encode()) for lang, text in texts.items()})
+    return LanguageModel(dict(texts))
 
 
 def keep_known_languages(
@@ -135,7 +142,7 @@ def keep_known_languages(
 
     Texts without a letter always go. If nothing was learned, no other text is judged.
     """
-    if not model.parsers:
+    if not model.texts:
         return docs.where(has_letter("text"))
     return docs.where(has_letter("text") & (model.guess(docs.sparkSession).score >= min_score))
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.tasks import share, small_batches
+from matinee.llm.tasks import limit_arrow_batches, share, small_batches
 from matinee.llm.tokenizer import ID_TYPE, ByteBpe
 from matinee.operators.partitioning import block_of, task_count
 from matinee.storage.scratch import materialize
@@ -55,6 +55,7 @@ def pack_documents(
     ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
+    limit_arrow_batches(spark)
     cut = partial(_cut_documents, share(spark, ByteBpe(tokenizer_path)), capacity, end_id)
     pieces = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")

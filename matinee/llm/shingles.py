@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from matinee.llm.tasks import small_batches
+from matinee.llm.tasks import limit_arrow_batches, small_batches
 
 # A shingle in more sets than the first limit is indexed in pairs, beyond the second in triples.
 FREQUENCY_LIMITS = (32, 1024)
@@ -30,6 +30,7 @@ def shingle_sets(texts: DataFrame, n_words: int, share: Fraction = Fraction(1))
     `size` and the 128-bit `digest` describe the whole set. `shingles` lists those in the lowest
     `share` of all hashes, so any two sets agree on which of their shingles are listed.
     """
+    limit_arrow_batches(texts.sparkSession)
     highest = math.ceil(min(share, 1) * (2**64 - 1)) - 2**63
     schema = "doc_id long, size long, digest binary, shingles array<long>"
     return texts.mapInArrow(partial(_shingle_batches, n_words, highest), schema)

@@ -10,6 +10,17 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session sets its own limit.
+
+    Batches are copied several times outside the heap. The setting stays, because a plan runs only
+    after the operator that built it has returned.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:

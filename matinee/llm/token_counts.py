@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.tasks import share, small_batches
+from matinee.llm.tasks import limit_arrow_batches, share, small_batches
 from matinee.llm.tokenizer import ByteBpe
 from matinee.storage.scratch import materialize_tidily
 
@@ -31,6 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     no rows.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    limit_arrow_batches(spark)
     tokenizer = share(spark, ByteBpe(tokenizer_path))
     vocabulary = materialize_tidily(spark, partial(_vocabulary, texts, tokenizer))
     frequencies = texts.mapInArrow(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.corpus import letters_only
 from matinee.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
-from matinee.llm.tasks import share, slices_of, small_batches
+from matinee.llm.tasks import limit_arrow_batches, share, slices_of, small_batches
 from matinee.storage.scratch import materialize, scratch_scope
 
 # Terms for groups of people. Those in one list stand in for each other, and for the neutral term.
@@ -84,6 +84,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """How likely each whole text is toxic. Null and empty texts get the lowest score."""
+        limit_arrow_batches(spark)
         shared = share(spark, (self, Features(self.weights)))
 
         @F.arrow_udf("double")

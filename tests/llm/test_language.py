@@ -44,7 +44,7 @@ def test_odd_texts_ties_and_unequal_amounts_of_labelled_text(spark):
         *[(4, None, "none"), (5, "123", "digits"), (6, "unlabelled", None)],
     ]
     model = fit_languages(documents(spark, labelled, LANG))
-    assert list(model.parsers) == ["large", "small", "twin"]
+    assert list(model.texts) == ["large", "small", "twin"]
 
     cases = [
         (made_up_text(20, 3).upper(), "large", 1.0),
