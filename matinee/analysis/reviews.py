@@ -114,7 +114,7 @@ def catalogue_sentiment(
 ) -> DataFrame:
     """Every catalogue movie with its review counts and shares, all null if it has no review."""
     counted = movies.join(review_counts(ratings, tags, threshold), "movie_id", "left")
-    return counted.select("*", positive_percentage(), negative_percentage())
+    return counted.select(*movies.columns, *COUNTS, positive_percentage(), negative_percentage())
 
 
 def review_rows(
