@@ -10,6 +10,7 @@ JOBS = all_jobs()
 FIXED_SIZES = {
     "model_quality": 1,
     "stored_model_error": 1,
+    "release_rating_model": 1,
     "tune_rating_model": 6,
     "approx_user_quantiles": 14,
 }
