@@ -39,7 +39,7 @@ from matinee.storage.tables import empty_frame
 
 MAX_BROADCAST_MOVIES = 200_000
 MIN_PAIRS_PER_TASK = 10_000
-PAIRS_PER_STEP = 10_000
+PAIRS_PER_STEP = 5_000
 
 # The row of sums that covers every user, whether they rated a movie or not.
 _EVERYONE = -1
@@ -93,16 +93,20 @@ class TrainingSet:
         start = _start(self._spark.createDataFrame(self._movie_ids), settings).toArrow()
         start = start.sort_by("movie_id")
         ids, vectors = start["movie_id"].to_numpy(), to_matrix(start["features"])
-        added_up = sum_each([f"sums[{i}]" for i in range(1 + solver.n_terms)])
+        added_up = sum_each([f"terms[{i}]" for i in range(1 + solver.n_terms)])
+        too_many_to_fetch = self._histories.rdd.getNumPartitions() * len(ids) > MAX_BROADCAST_MOVIES
 
         for _ in range(settings.iterations):
             movies = self._spark.sparkContext.broadcast((ids, vectors))
             for_users = replace(solver, background=settings.implicit * vectors.T @ vectors)
             shares = self._histories.mapInArrow(
-                partial(_movie_sums, movies, for_users), "place long, sums array<double>"
+                partial(_movie_sums, movies, for_users), "place long, terms array<double>"
             )
-            totals = shares.groupBy("place").agg(added_up).toArrow().sort_by("place")
-            everyone, sums = np.split(to_matrix(totals["terms"]), [1])
+            if too_many_to_fetch:
+                shares = shares.groupBy("place").agg(added_up)
+            fetched = shares.toArrow().sort_by("place")
+            _, starts = np.unique(fetched["place"], return_index=True)
+            everyone, sums = np.split(np.add.reduceat(to_matrix(fetched["terms"]), starts), [1])
             user_gram = symmetric(everyone[:, 2 + size :], size)[0]
             for_movies = replace(solver, background=settings.implicit * user_gram)
             vectors = for_movies.minimise(sums[:, 0], sums[:, 1:])[0].astype(np.float64)
@@ -181,4 +185,4 @@ def _movie_sums(
         totals[places] += sums
         totals[_EVERYONE] += products.sum(axis=1)
     places = np.append(np.flatnonzero(totals[:n_movies, 0]), _EVERYONE)
-    yield pa.record_batch({"place": places, "sums": to_lists(totals[places])})
+    yield pa.record_batch({"place": places, "terms": to_lists(totals[places])})

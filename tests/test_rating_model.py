@@ -107,8 +107,9 @@ def test_one_exact_model_whatever_the_plan_and_the_partitions(spark, monkeypatch
         assert_optimal(movies[0], *zip(*hot, strict=True))
         assert fitted(seed=2)[1] != movies
     monkeypatch.setattr(training, "PAIRS_PER_STEP", 7)
-    for limit in ("MIN_PAIRS_PER_TASK", "MAX_BROADCAST_MOVIES"):
-        monkeypatch.setattr(training, limit, 5)
+    monkeypatch.setattr(training, "MIN_PAIRS_PER_TASK", 5)
+    for limit in (1000, 30, 5):
+        monkeypatch.setattr(training, "MAX_BROADCAST_MOVIES", limit)
         for side, expected in zip(fitted(), (users, movies), strict=True):
             assert side == {key: pytest.approx(x, abs=1e-4) for key, x in expected.items()}
 
