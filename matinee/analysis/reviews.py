@@ -127,7 +127,7 @@ def review_rows(
     """
     stars = ratings.where(has_ids()).groupBy(*PAIR, "rating").agg(F.count("*").alias("n_ratings"))
     tagged = materialize(tags.where(has_ids()).groupBy(*PAIR, "tag").count())
-    counted = skew_join(skew_join(tagged, movies, "movie_id"), stars, PAIR)
+    counted = skew_join(skew_join(tagged, movies, "movie_id"), stars, PAIR, keys_from=tagged)
     counted = counted.withColumn("count", F.col("count") * F.col("n_ratings")).drop("n_ratings")
     reviews = repeat_rows(counted, "count")
     return reviews.select(

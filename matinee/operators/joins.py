@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matinee.operators.partitioning import every_block, task_count
@@ -14,11 +14,18 @@ HOT_KEY_ROWS = 20_000
 HOT_KEYS_PER_TASK = 4
 PIECES_PER_TASK = 16
 PROBE_FRACTION = 0.002
+REMEMBERED_PROBES = 64
 STREAM_PIECES = 16
 
+_probes: dict[tuple[int, ...], list[Row]] = {}
+
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give the same result as `rows.join(lookup, on, how)`, where `rows` may have hot keys.
 
@@ -28,6 +35,9 @@ def skew_join(
     relied on for that, because it leaves a join alone when either side comes straight from an
     aggregate or the next step needs the join's partitioning. A stream's hot keys cannot be known
     in advance, so there every key is salted.
+
+    Where `rows` is itself a join, name the table that its keys come from as `keys_from`. Hot keys
+    are then looked for there, and the earlier join is not run a second time.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
@@ -41,7 +51,8 @@ def skew_join(
     if _has_small_input(lookup):
         # Spark guesses a join's size as the product of its sides; a stored copy shows the true one.
         lookup = materialize(lookup)
-    n_pieces = None if _is_broadcastable(lookup) else _pieces_of_hot_keys(rows, keys)
+    probed = rows if keys_from is None else keys_from
+    n_pieces = None if _is_broadcastable(lookup) else _pieces_of_hot_keys(probed, keys)
     if n_pieces is None:
         return rows.join(lookup, keys, how)
     return _salted_join(rows, lookup, keys, how, n_pieces)
@@ -65,10 +76,8 @@ def _pieces_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     n_tasks = task_count(rows.sparkSession)
     typed_keys = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
     hashed = f"xxhash64({', '.join(typed_keys)})"
-    probe = rows.selectExpr(f"{hashed} AS key").sample(PROBE_FRACTION, seed=0)
-    sizes = probe.rollup("key").agg((F.count("*") / PROBE_FRACTION).alias("n_rows"))
-    largest = sizes.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"))
-    n_rows = dict(largest.take(HOT_KEYS_PER_TASK * n_tasks + 1))
+    probe = rows.selectExpr(f"{hashed} AS key").sample(fraction=PROBE_FRACTION, seed=0)
+    n_rows = dict(_largest_keys(probe, HOT_KEYS_PER_TASK * n_tasks))
     rows_per_task = n_rows.pop(None, 0) / n_tasks
 
     tiers = defaultdict(list)
@@ -80,13 +89,33 @@ def _pieces_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     return F.expr(f"CASE {cases} ELSE 1 END") if tiers else None
 
 
+def _largest_keys(probe: DataFrame, n_keys: int) -> list[Row]:
+    """The estimated rows of the largest keys, and under null those of all keys.
+
+    The same table and key are probed again only when the table's size has changed.
+    """
+    asked = _plan(probe).semanticHash(), _input_size(probe), n_keys
+    found = _probes.get(asked)
+    if found is None:
+        if len(_probes) >= REMEMBERED_PROBES:
+            _probes.clear()
+        sizes = probe.rollup("key").agg((F.count("*") / PROBE_FRACTION).alias("n_rows"))
+        largest = sizes.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"))
+        found = _probes[asked] = largest.take(n_keys + 1)
+    return found
+
+
 def _is_broadcastable(rows: DataFrame) -> bool:
     return _size(_plan(rows)) <= _broadcast_threshold(rows)
 
 
 def _has_small_input(rows: DataFrame) -> bool:
+    return _input_size(rows) <= _broadcast_threshold(rows)
+
+
+def _input_size(rows: DataFrame) -> int:
     scans = _plan(rows).collectLeaves()
-    return sum(_size(scans.apply(i)) for i in range(scans.size())) <= _broadcast_threshold(rows)
+    return sum(_size(scans.apply(i)) for i in range(scans.size()))
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

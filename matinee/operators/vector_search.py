@@ -78,9 +78,10 @@ def best_matches(
     grid = _pool_grids(queries, items) if pool else _single_grid(queries, items)
     tiles = grid.place(queries).unionByName(grid.place(items), allowMissingColumns=True)
     if excluded is not None:
+        pairs = excluded
         for side, key in ((items, [*pool, "item_id"]), (queries, [*pool, "query_id"])):
-            excluded = skew_join(excluded, side.select(*key), key, "left_semi")
-        pairs = grid.place(excluded.distinct())
+            pairs = skew_join(pairs, side.select(*key), key, "left_semi", keys_from=excluded)
+        pairs = grid.place(pairs.distinct())
         # Spark writes long runs of null lists to Arrow in quadratic time, but not empty lists.
         tiles = tiles.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
 

@@ -48,9 +48,10 @@ def cold_start_report(
     """Report how many ratings, users and movies the stored model cannot score, and why."""
     data = Dataset(spark, data_dir)
     model = FactorModel.stored_in(data, model_dir)
-    pairs = data.ratings.where(is_usable()).select(*PAIR)
+    pairs = rated = data.ratings.where(is_usable()).select(*PAIR)
     for key, vectors in (("user_id", model.users), ("movie_id", model.movies)):
-        pairs = skew_join(pairs, vectors.select(key, F.lit(True).alias(f"has_{key}")), key, "left")
+        known = vectors.select(key, F.lit(True).alias(f"has_{key}"))
+        pairs = skew_join(pairs, known, key, "left", keys_from=rated)
     status = (
         F.when(F.col("has_user_id") & F.col("has_movie_id"), "warm")
         .when(F.col("has_movie_id"), "cold_user")

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -37,6 +38,21 @@ def test_a_key_with_half_the_rows_is_shared_out(spark, no_broadcast, hot):
     assert max(task.n for task in tasks) < 0.3 * 800_000
 
 
+def test_a_table_and_key_are_probed_once_until_the_table_grows(spark, no_broadcast, tmp_path):
+    table, lookup = str(tmp_path / "rows"), spark.range(3)
+
+    def n_probes(*keys):
+        joined = rows = spark.read.parquet(table)
+        with mock.patch.object(type(rows), "collect", return_value=[]) as collect:
+            for key in keys:
+                joined = skew_join(joined, lookup.toDF(key), key, "left_semi", keys_from=rows)
+        return collect.call_count
+
+    for _ in range(2):
+        spark.range(50).selectExpr("id AS a", "id % 2 AS b").write.mode("append").parquet(table)
+        assert [n_probes("a", "a"), n_probes("b", "a"), n_probes("a", "b")] == [1, 1, 0]
+
+
 def test_a_small_lookup_made_by_a_join_is_measured_and_then_broadcast(spark, capsys):
     lookup = spark.range(5_000).join(spark.range(0, 10_000, 2), "id")
     joined = skew_join(spark.range(5_000_000), lookup, "id")
