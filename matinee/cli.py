@@ -11,6 +11,7 @@ from matinee.analysis.requests import ROUTE_ARGUMENTS, requesting_users
 from matinee.analysis.users import tendencies
 from matinee.jobs import all_jobs
 from matinee.models.factors import FactorModel
+from matinee.models.training import fit_ratings
 from matinee.plans.service.answers import respond
 from matinee.session import build_session
 from matinee.sources.dataset import SCHEMAS, Dataset
@@ -96,11 +97,13 @@ def _ask(options: argparse.Namespace) -> None:
     numbered = [{"request_id": number, **question} for number, question in enumerate(questions)]
     requests = spark.createDataFrame(numbered, SCHEMAS["requests"])
     model = FactorModel.load(spark, options.model) if options.model else None
-    responses = respond(requests, data.movies, data.ratings, data.tags, model)
     verdicts = {}
     if options.user_id:
+        model = model or fit_ratings(data.ratings)
+        errors = {"model_errors": model.errors(data.ratings).first().asDict()}
         asking = tendencies(data.ratings, requesting_users(requests))
-        verdicts = {row.user_id: row.asDict() for row in asking.collect()}
+        verdicts = {row.user_id: row.asDict() | errors for row in asking.collect()}
+    responses = respond(requests, data.movies, data.ratings, data.tags, model)
     for question, row in zip(questions, sorted(responses.collect()), strict=True):
         verdict = verdicts.get(question.get("user_id"), {})
         answer = {**question, **verdict, "status": row.status, "results": json.loads(row.response)}

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.stars import PAIR, is_usable
 from matinee.functions.vectors import dot
 from matinee.operators.joins import skew_join
 from matinee.sources.dataset import Dataset
@@ -50,10 +51,16 @@ class FactorModel:
         how = "left" if keep_unknown else "inner"
         users = self.users.withColumnRenamed("features", "user_features")
         movies = self.movies.withColumnRenamed("features", "movie_features")
-        joined = skew_join(skew_join(pairs, users, "user_id", how), movies, "movie_id", how)
+        with_users = skew_join(pairs, users, "user_id", how)
+        joined = skew_join(with_users, movies, "movie_id", how, keys_from=pairs)
         prediction = dot("user_features", "movie_features", self.n_factors)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 
+    def errors(self, ratings: DataFrame) -> DataFrame:
+        """One row `(n, rmse, mae)` over the usable ratings that the model can score."""
+        scored = self.score(ratings.where(is_usable()).select(*PAIR, "rating"))
+        return scored.agg(F.count("*").alias("n"), rmse().alias("rmse"), mae().alias("mae"))
+
 
 def saved_settings(spark: SparkSession, path: str) -> dict:
     """The settings that were saved with the last model under `path`."""

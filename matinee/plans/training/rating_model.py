@@ -12,15 +12,7 @@ from matinee.analysis.recommend import recommendations
 from matinee.analysis.requests import requesting_users
 from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, is_usable
-from matinee.models.factors import (
-    N_FACTORS,
-    REGULARISATION,
-    FactorModel,
-    both_sides,
-    error,
-    mae,
-    rmse,
-)
+from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel, both_sides, error
 from matinee.models.least_squares import fit_users
 from matinee.models.solver import Solver
 from matinee.models.training import Settings, TrainingSet, fit_ratings, rated_pairs
@@ -76,10 +68,9 @@ def model_quality(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
     With `model_dir`, the model saved there is measured instead, on the ratings that it can score.
     """
-    ratings = Dataset(spark, data_dir).ratings.where(is_usable()).select(*PAIR, "rating")
+    ratings = Dataset(spark, data_dir).ratings
     model = FactorModel.load(spark, model_dir) if model_dir else fit_ratings(ratings)
-    scored = model.score(ratings)
-    return scored.agg(F.count("*").alias("n"), rmse().alias("train_rmse"), mae().alias("train_mae"))
+    return model.errors(ratings).toDF("n", "train_rmse", "train_mae")
 
 
 def holdout_predictions(

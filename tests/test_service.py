@@ -173,5 +173,6 @@ def test_the_command_line_answers_single_questions(data, command):
     questions = ["--title", "Nothing", "--genre", "Drama", "--user-id", "5"]
     missed, drama, user = map(json.loads, command("ask", "--input", data, *questions))
     assert (user["tendency"], len(user["results"])) == ("high", 2)
+    assert 0 < user["model_errors"]["mae"] <= user["model_errors"]["rmse"]
     assert missed == {"route": "/movie", "title": "Nothing", "status": "empty", "results": []}
     assert [(movie["movie_id"], movie["tags"]) for movie in drama["results"]] == [(5, [None])]
