@@ -9,7 +9,7 @@ histories that shuffles only sums per movie. A larger one takes the same steps b
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -29,7 +29,6 @@ from matinee.models.least_squares import (
     normal_equations,
     rating_sums,
     solve,
-    sum_each,
 )
 from matinee.models.solver import Solver, symmetric
 from matinee.operators.partitioning import task_count
@@ -43,6 +42,8 @@ PAIRS_PER_STEP = 5_000
 
 # The row of sums that covers every user, whether they rated a movie or not.
 _EVERYONE = -1
+# A movie's sums travel as the bytes of their doubles, which Spark copies without unpacking them.
+_SUMS = "place long, sums binary"
 
 
 @dataclass(frozen=True)
@@ -93,20 +94,16 @@ class TrainingSet:
         start = _start(self._spark.createDataFrame(self._movie_ids), settings).toArrow()
         start = start.sort_by("movie_id")
         ids, vectors = start["movie_id"].to_numpy(), to_matrix(start["features"])
-        added_up = sum_each([f"terms[{i}]" for i in range(1 + solver.n_terms)])
+        shape = len(ids) + 1, 1 + solver.n_terms
         too_many_to_fetch = self._histories.rdd.getNumPartitions() * len(ids) > MAX_BROADCAST_MOVIES
 
         for _ in range(settings.iterations):
             movies = self._spark.sparkContext.broadcast((ids, vectors))
             for_users = replace(solver, background=settings.implicit * vectors.T @ vectors)
-            shares = self._histories.mapInArrow(
-                partial(_movie_sums, movies, for_users), "place long, terms array<double>"
-            )
+            shares = self._histories.mapInArrow(partial(_movie_sums, movies, for_users), _SUMS)
             if too_many_to_fetch:
-                shares = shares.groupBy("place").agg(added_up)
-            fetched = shares.toArrow().sort_by("place")
-            _, starts = np.unique(fetched["place"], return_index=True)
-            everyone, sums = np.split(np.add.reduceat(to_matrix(fetched["terms"]), starts), [1])
+                shares = shares.repartition("place").mapInArrow(partial(_merge_sums, shape), _SUMS)
+            sums, everyone = np.split(_added_up(shape, shares.toArrow().to_batches()), [_EVERYONE])
             user_gram = symmetric(everyone[:, 2 + size :], size)[0]
             for_movies = replace(solver, background=settings.implicit * user_gram)
             vectors = for_movies.minimise(sums[:, 0], sums[:, 1:])[0].astype(np.float64)
@@ -184,5 +181,25 @@ def _movie_sums(
         places, sums = solver.sums_by(*(column[by_movie] for column in pairs), products)
         totals[places] += sums
         totals[_EVERYONE] += products.sum(axis=1)
-    places = np.append(np.flatnonzero(totals[:n_movies, 0]), _EVERYONE)
-    yield pa.record_batch({"place": places, "terms": to_lists(totals[places])})
+    yield _packed(totals)
+
+
+def _merge_sums(
+    shape: tuple[int, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    yield _packed(_added_up(shape, batches))
+
+
+def _packed(totals: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(totals[:, 0])
+    sums = pa.array([row.tobytes() for row in totals[places]], pa.binary())
+    return pa.record_batch({"place": places, "sums": sums})
+
+
+def _added_up(shape: tuple[int, int], batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    totals = np.zeros(shape)
+    for batch in batches:
+        sums = np.frombuffer(b"".join(batch["sums"].to_numpy(False)))
+        cells = batch["place"].to_numpy()[:, None] * shape[1] + np.arange(shape[1])
+        np.add.at(totals.ravel(), cells.ravel(), sums)
+    return totals
