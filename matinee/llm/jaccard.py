@@ -1,11 +1,11 @@
-"""An exact Jaccard self-join on word shingles, reduced to groups of near copies.
+"""An exact Jaccard self-join on word shingles, as links or as groups of near copies.
 
 1. Documents with equal sets are represented by one of them.
 2. Shingles are counted over all sets, and sets with too many that nobody else has are ruled out.
 3. The others are indexed by their prefix signatures: single rare shingles and combinations of
    frequent ones.
-4. Sets under one signature are verified, but only while they lie in different groups. A large group
-   is thus joined through a few pivots and never by all its pairs.
+4. Sets under one signature are verified. For groups, that is needed only while they lie in
+   different ones, so a large group is joined through a few pivots and never by all its pairs.
 """
 
 import math
@@ -18,10 +18,12 @@ from matinee.llm.shingles import prefix_index, shingle_sets
 from matinee.llm.sieve import sift
 from matinee.operators.components import connected_components
 from matinee.operators.joins import skew_join
+from matinee.operators.partitioning import block_of, every_block
 from matinee.operators.ranking import first_per_group
 from matinee.storage.scratch import materialize, materialize_tidily
 
 PAIRS_PER_ENTRY = 2
+COMPONENTS_PER_LANE = 512
 
 
 def jaccard_groups(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -35,11 +37,20 @@ def jaccard_groups(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) ->
     that share an id give one row, for one of their texts, and rows without an id give none. Other
     columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or n_words < 1:
-        raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word.")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    return materialize_tidily(docs.sparkSession, lambda: _groups(texts, n_words, ratio))
+    return materialize_tidily(docs.sparkSession, lambda: _groups(docs, n_words, _ratio(threshold)))
+
+
+def jaccard_links(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """`(doc_id, other_id, similarity)` for the links behind `jaccard_groups`, `other_id` lower.
+
+    Documents with equal sets each have one link, of similarity 1, to the lowest id among them. That
+    one stands for them all in links to different sets, of which none is left out. Their number can
+    grow with the square of a group's size, so prefer `jaccard_groups` for removing copies.
+
+    Nulls, empty and long texts, ties, repeated rows, other columns and an empty table are treated
+    as they are there.
+    """
+    return materialize_tidily(docs.sparkSession, lambda: _links(docs, n_words, _ratio(threshold)))
 
 
 def drop_near_copies(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -50,7 +61,38 @@ def drop_near_copies(docs: DataFrame, n_words: int = 5, threshold: float = 0.8)
     return first_per_group(kept, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
 
 
-def _groups(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+def _ratio(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _groups(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+    members, distinct, sets = _sets(docs, n_words, threshold)
+    named = distinct.join(_components(sets, threshold), "doc_id", "left")
+    named = materialize(named.select("digest", F.coalesce("component", "doc_id").alias("first")))
+    return skew_join(members, named, "digest", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first", "doc_id").alias("component_id"),
+    )
+
+
+def _links(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+    members, distinct, sets = _sets(docs, n_words, threshold)
+    copies = (
+        skew_join(members, distinct.select("digest", F.col("doc_id").alias("other_id")), "digest")
+        .where(F.col("doc_id") != F.col("other_id"))
+        .select("doc_id", "other_id", F.lit(1.0).alias("similarity"))
+    )
+    entries = _entries(sets, threshold)
+    entries = _in_buckets(entries, materialize(_open_buckets(entries)))
+    return copies.union(_verified(_pairs_across_components(entries), sets, threshold))
+
+
+def _sets(docs: DataFrame, n_words: int, threshold: Fraction) -> tuple[DataFrame, ...]:
+    """Each document's digest, each digest's lowest id, and the shingles of those that may link."""
+    if not 0 < threshold <= 1 or n_words < 1:
+        raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word.")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     profiles = materialize(shingle_sets(texts, n_words, share=2 * (1 - threshold)))
     members = materialize(first_per_group(profiles.drop("shingles"), ["doc_id"], ["digest"]))
     distinct = materialize(
@@ -63,15 +105,7 @@ def _groups(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
     whole = shingle_sets(sift(texts, linkable, "doc_id"), n_words)
     whole = whole.join(linkable, ["doc_id", "digest"], "left_semi")
     whole = materialize(first_per_group(whole, ["doc_id", "digest"], ["size"]))
-    components = _components(materialize(_shared_shingles(whole, threshold)), threshold)
-
-    named = distinct.join(components, "doc_id", "left")
-    named = materialize(named.select("digest", F.coalesce("component", "doc_id").alias("first")))
-    return skew_join(members, named, "digest", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("first", "doc_id").alias("component_id"),
-    )
+    return members, distinct, materialize(_shared_shingles(whole, threshold))
 
 
 def _linkable(profiles: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
@@ -121,7 +155,7 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Once they are few, or pivots no longer halve them, all that remain are settled. So any two sets
     under one signature end up compared, ruled out by their sizes or connected through others.
     """
-    entries = materialize(prefix_index(sets, threshold)).withColumn("component", F.col("doc_id"))
+    entries = _entries(sets, threshold)
     components = entries.select("doc_id", "component").limit(0)
     n_pairs_before = math.inf
     while True:
@@ -129,11 +163,11 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         n_entries, n_pairs = buckets.agg(F.sum("n_entries"), F.sum("n_pairs")).first()
         if not n_pairs:
             return components
-        entries = materialize(skew_join(entries, buckets.select("signature", "pivot"), "signature"))
+        entries = _in_buckets(entries, buckets)
 
         settle_all = n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_pairs_before
         pairs = _pairs_across_components(entries) if settle_all else _pairs_with_pivots(entries)
-        links = _verified(pairs, sets, threshold).union(components)
+        links = _verified(pairs, sets, threshold).drop("similarity").union(components)
         components = connected_components(links).withColumnRenamed("node", "doc_id")
         if settle_all:
             return components
@@ -141,12 +175,22 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         n_pairs_before = n_pairs
         entries = (
             entries.where(F.col("doc_id") != F.col("pivot.doc_id"))
-            .drop("pivot", "component")
+            .drop("pivot", "n_lanes", "component")
             .join(components, "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
 
 
+def _entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return materialize(prefix_index(sets, threshold)).withColumn("component", F.col("doc_id"))
+
+
+def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    n_lanes = F.ceil(F.col("n_components") / COMPONENTS_PER_LANE).alias("n_lanes")
+    buckets = buckets.select("signature", "pivot", n_lanes)
+    return materialize(skew_join(entries, buckets, "signature"))
+
+
 def _open_buckets(entries: DataFrame) -> DataFrame:
     """The signatures that several components share. The pivot is the least altered set."""
     pivot = F.struct("n_own", "doc_id", "size", "max_partner", "component")
@@ -170,10 +214,13 @@ def _pairs_with_pivots(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_across_components(entries: DataFrame) -> DataFrame:
-    """Components meet by their bounds first, so a large one is listed only for a likely partner."""
+    """Components meet by their bounds first, so a large one is listed only for a likely partner.
+
+    The components of a crowded signature are dealt into lanes, which different tasks work through.
+    """
 
     def bounds(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("signature", "component").agg(
+        return rows.groupBy("signature", "component", "n_lanes").agg(
             F.min("size").alias("size"), F.max("max_partner").alias("max_partner")
         )
 
@@ -182,11 +229,14 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
 
     key = ["signature", "component"]
     smaller = entries.where(F.col("size") <= F.col("max_partner"))
-    meetings = bounds(entries).join(bounds(smaller).select(as_other("signature")), "signature")
+    dealt = bounds(entries).withColumn("lane", block_of("component", F.col("n_lanes")))
+    copied = bounds(smaller).withColumn("lane", every_block(F.col("n_lanes")))
+    meetings = dealt.join(copied.select(as_other("signature", "lane")), ["signature", "lane"])
     meetings = meetings.where(_may_link("other")).select(*key, "other")
-    seekers = entries.join(meetings, key).where(_may_link("other"))
+    seekers = skew_join(entries, meetings, key).where(_may_link("other"))
     seekers = seekers.select(as_other("signature", "other.component", also=("doc_id",)))
-    return smaller.join(seekers, key).where(_may_link("other")).select("doc_id", "other")
+    pairs = skew_join(smaller, seekers, key, keys_from=entries)
+    return pairs.where(_may_link("other")).select("doc_id", "other")
 
 
 def _may_link(other: str) -> Column:
@@ -198,16 +248,22 @@ def _may_link(other: str) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(a, b, similarity)` for the pairs that link. A large group's pivot is a hot key here."""
+
     def side(name: str) -> DataFrame:
         content = F.struct("size", "shingles").alias(f"of_{name}")
         return sets.select(F.col("doc_id").alias(name), content)
 
     ends = ("doc_id", "other.doc_id")
     pairs = pairs.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+    pairs = materialize(pairs)
     overlap = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
     total = F.col("of_a.size") + F.col("of_b.size")
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.where(_reaches(overlap, total, threshold / (1 + threshold))).select("a", "b")
+    return (
+        skew_join(skew_join(pairs, side("a"), "a"), side("b"), "b", keys_from=pairs)
+        .where(_reaches(overlap, total, threshold / (1 + threshold)))
+        .select("a", "b", (overlap / (total - overlap)).alias("similarity"))
+    )
 
 
 def _reaches(part: Column, whole: Column, ratio: Fraction) -> Column:

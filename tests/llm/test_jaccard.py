@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.llm import jaccard
-from matinee.llm.jaccard import jaccard_groups
+from matinee.llm.jaccard import jaccard_groups, jaccard_links
 from matinee.llm.shingles import prefix_signatures
 from matinee.llm.statements import NEAR_COPY_GROUPS
 from tests.llm.support import ODD_TEXTS, documents, made_up_text, made_up_words, sample_table
@@ -70,6 +70,33 @@ def test_groups_match_brute_force(spark, small_data, no_broadcast, monkeypatch):
     assert_same_rows(result, run_sql(small_data, NEAR_COPY_GROUPS, documents=table))
 
 
+def test_links_match_brute_force_when_buckets_are_split(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr("matinee.llm.shingles.FREQUENCY_LIMITS", (4, 30))
+    monkeypatch.setattr(jaccard, "COMPONENTS_PER_LANE", 3)
+    base, long = made_up_words(150, 1), made_up_words(20_000, 3)
+    texts = [
+        *(edited(base, seed % 4, seed, new_words=2) for seed in range(60)),
+        *(" ".join(made_up_words(n, 4)) for n in (24, 20, 19)),
+        *(edited(long, 100, seed, new_words=999) for seed in range(2)),
+        *[*ODD_TEXTS, "Two\tWORDS ", "two words"] * 2,
+    ]
+    rows, firsts, expected = list(enumerate(texts)), {}, []
+    for doc_id, text in rows:
+        if words := (text or "").encode().lower().split():
+            shingles = frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+            if firsts.setdefault(shingles, doc_id) != doc_id:
+                expected.append((doc_id, firsts[shingles], 1.0))
+    for x, y in itertools.combinations(firsts, 2):
+        if 5 * len(x & y) >= 4 * len(x | y):
+            expected.append((firsts[y], firsts[x], len(x & y) / len(x | y)))
+    assert (61, 60, 0.8) in expected and len(expected) > 100
+    assert_same_rows(jaccard_links(documents(spark, [*rows, *rows[:9], (None, "x")])), expected)
+
+
+def test_no_documents_have_no_links(spark):
+    assert jaccard_links(documents(spark, [])).isEmpty()
+
+
 def test_a_large_group_is_not_verified_pair_by_pair(spark, monkeypatch):
     verify, n_pairs = jaccard._verified, []
 
