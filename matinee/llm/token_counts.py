@@ -16,7 +16,7 @@ from matinee.llm.tokenizer import ByteBpe
 from matinee.storage.scratch import materialize_tidily
 
 COMMON_PRE_TOKENS = 650_000
-COMMON_BYTES = 64
+COMMON_BYTES = 16 << 20
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -24,7 +24,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     The corpus's distinct pre-tokens are tokenized once each, joined to every document's pre-token
     frequencies and summed. The commonest, which would be hot keys, are broadcast: at most
-    `COMMON_PRE_TOKENS` of at most `COMMON_BYTES`. All others are joined by a shuffle.
+    `COMMON_PRE_TOKENS`, of `COMMON_BYTES` in all. The others are joined by a shuffle, and each of
+    them is rarer than all of those, so it has only a tiny share of the corpus.
 
     A null or empty text counts 0, and a text of any length is counted whole. Rows that share an id,
     repeats and null ids included, add up to one row. Other columns are ignored, and no rows give
@@ -67,11 +68,12 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 def _commonest(vocabulary: DataFrame) -> dict[str, int]:
     """Their pieces. A threshold from the counts of counts saves sorting the vocabulary."""
-    short = vocabulary.where(F.octet_length("pre_token") <= COMMON_BYTES)
-    levels = short.groupBy("n_uses").count().orderBy(F.desc("n_uses")).take(COMMON_PRE_TOKENS + 1)
-    totals = zip(levels, itertools.accumulate(level["count"] for level in levels), strict=True)
-    too_rare = next((level.n_uses for level, total in totals if total > COMMON_PRE_TOKENS), 0)
-    common = short.where(F.col("n_uses") > too_rare).select("pre_token", "n_pieces").toArrow()
+    levels = vocabulary.groupBy("n_uses").agg(F.count("*"), F.sum(F.octet_length("pre_token")))
+    levels = levels.orderBy(F.desc("n_uses")).take(COMMON_PRE_TOKENS + 1)
+    n_uses, n_pre_tokens, n_bytes = np.array(levels, np.int64).reshape(-1, 3).T
+    beyond = (n_pre_tokens.cumsum() > COMMON_PRE_TOKENS) | (n_bytes.cumsum() > COMMON_BYTES)
+    too_rare = int(n_uses[beyond].max(initial=0))
+    common = vocabulary.where(F.col("n_uses") > too_rare).select("pre_token", "n_pieces").toArrow()
     return dict(zip(*(column.to_numpy().tolist() for column in common.columns), strict=True))
 
 

@@ -10,12 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matinee.llm import token_counts
 from matinee.llm.packing import fullest_filling, pack_documents, plan_sequences
 from matinee.llm.queries import packed_sequences
 from matinee.llm.token_counts import count_tokens
 from matinee.llm.tokenizer import ByteBpe
 from tests.llm.support import ODD_TEXTS, documents, library_ids, made_up_text, sample_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 FRAGMENTS = [*" \n\t'sdA1é. \x1c\x85😀", "  ", "'ll", "re", "<|endoftext|>", "<|endof", "text|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
@@ -49,6 +50,14 @@ def test_counts_through_both_the_broadcast_and_the_shuffle(spark, small_data, mo
     assert_same_rows(counts, [(doc_id, *sums.tolist()) for doc_id, sums in expected.items()])
 
 
+@pytest.mark.parametrize("n_bytes, n_common", [(79, 0), (80, 1), (84, 1), (85, 3), (1000, 4)])
+def test_the_commonest_are_broadcast_whatever_their_length(spark, monkeypatch, n_bytes, n_common):
+    monkeypatch.setattr(token_counts, "COMMON_BYTES", n_bytes)
+    rows = [("-" * 80, 900, 2), (" a", 50, 1), (" é", 50, 1), (" rare", 1, 1)]
+    vocabulary = frame(spark, "pre_token string, n_uses bigint, n_pieces int", rows)
+    assert token_counts._commonest(vocabulary) == {row[0]: row[2] for row in rows[:n_common]}
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 29), min_size=1, max_size=9))
 def test_a_filling_is_as_full_as_any_with_the_longest_piece(lengths):
