@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.llm.tasks import limit_arrow_batches, share, small_batches
 from matinee.llm.tokenizer import ByteBpe
+from matinee.operators.joins import skew_join
 from matinee.operators.ranking import first_per_group, top_k
 from matinee.storage.scratch import materialize_counted
 
@@ -163,7 +164,7 @@ def _in_segments(turns: DataFrame, history_turns: int) -> DataFrame:
 
     order = ["turn", "role", "text"]
     ends = later.groupBy("conversation").agg(F.max("segment").alias("last"))
-    long = own.join(ends, "conversation")
+    long = skew_join(own, ends, "conversation", keys_from=turns)
     systems = (
         first_per_group(long, ["conversation"], order)
         .where(F.col("role") == SYSTEM)

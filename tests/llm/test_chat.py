@@ -29,7 +29,7 @@ def test_spans_worked_by_hand():
     assert spans == [(0, 0, 3), (2, 3, 5), (5, 5, 6), (6, 6, 7), (7, 7, 8)]
 
 
-def test_windows_of_long_and_odd_conversations(spark, monkeypatch):
+def test_windows_of_long_and_odd_conversations(spark, tiny_limits, monkeypatch):
     monkeypatch.setattr("matinee.llm.chat.SEGMENT_TURNS", 16)
 
     def talk(conv_id, numbers):
