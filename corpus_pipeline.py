@@ -14,7 +14,7 @@ from matinee.llm.credentials import redact_secrets
 from matinee.llm.decontamination import drop_contaminated
 from matinee.llm.jaccard import drop_near_copies
 from matinee.llm.language import fit_languages, keep_known_languages
-from matinee.llm.queries import BENCHMARK_WINDOW, MIN_JACCARD, SHINGLE_WORDS, packing_manifest
+from matinee.llm.queries import BENCHMARK_WINDOW, packing_manifest
 from matinee.storage.scratch import materialize_tidily
 
 
@@ -29,9 +29,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of each group of near copies.
 
-    Null and wordless texts are copies of nothing and stay. Rows without an id go.
+    Near copies have a Jaccard similarity of 0.8 or more on shingles of five words. Null and
+    wordless texts are copies of nothing and stay. Rows without an id go.
     """
-    return drop_near_copies(docs, SHINGLE_WORDS, MIN_JACCARD)
+    return drop_near_copies(docs, n_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

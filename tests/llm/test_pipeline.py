@@ -24,6 +24,7 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
         **dict(enumerate([None, "", "12 345", "전혀 다른 글자로 쓴 글입니다"], 20)),
         30: clean[3].upper(),
         31: f"{clean[4]} more",
+        32: f"{clean[5]} {made_up_text(19, 32)}",
         40: f"{made_up_text(80, 40)} {item}",
         # A credential made up for the test.
         50: f"{made_up_text(80, 50)} password=made-up-for-test",
@@ -45,7 +46,7 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, folder).toPandas()
-    assert seen[1:] == [{30, 31, 40, 50, None}, {40, 50}, {50}, {50}]
+    assert seen[1:] == [{30, 31, 32, 40, 50, None}, {40, 50}, {50}, {50}]
 
     kept = clean | {50: f"{made_up_text(80, 50)} password=[REDACTED]"}
     ids = {doc_id: np.array([*library_ids(text), 0], "<u4") for doc_id, text in kept.items()}
