@@ -1,5 +1,7 @@
 """A factor model of what users choose to watch (Hu, Koren and Volinsky, 2008)."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +10,27 @@ from matinee.models.training import Settings, TrainingSet
 from matinee.operators.joins import skew_join
 from matinee.storage.scratch import materialize
 
-VIEWING_SETTINGS = Settings(regularisation=0.2, implicit=True)
-
 
-def fit_viewings(
-    viewings: DataFrame,
-    settings: Settings = VIEWING_SETTINGS,
-    confidence: float = 5.0,
-    one_time_confidence: float = 0.5,
-) -> FactorModel:
-    """Fit a vector for every user and movie to all the distinct `(user_id, movie_id)` rows.
+@dataclass(frozen=True)
+class ViewingSettings:
+    """How much a viewing weighs, and how strongly the vectors are held back.
 
     Every user and movie counts as a 0 of weight 1, and a viewing makes that a 1 of weight
-    `1 + confidence`. A user's only viewing gets less, since it says nothing about which movies go
-    together and a rush of such users would take over a factor.
+    `1 + confidence`. A user's only viewing has a confidence of its own, since it says nothing about
+    which movies go together and a rush of such users can take over a factor.
+
+    The defaults had the most hits in `tune_viewing_model`.
     """
+
+    regularisation: float = 0.2
+    confidence: float = 20.0
+    one_time_confidence: float = 0.5
+
+
+def fit_viewings(viewings: DataFrame, settings: ViewingSettings = ViewingSettings()) -> FactorModel:
+    """Fit a vector for every user and movie to all the distinct `(user_id, movie_id)` rows."""
     counts = materialize(viewings.groupBy("user_id").count())
-    extra = F.when(F.col("count") > 1, confidence).otherwise(one_time_confidence)
+    extra = F.when(F.col("count") > 1, settings.confidence).otherwise(settings.one_time_confidence)
     sums = {"n_ratings": extra, "squares": 1 + extra, "total": 1 + extra}
     pairs = skew_join(viewings, counts, "user_id").withColumns(sums).drop("count")
-    return TrainingSet(pairs).fit(settings)
+    return TrainingSet(pairs).fit(Settings(regularisation=settings.regularisation, implicit=True))

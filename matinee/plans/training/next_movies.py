@@ -1,25 +1,71 @@
 """Predicting what users will watch, whatever they will think of it."""
 
+from dataclasses import asdict
+from functools import reduce
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.analysis.catalogue import LIST_LENGTH, in_catalogue
 from matinee.analysis.recommend import top_unseen_movies
 from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, has_ids
-from matinee.models.viewing import fit_viewings
+from matinee.models.viewing import ViewingSettings, fit_viewings
+from matinee.session import side_by_side
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
 
+TRIAL_FROM, FUTURE_FROM = "2023-01-01", "2024-01-01"
+REGULARISATION_CHOICES = (0.05, 0.2)
+CONFIDENCE_CHOICES = (5.0, 20.0)
+ONE_TIME_CONFIDENCE_CHOICES = (0.5, 5.0)
+
 
 def implicit_recommendations(
-    spark: SparkSession, data_dir: str, future_from: str = "2024-01-01", k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, future_from: str = FUTURE_FROM, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Learn what users chose to watch, regardless of stars, and predict their next five movies.
 
     Only the catalogue movies rated before `future_from`, or at no known time, are learned from.
     """
     data = Dataset(spark, data_dir)
-    past = data.ratings.where(has_ids() & ~is_since("rated_at", future_from)).select(*PAIR)
-    viewings = materialize(in_catalogue(past, data.movies).distinct())
+    viewings = _viewings_before(data, future_from)
     lists = top_unseen_movies(fit_viewings(viewings), viewings, data.movies, k)
     return lists.withColumnRenamed("prediction", "score")
+
+
+def tune_viewing_model(
+    spark: SparkSession,
+    data_dir: str,
+    trial_from: str = TRIAL_FROM,
+    future_from: str = FUTURE_FROM,
+    k: int = LIST_LENGTH,
+    parallel_fits: int = 4,
+) -> DataFrame:
+    """Compare settings of the viewing model on a split inside the past, leaving the future unseen.
+
+    Each combination learns from the viewings before `trial_from`. Its row tells how many movies it
+    listed, and how many of those their users went on to watch before `future_from`.
+    """
+    data = Dataset(spark, data_dir)
+    earlier, past = (_viewings_before(data, day) for day in (trial_from, future_from))
+    watched = past.withColumn("watched", F.lit(True))
+
+    def attempt(settings: ViewingSettings) -> DataFrame:
+        lists = top_unseen_movies(fit_viewings(earlier, settings), earlier, data.movies, k)
+        hits = lists.join(watched, list(PAIR), "left").agg(
+            *(F.lit(value).alias(name) for name, value in asdict(settings).items()),
+            F.count("*").alias("n_listed"),
+            F.count("watched").alias("n_hits"),
+        )
+        return materialize(hits)
+
+    grid = product(REGULARISATION_CHOICES, CONFIDENCE_CHOICES, ONE_TIME_CONFIDENCE_CHOICES)
+    trials = side_by_side(spark, attempt, starmap(ViewingSettings, grid), parallel_fits)
+    return reduce(DataFrame.union, trials)
+
+
+def _viewings_before(data: Dataset, day: str) -> DataFrame:
+    rated = data.ratings.where(has_ids() & ~is_since("rated_at", day)).select(*PAIR)
+    return materialize(in_catalogue(rated, data.movies).distinct())

@@ -12,6 +12,7 @@ FIXED_SIZES = {
     "stored_model_error": 1,
     "release_rating_model": 1,
     "tune_rating_model": 6,
+    "tune_viewing_model": 8,
     "approx_user_quantiles": 14,
 }
 

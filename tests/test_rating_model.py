@@ -13,7 +13,7 @@ from matinee.models import solver, training
 from matinee.models.factors import FactorModel, rmse, saved_settings
 from matinee.models.online import ANCHOR_WEIGHT, OnlineModel
 from matinee.plans.scoring.lists import stored_model_recommendations
-from matinee.plans.training.next_movies import implicit_recommendations
+from matinee.plans.training.next_movies import implicit_recommendations, tune_viewing_model
 from matinee.plans.training.rating_model import (
     fold_in_new_users,
     holdout_predictions,
@@ -296,3 +296,16 @@ def test_viewing_lists_foresee_more_than_popularity(spark, medium_data):
         SELECT user_id, unnest(arg_max(movie_id, n, 5)) AS movie_id FROM unseen GROUP BY user_id"""
     popular = run_sql(medium_data, statement)
     assert hits(implicit_recommendations(spark, medium_data).toArrow()) > hits(popular)
+
+
+def test_viewing_settings_are_judged_without_the_future(spark, tmp_path, monkeypatch):
+    for choices in ("REGULARISATION_CHOICES", "ONE_TIME_CONFIDENCE_CHOICES"):
+        monkeypatch.setattr(f"matinee.plans.training.next_movies.{choices}", (0.5,))
+    # Each user has seen one of three movies, so any model lists the other two.
+    earlier = [(n, n, 3.0, utc("2022-06-01")) for n in (1, 2, 3)]
+    trial = [(user, movie, None, utc("2023-06-01")) for user, movie in [(1, 2), (1, 2), (2, 2)]]
+    future = [(user, 1, 5.0, utc("2024-06-01")) for user in (2, 3)]
+    movies = [(n, "A", "Drama") for n in (1, 2, 3)]
+    data = write_tables(tmp_path, movies=movies, ratings=earlier + trial + future)
+    trials = sorted(tune_viewing_model(spark, data).collect())
+    assert trials == [(0.5, 5.0, 0.5, 6, 1), (0.5, 20.0, 0.5, 6, 1)]
