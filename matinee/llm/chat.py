@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,7 +18,7 @@ from matinee.llm.tasks import limit_arrow_batches, share, small_batches
 from matinee.llm.tokenizer import ByteBpe
 from matinee.operators.joins import skew_join
 from matinee.operators.ranking import first_per_group, top_k
-from matinee.storage.scratch import materialize_counted
+from matinee.storage.scratch import materialize_counted, materialize_tidily
 
 SYSTEM, ASSISTANT = "system", "assistant"
 SEGMENT_TURNS = 1024
@@ -113,7 +113,9 @@ class _Turn(NamedTuple):
 def chat_windows(
     turns: DataFrame, tokenizer_path: str | None = None, budget: WindowBudget | None = None
 ) -> DataFrame:
-    """Rows of `WINDOW_SCHEMA` from `(conv_id, turn, role, text)`, in order of segment and window.
+    """Rows of `WINDOW_SCHEMA` from `(conv_id, turn, role, text)`.
+
+    The windows of one segment follow each other, in order, within one partition.
 
     A window holds whole turns. After the first, it begins with `n_repeated` turns that were shown
     before: the opening system turn, if any, and a little history. `loss_spans` are the code points
@@ -128,7 +130,7 @@ def chat_windows(
     limit_arrow_batches(turns.sparkSession)
     tokenizer = share(turns.sparkSession, ByteBpe(tokenizer_path))
     turns = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
+        _conversation(),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
@@ -141,6 +143,22 @@ def chat_windows(
     )
 
 
+def short_and_long(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that are sure to be one segment, and all other turns."""
+    keyed = turns.select(_conversation(), "conv_id", "turn", "role", "text")
+    sizes = keyed.groupBy("conversation").count().where(F.col("count") > SEGMENT_TURNS)
+    long = materialize_tidily(turns.sparkSession, lambda: sizes.select("conversation"))
+    return (
+        skew_join(keyed, long, "conversation", "left_anti").drop("conversation"),
+        skew_join(keyed, long, "conversation", "left_semi").drop("conversation"),
+    )
+
+
+def _conversation() -> Column:
+    """The id in a struct, where null is a key like any other."""
+    return F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
+
+
 def _in_segments(turns: DataFrame, history_turns: int) -> DataFrame:
     """Cut long conversations into segments of about `SEGMENT_TURNS` that tasks format separately.
 

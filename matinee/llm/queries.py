@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matinee.llm.chat import ChatTemplate, chat_windows
+from matinee.llm.chat import ChatTemplate, chat_windows, short_and_long
 from matinee.llm.corpus import read_table
 from matinee.llm.credentials import STRONG_KINDS, find_secrets
 from matinee.llm.decontamination import contamination_report
@@ -45,13 +45,15 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the targets that can be read back.
 
     A digest is sequential, so a conversation's windows stream through one task, one at a time.
+    That is the task that made them, unless the conversation was formatted in several segments.
     """
-    return (
-        chat_windows(turns)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment", "window")
-        .mapInArrow(_digest_conversations, from_arrow_schema(DIGEST_SCHEMA))
-    )
+
+    def digests(windows: DataFrame) -> DataFrame:
+        return windows.mapInArrow(_digest_conversations, from_arrow_schema(DIGEST_SCHEMA))
+
+    short, long = map(chat_windows, short_and_long(turns))
+    reunited = long.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
+    return digests(short).union(digests(reunited))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

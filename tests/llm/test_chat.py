@@ -1,11 +1,13 @@
 """Chat windows can be read back, keep their budget and teach each answer once."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm.chat import ChatTemplate, WindowBudget, chat_windows
+from matinee.llm.queries import conversation_digests
 from tests.llm.support import library_ids, made_up_text, with_clashes
 from tests.support import frame
 
@@ -74,5 +76,23 @@ def test_windows_of_long_and_odd_conversations(spark, tiny_limits, monkeypatch):
     assert len({window.segment for window in windows if window.conv_id == 1}) > 5
 
 
+def test_short_and_long_conversations_get_one_digest_each(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr("matinee.llm.chat.SEGMENT_TURNS", 16)
+    rows, expected = [], {}
+    for conv_id, n_turns in {1: 1, 2: 16, 3: 17, 4: 90, None: 40}.items():
+        # All turns are made up for the test.
+        turns = [(("user", "assistant")[n % 2], made_up_text(40, n)) for n in range(n_turns)]
+        rows += [(conv_id, 5 * n, *turn) for n, turn in enumerate(turns)]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        taught = "".join(text for _, text in turns[1::2])
+        of_said, of_taught = (sha256(text.encode()).hexdigest() for text in (said, taught))
+        expected[conv_id] = (n_turns, of_said, len(taught), of_taught)
+
+    found = conversation_digests(with_clashes(frame(spark, TURNS, rows[::-1]))).collect()
+    assert len(found) == len(expected)
+    assert {row.conv_id: row[1:5] for row in found} == expected
+
+
 def test_no_rows_give_no_rows(spark):
+    assert conversation_digests(frame(spark, TURNS, [])).isEmpty()
     assert chat_windows(frame(spark, TURNS, [])).isEmpty()
