@@ -49,18 +49,20 @@ PARAGRAPH_BREAK = Kind("break", "break", r"\n[\t\r ]*\n")
 KINDS = (*STRONG_KINDS, *WEAK_KINDS, PARAGRAPH_BREAK)
 
 
-def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = 300, whole_matches: bool = False) -> DataFrame:
     """`(doc_id, spans)` for each row, where a span is `(start, end, kind, part, linked)`.
 
-    Positions count code points from 0 and `end` is exclusive; of an assignment, the value is the
-    span. Matches of one kind are leftmost and do not overlap. Spans are in order of `start`, ties
-    in the order of `KINDS`. `linked` says that a complementary part lies within `reach` characters:
-    a secret for an identifier or endpoint, and one of those for a secret.
+    Positions count code points from 0 and `end` is exclusive. Of an assignment, the value is the
+    span; with `whole_matches`, a strong one is reported from its keyword on. Matches of one kind
+    are leftmost and do not overlap. Spans are in order of `start`, ties in the order of `KINDS`.
+    `linked` says that a complementary part lies within `reach` characters of the value: a secret
+    for an identifier or endpoint, and one of those for a secret.
 
     Null and empty texts have no spans, and long ones are read whole. Each row gets its own spans,
     even if it is repeated or has no id. Other columns are ignored, and no rows give no rows.
     """
-    found = docs.select(document_key()).join(_spans(docs, reach), "document", "left")
+    spans = _spans(docs, reach, whole_matches)
+    found = docs.select(document_key()).join(spans, "document", "left")
     return found.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -82,9 +84,13 @@ def redact_secrets(docs: DataFrame, reach: int = 300, placeholder: str = "[REDAC
     )
 
 
-def _spans(docs: DataFrame, reach: int) -> DataFrame:
+def _spans(docs: DataFrame, reach: int, whole_matches: bool = False) -> DataFrame:
     parts = _linked(materialize(_candidates(docs)), reach)
-    reported = parts.where((F.col("rank") < len(STRONG_KINDS)) | F.col("linked"))
+    is_strong = F.col("rank") < len(STRONG_KINDS)
+    reported = parts.where(is_strong | F.col("linked"))
+    if whole_matches:
+        start = F.when(is_strong, F.col("end") - F.col("match_length")).otherwise(F.col("start"))
+        reported = reported.withColumn("start", start)
     span = F.struct("start", "end", "kind", "part", "linked").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span)))
     return reported.groupBy("document").agg(in_order["span"].alias("spans"))
@@ -107,7 +113,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", scope)
         .where(F.col("fits") & ~is_break)
-        .select("document", "scope", "rank", "kind", "part", "start", "end")
+        .select("document", "scope", "rank", "kind", "part", "start", "end", "match_length")
     )
 
 
@@ -129,6 +135,7 @@ def _matches(kind: Kind) -> Column:
             nth.alias("nth"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             length.alias("length"),
+            F.length(piece["match"]).alias("match_length"),
             length.between(kind.min_length, kind.max_length).alias("fits"),
         )
 

@@ -78,7 +78,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     strong = [kind.name for kind in STRONG_KINDS]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

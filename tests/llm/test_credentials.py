@@ -26,7 +26,7 @@ RULES = {
 
 def strong_findings(text):
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -52,6 +52,14 @@ def test_strong_findings_match_a_plain_search(spark, medium_data, tmp_path, no_p
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    table = pa.table({"doc_id": [1], "text": [f'😀 Token = "{HEX}"']})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    row = document_secrets(spark, tmp_path).first()
+    assert row.spans == "assign:2:43,hex:11:43"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_weak_candidates_need_a_complement_in_their_scope(spark):
     cases = {
         OPAQUE: [],
