@@ -22,12 +22,14 @@ _BLOCK_PIVOTS = 12
 class Solver:
     """Minimises squared error plus `regularisation * n_ratings` times the squared length.
 
-    A `background` matrix B adds `x'Bx` to the loss of every vector.
+    A `background` matrix B adds `x'Bx` to the loss of every vector. Where a vector has an anchor,
+    its squared distance from that costs `anchor_weight`.
     """
 
     n_factors: int
     regularisation: float
     background: np.ndarray | float = 0.0
+    anchor_weight: float = 0.0
 
     def __post_init__(self):
         if self.regularisation <= 0:
@@ -37,36 +39,20 @@ class Solver:
     def n_terms(self) -> int:
         return (self.n_factors + 1) * (self.n_factors + 2) // 2
 
-    def products(self, vectors: np.ndarray) -> np.ndarray:
-        """A column for each vector: what one rating of 1 star adds to a count and its terms.
-
-        The squared ratings are left at 0, since they change the loss but not the best vector.
-        """
-        x, (row, column) = vectors.T.astype(np.float64, "C"), np.triu_indices(self.n_factors)
-        return np.vstack([np.ones(len(vectors)), np.zeros(len(vectors)), x, x[row] * x[column]])
-
-    def sums_by(
-        self,
-        ids: np.ndarray,
-        others: np.ndarray,
-        n: np.ndarray,
-        total: np.ndarray,
-        products: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each of the sorted ids with its count and terms, from the other side's `products`."""
-        shares, matrix_from = products.take(others, axis=1), 2 + self.n_factors
-        shares[0] = n
-        shares[2:matrix_from] *= total
-        shares[matrix_from:] *= shares[0]
-        distinct, starts = np.unique(ids, return_index=True)
-        return distinct, np.add.reduceat(shares, starts, axis=1).T
+    def best_vectors(
+        self, n_ratings: np.ndarray, target: np.ndarray, gram: np.ndarray
+    ) -> np.ndarray:
+        """The best vector for each system. The background and the penalty are added to `gram`."""
+        if np.any(self.background):
+            gram += self.background
+        np.einsum("nii->ni", gram)[:] += self.regularisation * n_ratings[:, None]
+        return non_negative_minimum(gram, target).astype(np.float32)
 
     def minimise(self, n_ratings: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best vector and its loss for each row of terms."""
         squares, target, triangle = np.split(terms, [1, 1 + self.n_factors], axis=1)
-        penalty = self.regularisation * n_ratings[:, None, None] * np.eye(self.n_factors)
-        gram = symmetric(triangle, self.n_factors) + self.background + penalty
-        x = non_negative_minimum(gram, target).astype(np.float32)
+        gram = symmetric(triangle, self.n_factors)
+        x = self.best_vectors(n_ratings, target, gram)
         loss = squares[:, 0] + ((np.einsum("nij,nj->ni", gram, x) - 2 * target) * x).sum(axis=1)
         return x, loss.clip(min=0)
 
@@ -99,22 +85,39 @@ def non_negative_minimum(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     `_BLOCK_PIVOTS` only the first is swapped, which is sure to end (Murty, 1974).
     """
     x = np.zeros(target.shape)
-    free = target > 0
-    identity = np.eye(target.shape[1], dtype=bool)
+    g, t = np.ascontiguousarray(gram.transpose(1, 2, 0)), np.ascontiguousarray(target.T)
+    free, coordinates = t > 0, np.arange(len(t))[:, None]
+    slack = _TOLERANCE * np.abs(t).max(axis=0)
     pending, step = np.arange(len(target)), 0
     while len(pending):
-        g, t, f = gram[pending], target[pending], free[pending]
-        reduced = np.where(f[:, :, None] & f[:, None, :], g, identity)
-        trial = np.linalg.solve(reduced, (t * f)[:, :, None])[:, :, 0]
-        slope = np.einsum("nij,nj->ni", g, trial) - t
-        wrong = np.where(f, trial < 0, slope < -_TOLERANCE * np.abs(t).max(axis=1, keepdims=True))
+        trial = _solve_free(g, t, free)
+        wrong = np.where(free, trial < 0, np.einsum("ijn,jn->in", g, trial) - t < -slack)
         if step >= _BLOCK_PIVOTS:
-            wrong &= identity[wrong.argmax(axis=1)]
-        x[pending], free[pending] = trial, f ^ wrong
-        pending, step = pending[wrong.any(axis=1)], step + 1
+            wrong &= coordinates == wrong.argmax(axis=0)
+        x[pending], step = trial.T, step + 1
+        left = np.flatnonzero(wrong.any(axis=0))
+        pending, g, t, free, slack = (
+            values.take(left, axis=-1) for values in (pending, g, t, free ^ wrong, slack)
+        )
     return x
 
 
+def _solve_free(gram: np.ndarray, target: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Gaussian elimination on the free coordinates of all systems, which lie along the last axis.
+
+    The systems are so small that a library call for each would cost more than its arithmetic.
+    """
+    upper, lower, x = np.empty_like(gram), np.empty_like(gram), np.empty_like(target)
+    for j in range(len(target)):
+        upper[j, j:] = gram[j, j:] - np.einsum("in,ijn->jn", lower[:j, j], upper[:j, j:])
+        inverse = free[j] / upper[j, j]
+        np.multiply(upper[j, j:], inverse, out=lower[j, j:])
+        x[j] = (target[j] - np.einsum("in,in->n", upper[:j, j], x[:j])) * inverse
+    for j in reversed(range(len(target) - 1)):
+        x[j] -= np.einsum("in,in->n", lower[j, j + 1 :], x[j + 1 :])
+    return np.where(free, x, 0.0)
+
+
 def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
     """A stack of symmetric matrices from rows that hold their upper triangles."""
     row, column = np.triu_indices(size)

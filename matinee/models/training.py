@@ -4,16 +4,19 @@ A round gives every user their exact least-squares vector, and then every movie.
 by partial aggregation and each id is solved once, so the model does not depend on how the ratings
 are partitioned or on how many of them one id has.
 
-A catalogue that passes a size check is broadcast, and a round is then one pass over the users'
-histories that shuffles only sums per movie. A larger one takes the same steps by joins.
+A catalogue that passes a size check is broadcast, and a round is then one pass over blocks of
+users' histories that shuffles only sums per movie. A larger one takes the same steps by joins.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.functions.vectors import to_lists, to_matrix
+from matinee.models.blocks import Block, Weights
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel
 from matinee.models.least_squares import (
     first_guess,
@@ -31,7 +35,8 @@ from matinee.models.least_squares import (
     solve,
 )
 from matinee.models.solver import Solver, symmetric
-from matinee.operators.partitioning import task_count
+from matinee.operators.joins import skew_join
+from matinee.operators.partitioning import tasks_for
 from matinee.sources.dataset import SCHEMAS
 from matinee.storage.scratch import materialize, materialize_tidily
 from matinee.storage.tables import empty_frame
@@ -44,6 +49,8 @@ PAIRS_PER_STEP = 5_000
 _EVERYONE = -1
 # A movie's sums travel as the bytes of their doubles, which Spark copies without unpacking them.
 _SUMS = "place long, sums binary"
+_BLOCKS = "block binary, members binary"
+_USERS = "user_id bigint, n_ratings bigint, features array<float>"
 
 
 @dataclass(frozen=True)
@@ -60,74 +67,109 @@ class Settings:
     implicit: bool = False
 
 
+@dataclass(frozen=True)
+class Histories:
+    """Users' pairs as a table of blocks of bounded size, one row for each.
+
+    Vectors and sums of movies are matrices in the order of `movie_ids`.
+    """
+
+    movie_ids: np.ndarray
+    blocks: DataFrame
+    n_tasks: int
+
+    @classmethod
+    def of(cls, pairs: DataFrame, anchors: DataFrame | None = None) -> Self | None:
+        """None if there are no pairs or too many movies. `anchors` has `(user_id, anchor)`."""
+        movies = pairs.groupBy("movie_id").count().limit(MAX_BROADCAST_MOVIES + 1).toArrow()
+        if not 0 < len(movies) <= MAX_BROADCAST_MOVIES:
+            return None
+        ids, n_pairs = np.sort(movies["movie_id"].to_numpy()), movies["count"].to_numpy().sum()
+        rows = pairs.select(*PAIR, "n_ratings", "total")
+        if anchors is not None:
+            rows = rows.withColumn("anchor", F.array())
+            rows = rows.unionByName(anchors.dropna(), allowMissingColumns=True)
+        most = math.ceil(n_pairs / MIN_PAIRS_PER_TASK)
+        by_user = rows.repartition(min(most, tasks_for(pairs.sparkSession, n_pairs)), "user_id")
+        blocks = materialize(by_user.mapInArrow(partial(_as_block, ids, PAIRS_PER_STEP), _BLOCKS))
+        return cls(ids, blocks, blocks.rdd.getNumPartitions())
+
+    def users(self, movies: np.ndarray, solver: Solver, weights: Weights = Weights()) -> DataFrame:
+        """`(user_id, n_ratings, features)`: everyone's best vector for those of the movies."""
+        shared = self.blocks.sparkSession.sparkContext.broadcast(movies)
+        return self.blocks.mapInArrow(partial(_user_vectors, shared, solver, weights), _USERS)
+
+    def movie_sums(
+        self, movies: np.ndarray, solver: Solver, weights: Weights = Weights()
+    ) -> list[np.ndarray]:
+        """Each movie's count and terms for those `users`, and one such row for all users together.
+
+        The squared ratings are left at 0, since they change the loss but not the best vector.
+        """
+        shared = self.blocks.sparkSession.sparkContext.broadcast(movies)
+        shape = len(movies) + 1, 1 + solver.n_terms
+        share = partial(_movie_sums, shared, solver, weights)
+        shares = self.blocks.select("block").mapInArrow(share, _SUMS)
+        if self.n_tasks * len(movies) > MAX_BROADCAST_MOVIES:
+            shares = shares.repartition("place").mapInArrow(partial(_merge_sums, shape), _SUMS)
+        return np.split(_added_up(shape, shares.toArrow().to_batches()), [_EVERYONE])
+
+
 class TrainingSet:
     """The `rating_sums` of each user and movie, stored once for any number of fits."""
 
     def __init__(self, pairs: DataFrame):
         self._spark = pairs.sparkSession
         self._pairs = materialize(pairs)
-        movies = self._pairs.groupBy("movie_id").count().limit(MAX_BROADCAST_MOVIES + 1).toArrow()
-        self._is_empty, self._histories = not len(movies), None
-        if 0 < len(movies) <= MAX_BROADCAST_MOVIES:
-            self._movie_ids = movies.select(["movie_id"])
-            n_tasks = math.ceil(movies["count"].to_numpy().sum() / MIN_PAIRS_PER_TASK)
-            rated = F.collect_list(F.struct("movie_id", "n_ratings", "total")).alias("rated")
-            by_user = self._pairs.repartition(min(n_tasks, task_count(self._spark)), "user_id")
-            self._histories = materialize(by_user.groupBy("user_id").agg(rated))
+        self._histories = Histories.of(self._pairs)
 
     def rating_counts(self, key: str) -> DataFrame:
         """`n_ratings` for each `user_id` or each `movie_id`."""
         return self._pairs.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"))
 
-    def fit(self, settings: Settings = Settings()) -> FactorModel:
+    def fit(self, settings: Settings = Settings(), weights: Weights = Weights()) -> FactorModel:
         """Fit a non-negative vector to every user and movie."""
-        if self._is_empty:
+        if self._histories is not None:
+            sides = self._fit_by_broadcast(settings, weights)
+        elif self._pairs.isEmpty():
             sides = [empty_frame(self._spark, SCHEMAS[f"{s}_factors"]) for s in ("user", "movie")]
-        elif self._histories is None:
-            sides = self._fit_by_joins(settings)
         else:
-            sides = self._fit_by_broadcast(settings)
+            sides = self._fit_by_joins(settings, _weighted(self._pairs, weights))
         return FactorModel(*sides, settings.n_factors)
 
-    def _fit_by_broadcast(self, settings: Settings) -> list[DataFrame]:
+    def _fit_by_broadcast(self, settings: Settings, weights: Weights) -> list[DataFrame]:
         size, solver = settings.n_factors, Solver(settings.n_factors, settings.regularisation)
-        start = _start(self._spark.createDataFrame(self._movie_ids), settings).toArrow()
-        start = start.sort_by("movie_id")
-        ids, vectors = start["movie_id"].to_numpy(), to_matrix(start["features"])
-        shape = len(ids) + 1, 1 + solver.n_terms
-        too_many_to_fetch = self._histories.rdd.getNumPartitions() * len(ids) > MAX_BROADCAST_MOVIES
+        ids = self._histories.movie_ids
+        start = _start(self._spark.createDataFrame(pa.table({"movie_id": ids})), settings).toArrow()
+        vectors = to_matrix(start.sort_by("movie_id")["features"])
 
         for _ in range(settings.iterations):
-            movies = self._spark.sparkContext.broadcast((ids, vectors))
-            for_users = replace(solver, background=settings.implicit * vectors.T @ vectors)
-            shares = self._histories.mapInArrow(partial(_movie_sums, movies, for_users), _SUMS)
-            if too_many_to_fetch:
-                shares = shares.repartition("place").mapInArrow(partial(_merge_sums, shape), _SUMS)
-            sums, everyone = np.split(_added_up(shape, shares.toArrow().to_batches()), [_EVERYONE])
+            before = vectors
+            for_users = replace(solver, background=settings.implicit * before.T @ before)
+            sums, everyone = self._histories.movie_sums(before, for_users, weights)
             user_gram = symmetric(everyone[:, 2 + size :], size)[0]
             for_movies = replace(solver, background=settings.implicit * user_gram)
             vectors = for_movies.minimise(sums[:, 0], sums[:, 1:])[0].astype(np.float64)
 
-        fit = partial(_user_vectors, movies, for_users)
-        users = materialize(self._histories.mapInArrow(fit, SCHEMAS["user_factors"]))
+        users = materialize(self._histories.users(before, for_users, weights).drop("n_ratings"))
         fitted = pa.table({"movie_id": ids, "features": to_lists(vectors.astype(np.float32))})
         return [users, materialize(self._spark.createDataFrame(fitted).coalesce(1))]
 
-    def _fit_by_joins(self, settings: Settings) -> list[DataFrame]:
+    def _fit_by_joins(self, settings: Settings, pairs: DataFrame) -> list[DataFrame]:
         def against(fixed: DataFrame) -> Solver:
             background = gram_matrix(fixed, settings.n_factors) if settings.implicit else 0.0
             return Solver(settings.n_factors, settings.regularisation, background)
 
         def users_for(movies: DataFrame) -> DataFrame:
-            fitted = fit_users(self._pairs, movies, against(movies))
+            fitted = fit_users(pairs, movies, against(movies))
             return materialize(fitted.select("user_id", "features"))
 
         def next_movies(movies: DataFrame) -> DataFrame:
             users = users_for(movies)
-            equations = normal_equations(self._pairs, users, settings.n_factors)
+            equations = normal_equations(pairs, users, settings.n_factors)
             return solve(equations, against(users)).select("movie_id", "features")
 
-        movies = _start(self._pairs.select("movie_id").distinct(), settings)
+        movies = _start(pairs.select("movie_id").distinct(), settings)
         for _ in range(settings.iterations):
             before, movies = movies, materialize_tidily(self._spark, partial(next_movies, movies))
         return [users_for(before), movies]
@@ -147,40 +189,57 @@ def _start(movies: DataFrame, settings: Settings) -> DataFrame:
     return movies.withColumn("features", first_guess("movie_id", settings.n_factors, settings.seed))
 
 
-def _fitted_histories(
-    movies: Broadcast, solver: Solver, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[np.ndarray]]]:
-    """Runs of whole histories with their users' vectors and their pairs' columns."""
-    ids, vectors = movies.value
-    products = solver.products(vectors)
-    for batch in batches:
-        steps = batch["rated"].offsets.to_numpy()[:-1] // PAIRS_PER_STEP
-        for step in np.unique(steps):
-            users = batch[slice(*np.searchsorted(steps, [step, step + 1]))]
-            movie, n, total = (field.to_numpy() for field in users["rated"].flatten().flatten())
-            user = np.repeat(np.arange(len(users)), users["rated"].value_lengths().to_numpy())
-            movie = np.searchsorted(ids, movie)
-            _, sums = solver.sums_by(user, movie, n, total, products)
-            yield users, solver.minimise(sums[:, 0], sums[:, 1:])[0], [movie, user, n, total]
+def _weighted(pairs: DataFrame, weights: Weights) -> DataFrame:
+    if weights == Weights():
+        return pairs
+    counts = materialize(pairs.groupBy("user_id").count())
+    scaled = {
+        name: F.col(name) * F.when(F.col("count") > 1, several).otherwise(one)
+        for name, (several, one) in weights._asdict().items()
+    }
+    return materialize(skew_join(pairs, counts, "user_id").withColumns(scaled).drop("count"))
+
+
+def _as_block(
+    movie_ids: np.ndarray, pairs_per_step: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if all(batch["movie_id"].null_count == len(batch) for batch in batches):
+        return
+    rows = pa.Table.from_batches(batches)
+    pairs, held = rows.filter(rows["movie_id"].is_valid()), rows.filter(rows["movie_id"].is_null())
+    user, user_ids = pd.factorize(pairs["user_id"].to_numpy())
+    block, places = Block.of(
+        user,
+        pd.Index(movie_ids).get_indexer(pairs["movie_id"].to_numpy()),
+        pairs["n_ratings"].to_numpy() + pairs["total"].to_numpy() * 1j,
+        pd.Index(held["user_id"].to_numpy()).get_indexer(user_ids),
+        to_matrix(held["anchor"]) if len(held) else np.empty(0),
+        pairs_per_step,
+    )
+    members = pickle.dumps((user_ids, places))
+    yield pa.record_batch({"block": [block.to_bytes()], "members": [members]})
 
 
 def _user_vectors(
-    movies: Broadcast, solver: Solver, batches: Iterator[pa.RecordBatch]
+    movies: Broadcast, solver: Solver, weights: Weights, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for users, vectors, _ in _fitted_histories(movies, solver, batches):
-        yield pa.record_batch({"user_id": users["user_id"], "features": to_lists(vectors)})
+    for batch in batches:
+        for stored, members in zip(batch["block"], batch["members"], strict=True):
+            block, (ids, places) = Block.from_bytes(stored.as_py()), pickle.loads(members.as_py())
+            counts, vectors = block.fit_users(movies.value, solver, weights)
+            columns = [ids, counts[places].astype(np.int64), to_lists(vectors[places])]
+            yield pa.record_batch(columns, names=["user_id", "n_ratings", "features"])
 
 
 def _movie_sums(
-    movies: Broadcast, solver: Solver, batches: Iterator[pa.RecordBatch]
+    movies: Broadcast, solver: Solver, weights: Weights, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    n_movies = len(movies.value[0])
-    totals = np.zeros((n_movies + 1, 1 + solver.n_terms))
-    for _, vectors, pairs in _fitted_histories(movies, solver, batches):
-        products, by_movie = solver.products(vectors), np.argsort(pairs[0])
-        places, sums = solver.sums_by(*(column[by_movie] for column in pairs), products)
-        totals[places] += sums
-        totals[_EVERYONE] += products.sum(axis=1)
+    totals = np.zeros((len(movies.value) + 1, 1 + solver.n_terms))
+    for batch in batches:
+        for stored in batch["block"]:
+            block = Block.from_bytes(stored.as_py())
+            block.add_movie_sums(totals, block.fit_users(movies.value, solver, weights)[1], weights)
     yield _packed(totals)
 
 

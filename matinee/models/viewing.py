@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.models.blocks import Weights
 from matinee.models.factors import FactorModel
+from matinee.models.solver import RATING_SUMS
 from matinee.models.training import Settings, TrainingSet
-from matinee.operators.joins import skew_join
-from matinee.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,23 @@ class ViewingSettings:
     one_time_confidence: float = 0.5
 
 
-def fit_viewings(viewings: DataFrame, settings: ViewingSettings = ViewingSettings()) -> FactorModel:
+class ViewingSet:
+    """Distinct `(user_id, movie_id)` rows, stored once for fits with any settings."""
+
+    def __init__(self, viewings: DataFrame):
+        self._training = TrainingSet(viewings.withColumns(dict.fromkeys(RATING_SUMS, F.lit(1.0))))
+
+    def fit(self, settings: ViewingSettings = ViewingSettings()) -> FactorModel:
+        """Fit a vector for every user and movie."""
+        several, one = settings.confidence, settings.one_time_confidence
+        return self._training.fit(
+            Settings(regularisation=settings.regularisation, implicit=True),
+            Weights(n_ratings=(several, one), total=(1 + several, 1 + one)),
+        )
+
+
+def fit_viewings(
+    viewings: DataFrame | ViewingSet, settings: ViewingSettings = ViewingSettings()
+) -> FactorModel:
     """Fit a vector for every user and movie to all the distinct `(user_id, movie_id)` rows."""
-    counts = materialize(viewings.groupBy("user_id").count())
-    extra = F.when(F.col("count") > 1, settings.confidence).otherwise(settings.one_time_confidence)
-    sums = {"n_ratings": extra, "squares": 1 + extra, "total": 1 + extra}
-    pairs = skew_join(viewings, counts, "user_id").withColumns(sums).drop("count")
-    return TrainingSet(pairs).fit(Settings(regularisation=settings.regularisation, implicit=True))
+    return (viewings if isinstance(viewings, ViewingSet) else ViewingSet(viewings)).fit(settings)

@@ -1,10 +1,13 @@
 """How finely work is divided."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 MAX_COPIES_IN_PLACE = 32
 MAX_COPIES_PER_ROW = 10_000
+ROWS_PER_TASK = 500_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -12,6 +15,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The session's number of tasks, or more where each would get over `ROWS_PER_TASK` rows."""
+    return max(task_count(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def block_of(key: Column | str, n_blocks: Column | int, scheme: str = "") -> Column:
     """A key's block, from 0. Differently named schemes divide the same keys independently."""
     return F.pmod(F.xxhash64(F.lit(scheme), key), F.lit(n_blocks)).cast("int")

@@ -11,7 +11,7 @@ from matinee.analysis.catalogue import LIST_LENGTH, in_catalogue
 from matinee.analysis.recommend import top_unseen_movies
 from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, has_ids
-from matinee.models.viewing import ViewingSettings, fit_viewings
+from matinee.models.viewing import ViewingSet, ViewingSettings, fit_viewings
 from matinee.session import side_by_side
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
@@ -49,11 +49,13 @@ def tune_viewing_model(
     listed, and how many of those their users went on to watch before `future_from`.
     """
     data = Dataset(spark, data_dir)
-    earlier, past = (_viewings_before(data, day) for day in (trial_from, future_from))
-    watched = past.withColumn("watched", F.lit(True))
+    earlier = _viewings_before(data, trial_from)
+    # An earlier viewing is never listed, so only those from `trial_from` on can be hits.
+    watched = _viewings_before(data, future_from, trial_from).withColumn("watched", F.lit(True))
+    training = ViewingSet(earlier)
 
     def attempt(settings: ViewingSettings) -> DataFrame:
-        lists = top_unseen_movies(fit_viewings(earlier, settings), earlier, data.movies, k)
+        lists = top_unseen_movies(fit_viewings(training, settings), earlier, data.movies, k)
         hits = lists.join(watched, list(PAIR), "left").agg(
             *(F.lit(value).alias(name) for name, value in asdict(settings).items()),
             F.count("*").alias("n_listed"),
@@ -66,6 +68,7 @@ def tune_viewing_model(
     return reduce(DataFrame.union, trials)
 
 
-def _viewings_before(data: Dataset, day: str) -> DataFrame:
-    rated = data.ratings.where(has_ids() & ~is_since("rated_at", day)).select(*PAIR)
+def _viewings_before(data: Dataset, day: str, since: str | None = None) -> DataFrame:
+    ratings = data.ratings.where(is_since("rated_at", since)) if since else data.ratings
+    rated = ratings.where(has_ids() & ~is_since("rated_at", day)).select(*PAIR)
     return materialize(in_catalogue(rated, data.movies).distinct())
