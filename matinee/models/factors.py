@@ -1,7 +1,8 @@
 """A factor model as two tables of vectors, and how well it predicts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
 from matinee.functions.vectors import dot
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
+from matinee.operators.partitioning import every_block
 from matinee.sources.dataset import Dataset
+from matinee.storage.scratch import materialize
 from matinee.storage.versions import Versions
 
 N_FACTORS = 10
@@ -48,13 +51,7 @@ class FactorModel:
 
     def score(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped `prediction`. Pairs without both vectors are dropped, or get null."""
-        how = "left" if keep_unknown else "inner"
-        users = self.users.withColumnRenamed("features", "user_features")
-        movies = self.movies.withColumnRenamed("features", "movie_features")
-        with_users = skew_join(pairs, users, "user_id", how)
-        joined = skew_join(with_users, movies, "movie_id", how, keys_from=pairs)
-        prediction = dot("user_features", "movie_features", self.n_factors)
-        return joined.select(*pairs.columns, prediction.alias("prediction"))
+        return score_together([self], pairs, keep_unknown, "_model").drop("_model")
 
     def errors(self, ratings: DataFrame) -> DataFrame:
         """One row `(n, rmse, mae)` over the usable ratings that the model can score."""
@@ -62,6 +59,44 @@ class FactorModel:
         return scored.agg(F.count("*").alias("n"), rmse().alias("rmse"), mae().alias("mae"))
 
 
+def score_together(
+    models: Sequence[FactorModel],
+    pairs: DataFrame,
+    keep_unknown: bool = False,
+    number: str = "model",
+) -> DataFrame:
+    """Each pair once for every model, with its `number` from 0 and its unclipped `prediction`.
+
+    The pairs are joined only once. A user or movie is unknown unless every model has its vector.
+    """
+
+    def beside(key: str, sides: list[DataFrame]) -> DataFrame:
+        named = [side.withColumnRenamed("features", f"_{key}_{i}") for i, side in enumerate(sides)]
+        if len(named) == 1:
+            return named[0]
+        by_key = map(Spread(sides[0], key).gather, named)
+        return materialize(reduce(lambda left, right: left.join(right, key), by_key))
+
+    def by_model(values: Iterable[Column | int]) -> Column:
+        return F.coalesce(*(F.when(F.col(number) == i, value) for i, value in enumerate(values)))
+
+    how = "left" if keep_unknown else "inner"
+    users = beside("user_id", [model.users for model in models])
+    movies = beside("movie_id", [model.movies for model in models])
+    with_users = skew_join(pairs, users, "user_id", how)
+    joined = skew_join(with_users, movies, "movie_id", how, keys_from=pairs)
+    sizes = [model.n_factors for model in models]
+    copies = joined.withColumn(number, every_block(len(models)) if len(models) > 1 else F.lit(0))
+    vectors = {
+        f"{side}_features": by_model(F.col(f"_{side}_id_{i}") for i in range(len(models)))
+        for side in ("user", "movie")
+    }
+    dots = (F.when(by_model(sizes) == size, dot(*vectors, size)) for size in set(sizes))
+    return copies.withColumns(vectors).select(
+        *pairs.columns, number, F.coalesce(*dots).alias("prediction")
+    )
+
+
 def saved_settings(spark: SparkSession, path: str) -> dict:
     """The settings that were saved with the last model under `path`."""
     versions = Versions(spark, path)

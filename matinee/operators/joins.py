@@ -1,4 +1,4 @@
-"""An equi-join that does not send all rows of a hot key to one task."""
+"""Joins and sums by key that give no task a hot key's rows, or a growing share of all rows."""
 
 import math
 from collections import defaultdict
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matinee.operators.partitioning import every_block, task_count
+from matinee.operators.partitioning import every_block, is_large, task_count, tasks_for
 from matinee.storage.scratch import materialize
 
 HOT_KEY_ROWS = 20_000
@@ -20,6 +20,41 @@ STREAM_PIECES = 16
 _probes: dict[tuple[int, ...], list[Row]] = {}
 
 
+class Spread:
+    """A shuffle by key into as many tasks as keep each one small, with hot keys cut into pieces.
+
+    It is planned from a probe of `table`, which has no effect on any result, and serves for any
+    rows made from that table. Small tables are left to Spark.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str):
+        self.keys, self.n_rows, self.n_pieces = list(keys), 0, None
+        if not table.isStreaming and not _has_small_input(table):
+            self.n_rows, self.n_pieces = _rows_and_pieces(table, self.keys)
+        self.salt = [] if self.n_pieces is None else ["_salt"]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Partition by the keys and `salt`. Grouping by those and more needs no further shuffle."""
+        if self.salt:
+            rows = rows.withColumn("_salt", _salt(rows, self.n_pieces))
+        return self.gather(rows, *self.salt)
+
+    def gather(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Partition by the keys, for rows that are known to be few for each."""
+        if not is_large(self.n_rows):
+            return rows
+        return rows.repartition(tasks_for(rows.sparkSession, self.n_rows), *self.keys, *more)
+
+    def totals(self, dealt: DataFrame, *finer: str, **sums: Column) -> DataFrame:
+        """Named sums or counts of `dealt` rows, for each value of the keys and `finer` columns."""
+        named = (value.alias(name) for name, value in sums.items())
+        totals = dealt.groupBy(*self.keys, *finer, *self.salt).agg(*named)
+        if not self.salt:
+            return totals
+        merged = (F.sum(name).alias(name) for name in sums)
+        return self.gather(totals, *finer).groupBy(*self.keys, *finer).agg(*merged)
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -34,7 +69,7 @@ def skew_join(
     spread over many tasks and their `lookup` rows are copied to each. Adaptive execution cannot be
     relied on for that, because it leaves a join alone when either side comes straight from an
     aggregate or the next step needs the join's partitioning. A stream's hot keys cannot be known
-    in advance, so there every key is salted.
+    in advance, so there every key is salted. Many `rows` get more tasks, as `Spread` plans them.
 
     Where `rows` is itself a join, name the table that its keys come from as `keys_from`. Hot keys
     are then looked for there, and the earlier join is not run a second time.
@@ -45,40 +80,46 @@ def skew_join(
     if _is_broadcastable(lookup):
         return rows.join(lookup, keys, how)
     if rows.isStreaming:
-        return _salted_join(rows, lookup, keys, how, F.lit(STREAM_PIECES))
+        n_pieces = F.lit(STREAM_PIECES)
+        salted = rows.withColumn("_salt", _salt(rows, n_pieces))
+        copies = lookup.withColumn("_salt", every_block(n_pieces))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     if _has_small_input(rows):
         return rows.join(lookup, keys, how)
     if _has_small_input(lookup):
         # Spark guesses a join's size as the product of its sides; a stored copy shows the true one.
         lookup = materialize(lookup)
-    probed = rows if keys_from is None else keys_from
-    n_pieces = None if _is_broadcastable(lookup) else _pieces_of_hot_keys(probed, keys)
-    if n_pieces is None:
-        return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how, n_pieces)
+        if _is_broadcastable(lookup):
+            return rows.join(lookup, keys, how)
+    spread = Spread(rows if keys_from is None else keys_from, *keys)
+    if spread.salt:
+        lookup = lookup.withColumn("_salt", every_block(spread.n_pieces))
+    # Spark moves a semi or anti join below a shuffle of its left side, so both sides are shuffled.
+    copies = spread.gather(lookup, *spread.salt)
+    return spread.deal(rows).join(copies, [*keys, *spread.salt], how).drop(*spread.salt)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, n_pieces: Column
-) -> DataFrame:
+def _salt(rows: DataFrame, n_pieces: Column) -> Column:
     # The partition number parts exact copies too, and unlike rand() it is the same on a retry.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_pieces).cast("int")
-    copies = lookup.withColumn("_salt", every_block(n_pieces))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_pieces).cast("int")
 
 
-def _pieces_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
-    """Into how many pieces to cut a row's key, or None if no key is hot.
+def _rows_and_pieces(rows: DataFrame, keys: list[str]) -> tuple[float, Column | None]:
+    """The number of rows, and into how many pieces to cut a row's key, or None if no key is hot.
 
     A hot key fills at least a quarter of an average task, so there are at most four per task. Sizes
     are estimated from a probe, which steers the partitioning and has no effect on the result.
     """
-    n_tasks = task_count(rows.sparkSession)
     typed_keys = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
     hashed = f"xxhash64({', '.join(typed_keys)})"
     probe = rows.selectExpr(f"{hashed} AS key").sample(fraction=PROBE_FRACTION, seed=0)
-    n_rows = dict(_largest_keys(probe, HOT_KEYS_PER_TASK * n_tasks))
-    rows_per_task = n_rows.pop(None, 0) / n_tasks
+    n_keys = HOT_KEYS_PER_TASK * task_count(rows.sparkSession)
+    n_rows = dict(_largest_keys(probe, n_keys))
+    n_tasks = tasks_for(rows.sparkSession, n_rows.get(None, 0))
+    if len(n_rows) > n_keys:
+        n_rows = dict(_largest_keys(probe, HOT_KEYS_PER_TASK * n_tasks))
+    n_all = n_rows.pop(None, 0)
+    rows_per_task = n_all / n_tasks
 
     tiers = defaultdict(list)
     for key, size in n_rows.items():
@@ -86,7 +127,7 @@ def _pieces_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
             n_pieces = 2 ** math.ceil(math.log2(PIECES_PER_TASK * size / rows_per_task))
             tiers[n_pieces].append(f"{key}L")
     cases = " ".join(f"WHEN {hashed} IN ({', '.join(hot)}) THEN {n}" for n, hot in tiers.items())
-    return F.expr(f"CASE {cases} ELSE 1 END") if tiers else None
+    return n_all, F.expr(f"CASE {cases} ELSE 1 END") if tiers else None
 
 
 def _largest_keys(probe: DataFrame, n_keys: int) -> list[Row]:

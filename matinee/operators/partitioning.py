@@ -15,6 +15,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_large(n_rows: float) -> bool:
+    """The rows are more than two tasks should hold."""
+    return n_rows > 2 * ROWS_PER_TASK
+
+
 def tasks_for(spark: SparkSession, n_rows: float) -> int:
     """The session's number of tasks, or more where each would get over `ROWS_PER_TASK` rows."""
     return max(task_count(spark), math.ceil(n_rows / ROWS_PER_TASK))
@@ -37,13 +42,14 @@ def ready_to_copy(rows: DataFrame, n_copies: int) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
-def deal_out(rows: DataFrame, turn: Column, *key: str) -> GroupedData:
+def deal_out(rows: DataFrame, turn: Column, *key: str, n_rows: float = 0) -> GroupedData:
     """Group by `key` for a Python step, giving the groups to tasks in the order of `turn`.
 
     These groups are few and each is slow. Hashing would put several in one task and none in
-    another, and adaptive execution would merge tasks because their input is small.
+    another, and adaptive execution would merge tasks because their input is small. Given `n_rows`,
+    the number of tasks grows with it.
     """
-    n_tasks = task_count(rows.sparkSession)
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
     dealt = rows.withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
     return dealt.repartitionById(n_tasks, "task").groupBy("task", *key)
 

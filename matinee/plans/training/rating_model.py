@@ -1,9 +1,9 @@
 """Training, testing and tuning the non-negative factor model of star ratings."""
 
 from dataclasses import asdict
-from functools import reduce
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +12,14 @@ from matinee.analysis.recommend import recommendations
 from matinee.analysis.requests import requesting_users
 from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, is_usable
-from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel, both_sides, error
+from matinee.models.factors import (
+    N_FACTORS,
+    REGULARISATION,
+    FactorModel,
+    both_sides,
+    error,
+    score_together,
+)
 from matinee.models.least_squares import fit_users
 from matinee.models.solver import Solver
 from matinee.models.training import Settings, TrainingSet, fit_ratings, rated_pairs
@@ -99,12 +106,8 @@ def tune_rating_model(
     training = TrainingSet(rated_pairs(ratings.where(~F.col("is_test"))))
     grid = [Settings(*choice) for choice in product(FACTOR_CHOICES, REGULARISATION_CHOICES)]
 
-    def attempt(settings: Settings) -> tuple[FactorModel, DataFrame]:
-        model = training.fit(settings)
-        return model, materialize(_split_errors(model.score(ratings), settings))
-
-    models, errors = zip(*side_by_side(spark, attempt, grid, parallel_fits), strict=True)
-    trials = reduce(DataFrame.union, errors)
+    models = side_by_side(spark, training.fit, grid, parallel_fits)
+    trials = materialize(_split_errors(score_together(models, ratings), grid))
     winner = trials.orderBy(F.asc_nulls_last("test_rmse"), "n_factors", "regularisation").first()
     best = Settings(winner.n_factors, winner.regularisation)
     models[grid.index(best)].save(
@@ -139,13 +142,19 @@ def fold_in_new_users(
     return fitted
 
 
-def _split_errors(scored: DataFrame, settings: Settings) -> DataFrame:
+def _split_errors(scored: DataFrame, grid: list[Settings]) -> DataFrame:
     is_test, squared = F.col("is_test"), error() * error()
-    return scored.agg(
-        F.lit(settings.n_factors).alias("n_factors"),
-        F.lit(settings.regularisation).alias("regularisation"),
+    errors = scored.select("model", "is_test", squared.alias("squared")).groupBy("model")
+    errors = errors.agg(
         F.count_if(~is_test).alias("n_train"),
         F.count_if(is_test).alias("n_test"),
-        F.sqrt(F.avg(F.when(~is_test, squared))).alias("train_rmse"),
-        F.sqrt(F.avg(F.when(is_test, squared))).alias("test_rmse"),
+        F.sqrt(F.avg(F.when(~is_test, F.col("squared")))).alias("train_rmse"),
+        F.sqrt(F.avg(F.when(is_test, F.col("squared")))).alias("test_rmse"),
     )
+    tried = {
+        "model": pa.array(range(len(grid)), pa.int32()),
+        "n_factors": pa.array([settings.n_factors for settings in grid], pa.int32()),
+        "regularisation": [settings.regularisation for settings in grid],
+    }
+    trials = scored.sparkSession.createDataFrame(pa.table(tried)).join(errors, "model", "left")
+    return trials.fillna(0, ["n_train", "n_test"]).drop("model")

@@ -66,6 +66,7 @@ def tiny_limits(monkeypatch, no_broadcast):
         "operators.joins.PROBE_FRACTION": 1.0,
         "operators.partitioning.MAX_COPIES_IN_PLACE": 2,
         "operators.partitioning.MAX_COPIES_PER_ROW": 3,
+        "operators.partitioning.ROWS_PER_TASK": 150,
         "operators.vector_search.QUERY_BLOCK": 7,
         "operators.vector_search.ITEM_BLOCK": 6,
         "operators.overlap.ITEM_BLOCK": 12,

@@ -4,12 +4,13 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matinee.models import training
+from matinee.models import factors, training
 from matinee.models.viewing import ViewingSettings, fit_viewings
 from matinee.plans.training import next_movies
 from matinee.sources.dataset import Dataset
-from tests.support import utc, write_tables
+from tests.support import assert_same_rows, utc, write_tables
 
 N_RATINGS, ROWS_PER_TASK = 2_000, 50
 
@@ -63,3 +64,15 @@ def test_viewings_weigh_the_same_in_blocks_and_in_joins(spark, rated_data, monke
     in_blocks = fit_viewings(viewings, ViewingSettings(0.1, 7.0, 2.0))
     monkeypatch.setattr(training, "MAX_BROADCAST_MOVIES", 0)
     assert_same_model(in_blocks, fit_viewings(viewings, ViewingSettings(0.1, 7.0, 2.0)))
+
+
+def test_models_of_any_widths_are_scored_in_one_pass(spark, rated_data, monkeypatch):
+    data = Dataset(spark, rated_data)
+    wide = factors.FactorModel.stored_in(data)
+    cut = {"features": F.slice("features", 2, 3)}
+    narrow = factors.FactorModel(wide.users.withColumns(cut), wide.movies.withColumns(cut), 3)
+    joins = calls_of(monkeypatch, factors, "skew_join")
+    scored = factors.score_together([narrow, wide], data.ratings)
+    assert len(joins) == 2
+    for number, model in enumerate([narrow, wide]):
+        assert_same_rows(scored.where(f"model = {number}").drop("model"), model.score(data.ratings))
