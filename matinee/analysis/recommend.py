@@ -7,11 +7,16 @@ from matinee.analysis.catalogue import LIST_LENGTH, in_catalogue
 from matinee.analysis.users import of_users, seed_genres, seen_with_genres
 from matinee.functions.stars import PAIR, has_ids
 from matinee.models.factors import FactorModel
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.vector_search import best_matches
 from matinee.storage.scratch import materialize
 
-_MOVIES_FOR_USERS = {"user_id": "query_id", "movie_id": "item_id", "genres": "pool"}
+_MOVIES_FOR_USERS = {
+    "user_id": "query_id",
+    "movie_id": "item_id",
+    "movie_ids": "item_ids",
+    "genres": "pool",
+}
 _USERS_FOR_MOVIES = {"movie_id": "query_id", "user_id": "item_id"}
 
 
@@ -73,9 +78,21 @@ def recommendations(
 def top_unseen_movies(
     model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """`(user_id, rank, movie_id, prediction)` over the whole catalogue, for every known user."""
+    """`(user_id, rank, movie_id, prediction)` over the whole catalogue, for every known user.
+
+    Where several models share the `ratings`, their stored `seen_lists` can stand in for them.
+    """
     offered = in_catalogue(model.movies, movies)
-    return _search(model.users, offered, _rated_pairs(ratings), k, _MOVIES_FOR_USERS)
+    seen = ratings if "movie_ids" in ratings.columns else _rated_pairs(ratings)
+    return _search(model.users, offered, seen, k, _MOVIES_FOR_USERS)
+
+
+def seen_lists(ratings: DataFrame) -> DataFrame:
+    """`(user_id, movie_ids)`: what each user has seen, in several rows if that is very much."""
+    pairs = _rated_pairs(ratings)
+    spread = Spread(pairs, "user_id")
+    by_user = spread.deal(pairs).groupBy("user_id", *spread.salt)
+    return by_user.agg(F.collect_set("movie_id").alias("movie_ids")).drop(*spread.salt)
 
 
 def top_new_viewers(model: FactorModel, ratings: DataFrame, movies: DataFrame, k: int) -> DataFrame:

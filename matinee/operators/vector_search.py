@@ -3,10 +3,9 @@
 Queries and items are hashed into blocks of bounded size. Spark brings each query block together
 with each item block in a tile, a task scores a tile as a matrix product and emits only its `k`
 best per query, and a grouped top-k merges the tiles. Neither side is collected or broadcast, so
-either may be the large one.
+either may be the large one. Excluded pairs reach their tile as one list for each query.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import to_matrix, unit_rows
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.partitioning import (
     block_of,
     deal_out,
     every_block,
+    is_large,
     ready_to_copy,
     task_count,
+    tasks_for,
 )
 from matinee.operators.ranking import top_k
 from matinee.storage.scratch import materialize
@@ -30,16 +31,25 @@ from matinee.storage.scratch import materialize
 QUERY_BLOCK = 16_000
 ITEM_BLOCK = 100_000
 MIN_SCORES_PER_TASK = 4_000_000
+EXCLUDED_PER_TILE = 3_000_000
 
 _QUERY_STEP = 1_024
 _ITEM_STEP = 512
+_FIRST_ITEM_STEP = 64
+# So many ids in a list take about the room of one row with a vector.
+_IDS_PER_ROW = 10
 
 
 class _Grid(NamedTuple):
-    """The most blocks on either side and, where there are pools, each pool's own numbers."""
+    """The most blocks on either side and, where there are pools, each pool's own numbers.
+
+    `query_rows` and `item_rows` count a vector once for every tile that it goes to.
+    """
 
     query_blocks: int
     item_blocks: int
+    query_rows: int
+    item_rows: int
     by_pool: DataFrame | None = None
 
     def place(self, rows: DataFrame) -> DataFrame:
@@ -70,37 +80,70 @@ def best_matches(
     """Each query's exact `k` best items as `(query_id, item_id, score, rank)`.
 
     `queries` has `(query_id, features)` and `items` has `(item_id, features)`. The pairs
-    `(query_id, item_id)` in `excluded` never take a place. If all inputs have a `pool` column, a
-    query meets only the items of its pools. Ties go to the lowest item id; with `decimals`, scores
-    that agree to that many places tie. The inputs are read several times.
+    `(query_id, item_id)` in `excluded` never take a place; for repeated searches they may be given
+    as lists `(query_id, item_ids)`. If all inputs have a `pool` column, a query meets only the
+    items of its pools. Ties go to the lowest item id; with `decimals`, scores that agree to that
+    many places tie. The inputs are read several times.
     """
     pool = ["pool"] if "pool" in queries.columns else []
-    grid = _pool_grids(queries, items) if pool else _single_grid(queries, items)
+    n_excluded = _count_pairs(excluded, pool)
+    grid = _pool_grids(queries, items) if pool else _single_grid(queries, items, n_excluded)
+    # Spark writes long runs of null lists to Arrow in quadratic time, but not empty lists.
     tiles = grid.place(queries).unionByName(grid.place(items), allowMissingColumns=True)
+    tiles = tiles.withColumn("item_ids", F.array().cast("array<bigint>"))
     if excluded is not None:
-        pairs = excluded
-        for side, key in ((items, [*pool, "item_id"]), (queries, [*pool, "query_id"])):
-            pairs = skew_join(pairs, side.select(*key), key, "left_semi", keys_from=excluded)
-        pairs = grid.place(pairs.distinct())
-        # Spark writes long runs of null lists to Arrow in quadratic time, but not empty lists.
-        tiles = tiles.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
+        lists = _placed_lists(excluded, queries, items, grid, pool)
+        tiles = tiles.unionByName(lists.withColumn("features", F.array()), allowMissingColumns=True)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, cosine, decimals)
 
-    found = deal_out(tiles, F.hash("pool") + F.col("tile"), "pool", "tile").applyInArrow(
-        search, "query_id bigint, item_id bigint, score double"
-    )
+    n_rows = grid.query_rows + grid.item_rows + n_excluded / _IDS_PER_ROW
+    dealt = deal_out(tiles, F.hash("pool") + F.col("tile"), "pool", "tile", n_rows=n_rows)
+    found = dealt.applyInArrow(search, "query_id bigint, item_id bigint, score double, rank int")
+    if not pool and grid.item_blocks == 1 and decimals is None:
+        return found
+    if is_large(k * grid.query_rows):
+        found = found.repartition(tasks_for(found.sparkSession, k * grid.query_rows), "query_id")
     score = F.col("score") if decimals is None else F.round("score", decimals)
-    return top_k(found, ["query_id"], [score.desc(), "item_id"], k)
+    return top_k(found.drop("rank"), ["query_id"], [score.desc(), "item_id"], k)
 
 
-def _single_grid(queries: DataFrame, items: DataFrame) -> _Grid:
-    """Query blocks are made smaller than they need be while there are tasks without a tile."""
+def _count_pairs(excluded: DataFrame | None, pool: list[str]) -> float:
+    """Roughly how many pairs are excluded."""
+    if excluded is None:
+        return 0
+    if "item_ids" in excluded.columns:
+        return excluded.agg(F.sum(F.array_size("item_ids"))).first()[0] or 0
+    return Spread(excluded, *pool, "query_id").n_rows
+
+
+def _placed_lists(
+    excluded: DataFrame, queries: DataFrame, items: DataFrame, grid: _Grid, pool: list[str]
+) -> DataFrame:
+    """`(pool, tile, query_id, item_ids)`. A hot query has several lists in a tile."""
+    query, item = [*pool, "query_id"], [*pool, "item_id"]
+    if "item_ids" in excluded.columns:
+        return grid.place(excluded.select(*query, "item_ids").where(F.array_size("item_ids") > 0))
+    pairs = excluded
+    for side, key in ((items, item), (queries, query)):
+        pairs = skew_join(pairs, side.select(*key), key, "left_semi", keys_from=excluded)
+    spread = Spread(excluded, *query)
+    by_tile = spread.deal(grid.place(pairs)).groupBy("query_id", "pool", "tile", *spread.salt)
+    return by_tile.agg(F.collect_set("item_id").alias("item_ids")).drop(*spread.salt)
+
+
+def _single_grid(queries: DataFrame, items: DataFrame, n_excluded: float) -> _Grid:
+    """Query blocks are made smaller while tasks lack a tile, or tiles exclude too many pairs."""
     n_queries, n_items = queries.count(), items.count()
     item_blocks = n_items // ITEM_BLOCK + 1
     n_tiles = min(task_count(queries.sparkSession), n_queries * n_items // MIN_SCORES_PER_TASK)
-    return _Grid(max(n_queries // QUERY_BLOCK + 1, n_tiles // item_blocks), item_blocks)
+    query_blocks = max(
+        n_queries // QUERY_BLOCK + 1,
+        n_tiles // item_blocks,
+        min(n_queries, int(n_excluded / item_blocks / EXCLUDED_PER_TILE) + 1),
+    )
+    return _Grid(query_blocks, item_blocks, n_queries * item_blocks, n_items * query_blocks)
 
 
 def _pool_grids(queries: DataFrame, items: DataFrame) -> _Grid:
@@ -108,53 +151,70 @@ def _pool_grids(queries: DataFrame, items: DataFrame) -> _Grid:
     sides = queries.select("pool", F.lit(True).alias("is_query")).union(
         items.select("pool", F.lit(False))
     )
+    n_queries, n_items = F.count_if("is_query"), F.count_if(~F.col("is_query"))
+    query_blocks, item_blocks = F.ceil(n_queries / QUERY_BLOCK), F.ceil(n_items / ITEM_BLOCK)
     grids = sides.groupBy("pool").agg(
-        F.ceil(F.count_if("is_query") / QUERY_BLOCK).alias("query_blocks"),
-        F.ceil(F.count_if(~F.col("is_query")) / ITEM_BLOCK).alias("item_blocks"),
+        query_blocks.alias("query_blocks"),
+        item_blocks.alias("item_blocks"),
+        (n_queries * item_blocks).alias("query_rows"),
+        (n_items * query_blocks).alias("item_rows"),
     )
     grids = materialize(grids.where("query_blocks > 0 AND item_blocks > 0"))
-    query_blocks, item_blocks = grids.agg(F.max("query_blocks"), F.max("item_blocks")).first()
-    return _Grid(query_blocks or 0, item_blocks or 0, grids)
+    sizes = grids.agg(
+        F.max("query_blocks"), F.max("item_blocks"), F.sum("query_rows"), F.sum("item_rows")
+    ).first()
+    return _Grid(*(size or 0 for size in sizes), grids.drop("query_rows", "item_rows"))
 
 
 def _search_tile(tile: pa.Table, k: int, cosine: bool, decimals: int | None) -> pa.Table:
-    """A tile holds query rows (no item id), item rows (no query id) and excluded pairs."""
-    queries = tile.filter(pc.is_null(tile["item_id"]))
+    """A tile holds query rows (no item id), item rows (no query id) and lists of excluded items."""
+    is_list = pc.greater(pc.list_value_length(tile["item_ids"]), 0)
+    queries = tile.filter(pc.and_not(pc.is_null(tile["item_id"]), is_list))
     items = tile.filter(pc.is_null(tile["query_id"])).sort_by("item_id")
-    excluded = tile.select(["query_id", "item_id"]).drop_null()
     if not queries.num_rows or not items.num_rows:
-        none = np.empty(0, np.int64)
-        return pa.table({"query_id": none, "item_id": none, "score": np.empty(0)})
+        none, scores, ranks = (np.empty(0, kind) for kind in (np.int64, np.float64, np.int32))
+        return pa.table({"query_id": none, "item_id": none, "score": scores, "rank": ranks})
 
     left, right = to_matrix(queries["features"]), to_matrix(items["features"])
     if cosine:
         left, right = unit_rows(left), unit_rows(right)
-    barred_row = pc.index_in(excluded["query_id"], queries["query_id"]).to_numpy()
-    barred_item = pc.index_in(excluded["item_id"], items["item_id"]).to_numpy()
+    barred_row, barred_item = _barred_cells(tile.filter(is_list), queries, items)
 
     lengths = np.linalg.norm(right, axis=1)
     longest_first = np.argsort(-lengths, kind="stable")
-    chunks = [
-        (lengths[chunk[0]], np.sort(chunk))
-        for chunk in np.array_split(longest_first, math.ceil(len(right) / _ITEM_STEP))
-    ]
+    cuts = range(min(_FIRST_ITEM_STEP, _ITEM_STEP), len(right), _ITEM_STEP)
+    chunks = [(lengths[chunk[0]], np.sort(chunk)) for chunk in np.split(longest_first, cuts)]
     best = []
     for start in range(0, len(left), _QUERY_STEP):
-        own = barred_row // _QUERY_STEP == start // _QUERY_STEP
+        own = slice(*barred_row.searchsorted([start, start + _QUERY_STEP]))
         barred = (barred_row[own] - start, barred_item[own])
         best.append(_scan(left[start : start + _QUERY_STEP], right, chunks, barred, k, decimals))
     best = np.concatenate(best)
-    row, place = np.nonzero(best >= 0)
-    item = best[row, place]
+    scores = np.column_stack([(left * right[column]).sum(axis=1) for column in best.T])
+    order = np.lexsort((best, -scores, best < 0))
+    row, place = np.nonzero(np.take_along_axis(best, order, axis=1) >= 0)
+    cells = row, order[row, place]
     return pa.table(
         {
             "query_id": queries["query_id"].take(row),
-            "item_id": items["item_id"].take(item),
-            "score": (left[row] * right[item]).sum(axis=1),
+            "item_id": items["item_id"].take(best[cells]),
+            "score": scores[cells],
+            "rank": place.astype(np.int32) + 1,
         }
     )
 
 
+def _barred_cells(lists: pa.Table, queries: pa.Table, items: pa.Table) -> list[np.ndarray]:
+    """The positions of the query and the item of each excluded pair, in order of the queries."""
+    rows = pc.index_in(lists["query_id"], queries["query_id"]).fill_null(-1).to_numpy()
+    order = np.argsort(rows)
+    ids = lists["item_ids"].take(order)
+    rows = np.repeat(rows[order], pc.list_value_length(ids).to_numpy())
+    columns = pc.index_in(pc.list_flatten(ids), items["item_id"]).fill_null(-1).to_numpy()
+    is_here = (rows >= 0) & (columns >= 0)
+    return [rows[is_here], columns[is_here].astype(np.intp)]
+
+
 def _scan(
     left: np.ndarray,
     right: np.ndarray,
@@ -172,6 +232,7 @@ def _scan(
     best_score = np.full((len(left), k), -np.inf)
     reach = np.linalg.norm(left, axis=1) * (1 + 1e-9)
     slack = 0 if decimals is None else 10.0**-decimals
+    column_of = np.full(len(right), -1, np.int32)
     for longest, chunk in chunks:
         is_open = reach * longest + slack >= best_score[:, -1]
         rows = np.flatnonzero(is_open)
@@ -180,8 +241,11 @@ def _scan(
         scores = left[rows] @ right[chunk].T
         if decimals is not None:
             scores = scores.round(decimals)
-        here = is_open[barred[0]] & np.isin(barred[1], chunk)
-        scores[rows.searchsorted(barred[0][here]), chunk.searchsorted(barred[1][here])] = -np.inf
+        column_of[chunk] = np.arange(len(chunk))
+        here = np.flatnonzero(column_of[barred[1]] >= 0)
+        here = here[is_open[barred[0][here]]]
+        scores[is_open.cumsum()[barred[0][here]] - 1, column_of[barred[1][here]]] = -np.inf
+        column_of[chunk] = -1
 
         improves = scores.max(axis=1) >= best_score[rows, -1]
         rows, scores = rows[improves], scores[improves]

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.analysis.catalogue import LIST_LENGTH, in_catalogue
-from matinee.analysis.recommend import top_unseen_movies
+from matinee.analysis.recommend import seen_lists, top_unseen_movies
 from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, has_ids
 from matinee.models.viewing import ViewingSet, ViewingSettings, fit_viewings
+from matinee.operators.joins import Spread
 from matinee.session import side_by_side
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
@@ -52,11 +53,13 @@ def tune_viewing_model(
     earlier = _viewings_before(data, trial_from)
     # An earlier viewing is never listed, so only those from `trial_from` on can be hits.
     watched = _viewings_before(data, future_from, trial_from).withColumn("watched", F.lit(True))
-    training = ViewingSet(earlier)
+    training, seen = ViewingSet(earlier), materialize(seen_lists(earlier))
+    by_pair = Spread(earlier, *PAIR)
 
     def attempt(settings: ViewingSettings) -> DataFrame:
-        lists = top_unseen_movies(fit_viewings(training, settings), earlier, data.movies, k)
-        hits = lists.join(watched, list(PAIR), "left").agg(
+        lists = top_unseen_movies(fit_viewings(training, settings), seen, data.movies, k)
+        checked = by_pair.gather(lists).join(watched, list(PAIR), "left")
+        hits = checked.agg(
             *(F.lit(value).alias(name) for name, value in asdict(settings).items()),
             F.count("*").alias("n_listed"),
             F.count("watched").alias("n_hits"),

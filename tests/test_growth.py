@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.jobs import sql_statements
 from matinee.models import factors, training
 from matinee.models.viewing import ViewingSettings, fit_viewings
+from matinee.plans.scoring.lists import recommend_all_users
 from matinee.plans.training import next_movies
 from matinee.sources.dataset import Dataset
-from tests.support import assert_same_rows, utc, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, utc, write_tables
 
 N_RATINGS, ROWS_PER_TASK = 2_000, 50
 
@@ -76,3 +78,28 @@ def test_models_of_any_widths_are_scored_in_one_pass(spark, rated_data, monkeypa
     assert len(joins) == 2
     for number, model in enumerate([narrow, wide]):
         assert_same_rows(scored.where(f"model = {number}").drop("model"), model.score(data.ratings))
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch, no_broadcast, request):
+    """Tells whether the ratings were dealt to far more tasks than the session's eight."""
+    monkeypatch.setattr("matinee.operators.partitioning.ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr("matinee.operators.joins.PROBE_FRACTION", 1.0)
+    monkeypatch.setattr("matinee.operators.joins.HOT_KEY_ROWS", 100)
+    context, group = spark.sparkContext, request.node.name
+    context.setLocalProperty("spark.jobGroup.id", group)
+
+    def were_used():
+        tracker = context.statusTracker()
+        jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+        stages = filter(None, (tracker.getStageInfo(i) for job in jobs for i in job.stageIds))
+        return max(stage.numTasks for stage in stages) >= 0.8 * N_RATINGS / ROWS_PER_TASK
+
+    yield were_used
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_seen_movies_are_excluded_in_small_tasks(spark, rated_data, small_tasks):
+    result = recommend_all_users(spark, rated_data)
+    assert_matches_sql(result, rated_data, sql_statements()["recommend_all_users"])
+    assert small_tasks()
