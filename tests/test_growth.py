@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.jobs import sql_statements
 from matinee.models import factors, training
 from matinee.models.viewing import ViewingSettings, fit_viewings
-from matinee.plans.scoring.lists import recommend_all_users
+from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
 from matinee.sources.dataset import Dataset
 from tests.support import assert_matches_sql, assert_same_rows, utc, write_tables
@@ -103,3 +103,9 @@ def test_seen_movies_are_excluded_in_small_tasks(spark, rated_data, small_tasks)
     result = recommend_all_users(spark, rated_data)
     assert_matches_sql(result, rated_data, sql_statements()["recommend_all_users"])
     assert small_tasks()
+
+
+def test_past_raters_are_excluded_in_small_tasks(spark, rated_data, small_tasks):
+    result = movie_target_users(spark, rated_data)
+    assert_matches_sql(result, rated_data, sql_statements()["movie_target_users"])
+    assert small_tasks()
