@@ -19,13 +19,13 @@ from matinee.functions.stars import PAIR
 from matinee.functions.vectors import to_lists, to_matrix
 from matinee.models.solver import RATING_SUMS, Solver, symmetric
 from matinee.operators.joins import skew_join
-from matinee.operators.partitioning import task_count
+from matinee.operators.partitioning import tasks_for
 
 
-def rating_sums() -> list[Column]:
+def rating_sums() -> dict[str, Column]:
     """Aggregate ratings into `RATING_SUMS`, which is all that a fit needs to know of a pair."""
     sums = [F.count("*"), F.sum(F.col("rating") * F.col("rating")), F.sum("rating")]
-    return [value.alias(name) for name, value in zip(RATING_SUMS, sums, strict=True)]
+    return dict(zip(RATING_SUMS, sums, strict=True))
 
 
 def first_guess(key: str, n_factors: int, seed: int = 0) -> Column:
@@ -35,12 +35,15 @@ def first_guess(key: str, n_factors: int, seed: int = 0) -> Column:
 
 
 def fit_users(pairs: DataFrame, movies: DataFrame, solver: Solver) -> DataFrame:
-    """`(user_id, n_ratings, features, loss)` from the pairs whose movie has a vector."""
+    """`(user_id, n_ratings, features, loss)` from the pairs whose movie has a vector.
+
+    The pairs are read several times.
+    """
     fitted = "user_id bigint, n_ratings bigint, features array<float>, loss double"
     return (
         skew_join(pairs, movies.select("movie_id", "features"), "movie_id")
         .select("user_id", *RATING_SUMS, "features")
-        .repartition(task_count(pairs.sparkSession), "user_id")
+        .repartition(tasks_for(pairs.sparkSession, pairs.count()), "user_id")
         .sortWithinPartitions("user_id")
         .mapInArrow(solver.fit_sorted_users, fitted)
     )

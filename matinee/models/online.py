@@ -67,7 +67,7 @@ class OnlineModel:
         if history is None:
             movies = movies.withColumn("terms", self._anchor_terms())
         else:
-            pairs = self._pairs.upsert(rated_pairs(model.score(history)), 0)
+            pairs = self._pairs.upsert(rated_pairs(model.score(history), keys_from=history), 0)
             counts = totals_by(pairs.select("user_id", "n_ratings"), "user_id")
             equations = normal_equations(pairs, model.users, model.n_factors)
             users = users.drop("n_ratings").join(counts, "user_id", "left")

@@ -35,7 +35,7 @@ from matinee.models.least_squares import (
     solve,
 )
 from matinee.models.solver import Solver, symmetric
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.partitioning import tasks_for
 from matinee.sources.dataset import SCHEMAS
 from matinee.storage.scratch import materialize, materialize_tidily
@@ -175,9 +175,14 @@ class TrainingSet:
         return [users_for(before), movies]
 
 
-def rated_pairs(ratings: DataFrame) -> DataFrame:
-    """The `rating_sums` of each user and movie with a usable rating."""
-    return ratings.where(is_usable()).groupBy(*PAIR).agg(*rating_sums())
+def rated_pairs(ratings: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """The `rating_sums` of each user and movie with a usable rating.
+
+    Where `ratings` is a join, name the table that its users come from as `keys_from`.
+    """
+    usable = ratings.where(is_usable()).select(*PAIR, "rating")
+    spread = Spread(usable if keys_from is None else keys_from, "user_id")
+    return spread.totals(spread.deal(usable), "movie_id", **rating_sums())
 
 
 def fit_ratings(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:

@@ -135,7 +135,7 @@ def fold_in_new_users(
     model = FactorModel.stored_in(data, model_dir)
     ratings = data.ratings.where(is_usable()).select(*PAIR, "rating")
     unknown = skew_join(ratings, model.users.select("user_id"), "user_id", "left_anti")
-    pairs = rated_pairs(unknown)
+    pairs = materialize(rated_pairs(unknown, keys_from=ratings))
     fitted = materialize(fit_users(pairs, model.movies, Solver(model.n_factors, regularisation)))
     everyone = model.users.unionByName(fitted.select("user_id", "features"))
     Output(spark, output_dir).table("user_factors").replace(everyone)

@@ -11,6 +11,7 @@ from matinee.models import factors, training
 from matinee.models.viewing import ViewingSettings, fit_viewings
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
+from matinee.plans.training.rating_model import fold_in_new_users
 from matinee.sources.dataset import Dataset
 from tests.support import assert_matches_sql, assert_same_rows, utc, write_tables
 
@@ -109,3 +110,13 @@ def test_past_raters_are_excluded_in_small_tasks(spark, rated_data, small_tasks)
     result = movie_target_users(spark, rated_data)
     assert_matches_sql(result, rated_data, sql_statements()["movie_target_users"])
     assert small_tasks()
+
+
+def test_new_users_are_fitted_in_small_tasks(spark, rated_data, small_tasks):
+    statement = """
+        SELECT user_id, count(*) AS n_ratings
+        FROM ratings ANTI JOIN user_factors USING (user_id) JOIN movie_factors USING (movie_id)
+        GROUP BY user_id"""
+    fitted = fold_in_new_users(spark, rated_data)
+    assert_matches_sql(fitted.select("user_id", "n_ratings"), rated_data, statement)
+    assert small_tasks()
