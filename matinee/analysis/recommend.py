@@ -33,9 +33,12 @@ class SeededSearch:
         movies: DataFrame,
         users: DataFrame | None = None,
     ):
-        history = ratings if users is None else of_users(ratings.select(*PAIR), users)
+        history = _rated_pairs(ratings)
+        if users is not None:
+            history = materialize(of_users(history, users))
         self.seen = seen_with_genres(history, movies)
-        self.users = materialize(seed_genres(self.seen).join(model.users, "user_id"))
+        seeds = seed_genres(self.seen, keys_from=history)
+        self.users = materialize(seeds.join(model.users, "user_id"))
         self.movies = model.movies.join(movies.select("movie_id", "genres"), "movie_id")
 
     def top_movies(self, k: int = LIST_LENGTH) -> DataFrame:

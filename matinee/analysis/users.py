@@ -12,7 +12,7 @@ from matinee.functions.stars import (
     is_usable,
     tendency,
 )
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.partitioning import task_count
 from matinee.operators.ranking import first_per_group
 from matinee.storage.scratch import materialize
@@ -53,7 +53,7 @@ def genres_by_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     described = skew_join(rated, movies.select("movie_id", "genres"), "movie_id", "left")
     order = Window.partitionBy("user_id").orderBy(F.isnull("genres"), F.desc("n_ratings"), "genres")
     is_seed = (F.row_number().over(order) == 1) & F.col("genres").isNotNull()
-    return _count_genres(described).withColumn("is_seed", is_seed)
+    return _count_genres(described, rated).withColumn("is_seed", is_seed)
 
 
 def seen_with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -62,9 +62,13 @@ def seen_with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return skew_join(ratings.where(has_ids()).select(*PAIR), described, "movie_id")
 
 
-def seed_genres(seen: DataFrame) -> DataFrame:
-    """`(user_id, genres)`: the string each user rated most often, the lowest among equals."""
-    seeds = first_per_group(_count_genres(seen), ["user_id"], [F.desc("n_ratings"), "genres"])
+def seed_genres(seen: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """`(user_id, genres)`: the string each user rated most often, the lowest among equals.
+
+    Where `seen` is a join, name the table that its users come from as `keys_from`.
+    """
+    counts = _count_genres(seen, seen if keys_from is None else keys_from)
+    seeds = first_per_group(counts, ["user_id"], [F.desc("n_ratings"), "genres"])
     return seeds.select("user_id", "genres")
 
 
@@ -78,5 +82,6 @@ def candidates(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataF
     return offered.join(seen_in_seed.distinct(), PAIR, "left_anti")
 
 
-def _count_genres(described: DataFrame) -> DataFrame:
-    return described.groupBy("user_id", "genres").agg(F.count("*").alias("n_ratings"))
+def _count_genres(described: DataFrame, keys_from: DataFrame) -> DataFrame:
+    spread = Spread(keys_from, "user_id")
+    return spread.gather(spread.totals(spread.deal(described), "genres", n_ratings=F.count("*")))

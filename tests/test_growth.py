@@ -12,6 +12,7 @@ from matinee.models.viewing import ViewingSettings, fit_viewings
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
 from matinee.plans.training.rating_model import fold_in_new_users
+from matinee.plans.training.release import release_rating_model
 from matinee.sources.dataset import Dataset
 from tests.support import assert_matches_sql, assert_same_rows, utc, write_tables
 
@@ -120,3 +121,10 @@ def test_new_users_are_fitted_in_small_tasks(spark, rated_data, small_tasks):
     fitted = fold_in_new_users(spark, rated_data)
     assert_matches_sql(fitted.select("user_id", "n_ratings"), rated_data, statement)
     assert small_tasks()
+
+
+def test_a_release_is_made_in_small_tasks(spark, rated_data, tmp_path, small_tasks):
+    factors.FactorModel.stored_in(Dataset(spark, rated_data)).save(str(tmp_path))
+    released = release_rating_model(spark, rated_data, model_dir=str(tmp_path))
+    assert released.where("side = 'model'").first().n_ratings == N_RATINGS
+    assert small_tasks()
