@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.analysis.recommend import SeededSearch
 from matinee.jobs import sql_statements
 from matinee.models import factors, training
 from matinee.models.viewing import ViewingSettings, fit_viewings
@@ -14,7 +15,7 @@ from matinee.plans.training import next_movies
 from matinee.plans.training.rating_model import fold_in_new_users
 from matinee.plans.training.release import release_rating_model
 from matinee.sources.dataset import Dataset
-from tests.support import assert_matches_sql, assert_same_rows, utc, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, utc, write_tables
 
 N_RATINGS, ROWS_PER_TASK = 2_000, 50
 
@@ -128,3 +129,10 @@ def test_a_release_is_made_in_small_tasks(spark, rated_data, tmp_path, small_tas
     released = release_rating_model(spark, rated_data, model_dir=str(tmp_path))
     assert released.where("side = 'model'").first().n_ratings == N_RATINGS
     assert small_tasks()
+
+
+def test_a_search_for_a_few_users_does_not_scan_all_ratings_again(spark, rated_data):
+    data, users = Dataset(spark, rated_data), frame(spark, "user_id bigint", [(7,)])
+    search = SeededSearch(factors.FactorModel.stored_in(data), data.ratings, data.movies, users)
+    assert not set(search.seen.inputFiles()) & set(data.ratings.inputFiles())
+    assert [row.user_id for row in search.top_movies().collect()] == [7] * 5
