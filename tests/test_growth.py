@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from matinee.analysis.recommend import SeededSearch
 from matinee.jobs import sql_statements
 from matinee.models import factors, training
+from matinee.models.blocks import Block, Weights
+from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
@@ -136,3 +138,12 @@ def test_a_search_for_a_few_users_does_not_scan_all_ratings_again(spark, rated_d
     search = SeededSearch(factors.FactorModel.stored_in(data), data.ratings, data.movies, users)
     assert not set(search.seen.inputFiles()) & set(data.ratings.inputFiles())
     assert [row.user_id for row in search.top_movies().collect()] == [7] * 5
+
+
+def test_users_with_the_same_only_rating_are_solved_once():
+    user, movie = np.array([0, 1, 2, 3, 3]), np.array([0, 0, 0, 0, 1])
+    sums = 1 + np.array([4, 4, 2, 4, 1]) * 1j
+    block, places = Block.of(user, movie, sums, np.full(4, -1), np.empty(0), 100)
+    _, vectors = block.fit_users(np.array([[1.0], [2.0]]), Solver(1, 1.0), Weights())
+    assert len(vectors) == 3
+    assert vectors[places, 0] == pytest.approx([2, 2, 1, 6 / 7])
