@@ -74,4 +74,6 @@ def tune_viewing_model(
 def _viewings_before(data: Dataset, day: str, since: str | None = None) -> DataFrame:
     ratings = data.ratings.where(is_since("rated_at", since)) if since else data.ratings
     rated = ratings.where(has_ids() & ~is_since("rated_at", day)).select(*PAIR)
-    return materialize(in_catalogue(rated, data.movies).distinct())
+    spread = Spread(rated, "user_id")
+    known = spread.deal(in_catalogue(rated, data.movies))
+    return materialize(spread.totals(known, "movie_id", n_rows=F.count("*")).select(*PAIR))

@@ -147,3 +147,12 @@ def test_users_with_the_same_only_rating_are_solved_once():
     _, vectors = block.fit_users(np.array([[1.0], [2.0]]), Solver(1, 1.0), Weights())
     assert len(vectors) == 3
     assert vectors[places, 0] == pytest.approx([2, 2, 1, 6 / 7])
+
+
+def test_past_viewings_are_gathered_in_small_tasks(spark, rated_data, small_tasks):
+    statement = """
+        SELECT DISTINCT user_id, movie_id FROM ratings SEMI JOIN movies USING (movie_id)
+        WHERE rated_at < '2024-01-01'"""
+    viewings = next_movies._viewings_before(Dataset(spark, rated_data), "2024-01-01")
+    assert_matches_sql(viewings, rated_data, statement)
+    assert small_tasks()
