@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.analysis.recommend import SeededSearch
 from matinee.jobs import sql_statements
 from matinee.models import factors, training
-from matinee.models.blocks import Block, Weights
+from matinee.models.blocks import Block, Side, Weights
 from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
@@ -156,3 +156,18 @@ def test_past_viewings_are_gathered_in_small_tasks(spark, rated_data, small_task
     viewings = next_movies._viewings_before(Dataset(spark, rated_data), "2024-01-01")
     assert_matches_sql(viewings, rated_data, statement)
     assert small_tasks()
+
+
+def test_padding_adds_nothing_to_the_equations():
+    dice = np.random.default_rng(6)
+    owner, other = dice.zipf(1.1, 30_000) % 6_000, dice.integers(300, size=30_000)
+    n, total, fixed = dice.integers(1, 4, 30_000), dice.normal(size=30_000), dice.random((300, 3))
+    x = fixed[other]
+    shares = n, total[:, None] * x, np.einsum("p,pi,pj->pij", n, x, x)
+    side = Side.of(owner, other, n + total * 1j, np.zeros(30_000, bool))
+    owners, *sums = map(np.concatenate, zip(*side.equations(fixed, Weights(), 500), strict=True))
+    assert sorted(owners) == sorted(set(owner))
+    for actual, share in zip(sums, shares, strict=True):
+        expected = np.zeros((6_000, *share.shape[1:]))
+        np.add.at(expected, owner, share)
+        assert np.allclose(actual, expected[owners])
