@@ -13,15 +13,18 @@ times the squared distance, which is about what six ratings in that direction wo
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.stars import PAIR, is_usable
+from matinee.functions.vectors import to_lists, to_matrix
 from matinee.models.factors import N_FACTORS, REGULARISATION, FactorModel, both_sides, rmse
 from matinee.models.least_squares import first_guess, normal_equations, solve
 from matinee.models.solver import RATING_SUMS, Solver
-from matinee.models.training import rated_pairs
-from matinee.operators.joins import skew_join
+from matinee.models.training import Histories, rated_pairs
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.totals import totals_by
 from matinee.storage.scratch import materialize
 from matinee.storage.tables import Output
@@ -43,7 +46,7 @@ class OnlineModel:
         regularisation: float = REGULARISATION,
     ):
         folder = Output(spark, path)
-        self._solver = Solver(n_factors, regularisation)
+        self._solver = Solver(n_factors, regularisation, anchor_weight=ANCHOR_WEIGHT)
         self._pairs = folder.keyed_table(
             "rated_pairs",
             "user_id bigint, movie_id bigint, n_ratings bigint, squares double, total double",
@@ -99,7 +102,8 @@ class OnlineModel:
         if self._movies.is_replay(version):
             return
         ratings = ratings.where(is_usable()).select(*PAIR, "rating")
-        raters = materialize(ratings.select("user_id").distinct())
+        arrived = materialize(rated_pairs(ratings))
+        raters = materialize(arrived.select("user_id").distinct())
         known, earlier = (
             materialize(skew_join(table.near(raters, version), raters, "user_id", "left_semi"))
             for table in (self._users, self._pairs)
@@ -108,19 +112,46 @@ class OnlineModel:
         tested = before.score(ratings).agg(F.lit(version), F.count("*"), rmse())
         self._errors.replace(self._errors.read(before=version).union(tested), version)
 
-        history = totals_by(earlier.unionByName(rated_pairs(ratings)), *PAIR)
-        history = self._pairs.upsert(history, version)
-        anchored = raters.join(known.select("user_id", "anchor"), "user_id", "left").withColumns(
-            {"n_ratings": F.lit(0), "terms": self._anchor_terms()}
-        )
+        history = self._pairs.upsert(_merged(earlier, arrived), version)
+        anchors = known.select("user_id", "anchor")
+        others = materialize(self._movies_without(earlier, known, history))
+        blocks = Histories.of(history, anchors)
+        if blocks is None:
+            anchored = raters.join(anchors, "user_id", "left")
+            users, movies = self._sweep_by_joins(history, anchored, others)
+        else:
+            users, movies = self._sweep_by_broadcast(history, blocks, others)
+            users = Spread(raters, "user_id").gather(users).join(anchors, "user_id", "left")
+        self._users.upsert(users.withColumn("version", F.lit(version)), version)
+        self._movies.upsert(movies.withColumn("version", F.lit(version)), version)
 
-        movies = others = materialize(self._movies_without(earlier, known, history))
+    def _sweep_by_joins(
+        self, history: DataFrame, anchored: DataFrame, others: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        anchored = anchored.withColumns({"n_ratings": F.lit(0), "terms": self._anchor_terms()})
+        movies = others
         for _ in range(SWEEPS):
             users = solve(self._plus(anchored, history, movies), self._solver)
             users = materialize(users.drop("terms"))
             movies = materialize(solve(self._plus(others, history, users), self._solver))
-        self._users.upsert(users.withColumn("version", F.lit(version)), version)
-        self._movies.upsert(movies.withColumn("version", F.lit(version)), version)
+        return users, movies
+
+    def _sweep_by_broadcast(
+        self, history: DataFrame, blocks: Histories, others: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The same steps where the movies passed the size check: only their sums are shuffled."""
+        squares = totals_by(history.select("movie_id", "squares"), "movie_id").toArrow()
+        movies = others
+        for _ in range(SWEEPS):
+            fixed = movies.select("movie_id", "features").toArrow().sort_by("movie_id")
+            vectors = to_matrix(fixed["features"])
+            sums, _ = blocks.movie_sums(vectors, self._solver)
+            sums[:, 1] = squares.sort_by("movie_id")["squares"]
+            columns = [blocks.movie_ids, sums[:, 0].astype(np.int64), to_lists(sums[:, 1:])]
+            share = pa.table(columns, names=["movie_id", "n_ratings", "terms"])
+            equations = _with_share(others, history.sparkSession.createDataFrame(share))
+            movies = materialize(solve(equations, self._solver))
+        return blocks.users(vectors, self._solver), movies
 
     def _published(self) -> tuple[DataFrame, DataFrame]:
         unfinished = self._movies.versions.next_number()
@@ -144,12 +175,23 @@ class OnlineModel:
 
     def _plus(self, side: DataFrame, pairs: DataFrame, fixed: DataFrame) -> DataFrame:
         """The users or movies with the pairs' share added to their normal equations."""
-        share = normal_equations(pairs, fixed, self._solver.n_factors)
-        key = share.columns[0]
-        both = F.zip_with("terms", "added", lambda term, added: term + added)
-        summed = {
-            "n_ratings": F.zeroifnull("n_ratings") + F.zeroifnull("n"),
-            "terms": F.coalesce(both, "terms", "added"),
-        }
-        joined = side.join(share.toDF(key, "n", "added"), key, "left")
-        return joined.withColumns(summed).drop("n", "added")
+        return _with_share(side, normal_equations(pairs, fixed, self._solver.n_factors))
+
+
+def _merged(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    if earlier.isEmpty():
+        return arrived
+    both = earlier.unionByName(arrived)
+    spread, sums = Spread(both, "user_id"), {name: F.sum(name) for name in RATING_SUMS}
+    return spread.totals(spread.deal(both), "movie_id", **sums)
+
+
+def _with_share(side: DataFrame, share: DataFrame) -> DataFrame:
+    key = share.columns[0]
+    both = F.zip_with("terms", "added", lambda term, added: term + added)
+    summed = {
+        "n_ratings": F.zeroifnull("n_ratings") + F.zeroifnull("n"),
+        "terms": F.coalesce(both, "terms", "added"),
+    }
+    joined = side.join(share.toDF(key, "n", "added"), key, "left")
+    return joined.withColumns(summed).drop("n", "added")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.analysis.recommend import SeededSearch
 from matinee.jobs import sql_statements
-from matinee.models import factors, training
+from matinee.models import factors, online, training
 from matinee.models.blocks import Block, Side, Weights
 from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
@@ -171,3 +171,19 @@ def test_padding_adds_nothing_to_the_equations():
         expected = np.zeros((6_000, *share.shape[1:]))
         np.add.at(expected, owner, share)
         assert np.allclose(actual, expected[owners])
+
+
+def test_an_update_shuffles_no_equations_per_user(spark, rated_data, tmp_path, monkeypatch):
+    data = Dataset(spark, rated_data)
+
+    def updated(name):
+        model = online.OnlineModel(spark, str(tmp_path / name))
+        model.start_from(factors.FactorModel.stored_in(data))
+        model.learn(data.ratings, 1)
+        return model.current()
+
+    sums = calls_of(monkeypatch, online, "normal_equations")
+    in_blocks = updated("blocks")
+    assert all("user_id" in fixed.columns for _, fixed, _ in sums)
+    monkeypatch.setattr(training, "MAX_BROADCAST_MOVIES", 0)
+    assert_same_model(in_blocks, updated("joins"))
