@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.stars import STAR_SCALE, has_ids, has_rating
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.partitioning import repeat_rows
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import cached
@@ -31,8 +31,9 @@ def validate_ratings(
     )
     checked = skew_join(data.ratings, known, "movie_id", "left")
     checked = checked.select(*columns, reason.alias("reason"))
-    n_repeats = (F.count("*") - 1).alias("extra")
-    sound = checked.where(F.isnull("reason")).groupBy(columns).agg(n_repeats)
+    spread = Spread(data.ratings.where(has_ids()), *columns)
+    copies = spread.totals(spread.deal(checked.where(F.isnull("reason"))), n_copies=F.count("*"))
+    sound = copies.select(*columns, (F.col("n_copies") - 1).alias("extra"))
     with cached(sound):
         output.table("accepted_ratings").replace(sound.drop("extra"))
         repeats = repeat_rows(sound.where("extra > 0"), "extra").select("*", F.lit("repeat"))

@@ -12,6 +12,7 @@ from matinee.models import factors, online, training
 from matinee.models.blocks import Block, Side, Weights
 from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
+from matinee.plans.loading.validation import validate_ratings
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
 from matinee.plans.training.rating_model import fold_in_new_users
@@ -187,3 +188,9 @@ def test_an_update_shuffles_no_equations_per_user(spark, rated_data, tmp_path, m
     assert all("user_id" in fixed.columns for _, fixed, _ in sums)
     monkeypatch.setattr(training, "MAX_BROADCAST_MOVIES", 0)
     assert_same_model(in_blocks, updated("joins"))
+
+
+def test_repeats_are_found_in_small_tasks(spark, rated_data, small_tasks):
+    result = validate_ratings(spark, rated_data)
+    assert_matches_sql(result, rated_data, sql_statements()["validate_ratings"])
+    assert small_tasks()
