@@ -7,7 +7,7 @@ from matinee.analysis.requests import requesting_users
 from matinee.analysis.users import candidates, genres_by_user, histories, tendencies
 from matinee.functions.stars import PAIR, POSITIVE_FROM, is_usable, sum_if, tendency
 from matinee.functions.text import genre_names
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.sources.dataset import Dataset
 
 
@@ -47,12 +47,11 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     names = data.movies.select("movie_id", genre_names().alias("names"))
     # Every rating also counts under a null genre, which gives the user's total in the same pass.
     genre = F.explode_outer(F.array_append("names", None))
-    totals = (
-        skew_join(ratings, names, "movie_id", "left")
-        .withColumn("genre", genre)
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-    )
+    spread = Spread(ratings, "user_id")
+    named = spread.deal(skew_join(ratings, names, "movie_id", "left")).withColumn("genre", genre)
+    sums = spread.totals(named, "genre", n_ratings=F.count("*"), total=F.sum("rating"))
+    mean = (F.col("total") / F.col("n_ratings")).alias("mean_rating")
+    totals = spread.gather(sums).select("user_id", "genre", "n_ratings", mean)
     n_all = sum_if(F.isnull("genre"), "n_ratings").over(Window.partitionBy("user_id"))
     profiles = totals.withColumns(
         {"share": F.col("n_ratings") / n_all, "tendency": tendency(F.col("mean_rating"))}

@@ -12,6 +12,7 @@ from matinee.models import factors, online, training
 from matinee.models.blocks import Block, Side, Weights
 from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
+from matinee.plans.audience.profiles import user_genre_profile
 from matinee.plans.loading.validation import validate_ratings
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
@@ -194,3 +195,9 @@ def test_repeats_are_found_in_small_tasks(spark, rated_data, small_tasks):
     result = validate_ratings(spark, rated_data)
     assert_matches_sql(result, rated_data, sql_statements()["validate_ratings"])
     assert small_tasks()
+
+
+def test_genre_profiles_are_summed_in_small_tasks(spark, rated_data, small_tasks):
+    result = user_genre_profile(spark, rated_data)
+    assert_matches_sql(result, rated_data, sql_statements()["user_genre_profile"])
+    assert small_tasks()
