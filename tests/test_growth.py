@@ -14,6 +14,7 @@ from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
 from matinee.plans.audience.profiles import user_genre_profile
 from matinee.plans.loading.validation import validate_ratings
+from matinee.plans.scoring.evaluation import cold_start_report
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
 from matinee.plans.training.rating_model import fold_in_new_users
@@ -201,3 +202,9 @@ def test_genre_profiles_are_summed_in_small_tasks(spark, rated_data, small_tasks
     result = user_genre_profile(spark, rated_data)
     assert_matches_sql(result, rated_data, sql_statements()["user_genre_profile"])
     assert small_tasks()
+
+
+def test_cold_ratings_are_counted_in_small_tasks(spark, rated_data, small_tasks):
+    result = cold_start_report(spark, rated_data)
+    assert_matches_sql(result, rated_data, sql_statements()["cold_start_report"])
+    assert small_tasks()
