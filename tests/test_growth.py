@@ -12,7 +12,7 @@ from matinee.models import factors, online, training
 from matinee.models.blocks import Block, Side, Weights
 from matinee.models.solver import Solver
 from matinee.models.viewing import ViewingSettings, fit_viewings
-from matinee.plans.audience.profiles import user_genre_profile
+from matinee.plans.audience.profiles import user_genre_profile, user_seed_genres
 from matinee.plans.loading.validation import validate_ratings
 from matinee.plans.scoring.evaluation import cold_start_report
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
@@ -208,3 +208,9 @@ def test_cold_ratings_are_counted_in_small_tasks(spark, rated_data, small_tasks)
     result = cold_start_report(spark, rated_data)
     assert_matches_sql(result, rated_data, sql_statements()["cold_start_report"])
     assert small_tasks()
+
+
+def test_seed_genres_are_counted_in_small_tasks(spark, rated_data, small_tasks):
+    result = user_seed_genres(spark, rated_data)
+    assert_matches_sql(result, rated_data, sql_statements()["user_seed_genres"])
+    assert small_tasks()
