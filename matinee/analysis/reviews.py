@@ -20,9 +20,8 @@ from matinee.functions.stars import (
     polarity,
     sum_if,
 )
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.partitioning import repeat_rows
-from matinee.operators.totals import totals_by
 from matinee.storage.scratch import materialize
 
 ACTIVITY = ["n_positive", "n_negative", "n_tags"]
@@ -39,6 +38,16 @@ def activity_rows(ratings: DataFrame, tags: DataFrame, kinds: Mapping[str, Colum
     return rated.union(tags.where(has_ids()).select(*PAIR, *(F.lit(0) for _ in kinds), F.lit(1)))
 
 
+def pair_totals(activity: DataFrame) -> DataFrame:
+    """Add up `activity_rows` for each user and movie.
+
+    Most pairs occur once, so summing before the shuffle would fill memory and save nothing.
+    """
+    spread = Spread(activity, *PAIR)
+    sums = {name: F.sum(name) for name in activity.columns if name not in PAIR}
+    return spread.totals(spread.deal(activity), **sums)
+
+
 def by_polarity(threshold: float = POSITIVE_FROM) -> dict[str, Column]:
     """The usual two kinds of rating."""
     return {"n_positive": is_positive(threshold), "n_negative": ~is_positive(threshold)}
@@ -48,7 +57,7 @@ def pair_activity(
     ratings: DataFrame, tags: DataFrame, threshold: float = POSITIVE_FROM
 ) -> DataFrame:
     """`(user_id, movie_id, n_positive, n_negative, n_tags)` from one aggregate and no join."""
-    return totals_by(activity_rows(ratings, tags, by_polarity(threshold)), *PAIR)
+    return pair_totals(activity_rows(ratings, tags, by_polarity(threshold)))
 
 
 def count_reviews(activity: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from matinee.analysis.reviews import (
     COUNTS,
     activity_rows,
     pair_activity,
+    pair_totals,
     positive_percentage,
     review_counts,
 )
@@ -46,7 +47,7 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         "positive_lenient": is_positive(LENIENT_FROM),
         "positive_strict": is_positive(),
     }
-    pairs = totals_by(activity_rows(data.ratings, data.tags, kinds), *PAIR)
+    pairs = pair_totals(activity_rows(data.ratings, data.tags, kinds))
     counts = materialize(
         pairs.where("n_tags > 0 AND n_reviews > 0")
         .groupBy("movie_id")

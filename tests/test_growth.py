@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.analysis.recommend import SeededSearch
+from matinee.analysis.reviews import review_counts
 from matinee.jobs import sql_statements
 from matinee.models import factors, online, training
 from matinee.models.blocks import Block, Side, Weights
@@ -20,7 +21,7 @@ from matinee.plans.training import next_movies
 from matinee.plans.training.rating_model import fold_in_new_users
 from matinee.plans.training.release import release_rating_model
 from matinee.sources.dataset import Dataset
-from tests.support import assert_matches_sql, assert_same_rows, frame, utc, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, utc, write_tables
 
 N_RATINGS, ROWS_PER_TASK = 2_000, 50
 
@@ -214,3 +215,17 @@ def test_seed_genres_are_counted_in_small_tasks(spark, rated_data, small_tasks):
     result = user_seed_genres(spark, rated_data)
     assert_matches_sql(result, rated_data, sql_statements()["user_seed_genres"])
     assert small_tasks()
+
+
+@pytest.mark.parametrize("n_repeats", [0, 300])
+def test_reviews_are_counted_in_small_tasks(spark, rated_data, small_tasks, n_repeats):
+    """With repeats, one user and movie is a hot key."""
+    tagged = [(i % 90, i % 41) for i in range(400)] + [(0, 1)] * n_repeats + [(None, 1), (0, None)]
+    tags = frame(spark, "user_id bigint, movie_id bigint", tagged)
+    statement = """
+        SELECT movie_id, count(*) FILTER (rating >= 4) AS positive_count,
+            count(*) FILTER (rating < 4) AS negative_count
+        FROM ratings JOIN tags USING (user_id, movie_id) GROUP BY movie_id"""
+    counts = review_counts(Dataset(spark, rated_data).ratings, tags)
+    assert_same_rows(counts, run_sql(rated_data, statement, tags=tags.toArrow()))
+    assert small_tasks()
