@@ -37,6 +37,7 @@ from matinee.models.least_squares import (
 from matinee.models.solver import Solver, symmetric
 from matinee.operators.joins import Spread, skew_join
 from matinee.operators.partitioning import tasks_for
+from matinee.session import session_defaults
 from matinee.sources.dataset import SCHEMAS
 from matinee.storage.scratch import materialize, materialize_tidily
 from matinee.storage.tables import empty_frame
@@ -51,6 +52,9 @@ _EVERYONE = -1
 _SUMS = "place long, sums binary"
 _BLOCKS = "block binary, members binary"
 _USERS = "user_id bigint, n_ratings bigint, features array<float>"
+# Under any lower limit Spark measures an Arrow batch after each row, which takes longer than
+# writing a narrow row. The limit on its number of rows still holds.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,10 @@ class Histories:
 
     @classmethod
     def of(cls, pairs: DataFrame, anchors: DataFrame | None = None) -> Self | None:
-        """None if there are no pairs or too many movies. `anchors` has `(user_id, anchor)`."""
+        """None if there are no pairs or too many movies. `anchors` has `(user_id, anchor)`.
+
+        A pair's sums may be divided among several rows. The pairs are read twice.
+        """
         movies = pairs.groupBy("movie_id").count().limit(MAX_BROADCAST_MOVIES + 1).toArrow()
         if not 0 < len(movies) <= MAX_BROADCAST_MOVIES:
             return None
@@ -91,7 +98,9 @@ class Histories:
             rows = rows.unionByName(anchors.dropna(), allowMissingColumns=True)
         most = math.ceil(n_pairs / MIN_PAIRS_PER_TASK)
         by_user = rows.repartition(min(most, tasks_for(pairs.sparkSession, n_pairs)), "user_id")
-        blocks = materialize(by_user.mapInArrow(partial(_as_block, ids, PAIRS_PER_STEP), _BLOCKS))
+        blocks = by_user.mapInArrow(partial(_as_block, ids, PAIRS_PER_STEP), _BLOCKS)
+        with session_defaults(pairs.sparkSession, _UNMEASURED_BATCHES):
+            blocks = materialize(blocks)
         return cls(ids, blocks, blocks.rdd.getNumPartitions())
 
     def users(self, movies: np.ndarray, solver: Solver, weights: Weights = Weights()) -> DataFrame:
@@ -116,12 +125,29 @@ class Histories:
 
 
 class TrainingSet:
-    """The `rating_sums` of each user and movie, stored once for any number of fits."""
+    """The `rating_sums` of each user and movie, stored once for any number of fits.
+
+    Given `parts`, rows that add up to the pairs, the blocks are made straight from those, and the
+    pairs are computed only for a fit by joins.
+    """
 
-    def __init__(self, pairs: DataFrame):
+    def __init__(self, pairs: DataFrame, parts: DataFrame | None = None):
         self._spark = pairs.sparkSession
-        self._pairs = materialize(pairs)
+        self._pairs = materialize(pairs) if parts is None else parts
         self._histories = Histories.of(self._pairs)
+        if self._histories is None and parts is not None:
+            self._pairs = materialize(pairs)
+
+    @classmethod
+    def of_ratings(cls, ratings: DataFrame) -> Self:
+        """All usable ratings, which are read several times.
+
+        One shuffle takes them to their blocks. Where a user is hot, their repeats might overfill a
+        block, so the pairs are summed first.
+        """
+        usable = ratings.where(is_usable()).select(*PAIR, "rating")
+        parts = usable.withColumns({"n_ratings": F.lit(1), "total": F.col("rating")})
+        return cls(rated_pairs(ratings), None if Spread(usable, "user_id").salt else parts)
 
     def rating_counts(self, key: str) -> DataFrame:
         """`n_ratings` for each `user_id` or each `movie_id`."""
@@ -187,7 +213,7 @@ def rated_pairs(ratings: DataFrame, keys_from: DataFrame | None = None) -> DataF
 
 def fit_ratings(ratings: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit one model to all usable ratings."""
-    return TrainingSet(rated_pairs(ratings)).fit(settings)
+    return TrainingSet.of_ratings(ratings).fit(settings)
 
 
 def _start(movies: DataFrame, settings: Settings) -> DataFrame:
@@ -214,10 +240,12 @@ def _as_block(
     rows = pa.Table.from_batches(batches)
     pairs, held = rows.filter(rows["movie_id"].is_valid()), rows.filter(rows["movie_id"].is_null())
     user, user_ids = pd.factorize(pairs["user_id"].to_numpy())
+    movie = pd.Index(movie_ids).get_indexer(pairs["movie_id"].to_numpy())
+    pair, distinct = pd.factorize(user * len(movie_ids) + movie)
+    n_ratings, total = (np.bincount(pair, pairs[name]) for name in ("n_ratings", "total"))
     block, places = Block.of(
-        user,
-        pd.Index(movie_ids).get_indexer(pairs["movie_id"].to_numpy()),
-        pairs["n_ratings"].to_numpy() + pairs["total"].to_numpy() * 1j,
+        *np.divmod(distinct, len(movie_ids)),
+        n_ratings + total * 1j,
         pd.Index(held["user_id"].to_numpy()).get_indexer(user_ids),
         to_matrix(held["anchor"]) if len(held) else np.empty(0),
         pairs_per_step,

@@ -47,7 +47,7 @@ def train_rating_model(
     user's and movie's vector as loaded back, with its number of ratings.
     """
     settings = Settings(n_factors, regularisation)
-    training = TrainingSet(rated_pairs(Dataset(spark, data_dir).ratings))
+    training = TrainingSet.of_ratings(Dataset(spark, data_dir).ratings)
     path = Output(spark, output_dir).path("rating_model")
     training.fit(settings).save(path, asdict(settings))
     model = FactorModel.load(spark, path)
@@ -103,7 +103,7 @@ def tune_rating_model(
     """
     ratings = Dataset(spark, data_dir).ratings.where(is_usable())
     ratings = ratings.select(*PAIR, "rating", is_since("rated_at", held_out_from).alias("is_test"))
-    training = TrainingSet(rated_pairs(ratings.where(~F.col("is_test"))))
+    training = TrainingSet.of_ratings(ratings.where(~F.col("is_test")))
     grid = [Settings(*choice) for choice in product(FACTOR_CHOICES, REGULARISATION_CHOICES)]
 
     models = side_by_side(spark, training.fit, grid, parallel_fits)

@@ -229,3 +229,20 @@ def test_reviews_are_counted_in_small_tasks(spark, rated_data, small_tasks, n_re
     counts = review_counts(Dataset(spark, rated_data).ratings, tags)
     assert_same_rows(counts, run_sql(rated_data, statement, tags=tags.toArrow()))
     assert small_tasks()
+
+
+def test_ratings_reach_their_blocks_without_a_table_of_pairs(spark, rated_data, monkeypatch):
+    ratings, settings = Dataset(spark, rated_data).ratings, training.Settings(iterations=2)
+    from_pairs = training.TrainingSet(training.rated_pairs(ratings)).fit(settings)
+    stored = calls_of(monkeypatch, training, "materialize")
+    assert_same_model(training.fit_ratings(ratings, settings), from_pairs)
+    assert not any({"user_id", "movie_id"} <= set(rows.columns) for (rows,) in stored)
+
+
+def test_a_hot_users_repeats_are_summed_before_their_block(
+    spark, rated_data, small_tasks, monkeypatch
+):
+    ratings = Dataset(spark, rated_data).ratings
+    laid_out = calls_of(monkeypatch, training.Histories, "of")
+    training.TrainingSet.of_ratings(ratings)
+    assert laid_out[0][0].count() == ratings.select("user_id", "movie_id").distinct().count()
