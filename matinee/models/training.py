@@ -51,7 +51,8 @@ _EVERYONE = -1
 # A movie's sums travel as the bytes of their doubles, which Spark copies without unpacking them.
 _SUMS = "place long, sums binary"
 _BLOCKS = "block binary, members binary"
-_USERS = "user_id bigint, n_ratings bigint, features array<float>"
+_COUNTS = "user_id bigint, n_ratings bigint"
+_USERS = f"{_COUNTS}, features array<float>"
 # Under any lower limit Spark measures an Arrow batch after each row, which takes longer than
 # writing a narrow row. The limit on its number of rows still holds.
 _UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
@@ -103,6 +104,10 @@ class Histories:
             blocks = materialize(blocks)
         return cls(ids, blocks, blocks.rdd.getNumPartitions())
 
+    def user_counts(self) -> DataFrame:
+        """`(user_id, n_ratings)`, as counted when the blocks were made."""
+        return self.blocks.select("members").mapInArrow(_user_counts, _COUNTS)
+
     def users(self, movies: np.ndarray, solver: Solver, weights: Weights = Weights()) -> DataFrame:
         """`(user_id, n_ratings, features)`: everyone's best vector for those of the movies."""
         shared = self.blocks.sparkSession.sparkContext.broadcast(movies)
@@ -151,6 +156,8 @@ class TrainingSet:
 
     def rating_counts(self, key: str) -> DataFrame:
         """`n_ratings` for each `user_id` or each `movie_id`."""
+        if key == "user_id" and self._histories is not None:
+            return self._histories.user_counts()
         return self._pairs.groupBy(key).agg(F.sum("n_ratings").alias("n_ratings"))
 
     def fit(self, settings: Settings = Settings(), weights: Weights = Weights()) -> FactorModel:
@@ -250,16 +257,25 @@ def _as_block(
         to_matrix(held["anchor"]) if len(held) else np.empty(0),
         pairs_per_step,
     )
-    members = pickle.dumps((user_ids, places))
+    counts = np.bincount(user, pairs["n_ratings"]).astype(np.int64)
+    members = pickle.dumps((user_ids, counts, places))
     yield pa.record_batch({"block": [block.to_bytes()], "members": [members]})
 
 
+def _user_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for members in batch["members"]:
+            ids, counts, _ = pickle.loads(members.as_py())
+            yield pa.record_batch({"user_id": ids, "n_ratings": counts})
+
+
 def _user_vectors(
     movies: Broadcast, solver: Solver, weights: Weights, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for stored, members in zip(batch["block"], batch["members"], strict=True):
-            block, (ids, places) = Block.from_bytes(stored.as_py()), pickle.loads(members.as_py())
+            block = Block.from_bytes(stored.as_py())
+            ids, _, places = pickle.loads(members.as_py())
             counts, vectors = block.fit_users(movies.value, solver, weights)
             columns = [ids, counts[places].astype(np.int64), to_lists(vectors[places])]
             yield pa.record_batch(columns, names=["user_id", "n_ratings", "features"])

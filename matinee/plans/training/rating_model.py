@@ -23,7 +23,7 @@ from matinee.models.factors import (
 from matinee.models.least_squares import fit_users
 from matinee.models.solver import Solver
 from matinee.models.training import Settings, TrainingSet, fit_ratings, rated_pairs
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.session import side_by_side
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
@@ -51,8 +51,9 @@ def train_rating_model(
     path = Output(spark, output_dir).path("rating_model")
     training.fit(settings).save(path, asdict(settings))
     model = FactorModel.load(spark, path)
+    by_user = Spread(model.users, "user_id").gather
     return both_sides(
-        training.rating_counts("user_id").join(model.users, "user_id"),
+        by_user(training.rating_counts("user_id")).join(by_user(model.users), "user_id"),
         training.rating_counts("movie_id").join(model.movies, "movie_id"),
     )
 

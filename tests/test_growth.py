@@ -1,5 +1,6 @@
 """Work is shared between fits, and tasks grow in number, not in size, as the ratings grow."""
 
+import re
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ from matinee.plans.loading.validation import validate_ratings
 from matinee.plans.scoring.evaluation import cold_start_report
 from matinee.plans.scoring.lists import movie_target_users, recommend_all_users
 from matinee.plans.training import next_movies
-from matinee.plans.training.rating_model import fold_in_new_users
+from matinee.plans.training.rating_model import fold_in_new_users, train_rating_model
 from matinee.plans.training.release import release_rating_model
 from matinee.sources.dataset import Dataset
 from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, utc, write_tables
@@ -246,3 +247,18 @@ def test_a_hot_users_repeats_are_summed_before_their_block(
     laid_out = calls_of(monkeypatch, training.Histories, "of")
     training.TrainingSet.of_ratings(ratings)
     assert laid_out[0][0].count() == ratings.select("user_id", "movie_id").distinct().count()
+
+
+def fixed_user_shuffles(rows, capsys):
+    """The planned shuffles by user that get the session's number of tasks, whatever their size."""
+    rows.explain()
+    return re.findall(r"hashpartitioning.*user_id.*ENSURE_REQUIREMENTS", capsys.readouterr().out)
+
+
+def test_trained_users_get_their_counts_in_small_tasks(spark, rated_data, small_tasks, capsys):
+    statement = """
+        SELECT 'user' AS side, user_id AS id, count(*) AS n_ratings FROM ratings GROUP BY id
+        UNION ALL SELECT 'movie', movie_id, count(*) FROM ratings GROUP BY movie_id"""
+    trained = train_rating_model(spark, rated_data)
+    assert not fixed_user_shuffles(trained, capsys)
+    assert_matches_sql(trained.drop("features"), rated_data, statement)
