@@ -12,7 +12,7 @@ from matinee.analysis.users import of_users
 from matinee.functions.dates import is_since
 from matinee.functions.stars import PAIR, has_ids, has_rating, is_positive, is_usable
 from matinee.models.factors import FactorModel, error_sums, errors_from_sums
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import Spread, skew_join
 from matinee.operators.totals import totals_by
 from matinee.sources.dataset import Dataset
 from matinee.storage.scratch import materialize
@@ -58,11 +58,15 @@ def cold_start_report(
         .when(F.col("has_user_id"), "cold_movie")
         .otherwise("cold_both")
     )
-    return pairs.groupBy(status.alias("status")).agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
+    pairs = pairs.select(*PAIR, status.alias("status"))
+    # Two distinct counts in one aggregate would send all users to a fixed number of tasks.
+    spread = Spread(rated, "user_id")
+    by_user = spread.totals(spread.deal(pairs), "status", n_ratings=F.count("*"))
+    users = by_user.groupBy("status").agg(
+        F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"), F.count("*").alias("n_users")
     )
+    movies = pairs.groupBy("status").agg(F.count_distinct("movie_id").alias("n_movies"))
+    return users.join(movies, "status")
 
 
 def recommendation_exposure(

@@ -262,3 +262,9 @@ def test_trained_users_get_their_counts_in_small_tasks(spark, rated_data, small_
     trained = train_rating_model(spark, rated_data)
     assert not fixed_user_shuffles(trained, capsys)
     assert_matches_sql(trained.drop("features"), rated_data, statement)
+
+
+def test_distinct_cold_users_are_counted_in_small_tasks(spark, rated_data, small_tasks, capsys):
+    result = cold_start_report(spark, rated_data)
+    assert not fixed_user_shuffles(result, capsys)
+    assert_matches_sql(result, rated_data, sql_statements()["cold_start_report"])
