@@ -6,6 +6,7 @@ normalising for how much labelled text it has.
 """
 
 import math
+from array import array
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,9 +28,11 @@ PADDING, UNSEEN = 0, 1
 
 
 class PhraseParser:
-    """The suffix automaton of one language's text, as a table that also knows when to start anew.
+    """The suffix automaton of one language's text, as a list of only the moves that exist.
 
-    A cell holds twice the next state's first cell, plus 1 if the byte begins a new phrase.
+    Move `s` begins a new phrase with symbol `s`; from `width` on follow each state's own moves.
+    States that move on the same symbols share a row of `nth`, which gives a symbol's place among
+    their moves. `next_first` and `next_row` describe the state that each move reaches.
     """
 
     def __init__(self, text: bytes):
@@ -38,27 +41,35 @@ class PhraseParser:
         self.symbols = np.full(256, UNSEEN, np.uint8)
         self.symbols[0] = PADDING
         self.symbols[alphabet] = UNSEEN + 1 + np.arange(len(alphabet))
-        width = UNSEEN + 1 + len(alphabet)
+        self.width = UNSEEN + 1 + len(alphabet)
 
         # One further state, without moves, stands for "no phrase is open".
         moves = [*suffix_automaton(self.symbols[list(text)].tolist()), {}]
-        target = np.full((len(moves), width), len(moves) - 1, np.int32)
+        reached = array("i", (moves[0].get(symbol, len(moves) - 1) for symbol in range(self.width)))
+        reached[PADDING] = 0
+        first, row_of = np.empty((2, len(moves)), np.int32)
+        rows: dict[bytes, int] = {}
         for state, onward in enumerate(moves):
-            for symbol, reached in onward.items():
-                target[state, symbol] = reached
-        stuck = target == len(moves) - 1
-        table = 2 * width * np.where(stuck, target[0], target) + stuck
-        table[:, PADDING] = 0
-        self.table, self.start = table.ravel(), 2 * width * (len(moves) - 1)
+            choices = bytes(sorted(onward))
+            first[state], row_of[state] = len(reached), rows.setdefault(choices, len(rows))
+            reached.extend(map(onward.get, choices))
+        self.next_first, self.next_row = first[reached], self.width * row_of[reached]
+
+        # A missing move comes out negative, so below the one that begins a new phrase.
+        nth = np.full((len(rows), self.width), -len(reached) - 1, np.int32)
+        for choices, row in rows.items():
+            nth[row, list(choices)] = np.arange(len(choices))
+        self.nth = nth.ravel()
 
     def parse(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The phrases and the unseen bytes in each column of a matrix of zero-padded bytes."""
-        symbols = self.symbols[blocks]
-        cell = np.full(blocks.shape[1], self.start, np.int32)
-        n_phrases = np.zeros_like(cell)
+        symbols = self.symbols.take(blocks)
+        move = np.full(blocks.shape[1], UNSEEN, np.int32)
+        n_phrases = np.zeros_like(move)
         for row in symbols:
-            cell = self.table.take((cell >> 1) + row)
-            n_phrases += cell & 1
+            onward = self.next_first.take(move) + self.nth.take(self.next_row.take(move) + row)
+            move = np.maximum(onward, row)
+            n_phrases += (onward < 0) & (row != PADDING)
         return n_phrases, (symbols == UNSEEN).sum(axis=0)
 
     def bits(self, blocks: np.ndarray) -> np.ndarray:
@@ -75,7 +86,7 @@ class LanguageModel:
 
     @cached_property
     def parsers(self) -> list[PhraseParser]:
-        """Built where they are used, since they are two hundred times the size of their texts."""
+        """Built where they are used, since they are some thirty times the size of their texts."""
         return [PhraseParser(text.encode()) for text in self.texts.values()]
 
     def guess(self, spark: SparkSession, text: Column | str = "text") -> Column:
@@ -118,7 +129,7 @@ def fit_languages(labelled: DataFrame, passages_per_language: int = 256) -> Lang
 
     All texts are cut into passages of `PASSAGE_CHARS`, and a language keeps at most
     `passages_per_language` of them, drawn by a hash of their content. So neither repeated rows nor
-    their order nor any other column changes the model. A task needs about 15 MB per language.
+    their order nor any other column changes the model. A task keeps about 2 MB per language.
     """
     passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     lot = F.xxhash64("passage")

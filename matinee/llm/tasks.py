@@ -1,6 +1,8 @@
 """What the Python steps have in common: shared models, and batches of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,14 +35,30 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     return spark.sparkContext.broadcast(ByValue())
 
 
+def release_unused_memory() -> None:
+    """Hand back to the system what Arrow's allocator and glibc's hold but no longer use.
+
+    Spark reuses a Python worker from step to step, and one allocator cannot fill what another has
+    freed. A worker would otherwise hold the sum of their peaks for as long as its executor lives.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def slices_of(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about `SLICE_BYTES`; a longer text is never cut."""
+    """Runs of whole texts of about `SLICE_BYTES`; a longer text is never cut.
+
+    What earlier work has freed is released before the first run, and their own after the last.
+    """
+    release_unused_memory()
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right"))
         yield slice(start, stop)
         start = stop
+    release_unused_memory()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

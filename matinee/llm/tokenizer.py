@@ -5,6 +5,7 @@ import json
 import os
 import re
 import struct
+from array import array
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -28,6 +29,42 @@ _BYTE_CHARACTERS = "".join(
 )
 
 
+class RememberedIds:
+    """Pre-tokens and their packed ids in turn in one buffer, a third of the size of a dict.
+
+    The first pre-tokens met are remembered, and the frequent ones are among the first. A hash only
+    says where to look: a pre-token whose slot holds another one is encoded anew.
+    """
+
+    def __init__(self):
+        # A free slot points at the first entry: the empty pre-token, which has no ids.
+        self._slots = np.zeros(3 * REMEMBERED_PRE_TOKENS, np.int32)
+        self._data, self._offsets = bytearray(), array("i", [0, 0, 0])
+        self._room = REMEMBERED_PRE_TOKENS
+
+    def packed_ids(self, pre_tokens: pa.Array, encode: Callable[[bytes], bytes]) -> pa.BinaryArray:
+        """The ids of each pre-token, from `encode` where they are not remembered."""
+        pre_tokens = pre_tokens.cast("binary")
+        keys = pre_tokens.to_numpy(False)
+        slots = np.fromiter(map(hash, keys), np.int64, len(keys)) % len(self._slots)
+        found, packed = self._entries(self._slots[slots])
+        is_new = pc.not_equal(found, pre_tokens).to_numpy(False)
+        encoded = list(map(encode, keys[is_new]))
+        for slot, key, ids in zip(slots[is_new].tolist(), keys[is_new], encoded, strict=True):
+            if self._room and len(key) <= REMEMBERED_LENGTH and not self._slots[slot]:
+                self._slots[slot] = len(self._offsets) - 1
+                self._data += key + ids
+                self._offsets.extend((len(self._data) - len(ids), len(self._data)))
+                self._room -= 1
+        return pc.replace_with_mask(packed, is_new, pa.array(encoded, "binary"))
+
+    def _entries(self, at: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+        """Copies, because the buffers cannot grow while Arrow looks at them."""
+        buffers = [None, *map(pa.py_buffer, (self._offsets, self._data))]
+        entries = pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers)
+        return entries.take(at), entries.take(at + 1)
+
+
 class ByteBpe:
     """A `tokenizers` JSON file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`.
 
@@ -44,13 +81,12 @@ class ByteBpe:
         added = (token["content"] for token in settings["added_tokens"])
         self.special_strings = sorted(added, key=len, reverse=True)
         self._special_bytes = set(map(str.encode, self.special_strings))
-        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null is empty."""
         pre_tokens = self.pre_tokens(texts)
         coded = pre_tokens.values.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary).take(coded.indices)
+        packed = self._remembered.packed_ids(coded.dictionary, self._encode_new).take(coded.indices)
         starts = np.append(0, np.cumsum(pc.binary_length(packed).to_numpy())) // ID_TYPE.itemsize
         ids = np.frombuffer(packed.buffers()[2] or b"", ID_TYPE, count=starts[-1])
         return pa.ListArray.from_arrays(starts[pre_tokens.offsets.to_numpy()], ids)
@@ -112,21 +148,17 @@ class ByteBpe:
                 return kind
         return BLANK
 
-    def _packed_ids(self, pre_tokens: pa.Array) -> pa.BinaryArray:
-        recall, keys = self._remembered.get, pre_tokens.cast("binary").to_numpy(False)
-        return pa.array([recall(key) or self._encode_new(key) for key in keys], "binary")
-
     def _encode_new(self, pre_token: bytes) -> bytes:
-        """The first pre-tokens met are remembered, and the frequent ones are among the first."""
         if ord("'") in pre_token or pre_token in self._special_bytes:
             ids = self._library.encode(pre_token.decode(), add_special_tokens=False).ids
         else:
             spelled, _ = codecs.charmap_decode(pre_token, "strict", _BYTE_CHARACTERS)
             ids = [piece.id for piece in self._merge(spelled)]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self._remembered) < REMEMBERED_PRE_TOKENS and len(pre_token) <= REMEMBERED_LENGTH:
-            self._remembered[pre_token] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    @cached_property
+    def _remembered(self) -> RememberedIds:
+        return RememberedIds()
 
     @cached_property
     def _merge(self) -> Callable[[str], list[Token]]:
