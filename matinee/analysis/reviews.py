@@ -38,12 +38,13 @@ def activity_rows(ratings: DataFrame, tags: DataFrame, kinds: Mapping[str, Colum
     return rated.union(tags.where(has_ids()).select(*PAIR, *(F.lit(0) for _ in kinds), F.lit(1)))
 
 
-def pair_totals(activity: DataFrame) -> DataFrame:
+def pair_totals(activity: DataFrame, spread: Spread | None = None) -> DataFrame:
     """Add up `activity_rows` for each user and movie.
 
-    Most pairs occur once, so summing before the shuffle would fill memory and save nothing.
+    Most pairs occur once, so summing before the shuffle would fill memory and save nothing. A
+    `spread` by pair that was planned earlier saves the scan for planning one.
     """
-    spread = Spread(activity, *PAIR)
+    spread = spread or Spread(activity, *PAIR)
     sums = {name: F.sum(name) for name in activity.columns if name not in PAIR}
     return spread.totals(spread.deal(activity), **sums)
 
@@ -54,10 +55,13 @@ def by_polarity(threshold: float = POSITIVE_FROM) -> dict[str, Column]:
 
 
 def pair_activity(
-    ratings: DataFrame, tags: DataFrame, threshold: float = POSITIVE_FROM
+    ratings: DataFrame,
+    tags: DataFrame,
+    threshold: float = POSITIVE_FROM,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """`(user_id, movie_id, n_positive, n_negative, n_tags)` from one aggregate and no join."""
-    return pair_totals(activity_rows(ratings, tags, by_polarity(threshold)))
+    return pair_totals(activity_rows(ratings, tags, by_polarity(threshold)), spread)
 
 
 def count_reviews(activity: DataFrame) -> DataFrame:
@@ -70,10 +74,13 @@ def count_reviews(activity: DataFrame) -> DataFrame:
 
 
 def review_counts(
-    ratings: DataFrame, tags: DataFrame, threshold: float = POSITIVE_FROM
+    ratings: DataFrame,
+    tags: DataFrame,
+    threshold: float = POSITIVE_FROM,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Positive and negative reviews of each reviewed movie, in the catalogue or not."""
-    return count_reviews(pair_activity(ratings, tags, threshold))
+    return count_reviews(pair_activity(ratings, tags, threshold, spread))
 
 
 def beside_totals(arrived: DataFrame, totals: DataFrame) -> DataFrame:

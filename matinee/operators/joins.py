@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ class Spread:
             self.n_rows, self.n_pieces = _rows_and_pieces(table, self.keys)
         self.salt = [] if self.n_pieces is None else ["_salt"]
 
+    def with_room_for(self, n_rows: float) -> "Spread":
+        """This shuffle with tasks for further rows, which are known to have no hot key."""
+        wider = copy(self)
+        wider.n_rows += n_rows
+        return wider
+
     def deal(self, rows: DataFrame) -> DataFrame:
         """Partition by the keys and `salt`. Grouping by those and more needs no further shuffle."""
         if self.salt:

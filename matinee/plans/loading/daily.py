@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from matinee.analysis.current import current_ratings, superseding
 from matinee.analysis.reviews import COUNTS, review_counts
-from matinee.functions.stars import PAIR, POSITIVE_FROM
-from matinee.operators.joins import skew_join
+from matinee.functions.stars import PAIR, POSITIVE_FROM, has_ids
+from matinee.operators.joins import Spread, skew_join
+from matinee.operators.partitioning import is_large, tasks_for
 from matinee.operators.ranking import first_per_group
 from matinee.operators.totals import totals_by
 from matinee.sources.dataset import DELIVERED_LINES, SCHEMAS, Dataset
 from matinee.sources.lines import PARSERS, TAG_COLUMNS, rejected_lines
-from matinee.storage.scratch import materialize, scratch_scope
+from matinee.storage.scratch import materialize, rereadable, scratch_scope
 from matinee.storage.tables import Output
 
 CHANGES = ["positive_change", "negative_change"]
@@ -34,6 +35,8 @@ class DeliveredTables:
         counts = ", ".join(f"{name} bigint" for name in ("movie_id", *COUNTS))
         changes = ", ".join(f"{name} bigint" for name in CHANGES)
         self._spark = spark
+        # The probed inputs behind the stored ratings and tags, until an update changes those.
+        self._probed: dict[str, DataFrame] = {}
         self._tables = {
             "deliveries": folder.table("deliveries", "delivery int, version int"),
             "catalogue": folder.table("catalogue"),
@@ -49,14 +52,24 @@ class DeliveredTables:
         return self._tables[name].read(before=self._next_version())
 
     def start_from(self, data: Dataset) -> None:
-        """Store the movies, ratings and tags of an input folder, unless there is a version."""
+        """Store the movies, ratings and tags of an input folder, unless there is a version.
+
+        Ratings and tags are probed once each, which plans the shuffles of the first update too.
+        """
         if self._next_version():
             return
         no_line = {"delivery": F.lit(_STORED), "line_id": F.lit(None).cast("bigint")}
         self._tables["catalogue"].replace(data.movies.withColumns(no_line), 0)
-        ratings = self._tables["ratings"].upsert(current_ratings(data.ratings), 0)
-        tags = self._tables["tags"].upsert(data.tags, 0)
-        self._tables["review_counts"].replace(review_counts(ratings, tags), 0)
+        ratings, tags = rereadable(data.ratings), rereadable(data.tags)
+        self._probed = {"ratings": ratings.where(has_ids()), "tags": tags.where(has_ids())}
+        rated = Spread(self._probed["ratings"], *PAIR)
+        # A pair has one current rating, so in the stored tables only its tags can make it hot.
+        reviewed = Spread(self._probed["tags"], *PAIR).with_room_for(rated.n_rows)
+
+        ratings = _current_in_order(ratings, rated)
+        ratings = self._tables["ratings"].upsert(ratings, 0, is_sorted=True)
+        tags = self._tables["tags"].upsert(self._tables["tags"].in_order(tags), 0, is_sorted=True)
+        self._tables["review_counts"].replace(review_counts(ratings, tags, spread=reviewed), 0)
 
     def apply_pending(self, data: Dataset) -> bool:
         """Apply, as one update, the deliveries that were not yet. Tells whether there were any."""
@@ -81,14 +94,15 @@ class DeliveredTables:
     def _next_version(self) -> int:
         return self._tables["review_counts"].versions.next_number()
 
+    def _rows_of(self, name: str, pairs: DataFrame, version: int) -> DataFrame:
+        stored, keys_from = self._tables[name].near(pairs, version), self._probed.pop(name, None)
+        return materialize(skew_join(stored, pairs, PAIR, "left_semi", keys_from))
+
     def _apply(
         self, version: int, rating_lines: DataFrame, tag_lines: DataFrame, movie_lines: DataFrame
     ) -> None:
         pairs = materialize(rating_lines.select(PAIR).union(tag_lines.select(PAIR)).distinct())
-        ratings, tags = (
-            materialize(skew_join(table.near(pairs, version), pairs, PAIR, "left_semi"))
-            for table in (self._tables["ratings"], self._tables["tags"])
-        )
+        ratings, tags = (self._rows_of(name, pairs, version) for name in ("ratings", "tags"))
         new_tags = materialize(
             _timeline(tags, tag_lines)
             .groupBy(TAG_COLUMNS)
@@ -128,6 +142,19 @@ def apply_daily_deliveries(
     return tables.read("changes")
 
 
+def _current_in_order(ratings: DataFrame, spread: Spread) -> DataFrame:
+    """The current ratings by user and movie. One shuffle by range both groups and orders them."""
+    if spread.salt:
+        # A range cannot split a hot pair, so its repeats are dropped beforehand.
+        is_hot = spread.n_pieces > 1
+        ratings = ratings.where(~is_hot).union(materialize(current_ratings(ratings.where(is_hot))))
+    if is_large(spread.n_rows):
+        ranges = ratings.repartitionByRange(tasks_for(ratings.sparkSession, spread.n_rows), *PAIR)
+    else:
+        ranges = ratings.repartitionByRange(*PAIR)
+    return current_ratings(ranges).sortWithinPartitions(*PAIR)
+
+
 def _timeline(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     stored = stored.withColumn("delivery", F.lit(_STORED))
     return stored.union(delivered.select(stored.columns))

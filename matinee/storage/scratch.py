@@ -63,6 +63,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_in(scratch_folder(rows.sparkSession), rows)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but a plain scan of files is left as it is: a copy would save nothing."""
+    is_scan = rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    return rows if is_scan else materialize(rows)
+
+
 def materialize_tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that `build` returns, and free the scratch tables and shuffles it needed."""
     folder = scratch_folder(spark)

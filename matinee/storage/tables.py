@@ -125,19 +125,29 @@ class KeyedTable(Table):
         values = ", ".join(f"{value}L" for (value,) in wanted) or "NULL"
         return self.read(before).where(f"{self.sorted_by} IN ({values})")
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The rows in order of `sorted_by`. The hash lets a hot value spread over several files."""
+        return rows.orderBy(self.sorted_by, F.xxhash64(*rows.columns))
+
     def upsert(
-        self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        removed: DataFrame | None = None,
+        is_sorted: bool = False,
     ) -> DataFrame:
         """Insert or replace `rows` and drop the keys in `removed`, unless this is a replay.
 
-        Returns the rows from storage, so that further steps need not compute them again.
+        Returns the rows from storage, so that further steps need not compute them again. With
+        `is_sorted`, a first version is taken to be in order of `sorted_by` and written as it is.
         """
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.is_replay(version):
             return materialize(rows)
         layers = self._layers()
         if not layers:
-            return self._load(self._write(rows, version, FULL))
+            write = super()._write if is_sorted else self._write
+            return self._load(write(rows, version, FULL))
         if len(layers) < MAX_LAYERS:
             written = self._write(self._as_changes(rows, removed), version, CHANGES)
             return self._load_changes(written).where(~F.col(REMOVED)).drop(REMOVED)
@@ -157,9 +167,8 @@ class KeyedTable(Table):
         if kind != FULL or not self.sorted_by:
             return super()._write(rows, version, kind)
         with scratch_scope(self.spark):
-            # A sort reads its input twice. The hash lets a hot value spread over several files.
-            ordered = materialize(rows).orderBy(self.sorted_by, F.xxhash64(*rows.columns))
-            return super()._write(ordered, version, kind)
+            # A sort reads its input twice.
+            return super()._write(self.in_order(materialize(rows)), version, kind)
 
     def _as_changes(self, rows: DataFrame, removed: DataFrame | None) -> DataFrame:
         changes = rows.withColumn(REMOVED, F.lit(False))

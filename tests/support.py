@@ -72,6 +72,18 @@ def stop_after_writes(monkeypatch, n_writes):
     monkeypatch.setattr(OwnFolder, "add_file", add_and_fail)
 
 
+def calls_of(monkeypatch, owner, name):
+    """A list that gets the arguments of every further call."""
+    calls, original = [], getattr(owner, name)
+
+    def recorded(*args, **named):
+        calls.append(args)
+        return original(*args, **named)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
 def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder and any extra ones."""
     with duckdb.connect() as connection:

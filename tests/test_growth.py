@@ -22,7 +22,15 @@ from matinee.plans.training import next_movies
 from matinee.plans.training.rating_model import fold_in_new_users, train_rating_model
 from matinee.plans.training.release import release_rating_model
 from matinee.sources.dataset import Dataset
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, utc, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    calls_of,
+    frame,
+    run_sql,
+    utc,
+    write_tables,
+)
 
 N_RATINGS, ROWS_PER_TASK = 2_000, 50
 
@@ -45,18 +53,6 @@ def rated_data(tmp_path_factory):
     )
 
 
-def calls_of(monkeypatch, owner, name):
-    """A list that gets the arguments of every further call."""
-    calls, original = [], getattr(owner, name)
-
-    def recorded(*args, **named):
-        calls.append(args)
-        return original(*args, **named)
-
-    monkeypatch.setattr(owner, name, recorded)
-    return calls
-
-
 def assert_same_model(actual, expected):
     for got, wanted in ((actual.users, expected.users), (actual.movies, expected.movies)):
         assert dict(got.collect()) == {i: pytest.approx(x, abs=1e-4) for i, x in wanted.collect()}
