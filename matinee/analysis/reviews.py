@@ -64,9 +64,14 @@ def pair_activity(
     return pair_totals(activity_rows(ratings, tags, by_polarity(threshold)), spread)
 
 
+def is_reviewed() -> Column:
+    """The pair's totals hold both a rating and a tag."""
+    return F.expr("n_tags > 0 AND n_positive + n_negative > 0")
+
+
 def count_reviews(activity: DataFrame) -> DataFrame:
     """`(movie_id, positive_count, negative_count)` for each movie with a review."""
-    reviewed = activity.where("n_tags > 0 AND n_positive + n_negative > 0")
+    reviewed = activity.where(is_reviewed())
     return reviewed.groupBy("movie_id").agg(
         F.sum(F.col("n_positive") * F.col("n_tags")).alias("positive_count"),
         F.sum(F.col("n_negative") * F.col("n_tags")).alias("negative_count"),
@@ -88,14 +93,19 @@ def beside_totals(arrived: DataFrame, totals: DataFrame) -> DataFrame:
     return totals.withColumn("is_total", F.lit(True)).union(arrived.select("*", F.lit(False)))
 
 
-def added_reviews(activity: DataFrame) -> DataFrame:
+def added_reviews(activity: DataFrame, all_new: bool = False) -> DataFrame:
     """The reviews that each movie gains from the new activity in the rows of `beside_totals`.
 
     The gain is the pairs' reviews now less their reviews before, so a new tag on an old rating
-    counts once, and so does a new rating under an old tag.
+    counts once, and so does a new rating under an old tag. `all_new` says that there was no
+    activity before; the totals then give the gain by themselves, without a shuffle by pair.
     """
     is_total = F.col("is_total")
-    pairs = activity.groupBy(*PAIR).agg(
+    if all_new:
+        return count_reviews(activity.where(is_total))
+    # A pair that still lacks ratings or tags has no new ones either, so it gains 0 without a total.
+    relevant = activity.where(~is_total | is_reviewed())
+    pairs = relevant.groupBy(*PAIR).agg(
         *(sum_if(is_total, name).alias(name) for name in ACTIVITY),
         *(sum_if(~is_total, name).alias(f"new_{name}") for name in ACTIVITY),
     )

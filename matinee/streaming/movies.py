@@ -40,7 +40,7 @@ def stream_movie_sentiment(
     arrived = activity_rows(job.source("ratings"), job.source("movie_tags"), by_polarity())
 
     def add(batch: DataFrame, number: int) -> None:
-        added = materialize(added_reviews(batch))
+        added = materialize(added_reviews(batch, all_new=number == 0))
         stored = table.read(before=number).select("movie_id", *COUNTS)
         counts = totals_by(stored.union(added), "movie_id")
         table.replace(titles.join(counts, "movie_id").select("*", positive_percentage()), number)

@@ -84,6 +84,20 @@ def calls_of(monkeypatch, owner, name):
     return calls
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute the result, and tell how many rows each shuffle of its plan wrote."""
+    result.collect()
+    written, nodes = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return written
+
+
 def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder and any extra ones."""
     with duckdb.connect() as connection:

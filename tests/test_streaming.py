@@ -1,17 +1,29 @@
 """Streams give the batch answer, however rows are batched and wherever a run is stopped."""
 
+import math
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matinee.analysis.reviews import added_reviews, beside_totals
 from matinee.jobs import all_jobs, sql_statements
+from matinee.streaming import movies
 from matinee.streaming.ingest import stream_ingest_ratings
-from matinee.streaming.movies import stream_current_movie_scores
+from matinee.streaming.movies import stream_current_movie_scores, stream_movie_sentiment
 from matinee.streaming.runner import STATE_DEFAULTS, Pace, StreamJob
 from matinee.streaming.users import stream_rating_sessions
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, stop_after_writes, utc, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    calls_of,
+    frame,
+    shuffled_rows,
+    stop_after_writes,
+    utc,
+    write_tables,
+)
 
 JOBS, STATEMENTS = all_jobs(), sql_statements()
 STREAMS = sorted(name for name in STATEMENTS if name.startswith("stream_"))
@@ -53,6 +65,42 @@ def test_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, n
     assert_matches_sql(result, arrivals.path, STATEMENTS[name])
 
 
+def test_a_backlog_of_reviews_is_not_shuffled_by_pair_again(
+    spark, awkward_data, monkeypatch, capsys
+):
+    stored = calls_of(monkeypatch, movies, "materialize")
+    result = stream_movie_sentiment(spark, awkward_data)
+    assert_matches_sql(result, awkward_data, STATEMENTS["stream_movie_sentiment"])
+    [(added,)] = stored
+    added.explain()
+    assert "hashpartitioning(user_id" not in capsys.readouterr().out
+
+
+def test_totals_without_a_review_are_not_shuffled(spark):
+    ddl = "user_id bigint, movie_id bigint, n_positive bigint, n_negative bigint, n_tags bigint"
+    untagged = range(1, 200)
+    arrived = frame(spark, ddl, [(0, 9, 0, 0, 1), *((user, 9, 1, 0, 0) for user in untagged)])
+    totals = frame(spark, ddl, [(0, 9, 2, 1, 3), *((user, 9, 2, 1, 0) for user in untagged)])
+    added = added_reviews(beside_totals(arrived, totals))
+    assert max(shuffled_rows(added)) <= arrived.count() + 1
+    assert_same_rows(added, [(9, 2, 1)])
+
+
+def test_half_a_review_waits_for_its_other_half(spark, tmp_path):
+    def after(ratings=(), tags=()):
+        ratings = [(*row, None) for row in ratings]
+        tags = [(*pair, None, None) for pair in tags]
+        data = write_tables(tmp_path / "in", ratings=ratings, movie_tags=tags)
+        counts = stream_movie_sentiment(spark, data, str(tmp_path / "out"))
+        return counts.select("movie_id", "positive_count", "negative_count")
+
+    write_tables(tmp_path / "in", movies=[(9, None, None)])
+    assert_same_rows(after(), [])
+    unusable = [(None, 9, 5.0), (1, None, 5.0), (2, 9, None), (2, 9, math.nan)]
+    assert_same_rows(after([(1, 9, 5.0)] * 2 + unusable, [(2, 9), (None, 9), (1, None)]), [])
+    assert_same_rows(after([(2, 9, 1.0), (3, 9, 5.0)], [(1, 9), (1, 9), (4, 9)]), [(9, 4, 1)])
+
+
 def test_late_rating_joins_two_sessions(spark, tmp_path):
     def rated(time, stars):
         return (1, 1, stars, utc(f"2024-05-01T{time}"))
