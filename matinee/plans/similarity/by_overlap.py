@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from matinee.analysis.catalogue import LIST_LENGTH, clean_tags, in_catalogue
 from matinee.analysis.requests import requesting_users
 from matinee.analysis.users import likes, of_users
-from matinee.functions.stars import PAIR
+from matinee.functions.stars import PAIR, has_rating
 from matinee.operators.joins import skew_join
 from matinee.operators.overlap import COSINE, JACCARD, SHARED, top_overlaps
-from matinee.operators.partitioning import task_count
+from matinee.operators.partitioning import tasks_for
 from matinee.operators.ranking import top_k
 from matinee.sources.dataset import Dataset
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import materialize_counted
+
+MAX_BROADCAST_NEIGHBOURS = 500_000
 
 
 def also_liked_movies(
@@ -41,25 +43,50 @@ def neighbour_recommendations(
     A movie's neighbours are the twenty that share most fans with it. A candidate scores the fans
     it shares with each favourite that has it as a neighbour, and `because_movie_id` is the
     favourite that adds most.
+
+    The table of neighbours grows with the catalogue, not with users or ratings. Up to
+    `MAX_BROADCAST_NEIGHBOURS` rows it is broadcast, and candidates are never shuffled.
     """
     data = Dataset(spark, data_dir)
-    neighbours = materialize(
+    neighbours, n_links = materialize_counted(
         top_overlaps(_fans(data), n_neighbours, SHARED).select("item", "partner", "n_shared")
     )
     history = of_users(data.ratings.select(*PAIR, "rating"), requesting_users(data.requests))
-    strongest = F.min(F.struct(-F.col("n_shared"), "item"))["item"]
+    highest = F.max(F.when(has_rating(), F.col("rating"))).alias("rating")
+    seen, n_seen = materialize_counted(history.groupBy(*PAIR).agg(highest))
+    seen = in_catalogue(seen, data.movies)
     # A user has at most one favourite per movie, and grouping them now moves a twentieth as much.
-    favourites = likes(in_catalogue(history, data.movies)).repartition(task_count(spark), "user_id")
-    offers = (
-        skew_join(favourites.toDF("user_id", "item"), neighbours, "item")
-        .groupBy("user_id", F.col("partner").alias("movie_id"))
-        .agg(F.sum("n_shared").alias("score"), strongest.alias("because_movie_id"))
-    )
-    unseen = offers.join(history.select(*PAIR).distinct(), PAIR, "left_anti")
-    best = top_k(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+    n_tasks = tasks_for(spark, n_seen * n_neighbours)
+    favourites = likes(seen).repartition(n_tasks, "user_id").toDF("user_id", "item")
+    if n_links <= MAX_BROADCAST_NEIGHBOURS:
+        offers = favourites.join(F.broadcast(neighbours), "item")
+        seen = seen.repartition(n_tasks, "user_id")
+    else:
+        offers = skew_join(favourites, neighbours, "item")
+    best = top_k(_unseen_scores(offers, seen), ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "rank", "movie_id", "score", "because_movie_id")
 
 
+def _unseen_scores(offers: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add up each user's offers of a movie, unless they have seen it.
+
+    A seen movie enters as a row without an `item`. Unlike an anti join by user and movie, that
+    needs no shuffle when both tables are partitioned alike by user.
+    """
+    offered = offers.select("user_id", F.col("partner").alias("movie_id"), "item", "n_shared")
+    strongest = F.min(F.struct(-F.col("n_shared"), "item"))["item"]
+    return (
+        offered.unionByName(seen.select(*PAIR), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.sum("n_shared").alias("score"),
+            strongest.alias("because_movie_id"),
+            F.every(F.isnotnull("item")).alias("is_unseen"),
+        )
+        .where("is_unseen")
+    )
+
+
 def _fans(data: Dataset) -> DataFrame:
     ratings = in_catalogue(data.ratings.select(*PAIR, "rating"), data.movies)
     return likes(ratings).toDF("owner", "item")
