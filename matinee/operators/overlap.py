@@ -6,6 +6,9 @@ instead. Items are hashed into blocks and owners into shards; a task counts one
 of blocks and emits one packed row per item. The rows are added up in a tree, and only each item's
 best partners become rows of their own. Every owner counts in full, and no task's input grows
 with the size of an owner or an item.
+
+The shards' rows are most of what is shuffled, so they name a partner by its place in its block, a
+smallint, rather than by its id.
 """
 
 import math
@@ -16,13 +19,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import skew_join
 from matinee.operators.partitioning import block_of, deal_out, every_block, task_count
-from matinee.operators.ranking import top_k
+from matinee.operators.ranking import ranked_list, top_k
 from matinee.storage.scratch import materialize
 
+# The mean size of a block, far enough below the largest smallint for any block's places to fit.
 ITEM_BLOCK = 8_192
 SHARD_ROWS = 2_000_000
 MIN_SHARD_ROWS = 20_000
@@ -33,14 +38,14 @@ _COUNTS = pa.schema(
     {
         "item": pa.int64(),
         "size": pa.int64(),
-        "partners": pa.list_(pa.int64()),
+        "partners": pa.list_(pa.int16()),
         "shared": pa.list_(pa.int64()),
         "block": pa.int32(),
         "shard": pa.int32(),
     }
 )
 _COUNTS_DDL = (
-    "item bigint, size bigint, partners array<bigint>, shared array<bigint>, block int, shard int"
+    "item bigint, size bigint, partners array<smallint>, shared array<bigint>, block int, shard int"
 )
 
 
@@ -57,7 +62,7 @@ JACCARD = Measure(lambda shared, size, sizes: shared / (size + sizes - shared))
 
 
 class _Counts(NamedTuple):
-    """An item's owners, and how many of them own each partner in one block.
+    """An item's owners, and how many of them own the partner at each place in one block.
 
     The row without an item stands for all owners, so its counts are the partners' sizes.
     """
@@ -77,18 +82,21 @@ def top_overlaps(
     """
     n_tasks = task_count(memberships.sparkSession)
     memberships = materialize(memberships.select("owner", "item"))
-    n_rows, n_items = memberships.agg(F.count("*"), F.count_distinct("item")).first()
+    items = materialize(memberships.groupBy("item").agg(F.count("*").alias("n_owners")))
+    n_rows, n_items = items.agg(F.zeroifnull(F.sum("n_owners")), F.count("*")).first()
     n_blocks = n_items // ITEM_BLOCK + 1
     n_shards = max(
         n_rows // (n_blocks * SHARD_ROWS) + 1, min(n_tasks // n_blocks**2, n_rows // MIN_SHARD_ROWS)
     )
 
-    counts = _count_tiles(memberships, n_blocks, n_shards)
+    items = materialize(_with_places(items, n_blocks))
+    counts = _count_tiles(skew_join(memberships, items, "item"), n_blocks, n_shards)
     cells = n_items * (n_items // n_blocks) * min(n_shards, FAN_IN)
     n_strips = max(n_tasks // n_blocks, math.ceil(cells / CELLS_PER_TASK), 1)
     while n_shards > FAN_IN:
         n_shards = math.ceil(n_shards / FAN_IN)
         counts = _merge_shards(counts, n_strips, n_shards)
+    counts = counts.unionByName(_block_contents(items), allowMissingColumns=True)
 
     def pick(strip: pa.Table) -> pa.Table:
         return _best_partners(strip, k, measure, min_shared)
@@ -104,18 +112,34 @@ def top_overlaps(
     return top_k(found, ["item"], [score.desc(), "partner"], k)
 
 
+def _with_places(items: DataFrame, n_blocks: int) -> DataFrame:
+    """Add each item's `block`, and its `place` in it from 0."""
+    place = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
+    in_blocks = items.withColumn("block", block_of("item", n_blocks))
+    return in_blocks.withColumn("place", place.cast("smallint"))
+
+
+def _block_contents(items: DataFrame) -> DataFrame:
+    """Each block's row of counts without an item, with the `ids` that its places stand for."""
+    return items.groupBy("block").agg(
+        F.lit(0).alias("size"),
+        ranked_list("place", "place").alias("partners"),
+        ranked_list("n_owners", "place").alias("shared"),
+        ranked_list("item", "place").alias("ids"),
+    )
+
+
 def _count_tiles(memberships: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _count_tile(pa.Table.from_batches(batches), n_shards)
+
     placed = memberships.select(
-        "owner",
-        "item",
-        block_of("item", n_blocks).alias("block"),
-        block_of("owner", n_shards).alias("shard"),
-        every_block(n_blocks).alias("other_block"),
+        "owner", "item", "block", "place", every_block(n_blocks).alias("other_block")
     )
     low, high = F.least("block", "other_block"), F.greatest("block", "other_block").cast("bigint")
-    tile = (F.shiftright(high * (high + 1), 1) + low) * n_shards + F.col("shard")
+    tile = (F.shiftright(high * (high + 1), 1) + low) * n_shards + block_of("owner", n_shards)
     tiles = deal_out(placed.withColumn("tile", tile), F.col("tile"), "tile")
-    return tiles.applyInArrow(_count_tile, _COUNTS_DDL)
+    return tiles.applyInArrow(count, _COUNTS_DDL)
 
 
 def _merge_shards(counts: DataFrame, n_strips: int, n_shards: int) -> DataFrame:
@@ -129,60 +153,58 @@ def _merge_shards(counts: DataFrame, n_strips: int, n_shards: int) -> DataFrame:
     return regrouped.groupBy("block", "shard", "strip").applyInArrow(merge, _COUNTS_DDL)
 
 
-def _count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tile(tile: pa.Table, n_shards: int) -> Iterator[pa.RecordBatch]:
     """Count one shard of owners between two blocks, in both directions."""
-    tile = pa.Table.from_batches(batches)
-    first, second, shard = (tile[name][0].as_py() for name in ("block", "other_block", "shard"))
+    first, second, number = (tile[name][0].as_py() for name in ("block", "other_block", "tile"))
     owners = pc.dictionary_encode(tile["owner"].combine_chunks()).indices.to_numpy()
-    items, blocks = tile["item"].to_numpy(), tile["block"].to_numpy()
+    items, places, blocks = (tile[name].to_numpy() for name in ("item", "place", "block"))
     for own, other in {(first, second), (second, first)}:
-        rows = _shared_counts(owners, items, blocks == own, blocks == other, own == other)
-        yield from _packed(rows, other, shard)
+        rows = _shared_counts(owners, items, places, blocks == own, blocks == other)
+        yield from _packed(rows, other, number % n_shards)
 
 
 def _shared_counts(
-    owners: np.ndarray, items: np.ndarray, is_item: np.ndarray, is_partner: np.ndarray, sizes: bool
+    owners: np.ndarray,
+    items: np.ndarray,
+    places: np.ndarray,
+    is_item: np.ndarray,
+    is_partner: np.ndarray,
 ) -> Iterator[_Counts]:
-    partners, slots = np.unique(items[is_partner], return_inverse=True)
-    if sizes:
-        yield _Counts(None, 0, partners, np.bincount(slots))
     ends = np.bincount(owners[is_partner], minlength=owners.max() + 1).cumsum()
     by_owner = np.argsort(owners[is_partner], kind="stable")
-    holdings = pa.LargeListArray.from_arrays(np.append(0, ends), slots[by_owner])
+    holdings = pa.LargeListArray.from_arrays(np.append(0, ends), places[is_partner][by_owner])
     for item, holders in _grouped(items[is_item], owners[is_item]):
         shared = np.bincount(holdings.take(holders).values.to_numpy())
         met = np.flatnonzero(shared)
-        yield _Counts(item, len(holders), partners[met], shared[met])
+        yield _Counts(item, len(holders), met.astype(np.int16), shared[met])
 
 
 def _added_up(counts: pa.Table) -> Iterator[_Counts]:
     """One row per item from its rows of several shards; the row of sizes comes first."""
     counts = counts.sort_by([("item", "ascending")], null_placement="at_start").combine_chunks()
     lists = counts["partners"].chunk(0)
-    encoded = pc.dictionary_encode(lists.flatten())
-    partners, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    places = lists.flatten().to_numpy()
     values, offsets = counts["shared"].chunk(0).flatten().to_numpy(), lists.offsets.to_numpy()
     sizes, runs, start = counts["size"].to_numpy(), pc.run_end_encode(counts["item"].chunk(0)), 0
     for item, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
         cells = slice(offsets[start], offsets[stop])
-        shared = np.bincount(slots[cells], values[cells]).astype(np.int64)
+        shared = np.bincount(places[cells], values[cells]).astype(np.int64)
         met = np.flatnonzero(shared)
-        yield _Counts(item, int(sizes[start:stop].sum()), partners[met], shared[met])
+        yield _Counts(item, int(sizes[start:stop].sum()), met.astype(np.int16), shared[met])
         start = stop
 
 
 def _best_partners(strip: pa.Table, k: int, measure: Measure, min_shared: int) -> pa.Table:
     none = np.empty(0, np.int64)
     found = [(none, none, none, np.empty(0))]
-    known, sizes = none, none
+    ids, sizes = pc.list_flatten(strip["ids"]).to_numpy(), none
     for row in _added_up(strip):
         if row.item is None:
-            order = np.argsort(row.partners)
-            known, sizes = row.partners[order], row.shared[order].astype(np.float64)
+            sizes = row.shared.astype(np.float64)
             continue
-        eligible = (row.shared >= min_shared) & (row.partners != row.item)
-        partners, shared = row.partners[eligible], row.shared[eligible]
-        score = measure.score(shared, row.size, sizes[known.searchsorted(partners)])
+        eligible = (row.shared >= min_shared) & (ids[row.partners] != row.item)
+        places, shared = row.partners[eligible], row.shared[eligible]
+        partners, score = ids[places], measure.score(shared, row.size, sizes[places])
         level = score if measure.decimals is None else score.round(measure.decimals)
         cut = np.partition(level, -k)[-k] if len(level) > k else -np.inf
         best = np.flatnonzero(level >= cut)

@@ -16,7 +16,7 @@ from matinee.operators.partitioning import repeat_rows
 from matinee.operators.ranking import top_k
 from matinee.operators.text_joins import containing, within_two_edits
 from matinee.operators.timelines import totals_after
-from tests.support import assert_same_rows, edit_distance, frame, utc
+from tests.support import assert_same_rows, calls_of, edit_distance, frame, utc
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -174,6 +174,16 @@ def test_overlaps_with_an_owner_of_everything(spark, tiny_limits):
     assert_same_rows(found, expected)
 
 
+def test_shards_name_partners_by_place_and_results_by_id(spark, tiny_limits, monkeypatch):
+    items = [-(2**63), -5, 0, *range(2**40, 2**40 + 12), 2**63 - 1]
+    rows = [(owner, item) for owner in range(3) for item in items]
+    dealt = calls_of(monkeypatch, overlap, "deal_out")
+    found = overlap.top_overlaps(frame(spark, "owner bigint, item bigint", rows), 1, overlap.SHARED)
+    lowest = [items[1]] + [items[0]] * (len(items) - 1)
+    assert_same_rows(found, [(*pair, 3, 3.0, 1) for pair in zip(items, lowest, strict=True)])
+    assert dict(dealt[-1][0].dtypes)["partners"] == "array<smallint>"
+
+
 @pytest.mark.parametrize("owners_per_shard", [40, 1_000])
 def test_frequent_sets_of_any_size(spark, monkeypatch, owners_per_shard):
     monkeypatch.setattr(frequent_sets, "OWNERS_PER_SHARD", owners_per_shard)
